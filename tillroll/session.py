@@ -1,0 +1,21 @@
+"""A Spark session set up for this library's jobs."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Lets Spark drop the files of a checkpoint once no DataFrame uses it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(app_name: str = "tillroll", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Master, memory and shuffle width are left to the deployment.
+
+    Results do not depend on these settings: the library works with any session, in any time zone.
+    """
+    return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()

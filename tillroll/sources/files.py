@@ -1,0 +1,98 @@
+"""Small metadata operations on whichever file system a path names (local, HDFS, an object store)."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below ``folder``, which may be a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def unique_name(stem: str) -> str:
+    """A file name that no other run uses."""
+    return f"{stem}-{uuid.uuid4().hex}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path names an existing folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
+def require(spark: SparkSession, path: str, what: str) -> None:
+    """Fail with a message that names the missing input and where it was expected."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"Cannot read {what}: there is nothing at {path}")
+
+
+def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many names directly in an existing folder match a glob pattern."""
+    return len(_list(spark, folder, pattern))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet. Readers see all of it or nothing."""
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, join(location.getParent().toString(), unique_name(".draft")))
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"{path} has already been written")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+class Journal:
+    """Numbered JSON notes in a folder, of which the latest says what is current.
+
+    Jobs write their data first and a note about it last, so output that a stop left half-written is never
+    referred to. Appending fails if another writer has appended since the journal was opened.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._count = count_entries(spark, folder, "[0-9]*.json") if exists(spark, folder) else 0
+
+    def latest(self) -> Any:
+        """The latest note, or None if there is none."""
+        return json.loads(read_text(self._spark, self._path(self._count))) if self._count else None
+
+    def append(self, note: Any) -> None:
+        """Make ``note`` the latest."""
+        write_text(self._spark, self._path(self._count + 1), json.dumps(note, indent=1))
+        self._count += 1
+
+    def _path(self, number: int) -> str:
+        return join(self._folder, f"{number:08d}.json")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _list(spark: SparkSession, folder: str, pattern: str) -> Any:
+    file_system, location = _locate(spark, folder)
+    return file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))

@@ -1,0 +1,39 @@
+"""Intermediate results, kept in the folder that the cluster shares so that they outlive any executor."""
+
+import logging
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+log = logging.getLogger(__name__)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    checkpoints = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or checkpoints
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="tillroll-")
+    if not checkpoints:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for the output of one run."""
+    folder = files.join(shared_folder(spark), "tillroll", files.unique_name(purpose))
+    log.info("Output of %s goes to %s", purpose, folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and checkpoint them, so that later uses read the same rows and partitions."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
