@@ -1,20 +1,29 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
+import random
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.ml.model import TreeSettings
+from tillroll.sources.tables import LINE_DELIVERIES
+
+FEW_TREES = TreeSettings(trees=4, depth=3)
+
 TABLE_NAMES = ("invoice_lines", "line_deliveries", "raw_csv_records", "clean_csv_records", "scored_orders")
 
 # Makes tiny inputs take the paths that huge ones take: many slices, and no side small enough to broadcast.
@@ -52,14 +61,46 @@ def write_parquet(path: Path | str, rows: Iterable[Sequence], schema: StructType
     pq.write_table(arrow_table(rows, schema), path)
 
 
+def write_csv_files(records: DataFrame, folder: Path) -> str:
+    """Turn a small table of CSV records back into files, and return their folder."""
+    folder.mkdir(exist_ok=True)
+    for name, _, text in sorted(records.collect()):
+        with open(folder / name, "a", encoding="utf-8") as file:
+            file.write(text + "\n")
+    return str(folder)
+
+
+def shuffled_batches(data_dir: str, count: int) -> list[list[tuple]]:
+    """The folder's deliveries dealt out at random, so that invoices and resent copies span batches."""
+    rows = [tuple(row.values()) for row in pq.read_table(LINE_DELIVERIES.path(data_dir)).to_pylist()]
+    random.Random(5).shuffle(rows)
+    return [rows[number::count] for number in range(count)]
+
+
+def pairwise_auc(labels: np.ndarray, scores: np.ndarray) -> float:
+    """The share of positive-negative pairs that the scores put in the right order, ties counting half."""
+    positives, negatives = scores[labels == 1], scores[labels != 1]
+    return float(np.mean([np.mean(score > negatives) + np.mean(score == negatives) / 2 for score in positives]))
+
+
+def auc_of(scored: DataFrame) -> float:
+    return pairwise_auc(*np.array(tuples(scored, "true_return", "prob_return")).T)
+
+
+def physical_plan(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
 def tuples(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the named columns of them, in a fixed order."""
-    return _in_order((table.select(*columns) if columns else table).collect())
+    return _in_order(table.select(*columns) if columns else table)
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both hold the same rows equally often, in any order, with floats equal up to rounding."""
-    actual, expected = (_in_order(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     for got, wanted in zip(actual, expected, strict=False):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
@@ -79,7 +120,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql)
         spark_names = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
         types = [str(data_type).lower().replace(" ", "") for data_type in expected.types]
-        assert actual.dtypes == list(zip(expected.columns, (spark_names.get(name, name) for name in types), strict=True))
+        assert actual.columns == expected.columns
+        assert [data_type for _, data_type in actual.dtypes] == [spark_names.get(name, name) for name in types]
         assert_rows(actual, expected.fetchall())
 
 
@@ -98,12 +140,31 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(owner: object, name: str, afterwards: bool = False) -> Iterator[None]:
+    """Make a function raise ``Stopped``, instead of doing its work or ``afterwards``."""
+    original = getattr(owner, name)
+
+    def stop(*arguments):
+        if afterwards:
+            original(*arguments)
+        raise Stopped
+
+    with mock.patch.object(owner, name, stop):
+        yield
+
+
+def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def rank(value):
         if value is None or value != value:
             return 1, str(value)
         return 0, float(f"{value:.9g}") if isinstance(value, float) else value
 
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=lambda row: [rank(value) for value in row])
 
 

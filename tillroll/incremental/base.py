@@ -25,6 +25,7 @@ class IncrementalTable(ABC):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
+        self._folder = folder
         self._store = Store(spark, folder, self.KEYS)
 
     def initialize(self, booked: DataFrame) -> None:
@@ -35,10 +36,11 @@ class IncrementalTable(ABC):
 
     def apply(self, deliveries: DataFrame) -> bool:
         """Absorb an increment of raw deliveries; return whether it held anything new."""
-        absorbed = self._store.read("absorbed")
+        if not self._store.has("absorbed"):
+            raise FileNotFoundError(f"The table in {self._folder} must first be initialized with booked lines")
         lowest, highest = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
         # Ids tend to grow over time, so this range lets the scan skip most of the stored ones.
-        absorbed = absorbed.where(F.col("delivery_id").between(lowest, highest))
+        absorbed = self._store.read("absorbed").where(F.col("delivery_id").between(lowest, highest))
         lines = materialize(distinct_deliveries(clean_lines(deliveries)).join(absorbed, "delivery_id", "left_anti"))
         if lines.isEmpty():
             return False

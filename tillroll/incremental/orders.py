@@ -7,11 +7,11 @@ from tillroll.incremental.base import IncrementalTable
 from tillroll.ml.model import ReturnModel
 from tillroll.operators import baskets
 from tillroll.operators.features import with_features
+from tillroll.operators.frames import no_rows, union_all
 from tillroll.operators.history import HISTORY_COLUMNS, with_history
 from tillroll.operators.joins import Lookup
 from tillroll.schemas import BASKET_KEYS, BASKET_SCORE
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import no_rows
 
 
 class Baskets(IncrementalTable):
@@ -23,13 +23,15 @@ class Baskets(IncrementalTable):
         return baskets.summarise_totals(self._store.read("totals"))
 
     def _initial(self, lines: DataFrame) -> dict[str, DataFrame]:
-        products = materialize(baskets.basket_products(lines))
-        return {"products": products, "totals": baskets.basket_totals(lines, products)}
+        # Products are only ever looked up, so repeats among them do no harm and are not worth a shuffle.
+        products = baskets.product_lines(lines).select(baskets.PRODUCT_KEYS)
+        return {"products": products, "totals": baskets.basket_totals(lines)}
 
     def _changes(self, lines: DataFrame) -> dict[str, DataFrame]:
         touched = Lookup.of_keys(lines, BASKET_KEYS)
-        delivered = baskets.basket_products(lines)
-        products = materialize(delivered.join(self._store.read("products", touched), delivered.columns, "left_anti"))
+        delivered = baskets.product_lines(lines).select(baskets.PRODUCT_KEYS).distinct()
+        known = self._store.read("products", touched).distinct()
+        products = materialize(delivered.join(known, baskets.PRODUCT_KEYS, "left_anti"))
         totals = baskets.additions(lines, products).unionByName(self._store.read("totals", touched))
         return {"products": products, "totals": baskets.merge_totals(totals)}
 
@@ -47,7 +49,7 @@ class OrderHistory(IncrementalTable):
 
     def _changes(self, lines: DataFrame) -> dict[str, DataFrame]:
         touched = Lookup.of_keys(baskets.basket_lines(lines), ["customer_id"])
-        return self._initial(lines.unionByName(self._store.read("history", touched), allowMissingColumns=True))
+        return self._initial(union_all([lines, self._store.read("history", touched)]))
 
 
 class BasketScores(Baskets):

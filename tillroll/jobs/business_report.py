@@ -1,13 +1,13 @@
 """The business analysis, stored as tables for a dashboard."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label
 from tillroll.operators import customers, products, sales
+from tillroll.operators.frames import union_all
 from tillroll.sources import files, sinks
 from tillroll.sources.scratch import materialize
 
@@ -48,10 +48,9 @@ def headline_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
         "top_returned_products": (F.col("description"), "units"),
         "monetary_segments": (F.col("segment"), "customers"),
     }
-    parts = [
+    return union_all(
         tables[section].select(
             F.lit(section).alias("section"), item.alias("item"), F.col(figure).cast("double").alias("figure")
         )
         for section, (item, figure) in items_and_figures.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    )

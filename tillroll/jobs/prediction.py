@@ -14,7 +14,7 @@ from tillroll.ml import experiments
 from tillroll.ml.model import DEFAULT_SETTINGS, ReturnModel, TreeSettings
 from tillroll.operators import evaluation
 from tillroll.operators.baskets import aggregate_baskets
-from tillroll.operators.features import DEFAULT_CUTOFF, order_features, with_features
+from tillroll.operators.features import DEFAULT_CUTOFF, order_features, return_label, with_features
 from tillroll.operators.history import with_history
 from tillroll.operators.joins import Lookup
 from tillroll.operators.returns import RETURN_HORIZON_DAYS, label_returned_within
@@ -57,7 +57,8 @@ def score_new_lines(booked: DataFrame, new: DataFrame, model_path: str, output:
     new = materialize(new.select(booked.columns))
     lines = Lookup.of_keys(new, ["customer_id"]).filter(booked).unionByName(new)
     baskets = Lookup.of_keys(new, BASKET_KEYS).filter(with_history(aggregate_baskets(lines)))
-    return publish_predictions(model.score(with_features(baskets, model.usual_gap)), output)
+    labelled = with_features(baskets, model.usual_gap).withColumn("true_return", return_label())
+    return publish_predictions(model.score(labelled), output)
 
 
 def publish_predictions(scored: DataFrame, output: str) -> DataFrame:

@@ -3,11 +3,14 @@
 ``orders`` is always the result of ``tillroll.operators.features.order_features``.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from tillroll.operators.features import (
     return_label,
     split_by_time,
 )
+from tillroll.operators.frames import union_all
 from tillroll.operators.history import median_gap
 from tillroll.operators.returns import RETURN_HORIZON_DAYS
 from tillroll.operators.windows import top
@@ -30,6 +34,7 @@ from tillroll.sources.scratch import materialize
 
 BACKTEST_CUTOFFS = (date(2011, 9, 1), date(2011, 10, 1), date(2011, 11, 1))
 TOP_FEATURES = 15
+CONCURRENT_FITS = 3
 
 # Keeps the loss of one confidently wrong prediction finite.
 MIN_PROBABILITY = 1e-15
@@ -91,22 +96,14 @@ def split_importance(spark: SparkSession, model: ReturnModel, count: int = TOP_F
 
 def losses_by_round(experiment: Experiment) -> DataFrame:
     """The mean log loss of the training and of the test baskets after each boosting round."""
-    trees = experiment.model.trees
+    is_train = F.col("is_train")
     both = experiment.train.withColumn("is_train", F.lit(True)).unionByName(
         experiment.test.withColumn("is_train", F.lit(False))
     )
-    votes = experiment.model.vectorize(both).select("is_train", "true_return", "features")
-    for number, tree in enumerate(trees.trees):
-        votes = tree.transform(votes).withColumnRenamed("prediction", f"tree_{number}")
-    steps = F.array(*[F.col(f"tree_{number}") * weight for number, weight in enumerate(trees.treeWeights)])
-    margins = F.aggregate(steps, F.array(F.lit(0.0)), lambda sums, step: F.array_append(sums, F.element_at(sums, -1) + step))
-    # Spark's boosted margin is half the log odds of a return.
-    log_odds_of_truth = F.col("margin") * F.when(evaluation.is_positive(), 2).otherwise(-2)
-    loss = F.least(F.log1p(F.exp(-log_odds_of_truth)), -F.log(F.lit(MIN_PROBABILITY)))
-    is_train = F.col("is_train")
+    log_odds_of_truth = F.when(evaluation.is_positive(), F.col("log_odds")).otherwise(-F.col("log_odds"))
+    loss = F.least(F.log1p(F.exp(-log_odds_of_truth)), F.lit(-math.log(MIN_PROBABILITY)))
     return (
-        votes.select("is_train", "true_return", F.posexplode(margins).alias("round_no", "margin"))
-        .where(F.col("round_no") > 0)
+        experiment.model.log_odds_by_round(both, keep=["is_train", "true_return"])
         .groupBy("round_no")
         .agg(
             F.count_if(is_train).alias("train_baskets"),
@@ -123,13 +120,12 @@ def compare_signed_features(
     """The test ROC area without and with the signed features, which shows how much they leak."""
     train, test = labelled_split(orders, cutoff)
     variants = {"unsigned": MODEL_FEATURES, "signed": MODEL_FEATURES + SIGNED_FEATURES}
-    results = [
-        _holdout(train, test, settings, features).select(
-            F.lit(variant).alias("variant"), F.lit(len(features)).alias("feature_count"), "*"
-        )
-        for variant, features in variants.items()
-    ]
-    return reduce(DataFrame.unionByName, results).drop("train_returns")
+
+    def test_variant(name: str) -> DataFrame:
+        result = _holdout(train, test, settings, variants[name]).drop("train_returns")
+        return result.select(F.lit(name).alias("variant"), F.lit(len(variants[name])).alias("feature_count"), "*")
+
+    return _side_by_side(orders.sparkSession, test_variant, variants)
 
 
 def backtest(
@@ -140,14 +136,21 @@ def backtest(
     Nothing after a cutoff reaches its model, not even through the median that fills unknown gaps.
     """
 
-    def at(cutoff: date) -> DataFrame:
+    def test_cutoff(cutoff: date) -> DataFrame:
         train, later = labelled_split(orders, cutoff)
         test = later.where(F.col("invoice_date") < wall_clock(cutoff) + F.make_ym_interval(months=F.lit(1)))
         filled = recency(median_gap(train))
         result = _holdout(train.withColumn("recency", filled), test.withColumn("recency", filled), settings)
         return result.select(wall_clock(cutoff).cast("date").alias("cutoff"), "*")
 
-    return reduce(DataFrame.unionByName, map(at, cutoffs))
+    return _side_by_side(orders.sparkSession, test_cutoff, cutoffs)
+
+
+def _side_by_side(spark: SparkSession, trial: Callable[[Any], DataFrame], cases: Iterable[Any]) -> DataFrame:
+    """Run several fits at once: a single one leaves the cluster idle between its many short jobs."""
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(trial), case) for case in cases]
+        return union_all(future.result() for future in running)
 
 
 def _holdout(
@@ -159,7 +162,8 @@ def _holdout(
         scored = train_model(train, settings, features=features).score(test)
         quality = evaluation.roc_auc(evaluation.threshold_counts(scored))
     else:
-        quality = test.agg(*evaluation.class_counts(), F.lit(None).cast("double")).toDF("positives", "negatives", "roc_auc")
+        classes = test.agg(*evaluation.class_counts()).toDF("positives", "negatives")
+        quality = classes.withColumn("roc_auc", F.lit(None).cast("double"))
     return quality.select(
         _count(returns + others).alias("train_baskets"),
         _count(returns).alias("train_returns"),

@@ -4,27 +4,20 @@ import math
 import re
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.ml.encoding import FeatureEncoder
 from tillroll.operators.evaluation import with_predicted_class
 from tillroll.operators.features import MODEL_FEATURES
 from tillroll.schemas import BASKET_KEYS
 from tillroll.sources import files
 from tillroll.sources.scratch import materialize
 
-# Spark's trees take no nulls. The features that can be null are never negative, so a split can isolate this.
-MISSING = -1.0
-
-# Enough for every country there is. Rarer spellings share the category of countries unseen in training.
-MAX_COUNTRIES = 255
-
 _MAX_ROWS_PER_TASK = 5_000_000
 
 
@@ -47,36 +40,40 @@ DEFAULT_SETTINGS = TreeSettings()
 
 @dataclass(frozen=True)
 class ReturnModel:
-    """A fitted classifier with what scoring needs: its features and the gap that stands in for an unknown one."""
+    """Fitted trees, how features are encoded for them, and the ``usual_gap`` that filled unknown recencies."""
 
-    pipeline: PipelineModel
-    features: tuple[str, ...]
+    trees: GBTClassificationModel
+    encoder: FeatureEncoder
     usual_gap: float | None
 
-    @property
-    def trees(self) -> GBTClassificationModel:
-        """The boosted ensemble, which reads the output of ``vectorize``."""
-        return self.pipeline.stages[-1]
-
-    def vectorize(self, baskets: DataFrame) -> DataFrame:
-        """Add the ``features`` vector."""
-        return PipelineModel(self.pipeline.stages[:-1]).transform(baskets)
-
     def score(self, baskets: DataFrame) -> DataFrame:
         """Add ``prob_return`` and ``predicted_return``. Null features and unseen countries are scored too."""
         probability = vector_to_array(F.col("probability"))[1].alias("prob_return")
-        return with_predicted_class(self.pipeline.transform(baskets).select(*baskets.columns, probability))
+        scored = self.trees.transform(self.encoder.encode(baskets))
+        return with_predicted_class(scored.select(*baskets.columns, probability))
+
+    def log_odds_by_round(self, baskets: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """One row per basket and ``round_no``, with the ``log_odds`` of a return after that many trees."""
+        votes = self.encoder.encode(baskets).select(*keep, "features")
+        names = [f"tree_{number}" for number in range(self.trees.getNumTrees)]
+        for name, tree in zip(names, self.trees.trees, strict=True):
+            votes = tree.transform(votes).withColumnRenamed("prediction", name)
+        # Spark's trees add up to half the log odds.
+        steps = F.zip_with(F.array(names), F.lit(self.trees.treeWeights), lambda vote, weight: 2 * vote * weight)
+        sums = F.aggregate(steps, F.lit([0.0]), lambda done, step: F.array_append(done, F.element_at(done, -1) + step))
+        return votes.select(*keep, F.posexplode(sums).alias("round_no", "log_odds")).where(F.col("round_no") > 0)
 
     def split_counts(self) -> Counter[str]:
         """How many branching nodes of all trees test each feature."""
         tested = re.findall(r"If \(feature (\d+) ", self.trees.toDebugString)
-        return Counter(self.features[int(index)] for index in tested)
+        return Counter(self.encoder.features[int(index)] for index in tested)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model as the folder's current one. Until that is complete, ``load`` gives the one before."""
-        name = files.unique_name("fit")
-        self.pipeline.save(files.join(folder, name))
-        _versions(spark, folder).append({"folder": name, "features": self.features, "usual_gap": self.usual_gap})
+        """Make this the folder's current model. Until that is complete, ``load`` gives the one before."""
+        name = files.unique_name("trees")
+        self.trees.save(files.join(folder, name))
+        note = {"trees": name, "encoder": asdict(self.encoder), "usual_gap": self.usual_gap}
+        _versions(spark, folder).append(note)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ReturnModel":
@@ -84,7 +81,8 @@ class ReturnModel:
         note = _versions(spark, folder).latest()
         if note is None:
             raise FileNotFoundError(f"No model has been saved in {folder}")
-        return cls(PipelineModel.load(files.join(folder, note["folder"])), tuple(note["features"]), note["usual_gap"])
+        trees = GBTClassificationModel.load(files.join(folder, note["trees"]))
+        return cls(trees, FeatureEncoder(**note["encoder"]), note["usual_gap"])
 
 
 def train_model(
@@ -94,11 +92,11 @@ def train_model(
     features: Sequence[str] = MODEL_FEATURES,
     usual_gap: float | None = None,
 ) -> ReturnModel:
-    """Fit the classifier to all given baskets. The same baskets give the same model, in any order or layout."""
+    """Fit the classifier to all given baskets. Their order and partitioning do not affect the model."""
     rows = baskets.count()
     if rows == 0:
         raise ValueError("There are no training baskets; check the input and the cutoff")
-    countries = _frequent_countries(baskets)
+    encoder = FeatureEncoder.fit(baskets, features, min_baskets=settings.min_leaf_rows)
     classifier = GBTClassifier(
         labelCol="true_return",
         maxIter=settings.trees,
@@ -107,28 +105,13 @@ def train_model(
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
         seed=settings.seed,
-        maxBins=max(settings.bins, len(countries) + 1),
+        maxBins=max(settings.bins, len(encoder.countries)),
         minInstancesPerNode=settings.min_leaf_rows,
     )
     # Spark samples rows by position, so positions are made a function of the keys and then checkpointed.
-    columns = dict.fromkeys([*BASKET_KEYS, *features, "true_return"])
-    ordered = baskets.select(*columns).repartition(_task_count(rows), *BASKET_KEYS).sortWithinPartitions(BASKET_KEYS)
-    pipeline = Pipeline(stages=[*_vector_stages(features, countries), classifier]).fit(materialize(ordered))
-    return ReturnModel(pipeline, tuple(features), usual_gap)
-
-
-def _frequent_countries(baskets: DataFrame) -> list[str]:
-    ranked = baskets.groupBy("country").count().orderBy(F.desc("count"), "country")
-    return sorted(row.country for row in ranked.take(MAX_COUNTRIES))
-
-
-def _vector_stages(features: Sequence[str], countries: list[str]) -> list[Transformer]:
-    filled = ", ".join(f"coalesce(double({name}), {MISSING}D) AS _{name}" for name in features if name != "country")
-    return [
-        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
-        StringIndexerModel.from_labels(countries, "country", "_country", handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"_{name}" for name in features], outputCol="features"),
-    ]
+    ordered = baskets.repartition(_task_count(rows), *BASKET_KEYS).sortWithinPartitions(BASKET_KEYS)
+    examples = materialize(encoder.encode(ordered).select("features", "true_return"))
+    return ReturnModel(classifier.fit(examples), encoder, usual_gap)
 
 
 def _task_count(rows: int) -> int:

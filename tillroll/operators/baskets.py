@@ -1,19 +1,26 @@
 """Rolling clean lines up to baskets: the lines that share an invoice number, a customer and a country.
 
 Baskets are built from *totals* that can be merged in any order, so the batch, incremental and streaming jobs
-share one definition. Distinct products are counted as rows rather than gathered in a set, so an invoice of any
-size is spread over many tasks.
+share one definition.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import sum_or_zero
+from tillroll.operators.frames import union_all
+from tillroll.operators.joins import lookup_join
 from tillroll.schemas import BASKET_KEYS, PRICE
 
 CHEAP_BELOW = 1
 
-_SUMS = ("line_count", "priced_lines", "cheap_lines", "basket_size", "unique_products", "price_sum", "total_value")
+PRODUCT_KEYS = [*BASKET_KEYS, "stock_code"]
+
+# An invoice is split into shards of about LINES_PER_SHARD lines once it would fill _MIN_SHARDS of them.
+LINES_PER_SHARD = 1000
+_MIN_SHARDS = 16
+
+_SUMS = ("line_count", "priced_lines", "cheap_lines", "basket_size", "price_sum", "total_value")
 
 
 def basket_lines(lines: DataFrame) -> DataFrame:
@@ -25,47 +32,51 @@ def basket_lines(lines: DataFrame) -> DataFrame:
 
 def aggregate_baskets(lines: DataFrame) -> DataFrame:
     """One row per basket with its size, prices, value, latest time and return flag."""
-    return summarise_totals(basket_totals(lines, basket_products(lines)))
+    return summarise_totals(basket_totals(lines))
 
 
 def basket_headers(lines: DataFrame) -> DataFrame:
     """Only each basket's keys, latest time and return flag. Headers can be passed in again as lines."""
-    return (
-        basket_lines(lines)
-        .groupBy(BASKET_KEYS)
-        .agg(F.max("invoice_date").alias("invoice_date"), F.bool_or("is_return").alias("is_return"))
-        .fillna(False, "is_return")
+    return basket_lines(lines).groupBy(BASKET_KEYS).agg(*_header())
+
+
+def basket_totals(lines: DataFrame, lines_per_shard: int = LINES_PER_SHARD) -> DataFrame:
+    """The totals of each basket from all of its lines.
+
+    Gathering a basket's products in a set shuffles one row per basket where ``count_distinct`` shuffles one
+    per line. To keep every set small, huge invoices are first split by product into shards, whose counts add
+    up. Their size is estimated from a sample, which decides only how the work is spread, never the result.
+    """
+    totals = _line_totals(lines)
+    products = F.size(F.collect_set("stock_code")).cast("long").alias("unique_products")
+    huge_invoices = (
+        totals.select("invoice_no")
+        .sample(1 / lines_per_shard, seed=0)
+        .groupBy("invoice_no")
+        .agg(F.count("*").alias("shards"))
+        .where(F.col("shards") >= _MIN_SHARDS)
     )
+    if huge_invoices.isEmpty():
+        return totals.groupBy(BASKET_KEYS).agg(*_merged(), products)
+    shard = F.pmod(F.xxhash64("stock_code"), F.col("shards"))
+    shards = lookup_join(totals, huge_invoices, ["invoice_no"], "left").groupBy(*BASKET_KEYS, shard)
+    return merge_totals(shards.agg(*_merged(), products))
 
 
-def basket_products(lines: DataFrame) -> DataFrame:
-    """The distinct products of each basket. In a stream, each appears in the batch that first brings it."""
-    known = basket_lines(lines).where(F.col("stock_code").isNotNull())
-    return known.select(*BASKET_KEYS, "stock_code").dropDuplicates()
-
-
-def basket_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The totals of each basket, from all of its lines and its ``basket_products``."""
-    product_counts = products.groupBy(BASKET_KEYS).agg(F.count("*").alias("unique_products"))
-    totals = merge_totals(_line_totals(lines)).drop("unique_products")
-    return totals.join(product_counts, BASKET_KEYS, "left").fillna(0, "unique_products")
+def product_lines(lines: DataFrame) -> DataFrame:
+    """The lines that have all ``PRODUCT_KEYS``, and so count towards a basket's distinct products."""
+    return basket_lines(lines).where(F.col("stock_code").isNotNull())
 
 
 def additions(new_lines: DataFrame, new_products: DataFrame) -> DataFrame:
-    """Unmerged totals for further lines and for the products that their baskets did not have before."""
+    """Unmerged totals for further lines, and for the products that their baskets did not have before."""
     products = new_products.select(*BASKET_KEYS, F.lit(1).alias("unique_products"))
-    return _line_totals(new_lines).unionByName(products, allowMissingColumns=True)
+    return union_all([_line_totals(new_lines).drop("stock_code"), products])
 
 
 def merge_totals(totals: DataFrame) -> DataFrame:
     """Merge any number of totals per basket into one. The input may be a stream."""
-    return totals.groupBy(BASKET_KEYS).agg(
-        *[sum_or_zero(name).alias(name) for name in _SUMS],
-        F.max("max_price").alias("max_price"),
-        F.min("min_price").alias("min_price"),
-        F.max("invoice_date").alias("invoice_date"),
-        F.coalesce(F.bool_or("is_return"), F.lit(False)).alias("is_return"),
-    )
+    return totals.groupBy(BASKET_KEYS).agg(*_merged(), sum_or_zero("unique_products").alias("unique_products"))
 
 
 def summarise_totals(totals: DataFrame) -> DataFrame:
@@ -90,12 +101,11 @@ def summarise_totals(totals: DataFrame) -> DataFrame:
 def _line_totals(lines: DataFrame) -> DataFrame:
     price = F.col("unit_price")
     return basket_lines(lines).select(
-        *BASKET_KEYS,
+        *PRODUCT_KEYS,
         F.lit(1).alias("line_count"),
         price.isNotNull().cast("int").alias("priced_lines"),
         (price < CHEAP_BELOW).cast("int").alias("cheap_lines"),
         F.col("quantity").alias("basket_size"),
-        F.lit(0).alias("unique_products"),
         price.alias("price_sum"),
         F.col("total_price").alias("total_value"),
         price.alias("max_price"),
@@ -103,3 +113,17 @@ def _line_totals(lines: DataFrame) -> DataFrame:
         "invoice_date",
         "is_return",
     )
+
+
+def _merged() -> list[Column]:
+    return [
+        *[sum_or_zero(name).alias(name) for name in _SUMS],
+        F.max("max_price").alias("max_price"),
+        F.min("min_price").alias("min_price"),
+        *_header(),
+    ]
+
+
+def _header() -> list[Column]:
+    is_return = F.coalesce(F.bool_or("is_return"), F.lit(False))
+    return [F.max("invoice_date").alias("invoice_date"), is_return.alias("is_return")]

@@ -7,13 +7,14 @@ ties exact; every other bin holds at most about ``1 / steps`` of either class.
 
 import math
 import sys
+from fractions import Fraction
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import evaluation
-from tillroll.operators.profiling import RANK_ACCURACY
+from tillroll.operators.quantiles import estimated_quantiles
 
 # Pairs within a bin count half, so the area is off by at most (1 / 1000 + 2 / RANK_ACCURACY) / 2.
 _AREA_STEPS = 1000
@@ -43,8 +44,8 @@ def _binned_counts(scored: DataFrame, steps: int) -> DataFrame:
 
 
 def _bin_edges(scores: DataFrame, steps: int) -> list[float]:
-    shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
-    per_class = scores.groupBy(evaluation.is_positive()).agg(F.percentile_approx("score", shares, RANK_ACCURACY))
+    shares = [Fraction(step, steps) for step in range(steps + 1)]
+    per_class = scores.groupBy(evaluation.is_positive()).agg(estimated_quantiles("score", shares))
     cuts = {cut for _, class_cuts in per_class.collect() for cut in class_cuts}
     just_above = {math.nextafter(cut, math.inf) for cut in cuts}
     return sorted(cuts | just_above | {-math.inf, sys.float_info.max, math.inf})

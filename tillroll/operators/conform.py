@@ -2,7 +2,16 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, FractionalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FloatType,
+    FractionalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tillroll import schemas
 from tillroll.functions.csv_fields import parse_as, without_float_suffix

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.csv_fields import split_record, unquote, without_byte_order_mark, without_null_words
 from tillroll.operators.conform import from_text
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import Lookup
 from tillroll.schemas import CSV_HEADERS
 
 HEADER = "header"
@@ -18,37 +18,84 @@ EXTRA_FIELDS = "extra fields"
 REJECTIONS = (BROKEN_HEADER, BROKEN_QUOTING, EXTRA_FIELDS)
 
 
+class CsvFiles:
+    """Any number of CSV files, given as ``CSV_RECORD`` rows, read as lines with the columns of ``schema``.
+
+    Every file has its own column order and may lack columns or have unknown ones. The headers are read right
+    away and sent to the records, which stay in the task that read them.
+    """
+
+    def __init__(self, records: DataFrame, schema: StructType) -> None:
+        self._schema = schema
+        self._layouts = Lookup(_layouts(records, schema), ["file_name"])
+        self._records = _with_status(self._layouts.join(records))
+
+    def layouts(self) -> DataFrame:
+        """Per file: the ``width`` of its header (null if broken) and the ``position_of`` each column."""
+        return self._layouts.table
+
+    def lines(self) -> DataFrame:
+        """The typed lines with their ``file_name``. Short records are padded with nulls and repeats stay."""
+        texts = self._records.where(F.col("status") == LOADED).select(
+            "file_name", *[_text(name).alias(name) for name in self._schema.names]
+        )
+        values = [from_text(without_null_words(F.col(field.name)), field) for field in self._schema]
+        return texts.select("file_name", *values).toDF(*texts.columns)
+
+    def rejected(self) -> DataFrame:
+        """The records that cannot be matched to their header, unchanged, with the ``reason``."""
+        return self._records.where(F.col("status").isin(*REJECTIONS)).select(
+            "file_name", "record_no", "csv_record", F.col("status").alias("reason")
+        )
+
+    def audit(self) -> DataFrame:
+        """Per file: what became of its records, and how many values were there but could not be typed."""
+        status = F.col("status")
+        checked = {"quantity": "bad_quantity", "invoice_date": "bad_date", "unit_price": "bad_price"}
+
+        def is_lost(name: str) -> Column:
+            text = F.col(name)
+            return without_null_words(text).isNotNull() & from_text(text, self._schema[name]).isNull()
+
+        return (
+            self._records.withColumns({name: F.when(status == LOADED, _text(name)) for name in checked})
+            .groupBy("file_name")
+            .agg(
+                F.count_if(status != HEADER).alias("records"),
+                F.count_if(status == EMPTY).alias("skipped"),
+                F.count_if(status.isin(*REJECTIONS)).alias("rejected"),
+                F.count_if(status == LOADED).alias("loaded"),
+                *[F.count_if(is_lost(name)).alias(counter) for name, counter in checked.items()],
+            )
+        )
+
+
 def position_of(name: str) -> Column:
-    """In ``file_layouts`` and ``parse_records``: where a file has the column, from 1; null if it has not."""
+    """Where a file has the column, from 1; null if it has not. Of a repeated name the first counts."""
     return F.col(f"{name}_position")
 
 
-def file_layouts(records: DataFrame, schema: StructType) -> DataFrame:
-    """One row per file, read from its first record.
-
-    ``width`` counts the header's fields and is null if its quoting is broken. Of a name that the header
-    repeats, the first occurrence counts.
-    """
-    headers = records.groupBy("file_name").agg(
-        F.min("record_no").alias("header_no"), F.min_by("csv_record", "record_no").alias("header")
+def _layouts(records: DataFrame, schema: StructType) -> DataFrame:
+    # Finding the header positions first spares sorting the text of all other records.
+    first_numbers = records.groupBy("file_name").agg(F.min("record_no").alias("record_no"))
+    headers = (
+        records.where(F.col("record_no") <= first_numbers.agg(F.max("record_no")).scalar())
+        .groupBy("file_name")
+        .agg(F.min("record_no").alias("header_no"), F.min_by("csv_record", "record_no").alias("header"))
     )
     names = F.transform(split_record(without_byte_order_mark(F.col("header"))), unquote)
-    positions = [
-        F.nullif(F.array_position("names", CSV_HEADERS[name]), F.lit(0)).cast("int").alias(f"{name}_position")
+    positions = {
+        f"{name}_position": F.nullifzero(F.array_position("names", CSV_HEADERS[name])).cast("int")
         for name in schema.names
-    ]
-    return headers.withColumn("names", names).select(
-        "file_name", "header_no", F.array_size("names").alias("width"), *positions
+    }
+    return (
+        headers.withColumn("names", names)
+        .withColumns({"width": F.array_size("names"), **positions})
+        .drop("header", "names")
     )
 
 
-def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """Every record with its file's layout, its ``status``, and each column's text (``<name>_text``) and value.
-
-    Records stay in the task that read them; only the layouts move.
-    """
-    # `explode` of a single array keeps Spark from splitting the record again in every filter on it.
-    fields = F.explode(F.array(split_record(F.col("csv_record"))))
+def _with_status(records: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("record_no") == F.col("header_no"), HEADER)
         .when(F.col("csv_record") == "", EMPTY)
@@ -57,42 +104,10 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
         .when(F.array_size("fields") > F.col("width"), EXTRA_FIELDS)
         .otherwise(LOADED)
     )
-    texts = {f"{name}_text": unquote(F.try_element_at("fields", position_of(name))) for name in schema.names}
-    return (
-        lookup_join(records, file_layouts(records, schema), ["file_name"])
-        .withColumn("fields", fields)
-        .withColumns({"status": status, **texts})
-        .withColumns({name: without_null_words(F.col(name)) for name in texts})
-        .withColumns({field.name: from_text(F.col(f"{field.name}_text"), field) for field in schema})
-        .drop("fields", "header_no")
-    )
-
-
-def loaded_lines(parsed: DataFrame, schema: StructType) -> DataFrame:
-    """The typed lines with their ``file_name``. Short records are padded with nulls and repeats stay."""
-    return parsed.where(F.col("status") == LOADED).select("file_name", *schema.names)
-
-
-def rejected_records(parsed: DataFrame) -> DataFrame:
-    """The records that cannot be matched to their header, unchanged, with the ``reason``."""
-    return parsed.where(F.col("status").isin(*REJECTIONS)).select(
-        "file_name", "record_no", "csv_record", F.col("status").alias("reason")
-    )
-
-
-def load_audit(parsed: DataFrame) -> DataFrame:
-    """Per file: what became of its records, and how many values were there but could not be typed."""
-    status = F.col("status")
+    # Exploding an array of one keeps Spark from splitting the record again in every filter on its fields.
+    fields = F.explode(F.array(split_record(F.col("csv_record"))))
+    return records.withColumn("fields", fields).withColumn("status", status)
 
-    def lost(name: str) -> Column:
-        return F.count_if((status == LOADED) & F.col(f"{name}_text").isNotNull() & F.col(name).isNull())
 
-    return parsed.groupBy("file_name").agg(
-        F.count_if(status != HEADER).alias("records"),
-        F.count_if(status == EMPTY).alias("skipped"),
-        F.count_if(status.isin(*REJECTIONS)).alias("rejected"),
-        F.count_if(status == LOADED).alias("loaded"),
-        lost("quantity").alias("bad_quantity"),
-        lost("invoice_date").alias("bad_date"),
-        lost("unit_price").alias("bad_price"),
-    )
+def _text(name: str) -> Column:
+    return unquote(F.try_element_at("fields", position_of(name)))

@@ -4,7 +4,6 @@ The reports read *customer totals*, in which spend is still an exact decimal.
 """
 
 from decimal import Decimal
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +11,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import days, whole_days_between
 from tillroll.functions.numbers import percent, sum_or_zero
 from tillroll.operators import quantiles
-from tillroll.operators.profiling import RANK_ACCURACY, long_values
+from tillroll.operators.frames import long_values, union_all
 from tillroll.sources.scratch import materialize
 
 IDLE_AFTER_DAYS = 300
 OCCASIONAL_ORDERS = (1, 2)
 BIG_SPEND = 4000
 
-TERTILES = (Fraction(1, 3), Fraction(2, 3))
-
 
 def customer_totals(lines: DataFrame) -> DataFrame:
     """Per customer: latest time, distinct invoices, net spend, lines and return lines. Credit notes count."""
@@ -32,15 +29,13 @@ def customer_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def running_customer_totals(lines: DataFrame) -> DataFrame:
+def running_customer_totals(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """Latest time, spend and frequency over a stream, which cannot count distinct values in an aggregate.
 
-    Instead each invoice enters as one more row when it is first seen.
+    Instead ``invoices`` brings each pair of ``customer_id`` and ``invoice_no`` once.
     """
-    invoices = lines.select("customer_id", "invoice_no").dropDuplicates()
     return (
-        lines.select("customer_id", "invoice_date", "total_price")
-        .unionByName(invoices, allowMissingColumns=True)
+        union_all([lines.select("customer_id", "invoice_date", "total_price"), invoices])
         .groupBy("customer_id")
         .agg(*_activity(), F.count("invoice_no").alias("frequency"))
     )
@@ -65,7 +60,7 @@ def rfm(totals: DataFrame) -> DataFrame:
 
 def rfm_summary(customers: DataFrame) -> DataFrame:
     """From ``rfm``: the exact medians and how many customers are idle, occasional or big spenders."""
-    measures = {name: F.col(name) for name in ("recency_days", "frequency", "monetary")}
+    values = long_values(customers, ["recency_days", "frequency", "monetary"], "measure")
     measure, value = F.col("measure"), F.col("value")
     stands_out = (
         F.when(measure == "recency_days", value > IDLE_AFTER_DAYS)
@@ -73,7 +68,7 @@ def rfm_summary(customers: DataFrame) -> DataFrame:
         .otherwise(value > BIG_SPEND)
     )
     per_measure = (
-        quantiles.distribution(long_values(customers, measures, "measure"), ["measure"])
+        quantiles.distribution(quantiles.value_counts(values, "value", ["measure"]), ["measure"])
         .groupBy("measure")
         .agg(
             F.max("total").alias("customers"),
@@ -99,16 +94,16 @@ def rfm_summary(customers: DataFrame) -> DataFrame:
 def with_segment(totals: DataFrame) -> DataFrame:
     """Add ``segment``: Low, Medium or High by exact, right-closed tertiles. Equal spenders stay together."""
     totals = materialize(totals)
-    spend = quantiles.distribution(totals.select(F.col("monetary").alias("value")))
-    low_cut, high_cut = spend.agg(*map(quantiles.lower_quantile, TERTILES)).first()
+    spend = quantiles.distribution(quantiles.value_counts(totals, "monetary"))
+    low_cut, high_cut = spend.agg(*map(quantiles.lower_quantile, quantiles.TERTILES)).first()
     return totals.withColumn("segment", _segment(low_cut, high_cut))
 
 
 def approx_segments(totals: DataFrame) -> DataFrame:
     """Segments by estimated tertiles, which takes no sorting. Every row shows the two cuts that were used."""
     spend = materialize(totals.select("customer_id", F.col("monetary").cast("double")))
-    shares = [float(share) for share in TERTILES]
-    low_cut, high_cut = spend.agg(F.percentile_approx("monetary", shares, RANK_ACCURACY)).first()[0] or (None, None)
+    cuts = spend.agg(quantiles.estimated_quantiles("monetary", quantiles.TERTILES)).first()[0]
+    low_cut, high_cut = cuts or (None, None)
     return spend.withColumns(
         {
             "low_cut": F.lit(low_cut).cast("double"),

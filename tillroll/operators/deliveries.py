@@ -1,10 +1,14 @@
 """Lines that arrive after the ledger has closed. Senders repeat them, often much later."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import wall_clock
 
+_SHARDS = 1024
+
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each delivered line once.
@@ -15,6 +19,16 @@ def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["delivery_id"])
 
 
+def first_sightings(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of the columns once, in the batch of a stream that first brings it.
+
+    A stream removes duplicates only after the shuffle, so all lines of a huge invoice would meet in one task.
+    They are thinned out in shards first. Neighbouring ids share a shard, which keeps ordinary invoices whole.
+    """
+    shard = F.pmod(F.shiftright("delivery_id", 6), F.lit(_SHARDS)).alias("shard")
+    return deliveries.select(*columns, shard).dropDuplicates().drop("shard").dropDuplicates()
+
+
 def split_by_arrival(deliveries: DataFrame, parts: int) -> list[DataFrame]:
     """Cut a backlog into increments that cover equal spans of ``received_at``, earliest first."""
     received = F.col("received_at")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import ratio_or_zero, sum_or_zero
-from tillroll.operators.profiling import long_values
+from tillroll.operators.frames import long_values, one_row, record, union_all
 from tillroll.operators.windows import group_sum, last_before, sliced_window, sum_before
 
 DECISION_THRESHOLD = 0.5
@@ -52,12 +52,13 @@ def confusion_counts(scored: DataFrame) -> DataFrame:
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """The four cells by ``actual`` and ``predicted`` class, empty ones too."""
-    classes = {"tn": (NO_RETURN, NO_RETURN), "fp": (NO_RETURN, RETURN), "fn": (RETURN, NO_RETURN), "tp": (RETURN, RETURN)}
-    cells = [
-        F.struct(F.lit(actual).alias("actual"), F.lit(predicted).alias("predicted"), F.col(count).alias("order_count"))
-        for count, (actual, predicted) in classes.items()
-    ]
-    return confusion_counts(scored).select(F.inline(F.array(*cells)))
+    cells = F.array(
+        record(actual=NO_RETURN, predicted=NO_RETURN, order_count=F.col("tn")),
+        record(actual=NO_RETURN, predicted=RETURN, order_count=F.col("fp")),
+        record(actual=RETURN, predicted=NO_RETURN, order_count=F.col("fn")),
+        record(actual=RETURN, predicted=RETURN, order_count=F.col("tp")),
+    )
+    return confusion_counts(scored).select(F.inline(cells))
 
 
 def classification_report(scored: DataFrame) -> DataFrame:
@@ -68,18 +69,18 @@ def classification_report(scored: DataFrame) -> DataFrame:
     of_negatives = _precision_recall_f1(tn, tn + fn, negatives)
     of_positives = _precision_recall_f1(tp, tp + fp, positives)
     both = list(zip(of_negatives, of_positives, strict=True))
+    weighted = [ratio_or_zero(n * negatives + p * positives, everything) for n, p in both]
     unused = F.lit(None).cast("double")
 
-    def row(name: str, figures: Sequence[Column], support: Column) -> Column:
-        named = [figure.alias(label) for figure, label in zip(figures, ("precision", "recall", "f1"), strict=True)]
-        return F.struct(F.lit(name).alias("row_name"), *named, support.alias("support"))
+    def row(name: str, support: Column, precision: Column, recall: Column, f1: Column) -> Column:
+        return record(row_name=name, precision=precision, recall=recall, f1=f1, support=support)
 
     rows = F.array(
-        row("0", of_negatives, negatives),
-        row("1", of_positives, positives),
-        row("accuracy", [unused, unused, ratio_or_zero(tn + tp, everything)], everything),
-        row("macro avg", [(n + p) / 2 for n, p in both], everything),
-        row("weighted avg", [ratio_or_zero(n * negatives + p * positives, everything) for n, p in both], everything),
+        row("0", negatives, *of_negatives),
+        row("1", positives, *of_positives),
+        row("accuracy", everything, unused, unused, ratio_or_zero(tn + tp, everything)),
+        row("macro avg", everything, *[(n + p) / 2 for n, p in both]),
+        row("weighted avg", everything, *weighted),
     )
     return confusion_counts(scored).select(F.inline(rows))
 
@@ -124,8 +125,8 @@ def roc_auc(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def roc_points(counts: DataFrame) -> DataFrame:
     """The ROC point of every given row of ``threshold_counts``, and the origin with the highest of them."""
-    is_highest = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
-    points = F.array_compact(F.array(F.struct("threshold", "tp", "fp"), F.when(is_highest, F.struct(*_origin()))))
+    point = F.struct("threshold", "tp", "fp")
+    points = F.when(_is_highest(), F.array(point, F.struct(*_origin()))).otherwise(F.array(point))
     return counts.select(F.inline(points), "positives", "negatives").select(
         "threshold",
         "tp",
@@ -137,16 +138,15 @@ def roc_points(counts: DataFrame) -> DataFrame:
 
 def roc_curve(counts: DataFrame) -> DataFrame:
     """From ``threshold_counts``: the ROC curve from its origin, without points between two equal steps."""
-    is_highest = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
     turns = ~F.struct("pos", "neg").eqNullSafe(F.col("next_lower"))
     lone_origin = counts.agg(F.count("*").alias("scores")).where(F.col("scores") == 0).select(*_origin())
-    return roc_points(counts.where(is_highest | turns)).unionByName(lone_origin, allowMissingColumns=True)
+    return union_all([roc_points(counts.where(_is_highest() | turns)), lone_origin])
 
 
 def precision_recall_curve(counts: DataFrame) -> DataFrame:
     """From ``threshold_counts``: a point per threshold, and the end point with precision 1 and recall 0."""
-    end = counts.sparkSession.range(1).select(*_origin(), F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
-    return counts.select(*_precision_recall_point()).unionByName(end)
+    end = [*_origin(), F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall")]
+    return counts.select(*_precision_recall_point()).unionByName(one_row(counts.sparkSession, *end))
 
 
 def best_f1_threshold(counts: DataFrame) -> DataFrame:
@@ -191,7 +191,7 @@ def leakage_screen(orders: DataFrame, features: Sequence[str]) -> DataFrame:
     ``separation`` runs from 0.5 (not at all) to 1, which means that the feature gives the label away.
     """
     labelled = orders.withColumn("true_return", F.col("is_return").cast("int"))
-    values = long_values(labelled, {name: F.col(name) for name in features}, "feature", keep=["true_return"])
+    values = long_values(labelled, features, "feature", keep=["true_return"])
     known = F.col("value").isNotNull()
     counts = values.groupBy("feature", F.col("value").alias("threshold")).agg(
         F.count_if(known & is_positive()).alias("pos"), F.count_if(known & ~is_positive()).alias("neg")
@@ -217,6 +217,10 @@ def _precision_recall_f1(hits: Column, predicted: Column, actual: Column) -> lis
     return [ratio_or_zero(hits, predicted), ratio_or_zero(hits, actual), ratio_or_zero(2 * hits, predicted + actual)]
 
 
+def _is_highest() -> Column:
+    return (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
+
+
 def _origin() -> list[Column]:
     zero = F.lit(0).cast("long")
     return [F.lit(None).cast("double").alias("threshold"), zero.alias("tp"), zero.alias("fp")]
@@ -224,4 +228,5 @@ def _origin() -> list[Column]:
 
 def _precision_recall_point() -> list[Column]:
     tp, fp = F.col("tp"), F.col("fp")
-    return [F.col("threshold"), tp, fp, (tp / (tp + fp)).alias("precision"), F.try_divide(tp, "positives").alias("recall")]
+    precision, recall = tp / (tp + fp), F.try_divide(tp, "positives")
+    return [F.col("threshold"), tp, fp, precision.alias("precision"), recall.alias("recall")]

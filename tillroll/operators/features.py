@@ -1,6 +1,5 @@
 """The order table that the models learn from, and its split into training and test sets by time."""
 
-from collections.abc import Sized
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import is_before
 from tillroll.operators.baskets import aggregate_baskets
+from tillroll.operators.frames import record
 from tillroll.operators.history import median_gap, with_history
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.windows import with_place
@@ -133,15 +133,12 @@ def split_by_time(baskets: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> tuple[Da
 
 def dataset_shapes(baskets: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Rows and columns of the order table, its features and both sets, without computing any feature."""
-
-    def shape(dataset: str, rows: Column, columns: Sized) -> Column:
-        return F.struct(F.lit(dataset).alias("dataset"), rows.alias("row_count"), F.lit(len(columns)).alias("column_count"))
-
+    training, features = is_training(cutoff), len(MODEL_FEATURES)
     shapes = F.array(
-        shape("baskets", F.count("*"), ORDER_COLUMNS),
-        shape("features", F.count("*"), MODEL_FEATURES),
-        shape("train", F.count_if(is_training(cutoff)), MODEL_FEATURES),
-        shape("test", F.count_if(~is_training(cutoff)), MODEL_FEATURES),
+        record(dataset="baskets", row_count=F.count("*"), column_count=len(ORDER_COLUMNS)),
+        record(dataset="features", row_count=F.count("*"), column_count=features),
+        record(dataset="train", row_count=F.count_if(training), column_count=features),
+        record(dataset="test", row_count=F.count_if(~training), column_count=features),
     )
     return baskets.agg(shapes.alias("shapes")).select(F.inline("shapes"))
 

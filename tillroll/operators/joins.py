@@ -24,8 +24,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
-        self._table = materialize(table)
-        size = self._table.agg(F.sum(_row_bytes(table))).first()[0] or 0
+        self.table = materialize(table)
+        size = self.table.agg(F.sum(_row_bytes(table))).first()[0] or 0
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         self._is_small = size <= limit
 
@@ -37,7 +37,7 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, with this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self._is_small:
-            return rows.join(F.broadcast(self._table), self._keys, how)
+            return rows.join(F.broadcast(self.table), self._keys, how)
         return self._salted_join(rows, how)
 
     def filter(self, rows: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ class Lookup:
         hot = rows.select(fingerprint.alias("key")).freqItems(["key"], support=1 / salts).first()[0]
         copies = F.when(fingerprint.isin(hot), salts).otherwise(1)
         spread = rows.withColumn(_SALT, F.spark_partition_id() % copies)
-        repeated = self._table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+        repeated = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
         return spread.join(repeated.hint("merge"), [*self._keys, _SALT], how).drop(_SALT)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.windows import top
+from tillroll.sources.scratch import materialize
 
 TOP_COUNT = 10
 
@@ -34,6 +35,7 @@ def top_returned(totals: DataFrame, count: int = TOP_COUNT) -> DataFrame:
 
 def top_overlap(totals: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """From ``product_totals``: the best sellers that are also among the most returned."""
+    totals = materialize(totals.drop("value_sold", "value_returned"))
     sold = top_sold(totals, count).toDF("description", "units_sold", "sold_place")
     returned = top_returned(totals, count).toDF("description", "units_returned", "returned_place")
     return sold.join(returned, "description").select(

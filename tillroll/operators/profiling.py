@@ -4,20 +4,16 @@ Functions that take ``datasets`` describe several named tables in one result, to
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampNTZType
+from pyspark.sql.types import NumericType, StructField, TimestampNTZType
 
 from tillroll.functions.dates import epoch_seconds, month_label, month_start
 from tillroll.operators import quality, quantiles
+from tillroll.operators.frames import one_row, record, union_all
 
-QUARTILES = {"p25": Fraction(1, 4), "p50": Fraction(1, 2), "p75": Fraction(3, 4)}
-
-# An estimated quantile is off by at most one rank in this many.
-RANK_ACCURACY = 10_000
+_QUARTILE_NAMES = ("p25", "p50", "p75")
 
 # A sketch of 2^14 hashes counts exactly up to that many values, and with a standard error of 0.8% beyond.
 _SKETCH_LOG_SIZE = 14
@@ -35,11 +31,11 @@ def column_profile(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
     def profile(table: DataFrame) -> DataFrame:
         cells = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(data_type).alias("data_type"),
-                F.count(name).alias("non_null_count"),
-                (F.count("*") - F.count(name)).alias("null_count"),
+            record(
+                column_name=name,
+                data_type=data_type,
+                non_null_count=F.count(name),
+                null_count=F.count("*") - F.count(name),
             )
             for name, data_type in table.dtypes
         ]
@@ -54,37 +50,37 @@ def describe_numeric(datasets: Mapping[str, DataFrame]) -> DataFrame:
     Times count as seconds since 1970. Nulls and NaN are skipped.
     """
     by = ["dataset", "column_name"]
-    values = _per_dataset(datasets, _numeric_values)
+    quartiles = zip(quantiles.QUARTILES, _QUARTILE_NAMES, strict=True)
     return (
-        quantiles.distribution(values, by)
+        quantiles.distribution(_per_dataset(datasets, _numeric_counts), by)
         .groupBy(*by)
         .agg(
             F.max("total").alias("value_count"),
             F.max("mean").alias("mean"),
             quantiles.sample_deviation().alias("std"),
             F.min("value").alias("min_value"),
-            *[quantiles.quantile(share).alias(name) for name, share in QUARTILES.items()],
+            *[quantiles.quantile(share).alias(name) for share, name in quartiles],
             F.max("value").alias("max_value"),
         )
     )
 
 
 def approx_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact count and extremes and estimated quartiles of the columns, in one pass and without sorting."""
+    """Exact count and extremes and estimated quartiles of the columns, in one pass."""
 
     def summary(name: str) -> Column:
-        value = F.col(name).cast("double")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.min(name).cast("double").alias("min_value"),
-            F.percentile_approx(value, [float(share) for share in QUARTILES.values()], RANK_ACCURACY).alias("cuts"),
-            F.max(name).cast("double").alias("max_value"),
+        return record(
+            column_name=name,
+            value_count=F.count(name),
+            min_value=F.min(name),
+            cuts=quantiles.estimated_quantiles(name, quantiles.QUARTILES),
+            max_value=F.max(name),
         )
 
-    cuts = [F.col("cuts")[index].alias(name) for index, name in enumerate(QUARTILES)]
+    cuts = [F.col("cuts")[index].alias(name) for index, name in enumerate(_QUARTILE_NAMES)]
     return (
-        table.agg(F.array(*map(summary, columns)).alias("cells"))
+        table.select([F.col(name).cast("double") for name in columns])
+        .agg(F.array(*map(summary, columns)).alias("cells"))
         .select(F.inline("cells"))
         .select("column_name", "value_count", "min_value", *cuts, "max_value")
     )
@@ -92,7 +88,8 @@ def approx_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def key_overview(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """The exact numbers of customers, products and invoices in tables of lines, and their time span."""
-    return _per_dataset(datasets, lambda lines: lines.agg(*quality.measures(*quality.KEY_COUNTS, *quality.DATE_RANGE)))
+    figures = [*quality.KEY_COUNTS, *quality.DATE_RANGE]
+    return _per_dataset(datasets, lambda lines: lines.agg(*quality.measures(*figures)))
 
 
 def approx_key_counts(lines: DataFrame) -> DataFrame:
@@ -102,59 +99,52 @@ def approx_key_counts(lines: DataFrame) -> DataFrame:
     """
     keys = {"customers": "customer_id", "products": "stock_code", "invoices": "invoice_no"}
 
-    def sketch(column: str) -> Column:
+    def sketch(name: str) -> Column:
         # Hashed first, because the sketch ignores empty text.
-        return F.theta_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_LOG_SIZE)
+        value = F.col(keys[name])
+        return F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_LOG_SIZE).alias(name)
+
+    def estimate(name: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_LOG_SIZE)).alias(name)
 
     # Merging in shards keeps one task from receiving a month's sketch from every task of the scan.
-    shard = (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard")
     sketches = (
-        lines.select("*", month_start(F.col("invoice_date")).alias("month"), shard)
-        .groupBy("month", "shard")
-        .agg(F.count("*").alias("line_count"), *[sketch(column).alias(name) for name, column in keys.items()])
+        lines.withColumn("shard", F.spark_partition_id() % _SKETCH_SHARDS)
+        .groupBy(month_start(F.col("invoice_date")).alias("month"), "shard")
+        .agg(F.count("*").alias("line_count"), *map(sketch, keys))
         .withColumn("period", F.explode(F.array(month_label(F.col("month")), F.lit("all"))))
     )
-    nothing = lines.sparkSession.range(1).select(F.lit("all").alias("period"), F.lit(0).alias("line_count"))
-    estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_LOG_SIZE)).alias(name) for name in keys]
+    even_if_empty = one_row(lines.sparkSession, F.lit("all").alias("period"), F.lit(0).alias("line_count"))
     return (
-        sketches.unionByName(nothing, allowMissingColumns=True)
+        union_all([sketches, even_if_empty])
         .groupBy("period")
-        .agg(F.sum("line_count").alias("line_count"), *estimates)
+        .agg(F.sum("line_count").alias("line_count"), *map(estimate, keys))
     )
 
 
 def shapes(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows and columns of every table."""
-    return _per_dataset(
-        datasets,
-        lambda table: table.agg(F.count("*").alias("row_count"), F.lit(len(table.columns)).alias("column_count")),
-    )
 
+    def shape(table: DataFrame) -> DataFrame:
+        return table.agg(F.count("*").alias("row_count"), F.lit(len(table.columns)).alias("column_count"))
 
-def long_values(table: DataFrame, values: Mapping[str, Column], name: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row of ``name`` and ``value``, as a double, per row of the table and named expression.
+    return _per_dataset(datasets, shape)
 
-    NaN becomes null. Every name gets one more null value, so that it has a group even if the table is empty.
-    """
-    doubles = [F.nanvl(value.cast("double"), F.lit(None)).alias(label) for label, value in values.items()]
-    names = table.sparkSession.range(1).select(F.explode(F.lit(list(values))).alias(name))
-    return (
-        table.select(*keep, *doubles)
-        .unpivot(list(keep), list(values), name, "value")
-        .unionByName(names, allowMissingColumns=True)
-    )
 
+def _numeric_counts(table: DataFrame) -> DataFrame:
+    def counts(field: StructField) -> DataFrame:
+        # Values are counted in their own type, and only the distinct ones converted.
+        value = F.col("value")
+        is_time = isinstance(field.dataType, TimestampNTZType)
+        number = epoch_seconds(value) if is_time else F.nanvl(value.cast("double"), F.lit(None))
+        return quantiles.value_counts(table, field.name).select(
+            F.lit(field.name).alias("column_name"), number.alias("value"), "weight"
+        )
 
-def _numeric_values(table: DataFrame) -> DataFrame:
-    values = {}
-    for field in table.schema:
-        if isinstance(field.dataType, NumericType):
-            values[field.name] = F.col(field.name)
-        elif isinstance(field.dataType, TimestampNTZType):
-            values[field.name] = epoch_seconds(F.col(field.name))
-    return long_values(table, values, "column_name")
+    fields = [field for field in table.schema if isinstance(field.dataType, NumericType | TimestampNTZType)]
+    names = F.explode(F.lit([field.name for field in fields])).alias("column_name")
+    return union_all([*map(counts, fields), one_row(table.sparkSession, names)])
 
 
 def _per_dataset(datasets: Mapping[str, DataFrame], describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    parts = [describe(table).select(F.lit(name).alias("dataset"), "*") for name, table in datasets.items()]
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(describe(table).select(F.lit(name).alias("dataset"), "*") for name, table in datasets.items())

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_label, month_start, seconds_between
 from tillroll.functions.numbers import format_percent, percent
 from tillroll.functions.text import is_blank, is_credit_note
-from tillroll.operators import csv_records
 from tillroll.operators.conform import conform
+from tillroll.operators.csv_records import CsvFiles, position_of
 from tillroll.schemas import CLEAN_LINE, RAW_LINE
 
 
@@ -91,23 +91,20 @@ def quality_metrics(lines: DataFrame) -> DataFrame:
     return _measure_all(typed, present).select(F.inline(F.array_sort(F.array(*cells))))
 
 
-def quality_metrics_per_file(parsed: DataFrame) -> DataFrame:
-    """``quality_metrics`` of each raw CSV file, adapted to the columns in its own header.
-
-    Takes the result of ``csv_records.parse_records``. A file without lines is listed too.
-    """
+def quality_metrics_per_file(csv: CsvFiles) -> DataFrame:
+    """``quality_metrics`` of each raw CSV file, even one without lines, for the columns in its header."""
     metrics = [metric for metric in METRICS if metric.column in RAW_LINE.names]
-    measured = _measure_all(csv_records.loaded_lines(parsed, RAW_LINE), metrics, ["file_name"])
-    layouts = parsed.where(F.col("status") == csv_records.HEADER)
+    measured = _measure_all(csv.lines(), metrics, ["file_name"])
 
     def cell(metric: Metric) -> Column:
-        in_file = csv_records.position_of(metric.column).isNotNull()
+        in_file = position_of(metric.column).isNotNull()
         listed = in_file | F.lit(metric.always_listed)
         return F.when(listed, _cell(metric.name, F.when(in_file, F.col(metric.name)), metric.is_time))
 
     cells = [_cell("rows", F.col("rows")), _cell("cols", F.col("width")), *map(cell, metrics)]
     return (
-        layouts.join(measured, "file_name", "left")
+        csv.layouts()
+        .join(measured, "file_name", "left")
         .fillna(0, measured.columns)
         .select("file_name", F.inline(F.array_compact(F.array(*cells))))
     )
@@ -136,7 +133,7 @@ def with_shown_percentages(comparison: DataFrame) -> DataFrame:
 
 
 def comparison_sheet(comparison: DataFrame) -> DataFrame:
-    """The comparison as one ordered partition of ``metric``, ``raw``, ``clean`` and ``delta`` in text."""
+    """The 19 rows of a comparison as one ordered partition of ``metric``, ``raw``, ``clean`` and ``delta`` in text."""
 
     def number(name: str) -> Column:
         value = F.col(name)
@@ -147,7 +144,8 @@ def comparison_sheet(comparison: DataFrame) -> DataFrame:
     sides = [
         F.coalesce(F.col(f"{side}_ts").cast("string"), number(f"{side}_num")).alias(side) for side in ("raw", "clean")
     ]
-    return comparison.repartition(1).sortWithinPartitions("ordinal").select("metric", *sides, number("delta").alias("delta"))
+    ordered = comparison.coalesce(1).sortWithinPartitions("ordinal")
+    return ordered.select("metric", *sides, number("delta").alias("delta"))
 
 
 def monthly_quality(raw: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Exact quantiles of any number of values.
+"""Quantiles of any number of values.
 
 Spark's ``percentile`` gathers every distinct value of a group in one task. Here the distinct values are
 counted and ranked across tasks, and a quantile is an ordinary aggregate that picks the wanted ranks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -13,23 +13,32 @@ from pyspark.sql import functions as F
 from tillroll.operators.windows import group_sum, sliced_window, sum_before
 
 MEDIAN = Fraction(1, 2)
+TERTILES = (Fraction(1, 3), Fraction(2, 3))
+QUARTILES = (Fraction(1, 4), MEDIAN, Fraction(3, 4))
 
+# An estimated quantile is off by at most one rank in this many.
+RANK_ACCURACY = 10_000
 
-def distribution(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct ``value`` of each group, for the aggregates in this module.
 
-    ``weight`` counts the value's occurrences, ``below`` the lower values and ``total`` all values of the
-    group, whose average is ``mean``. Null has weight 0, so a group without values keeps a row.
+def value_counts(table: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each distinct ``value`` of the column per group, and as ``weight`` how often it occurs."""
+    return table.groupBy(*by, F.col(column).alias("value")).agg(F.count("*").alias("weight"))
+
+
+def distribution(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rank ``value_counts`` for the exact aggregates in this module.
+
+    ``below`` counts the lower values and ``total`` all values of the group, whose average is ``mean``. Null
+    stays with weight 0, so that a group without values keeps a row.
     """
-    counts = values.groupBy(*by, "value").agg(F.count("value").alias("weight"))
-    weight = F.col("weight")
+    value, weight = F.col("value"), F.col("weight")
     ranked = sliced_window(
-        counts,
+        counts.withColumn("weight", F.when(value.isNull(), 0).otherwise(weight)),
         by,
         ["value"],
         below=sum_before(weight),
         total=group_sum(weight),
-        mass=group_sum(F.col("value").cast("double") * weight),
+        mass=group_sum(value.cast("double") * weight),
     )
     return ranked.withColumn("mean", F.try_divide("mass", "total")).drop("mass")
 
@@ -54,6 +63,12 @@ def sample_deviation() -> Column:
     return F.sqrt(F.try_divide(squares, F.max("total") - 1))
 
 
+def estimated_quantiles(column: str, shares: Iterable[Fraction]) -> Column:
+    """Aggregate over plain rows: an array of values that occur, each within ``RANK_ACCURACY`` of its share."""
+    wanted = F.expr(f"array({', '.join(f'{float(share)}D' for share in shares)})")
+    return F.percentile_approx(column, wanted, RANK_ACCURACY)
+
+
 def _position(share: Fraction) -> tuple[Column, Column]:
     """The whole part of the position and the numerator of its fraction, in integer arithmetic."""
     scaled = (F.col("total") - 1) * share.numerator

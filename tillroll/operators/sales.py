@@ -4,19 +4,23 @@ The reports read *figures*: ``revenue``, ``line_count`` and ``return_lines`` wit
 Figures add up, so they can be single lines or sums, and one pass over the lines can feed all reports.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start, week_start
 from tillroll.functions.numbers import percent, sum_or_zero
+from tillroll.operators.frames import record
 from tillroll.operators.windows import with_place
 
 FIGURES = ("revenue", "line_count", "return_lines")
 
 
-def line_figures(lines: DataFrame) -> DataFrame:
+def line_figures(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The figures of single clean lines. Revenue is signed, so returns reduce it in their own period."""
     return lines.select(
+        *keep,
         F.col("invoice_date").cast("date").alias("day"),
         "country",
         F.col("total_price").alias("revenue"),
@@ -69,18 +73,21 @@ def country_return_rate(figures: DataFrame) -> DataFrame:
 def period_extremes(figures: DataFrame) -> DataFrame:
     """The months of peak sales and of the lowest and highest return rate. Tied months each get a row."""
     revenue, rate = F.col("revenue"), _return_pct()
-
-    def extreme(kind: str, figure: Column, order: Column) -> Column:
-        # The window sees one row per calendar month, whatever the size of the data.
-        leads = F.rank().over(Window.orderBy(order)) == 1
-        return F.when(leads, F.struct(F.lit(kind).alias("kind"), "month_start", figure.cast("double").alias("figure")))
-
-    extremes = F.array(
-        extreme("peak_sales", revenue, revenue.desc()),
-        extreme("lowest_return_rate", rate, rate.asc()),
-        extreme("highest_return_rate", rate, rate.desc()),
+    # Revenue is ranked as an exact decimal, and so needs a sort column of its own.
+    candidates = F.array(
+        record(kind="peak_sales", figure=revenue.cast("double"), by_revenue=-revenue, by_rate=0),
+        record(kind="lowest_return_rate", figure=rate, by_revenue=0, by_rate=rate),
+        record(kind="highest_return_rate", figure=rate, by_revenue=0, by_rate=-rate),
+    )
+    # Each window sees one row per calendar month, whatever the size of the data.
+    place = F.rank().over(Window.partitionBy("kind").orderBy("by_revenue", "by_rate"))
+    return (
+        by_month(figures)
+        .select("month_start", F.inline(candidates))
+        .withColumn("place", place)
+        .where(F.col("place") == 1)
+        .select("kind", "month_start", "figure")
     )
-    return by_month(figures).select(extremes.alias("extremes")).select(F.inline(F.array_compact("extremes")))
 
 
 def _dated(figures: DataFrame) -> DataFrame:

@@ -18,10 +18,17 @@ _SLICE = "_slice"
 _POSITION = "_position"
 _GROUP = "_group"
 
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 @dataclass(frozen=True)
 class WindowFigure:
-    """A figure that can be computed from summaries of slices in the same way as from rows."""
+    """A figure that can be computed from summaries of slices in the same way as from rows.
+
+    ``over`` is the window function and ``summarise`` reduces a group's rows in one slice to one value.
+    ``combine`` takes the figure over the slice's rows and the figure over the summaries, which may be null.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
@@ -31,19 +38,29 @@ class WindowFigure:
 
 def sum_before(value: Column) -> WindowFigure:
     """The sum of ``value`` over the group's earlier rows, 0 on its first."""
-    return _sum(value, up_to=-1)
+    return WindowFigure(
+        value,
+        over=lambda v, window: F.coalesce(F.sum(v).over(window.rowsBetween(*_EARLIER_ROWS)), F.lit(0)),
+        summarise=F.sum,
+        combine=lambda in_slice, earlier_slices: in_slice + F.coalesce(earlier_slices, F.lit(0)),
+    )
 
 
 def group_sum(value: Column) -> WindowFigure:
     """The sum of ``value`` over all rows of the group."""
-    return _sum(value, up_to=Window.unboundedFollowing)
+    return WindowFigure(
+        value,
+        over=lambda v, window: F.coalesce(F.sum(v).over(window.rowsBetween(*_ALL_ROWS)), F.lit(0)),
+        summarise=F.sum,
+        combine=lambda in_slice, all_slices: F.coalesce(all_slices, in_slice),
+    )
 
 
 def last_before(value: Column) -> WindowFigure:
     """The last non-null ``value`` in the group's earlier rows. Wrap it in a struct to get ``lag``."""
     return WindowFigure(
         value,
-        over=lambda v, window: F.last(v, True).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        over=lambda v, window: F.last(v, True).over(window.rowsBetween(*_EARLIER_ROWS)),
         summarise=lambda v: F.max_by(v, F.when(v.isNotNull(), F.col(_POSITION))),
         combine=F.coalesce,
     )
@@ -73,7 +90,7 @@ def sliced_window(
         return sliced.withColumns(local).drop(_SLICE, _POSITION)
 
     group = F.struct(*partition_by) if partition_by else F.lit(0)
-    carried = _from_other_slices(sliced.withColumn(_GROUP, group), figures)
+    carried = _across_slices(sliced.withColumn(_GROUP, group), figures)
     combined = [figure.combine(F.col(name), F.col(_carried(name))).alias(name) for name, figure in figures.items()]
     return (
         sliced.repartitionById(slices, F.col(_SLICE))
@@ -95,23 +112,12 @@ def top(rows: DataFrame, count: int, order_by: Sequence[Column | str]) -> DataFr
     return leaders.withColumn("place", F.row_number().over(Window.orderBy(*order_by)))
 
 
-def _sum(value: Column, up_to: int) -> WindowFigure:
-    return WindowFigure(
-        value,
-        over=lambda v, window: F.coalesce(
-            F.sum(v).over(window.rowsBetween(Window.unboundedPreceding, up_to)), F.lit(0)
-        ),
-        summarise=F.sum,
-        combine=lambda here, elsewhere: here + F.coalesce(elsewhere, F.lit(0)),
-    )
-
-
 def _carried(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _from_other_slices(sliced: DataFrame, figures: Mapping[str, WindowFigure]) -> DataFrame:
-    """What the rest of its group adds to the rows of a slice.
+def _across_slices(sliced: DataFrame, figures: Mapping[str, WindowFigure]) -> DataFrame:
+    """The figures over the summaries of slices, for the groups that may span several.
 
     Only the first and the last group of a slice can reach beyond it. Both broadcast tables therefore have at
     most two rows per slice, however large the data is.

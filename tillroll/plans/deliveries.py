@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.incremental.base import IncrementalTable
 from tillroll.incremental.ledger import CleanLines, MonthlyFigures
 from tillroll.incremental.orders import Baskets, OrderHistory
+from tillroll.ml.model import DEFAULT_SETTINGS, TreeSettings
 from tillroll.operators.deliveries import split_by_arrival
 from tillroll.plans.models import save_ledger_model
 from tillroll.sources.scratch import new_folder
@@ -65,9 +66,12 @@ def stream_returned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.LiveReturnedSales(spark, new_folder(spark, "live_returns")).catch_up(_stream(spark, data_dir))
 
 
-def stream_score_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_baskets(
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Current predictions for delivered orders, from a model that is fitted to the ledger and saved first."""
-    booked, model_path = INVOICE_LINES.read(spark, data_dir), save_ledger_model(spark, data_dir)
+    booked = INVOICE_LINES.read(spark, data_dir)
+    model_path = save_ledger_model(spark, data_dir, settings=settings)
     scores = live.LiveBasketScores(spark, new_folder(spark, "live_scores"), booked, model_path)
     return scores.catch_up(_stream(spark, data_dir))
 

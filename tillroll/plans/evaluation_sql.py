@@ -2,10 +2,13 @@
 
 from tillroll.plans.inputs_sql import KEYS
 
-_SCORED = """
+# Tested as text, because DuckDB drops isnan() when the statistics of a Parquet file show no NaN, as they never do.
+_IS_NUMBER = "prob_return::VARCHAR NOT LIKE '%nan'"
+
+_SCORED = f"""
     scored AS (
         SELECT country, true_return = 1 AS actual, prob_return AS score, prob_return > 0.5 AS predicted
-        FROM scored_orders WHERE NOT isnan(prob_return))"""
+        FROM scored_orders WHERE {_IS_NUMBER})"""
 
 _THRESHOLDS = f"""
     {_SCORED},
@@ -90,5 +93,5 @@ EVALUATION_BY_COUNTRY = f"""
     FROM {_ranked("country")} GROUP BY country"""
 
 EXPORT_PREDICTIONS_CSV = f"""
-    SELECT {KEYS}, true_return, (prob_return > 0.5 AND NOT isnan(prob_return))::INT AS predicted_return, prob_return
+    SELECT {KEYS}, true_return, (prob_return > 0.5 AND {_IS_NUMBER})::INT AS predicted_return, prob_return
     FROM scored_orders"""

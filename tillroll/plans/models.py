@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.jobs import prediction
 from tillroll.jobs.end_to_end import run_end_to_end
 from tillroll.ml import experiments
+from tillroll.ml.model import DEFAULT_SETTINGS, TreeSettings
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.deliveries import distinct_deliveries
 from tillroll.operators.features import order_features
@@ -17,60 +18,85 @@ from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import LINE_DELIVERIES, RAW_CSV_RECORDS
 
 
-def train_and_predict_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_predict_returns(
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train on the orders before the cutoff, then score, judge and export all later ones."""
-    return prediction.train_and_predict(clean_ledger(spark, data_dir), new_folder(spark, "return_model"))
+    output = new_folder(spark, "return_model")
+    return prediction.train_and_predict(clean_ledger(spark, data_dir), output, settings=settings)
 
 
-def predict_return_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_return_within_30_days(
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Predict for each later sale whether one of its products will come back within 30 days."""
-    return prediction.predict_returns_within(clean_ledger(spark, data_dir), new_folder(spark, "return_horizon_model"))
+    output = new_folder(spark, "return_horizon_model")
+    return prediction.predict_returns_within(clean_ledger(spark, data_dir), output, settings=settings)
 
 
-def returns_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def returns_end_to_end(
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Go from the raw CSV files to exported predictions in one resumable run."""
-    return run_end_to_end(spark, RAW_CSV_RECORDS.path(data_dir), new_folder(spark, "end_to_end"))
+    output = new_folder(spark, "end_to_end")
+    return run_end_to_end(spark, RAW_CSV_RECORDS.path(data_dir), output, settings=settings)
 
 
-def model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_diagnostics(
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Store the tables behind the model's four charts and return one row that sums them up."""
-    experiment = _experiment(spark, data_dir)
-    return prediction.write_diagnostics(experiment.model, experiment.test_scores(), new_folder(spark, "diagnostics"))
+    experiment = _experiment(spark, data_dir, settings)
+    output = new_folder(spark, "diagnostics")
+    return prediction.write_diagnostics(experiment.model, experiment.test_scores(), output)
 
 
-def feature_split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_split_importance(
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The model's features, ranked by how often its trees split on them."""
-    return experiments.split_importance(spark, _experiment(spark, data_dir).model)
+    return experiments.split_importance(spark, _experiment(spark, data_dir, settings).model)
 
 
-def boosting_round_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_round_losses(
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Training and test loss after each boosting round, to see whether the model converges or overfits."""
-    return experiments.losses_by_round(_experiment(spark, data_dir))
+    return experiments.losses_by_round(_experiment(spark, data_dir, settings))
 
 
-def leakage_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def leakage_model_comparison(
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How signed quantities and values inflate the test ROC area."""
-    return experiments.compare_signed_features(_orders(spark, data_dir))
+    return experiments.compare_signed_features(_orders(spark, data_dir), settings=settings)
 
 
-def rolling_cutoff_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_cutoff_backtest(
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The test ROC area of models retrained at three monthly cutoffs."""
-    return experiments.backtest(_orders(spark, data_dir))
+    return experiments.backtest(_orders(spark, data_dir), settings=settings)
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Save a model fitted to the ledger, load it again and score the orders that have delivered lines."""
     delivered = distinct_deliveries(clean_lines(LINE_DELIVERIES.read(spark, data_dir)))
-    scored = prediction.score_new_lines(
-        clean_ledger(spark, data_dir), delivered, save_ledger_model(spark, data_dir), new_folder(spark, "new_scores")
+    model_path = save_ledger_model(spark, data_dir, settings=settings)
+    output = new_folder(spark, "new_scores")
+    return prediction.score_new_lines(clean_ledger(spark, data_dir), delivered, model_path, output).select(
+        *BASKET_KEYS, "abs_basket_size", "recency", "true_return", "predicted_return", "prob_return"
     )
-    return scored.select(*BASKET_KEYS, "abs_basket_size", "recency", "true_return", "predicted_return", "prob_return")
 
 
-def save_ledger_model(spark: SparkSession, data_dir: str) -> str:
+def save_ledger_model(
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+) -> str:
     """Fit the model to the ledger, save it and return where."""
     folder = new_folder(spark, prediction.MODEL)
-    _experiment(spark, data_dir).model.save(spark, folder)
+    _experiment(spark, data_dir, settings).model.save(spark, folder)
     return folder
 
 
@@ -78,5 +104,5 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_features(clean_ledger(spark, data_dir))
 
 
-def _experiment(spark: SparkSession, data_dir: str) -> experiments.Experiment:
-    return experiments.learn_returns(_orders(spark, data_dir))
+def _experiment(spark: SparkSession, data_dir: str, settings: TreeSettings) -> experiments.Experiment:
+    return experiments.learn_returns(_orders(spark, data_dir), settings=settings)

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.jobs.cleaning import clean_files
 from tillroll.jobs.quality_report import write_quality_report
 from tillroll.operators import profiling, quality
-from tillroll.operators.csv_records import parse_records
 from tillroll.plans.inputs import clean_ledger, raw_and_clean
 from tillroll.schemas import RAW_LINE
 from tillroll.sources import files
-from tillroll.sources.lines import read_csv_records
+from tillroll.sources.lines import read_csv_files
 from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import INVOICE_LINES, RAW_CSV_RECORDS
 
@@ -53,8 +52,7 @@ def compare_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_metrics_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality metrics of each raw CSV file, as far as the file has their columns."""
-    records = read_csv_records(spark, RAW_CSV_RECORDS.path(data_dir))
-    return quality.quality_metrics_per_file(parse_records(records, RAW_LINE))
+    return quality.quality_metrics_per_file(read_csv_files(spark, RAW_CSV_RECORDS.path(data_dir), RAW_LINE))
 
 
 def monthly_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
-from tillroll.operators import csv_records
 from tillroll.operators.conform import conform
+from tillroll.operators.csv_records import CsvFiles
 from tillroll.operators.joins import lookup_join
 from tillroll.sources import files, sinks
 from tillroll.sources.scratch import materialize
@@ -43,14 +43,13 @@ def load_lines(spark: SparkSession, path: str, schema: StructType) -> Load:
         table = spark.read.parquet(path)
         if "csv_record" not in table.columns:
             return Load(conform(table, schema, add_missing=True))
-    load = load_csv(spark, path, schema)
-    return Load(load.lines.select(schema.names), load.rejected)
+    csv = read_csv_files(spark, path, schema)
+    return Load(csv.lines().select(schema.names), csv.rejected())
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType) -> Load:
-    """Parse headed CSV of differing layouts into ``file_name`` and the columns of ``schema``."""
-    parsed = csv_records.parse_records(read_csv_records(spark, path), schema)
-    return Load(csv_records.loaded_lines(parsed, schema), csv_records.rejected_records(parsed))
+def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> CsvFiles:
+    """The headed CSV files at a path, ready to be loaded or audited. Each line of text is one record."""
+    return CsvFiles(read_csv_records(spark, path), schema)
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:

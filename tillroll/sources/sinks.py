@@ -2,9 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillroll import schemas
 from tillroll.functions.csv_fields import BYTE_ORDER_MARK
@@ -36,7 +36,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     _require_replaceable(rows.sparkSession, path)
     headers = [schemas.CSV_HEADERS.get(name, name) for name in rows.columns]
     headers[0] = BYTE_ORDER_MARK + headers[0]
-    text = rows.select([F.col(name).cast("string") for name in rows.columns]).toDF(*headers)
+    text = rows.select([_as_text(field) for field in rows.schema]).toDF(*headers)
     text.write.options(**_RFC_4180).csv(path, mode="overwrite")
 
 
@@ -66,6 +66,11 @@ def export_predictions(predictions: DataFrame, path: str) -> DataFrame:
     return read_csv(predictions.sparkSession, path, schemas.PREDICTION)
 
 
+def _as_text(field: StructField) -> Column:
+    text = F.col(field.name).cast("string")
+    return F.initcap(text) if field.dataType == BooleanType() else text
+
+
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but Spark's own part files, so that a typo destroys no data."""
     if not files.exists(spark, path):

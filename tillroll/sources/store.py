@@ -6,12 +6,12 @@ the note exists readers see the previous state, so a job can stop at any point a
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.operators.frames import union_all
 from tillroll.operators.joins import Lookup
 from tillroll.sources import files
 
@@ -89,8 +89,7 @@ class Store:
 
 
 def _stacked(versions: Sequence[DataFrame]) -> DataFrame:
-    numbered = [rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(versions)]
-    return reduce(DataFrame.unionByName, numbered)
+    return union_all(rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(versions))
 
 
 def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,19 +1,20 @@
 """The Parquet tables of a data folder. Each is a file or a folder named ``<table>.parquet``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.sources import files
 
 
+@dataclass(frozen=True)
 class Table:
     """A named table with a declared schema."""
 
-    def __init__(self, name: str, schema: StructType) -> None:
-        self.name = name
-        self.schema = schema
+    name: str
+    schema: StructType
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
@@ -36,8 +37,3 @@ CLEAN_CSV_RECORDS = Table("clean_csv_records", schemas.CSV_RECORD)
 
 # Orders with a model's score and their true label.
 SCORED_ORDERS = Table("scored_orders", schemas.SCORED_ORDER)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table with the schema."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])

@@ -13,10 +13,10 @@ from tillroll.incremental.returned_sales import ReturnedSales
 from tillroll.ml.model import ReturnModel
 from tillroll.operators import baskets, customers, quality, sales
 from tillroll.operators.cleaning import clean_lines
-from tillroll.operators.deliveries import distinct_deliveries
+from tillroll.operators.deliveries import distinct_deliveries, first_sightings
+from tillroll.operators.frames import no_rows
 from tillroll.schemas import BASKET_KEYS, RAW_LINE
 from tillroll.sources.store import Store
-from tillroll.sources.tables import no_rows
 from tillroll.streaming.base import LiveTable
 
 
@@ -44,11 +44,11 @@ class _LiveAggregate(LiveTable):
 
     @abstractmethod
     def _aggregate(self, deliveries: DataFrame) -> DataFrame:
-        """The streaming aggregate of raw deliveries, which hold each line once."""
+        """The streaming aggregate of raw deliveries, which still hold the resent copies."""
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
         store = self._store()
-        updates = self._aggregate(distinct_deliveries(deliveries)).writeStream.outputMode("update")
+        updates = self._aggregate(deliveries).writeStream.outputMode("update")
         return updates.foreachBatch(lambda rows, _: store.commit(rows=rows))
 
     def _store(self) -> Store:
@@ -61,7 +61,7 @@ class LiveQualityCounters(_LiveAggregate):
     KEYS = ["received_day"]
 
     def _aggregate(self, deliveries: DataFrame) -> DataFrame:
-        return quality.quality_by_arrival_day(deliveries)
+        return quality.quality_by_arrival_day(distinct_deliveries(deliveries))
 
 
 class LiveWeeklySales(_LiveAggregate):
@@ -73,7 +73,8 @@ class LiveWeeklySales(_LiveAggregate):
         return sales.reported(super().read())
 
     def _aggregate(self, deliveries: DataFrame) -> DataFrame:
-        return sales.by_week(sales.line_figures(clean_lines(deliveries)))
+        figures = sales.line_figures(clean_lines(deliveries), keep=["delivery_id"])
+        return sales.by_week(distinct_deliveries(figures))
 
 
 class LiveBaskets(_LiveAggregate):
@@ -85,8 +86,9 @@ class LiveBaskets(_LiveAggregate):
         return baskets.summarise_totals(super().read())
 
     def _aggregate(self, deliveries: DataFrame) -> DataFrame:
-        lines = clean_lines(deliveries)
-        return baskets.merge_totals(baskets.additions(lines, baskets.basket_products(lines)))
+        lines = clean_lines(deliveries).drop("description")
+        products = first_sightings(baskets.product_lines(lines), baskets.PRODUCT_KEYS)
+        return baskets.merge_totals(baskets.additions(distinct_deliveries(lines), products))
 
 
 class LiveCustomerRfm(_LiveAggregate):
@@ -98,7 +100,9 @@ class LiveCustomerRfm(_LiveAggregate):
         return customers.with_recency(super().read()).select("customer_id", "last_date", *customers.rfm_columns())
 
     def _aggregate(self, deliveries: DataFrame) -> DataFrame:
-        return customers.running_customer_totals(clean_lines(deliveries))
+        lines = clean_lines(deliveries).drop("description")
+        invoices = first_sightings(lines, ["customer_id", "invoice_no"])
+        return customers.running_customer_totals(distinct_deliveries(lines), invoices)
 
 
 class _LiveIncrements(LiveTable):
