@@ -17,9 +17,14 @@ from tillroll.plans.inputs import clean_ledger
 from tillroll.schemas import CLEAN_LINE, PREDICTION, PRICE, RAW_LINE
 from tillroll.sources import sinks
 from tillroll.sources.lines import load_lines, read_csv_files, read_csv_records
+from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import RAW_CSV_RECORDS
 
 
+def load(spark, path, schema):
+    return load_lines(spark, str(path), schema, new_folder(spark, "rejected"))
+
+
 def evaluate(spark, expression, texts):
     table = frame(spark, [(text,) for text in texts], "text string")
     return dict(table.select("text", expression(F.col("text"))).collect())
@@ -94,15 +99,15 @@ def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, either_plan
 
 def test_missing_input_is_reported_with_its_path(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing at .*absent"):
-        load_lines(spark, str(tmp_path / "absent"), RAW_LINE)
+        load(spark, tmp_path / "absent", RAW_LINE)
     with pytest.raises(FileNotFoundError, match="csv"):
-        load_lines(spark, str(tmp_path), RAW_LINE)
+        load(spark, tmp_path, RAW_LINE)
 
 
 def test_exported_lines_are_read_back_exactly(spark, awkward_dir, tmp_path):
     lines = clean_ledger(spark, awkward_dir)
     sinks.export_lines(lines.repartition(3), str(tmp_path))
-    loaded = load_lines(spark, str(tmp_path), CLEAN_LINE).lines
+    loaded = load(spark, tmp_path, CLEAN_LINE)
     assert loaded.dtypes == lines.dtypes
     assert_rows(loaded, lines)
 
@@ -111,7 +116,7 @@ def test_a_single_exported_file_loads_like_any_other(spark, small_ledger, tmp_pa
     lines = clean_lines(small_ledger)
     sinks.export_lines(lines.coalesce(1), str(tmp_path))
     (part,) = tmp_path.glob("part-*.csv")
-    assert_rows(load_lines(spark, str(part), CLEAN_LINE).lines, lines)
+    assert_rows(load(spark, part, CLEAN_LINE), lines)
 
 
 def test_every_prediction_file_has_a_mark_and_a_header_and_a_rerun_replaces_them(spark, tmp_path):
@@ -146,6 +151,6 @@ def test_a_table_from_another_tool_gets_the_declared_names_and_types(spark, tmp_
     assert conform(table, RAW_LINE).columns == ["invoice_no", "quantity", "invoice_date", "unit_price", "customer_id"]
 
     table.write.parquet(str(tmp_path / "lines"))
-    lines = load_lines(spark, str(tmp_path / "lines"), RAW_LINE).lines
+    lines = load(spark, tmp_path / "lines", RAW_LINE)
     assert lines.schema == RAW_LINE
     assert tuples(lines) == [line("536365", None, 6, "2010-12-01 08:26", "2.55", "17850000", None, None), (None,) * 8]

@@ -25,13 +25,15 @@ from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.frames import union_all
 from tillroll.plans import deliveries, models, orders_sql
 from tillroll.plans.inputs import clean_ledger
-from tillroll.schemas import BASKET_KEYS, BASKET_SCORE, DELIVERY, PREDICTION
+from tillroll.schemas import BASKET_KEYS, DELIVERY, PREDICTION
 from tillroll.sources import sinks
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import INVOICE_LINES, LINE_DELIVERIES
 from tillroll.streaming.base import read_deliveries
 from tillroll.streaming.tables import LiveBasketScores
 
+STREAMED_COLUMNS = [*BASKET_KEYS, "abs_basket_size", "recency", "predicted_return", "prob_return"]
+
 
 @pytest.fixture(scope="module")
 def orders(spark, awkward_dir):
@@ -199,7 +201,7 @@ def test_a_saved_model_scores_delivered_baskets_like_the_original(spark, awkward
 
 def test_streamed_scores_equal_a_batch_run(spark, awkward_dir, delivered_scores):
     scored = deliveries.stream_score_baskets(spark, awkward_dir, settings=FEW_TREES)
-    assert_rows(scored, delivered_scores.select(BASKET_SCORE.names))
+    assert_rows(scored, delivered_scores.select(STREAMED_COLUMNS))
 
 
 def test_late_lines_rescore_baskets_across_restarts(spark, awkward_dir, experiment, delivered_scores, tmp_path):
@@ -210,4 +212,4 @@ def test_late_lines_rescore_baskets_across_restarts(spark, awkward_dir, experime
         write_parquet(inbox / f"{number}.parquet", rows, DELIVERY)
         table = LiveBasketScores(spark, str(tmp_path / "scores"), INVOICE_LINES.read(spark, awkward_dir), model_path)
         scored = table.catch_up(read_deliveries(spark, str(inbox)))
-    assert_rows(scored, delivered_scores.select(BASKET_SCORE.names))
+    assert_rows(scored, delivered_scores.select(STREAMED_COLUMNS))

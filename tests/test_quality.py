@@ -11,7 +11,7 @@ from tillroll.functions.numbers import format_percent
 from tillroll.functions.text import is_blank
 from tillroll.jobs.cleaning import clean_files
 from tillroll.jobs.quality_report import write_quality_report
-from tillroll.operators import profiling, quality
+from tillroll.operators import quality, sketches
 from tillroll.operators.cleaning import clean_lines, lost_keys
 from tillroll.plans import quality as queries
 from tillroll.plans.inputs import clean_ledger
@@ -130,8 +130,8 @@ def test_estimated_key_counts_are_within_five_percent(spark, data_dir):
 def test_estimated_key_counts_ignore_repeats_and_row_order(spark):
     keys = {name: F.col("id").cast("string") for name in ("customer_id", "stock_code", "invoice_no")}
     lines = spark.range(100_000, numPartitions=1).withColumns({**keys, "invoice_date": F.lit(None)})
-    once = profiling.approx_key_counts(lines)
-    twice = profiling.approx_key_counts(lines.union(lines).repartition(7))
+    once = sketches.approx_key_counts(lines)
+    twice = sketches.approx_key_counts(lines.union(lines).repartition(7))
     assert_rows(once.drop("line_count"), twice.drop("line_count"))
 
 

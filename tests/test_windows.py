@@ -58,7 +58,7 @@ def test_places_break_ties_by_the_later_sort_columns(spark, either_plan):
 @given(st.lists(st.integers(-4, 4) | st.integers(-(10**9), 10**9), min_size=2, max_size=40))
 @settings(max_examples=8, deadline=None, database=None)
 def test_quantiles_and_deviation_equal_numpy(spark, values):
-    shares = [Fraction(0), *quantiles.QUARTILES, Fraction(1)]
+    shares = [Fraction(0), *quantiles.QUARTILES.values(), Fraction(1)]
     with support.settings(spark, support.LARGE_DATA_PLANS):
         table = frame(spark, [(value,) for value in [*values, None]], "number long")
         ranked = quantiles.distribution(quantiles.value_counts(table, "number"))

@@ -23,7 +23,6 @@ from tillroll.schemas import CLEAN_LINE, DELIVERY, PREDICTION, RAW_LINE
 from tillroll.session import build_session
 from tillroll.sources import files, sinks
 from tillroll.sources.lines import load_lines
-from tillroll.sources.scratch import materialize
 from tillroll.streaming import tables as live
 from tillroll.streaming.base import read_deliveries
 
@@ -157,12 +156,11 @@ def _stream(
 
 
 def _raw_lines(spark: SparkSession, path: str, output: str) -> DataFrame:
-    return load_lines(spark, path, RAW_LINE).set_rejected_aside(files.join(output, REJECTED_RECORDS))
+    return load_lines(spark, path, RAW_LINE, files.join(output, REJECTED_RECORDS))
 
 
 def _clean_lines(spark: SparkSession, path: str, output: str) -> DataFrame:
-    load = load_lines(spark, path, CLEAN_LINE)
-    return materialize(load.set_rejected_aside(files.join(output, REJECTED_RECORDS)))
+    return load_lines(spark, path, CLEAN_LINE, files.join(output, REJECTED_RECORDS), reused=True)
 
 
 def _deliveries(spark: SparkSession, path: str) -> DataFrame:

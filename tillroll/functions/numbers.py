@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_double(value: Column) -> Column:
+    """The number as a double, with null for NaN."""
+    return F.nanvl(value.cast("double"), F.lit(None))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))

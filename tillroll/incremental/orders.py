@@ -8,9 +8,9 @@ from tillroll.ml.model import ReturnModel
 from tillroll.operators import baskets
 from tillroll.operators.features import with_features
 from tillroll.operators.frames import no_rows, union_all
-from tillroll.operators.history import HISTORY_COLUMNS, with_history
+from tillroll.operators.history import HISTORY_COLUMNS, with_gaps, with_history
 from tillroll.operators.joins import Lookup
-from tillroll.schemas import BASKET_KEYS, BASKET_SCORE
+from tillroll.schemas import BASKET_KEYS
 from tillroll.sources.scratch import materialize
 
 
@@ -65,22 +65,25 @@ class BasketScores(Baskets):
         self._model = model
 
     def read(self) -> DataFrame:
-        return self._store.read("scores")
+        shown = ["abs_basket_size", "recency", "predicted_return", "prob_return"]
+        return self._store.read("scores").select(*BASKET_KEYS, *shown)
 
     def _initial(self, lines: DataFrame) -> dict[str, DataFrame]:
-        return {**super()._initial(lines), "scores": no_rows(self._spark, BASKET_SCORE)}
+        tables = super()._initial(lines)
+        none_yet = baskets.summarise_totals(no_rows(self._spark, tables["totals"].schema))
+        return {**tables, "scores": self._score(none_yet.withColumn("gap_days", F.lit(None).cast("long")))}
 
     def _changes(self, lines: DataFrame) -> dict[str, DataFrame]:
         changes = super()._changes(lines)
-        grown = materialize(changes["totals"])
-        customers = Lookup.of_keys(grown, ["customer_id"])
-        others = self._store.read("totals", customers).join(grown, BASKET_KEYS, "left_anti")
-        history = with_history(baskets.summarise_totals(others.unionByName(grown)))
-        scored_before = self._store.read("scores", customers).select(*BASKET_KEYS, F.struct("recency").alias("before"))
-        stale = (
-            with_features(history, self._model.usual_gap)
-            .join(grown.select(*BASKET_KEYS, F.lit(True).alias("has_grown")), BASKET_KEYS, "left")
-            .join(scored_before, BASKET_KEYS, "left")
-            .where(F.col("has_grown") | (F.col("before") != F.struct("recency")))
-        )
-        return {**changes, "totals": grown, "scores": self._model.score(stale).select(BASKET_SCORE.names)}
+        totals = materialize(changes["totals"])
+        customers = Lookup.of_keys(totals, ["customer_id"])
+        grown = baskets.summarise_totals(totals)
+        scored = self._store.read("scores", customers).join(grown, BASKET_KEYS, "left_anti")
+        gap = F.struct("gap_days")
+        delivered = materialize(union_all([grown, scored.select(*grown.columns, gap.alias("scored_with"))]))
+        others = Lookup.of_keys(delivered, BASKET_KEYS).exclude(self._store.read("totals", customers))
+        stale = with_gaps(delivered, others).where(~gap.eqNullSafe(F.col("scored_with"))).drop("scored_with")
+        return {**changes, "totals": totals, "scores": self._score(stale)}
+
+    def _score(self, timed_baskets: DataFrame) -> DataFrame:
+        return self._model.score(with_features(timed_baskets, self._model.usual_gap))

@@ -13,7 +13,9 @@ REJECTED_RECORDS = "rejected_records"
 
 def clean_files(spark: SparkSession, raw_path: str, output: str, *, keep_anonymous: bool = True) -> str:
     """Publish ``clean_lines`` (CSV) and ``rejected_records`` under ``output``; return the path of the lines."""
-    raw = load_lines(spark, raw_path, RAW_LINE).set_rejected_aside(files.join(output, REJECTED_RECORDS))
     clean_path = files.join(output, CLEAN_LINES)
+    if files.same_place(spark, raw_path, clean_path):
+        raise ValueError(f"The clean lines would replace their own input, {raw_path}")
+    raw = load_lines(spark, raw_path, RAW_LINE, files.join(output, REJECTED_RECORDS))
     sinks.export_lines(clean_lines(raw, keep_anonymous=keep_anonymous), clean_path)
     return clean_path

@@ -12,7 +12,6 @@ from tillroll.operators import features
 from tillroll.schemas import CLEAN_LINE
 from tillroll.sources import files, sinks
 from tillroll.sources.lines import load_lines
-from tillroll.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +37,8 @@ def write_model_dataset(
     The lines are taken as delivered and not cleaned again. Features are computed before the split, because a
     test order's history includes training orders.
     """
-    lines = load_lines(spark, clean_path, CLEAN_LINE).set_rejected_aside(files.join(output, REJECTED_RECORDS))
-    train, test = features.split_by_time(features.order_features(materialize(lines.drop("description"))), cutoff)
+    lines = load_lines(spark, clean_path, CLEAN_LINE, files.join(output, REJECTED_RECORDS), reused=True)
+    train, test = features.split_by_time(features.order_features(lines), cutoff)
     columns = [
         "invoice_no",
         "customer_id",

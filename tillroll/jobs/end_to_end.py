@@ -70,7 +70,7 @@ class _Stages:
     settings: TreeSettings
 
     def load(self) -> None:
-        raw = load_lines(self.spark, self.raw_path, RAW_LINE).set_rejected_aside(self._path(REJECTED_RECORDS))
+        raw = load_lines(self.spark, self.raw_path, RAW_LINE, self._path(REJECTED_RECORDS))
         sinks.write_table(raw, self._path(RAW_LINES))
 
     def clean(self) -> None:

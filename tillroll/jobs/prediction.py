@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tillroll.ml import experiments
 from tillroll.ml.model import DEFAULT_SETTINGS, ReturnModel, TreeSettings
 from tillroll.operators import evaluation
-from tillroll.operators.baskets import aggregate_baskets
+from tillroll.operators.baskets import aggregate_baskets, basket_headers
 from tillroll.operators.features import DEFAULT_CUTOFF, order_features, return_label, with_features
-from tillroll.operators.history import with_history
+from tillroll.operators.history import with_gaps
 from tillroll.operators.joins import Lookup
 from tillroll.operators.returns import RETURN_HORIZON_DAYS, label_returned_within
 from tillroll.schemas import BASKET_KEYS, PREDICTION
@@ -54,9 +54,11 @@ def score_new_lines(booked: DataFrame, new: DataFrame, model_path: str, output:
     The ``booked`` clean lines complete those baskets and their customers' histories.
     """
     model = ReturnModel.load(booked.sparkSession, model_path)
+    booked = booked.drop("description")
     new = materialize(new.select(booked.columns))
-    lines = Lookup.of_keys(new, ["customer_id"]).filter(booked).unionByName(new)
-    baskets = Lookup.of_keys(new, BASKET_KEYS).filter(with_history(aggregate_baskets(lines)))
+    touched = Lookup.of_keys(new, BASKET_KEYS)
+    others = basket_headers(touched.exclude(Lookup.of_keys(new, ["customer_id"]).filter(booked)))
+    baskets = with_gaps(aggregate_baskets(materialize(touched.filter(booked).unionByName(new))), others)
     labelled = with_features(baskets, model.usual_gap).withColumn("true_return", return_label())
     return publish_predictions(model.score(labelled), output)
 

@@ -19,11 +19,9 @@ def write_quality_report(spark: SparkSession, raw_path: str, clean_path: str, re
     """
     files.require(spark, raw_path, "raw lines")
     files.require(spark, clean_path, "clean lines")
-    loads = {"raw": load_lines(spark, raw_path, RAW_LINE), "clean": load_lines(spark, clean_path, CLEAN_LINE)}
-    # Text is parsed once; the five reports below read the typed lines.
     datasets = {
-        name: materialize(load.set_rejected_aside(files.join(report_path, f"{name}_rejected_records")))
-        for name, load in loads.items()
+        name: load_lines(spark, path, schema, files.join(report_path, f"{name}_rejected_records"), reused=True)
+        for name, path, schema in (("raw", raw_path, RAW_LINE), ("clean", clean_path, CLEAN_LINE))
     }
     profiles = {
         **{f"{name}_preview": profiling.preview(lines, ["invoice_date"]) for name, lines in datasets.items()},

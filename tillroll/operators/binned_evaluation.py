@@ -1,8 +1,9 @@
-"""Cheap ROC estimates with a guaranteed error, for monitoring very many scores.
+"""Cheap ROC estimates with a known error, for monitoring very many scores.
 
-They take two scans and shuffle only a few thousand counts. Bin edges are quantiles of each class, so the bounds
-hold however the scores are distributed. A score that equals an edge gets a bin of its own, which keeps heavy
-ties exact; every other bin holds at most about ``1 / steps`` of either class.
+They take two scans and shuffle only sketches and a few thousand counts. Bin edges are estimated quantiles of each
+class, so the error does not depend on how the scores are distributed. A score that equals an edge gets a bin of
+its own, which keeps heavy ties exact. Every other bin holds at most ``1 / steps`` of either class, plus the rank
+error of the sketch, for which the bounds below leave three times the room it needs.
 """
 
 import math
@@ -14,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import evaluation
-from tillroll.operators.quantiles import estimated_quantiles
+from tillroll.operators.sketches import estimate_quantiles
 
-# Pairs within a bin count half, so the area is off by at most (1 / 1000 + 2 / RANK_ACCURACY) / 2.
+# Pairs within a bin count half, so the area is off by at most half a bin.
 _AREA_STEPS = 1000
 
-# Gives at most 4 * 241 bins, none of which moves a rate by more than 1 / 240 + 2 / RANK_ACCURACY.
+# Gives at most 4 * 241 bins, and so as many points.
 _CURVE_STEPS = 240
 
 
@@ -44,8 +45,9 @@ def _binned_counts(scored: DataFrame, steps: int) -> DataFrame:
 
 
 def _bin_edges(scores: DataFrame, steps: int) -> list[float]:
-    shares = [Fraction(step, steps) for step in range(steps + 1)]
-    per_class = scores.groupBy(evaluation.is_positive()).agg(estimated_quantiles("score", shares))
-    cuts = {cut for _, class_cuts in per_class.collect() for cut in class_cuts}
+    score, positive = F.col("score"), evaluation.is_positive()
+    classes = scores.select(F.when(positive, score).alias("positive"), F.when(~positive, score).alias("negative"))
+    estimates = estimate_quantiles(classes, [Fraction(step, steps) for step in range(steps + 1)])
+    cuts = {cut for of_class in estimates.collect() for cut in of_class.cuts or ()}
     just_above = {math.nextafter(cut, math.inf) for cut in cuts}
     return sorted(cuts | just_above | {-math.inf, sys.float_info.max, math.inf})

@@ -12,6 +12,7 @@ from tillroll.functions.dates import days, whole_days_between
 from tillroll.functions.numbers import percent, sum_or_zero
 from tillroll.operators import quantiles
 from tillroll.operators.frames import long_values, union_all
+from tillroll.operators.sketches import estimate_quantiles
 from tillroll.sources.scratch import materialize
 
 IDLE_AFTER_DAYS = 300
@@ -102,7 +103,7 @@ def with_segment(totals: DataFrame) -> DataFrame:
 def approx_segments(totals: DataFrame) -> DataFrame:
     """Segments by estimated tertiles, which takes no sorting. Every row shows the two cuts that were used."""
     spend = materialize(totals.select("customer_id", F.col("monetary").cast("double")))
-    cuts = spend.agg(quantiles.estimated_quantiles("monetary", quantiles.TERTILES)).first()[0]
+    cuts = estimate_quantiles(spend.select("monetary"), quantiles.TERTILES).first().cuts
     low_cut, high_cut = cuts or (None, None)
     return spend.withColumns(
         {

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.functions.numbers import as_double
+
 
 def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
     """A table with a single row of constants."""
@@ -33,6 +35,6 @@ def long_values(table: DataFrame, columns: Sequence[str], name: str, keep: Seque
 
     Every column gets one more null value, so that it has a group even if the table is empty.
     """
-    doubles = [F.nanvl(F.col(column).cast("double"), F.lit(None)).alias(column) for column in columns]
+    doubles = [as_double(F.col(column)).alias(column) for column in columns]
     values = table.select(*keep, *doubles).unpivot(list(keep), list(columns), name, "value")
     return union_all([values, one_row(table.sparkSession, F.explode(F.lit(list(columns))).alias(name))])

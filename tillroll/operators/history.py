@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import whole_days_between
+from tillroll.operators.frames import union_all
 from tillroll.operators.windows import last_before, sliced_window, sum_before
 from tillroll.schemas import BASKET_KEYS
 
@@ -38,6 +39,21 @@ def with_history(baskets: DataFrame) -> DataFrame:
     ).drop("previous")
 
 
+def with_gaps(baskets: DataFrame, others: DataFrame) -> DataFrame:
+    """Add only ``gap_days`` to a few baskets, given the headers of all ``others`` of their customers.
+
+    Of other baskets at the same time only the first can matter. A customer's history therefore shrinks to one row
+    per point in time before it is shuffled.
+    """
+    firsts = (
+        others.groupBy("customer_id", "invoice_date")
+        .agg(F.min(F.struct("invoice_no", "country")).alias("first"))
+        .select("customer_id", "invoice_date", "first.*")
+    )
+    timeline = union_all([baskets.withColumn("wanted", F.lit(True)), firsts])
+    return with_history(timeline).where("wanted").select(*baskets.columns, "gap_days")
+
+
 def with_carried_over_returns(history: DataFrame) -> DataFrame:
     """Let each customer's first basket show the total returns of the preceding customer, by id as text.
 

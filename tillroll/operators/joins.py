@@ -44,6 +44,10 @@ class Lookup:
         """The rows whose key occurs in this table."""
         return self.join(rows, "left_semi").select(rows.columns)
 
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key does not occur in this table."""
+        return self.join(rows, "left_anti").select(rows.columns)
+
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = min(max(tasks, 8), 2000)

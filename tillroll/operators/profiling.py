@@ -9,16 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampNTZType
 
-from tillroll.functions.dates import epoch_seconds, month_label, month_start
+from tillroll.functions.dates import epoch_seconds
+from tillroll.functions.numbers import as_double
 from tillroll.operators import quality, quantiles
 from tillroll.operators.frames import one_row, record, union_all
 
-_QUARTILE_NAMES = ("p25", "p50", "p75")
-
-# A sketch of 2^14 hashes counts exactly up to that many values, and with a standard error of 0.8% beyond.
-_SKETCH_LOG_SIZE = 14
-_SKETCH_SHARDS = 64
-
 
 def preview(table: DataFrame, first_by: Sequence[str] = (), count: int = 5) -> DataFrame:
     """The first rows by ``first_by`` and then all other columns, nulls last, whatever the stored order."""
@@ -50,7 +45,6 @@ def describe_numeric(datasets: Mapping[str, DataFrame]) -> DataFrame:
     Times count as seconds since 1970. Nulls and NaN are skipped.
     """
     by = ["dataset", "column_name"]
-    quartiles = zip(quantiles.QUARTILES, _QUARTILE_NAMES, strict=True)
     return (
         quantiles.distribution(_per_dataset(datasets, _numeric_counts), by)
         .groupBy(*by)
@@ -59,69 +53,18 @@ def describe_numeric(datasets: Mapping[str, DataFrame]) -> DataFrame:
             F.max("mean").alias("mean"),
             quantiles.sample_deviation().alias("std"),
             F.min("value").alias("min_value"),
-            *[quantiles.quantile(share).alias(name) for share, name in quartiles],
+            *[quantiles.quantile(share).alias(name) for name, share in quantiles.QUARTILES.items()],
             F.max("value").alias("max_value"),
         )
     )
 
 
-def approx_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact count and extremes and estimated quartiles of the columns, in one pass."""
-
-    def summary(name: str) -> Column:
-        return record(
-            column_name=name,
-            value_count=F.count(name),
-            min_value=F.min(name),
-            cuts=quantiles.estimated_quantiles(name, quantiles.QUARTILES),
-            max_value=F.max(name),
-        )
-
-    cuts = [F.col("cuts")[index].alias(name) for index, name in enumerate(_QUARTILE_NAMES)]
-    return (
-        table.select([F.col(name).cast("double") for name in columns])
-        .agg(F.array(*map(summary, columns)).alias("cells"))
-        .select(F.inline("cells"))
-        .select("column_name", "value_count", "min_value", *cuts, "max_value")
-    )
-
-
 def key_overview(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """The exact numbers of customers, products and invoices in tables of lines, and their time span."""
     figures = [*quality.KEY_COUNTS, *quality.DATE_RANGE]
     return _per_dataset(datasets, lambda lines: lines.agg(*quality.measures(*figures)))
 
 
-def approx_key_counts(lines: DataFrame) -> DataFrame:
-    """Estimated distinct customers, products and invoices per month, and for ``all`` months together.
-
-    A theta sketch depends only on the set of values, so neither repeats nor row order move an estimate.
-    """
-    keys = {"customers": "customer_id", "products": "stock_code", "invoices": "invoice_no"}
-
-    def sketch(name: str) -> Column:
-        # Hashed first, because the sketch ignores empty text.
-        value = F.col(keys[name])
-        return F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_LOG_SIZE).alias(name)
-
-    def estimate(name: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_LOG_SIZE)).alias(name)
-
-    # Merging in shards keeps one task from receiving a month's sketch from every task of the scan.
-    sketches = (
-        lines.withColumn("shard", F.spark_partition_id() % _SKETCH_SHARDS)
-        .groupBy(month_start(F.col("invoice_date")).alias("month"), "shard")
-        .agg(F.count("*").alias("line_count"), *map(sketch, keys))
-        .withColumn("period", F.explode(F.array(month_label(F.col("month")), F.lit("all"))))
-    )
-    even_if_empty = one_row(lines.sparkSession, F.lit("all").alias("period"), F.lit(0).alias("line_count"))
-    return (
-        union_all([sketches, even_if_empty])
-        .groupBy("period")
-        .agg(F.sum("line_count").alias("line_count"), *map(estimate, keys))
-    )
-
-
 def shapes(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows and columns of every table."""
 
@@ -136,7 +79,7 @@ def _numeric_counts(table: DataFrame) -> DataFrame:
         # Values are counted in their own type, and only the distinct ones converted.
         value = F.col("value")
         is_time = isinstance(field.dataType, TimestampNTZType)
-        number = epoch_seconds(value) if is_time else F.nanvl(value.cast("double"), F.lit(None))
+        number = epoch_seconds(value) if is_time else as_double(value)
         return quantiles.value_counts(table, field.name).select(
             F.lit(field.name).alias("column_name"), number.alias("value"), "weight"
         )

@@ -1,10 +1,10 @@
-"""Quantiles of any number of values.
+"""Exact quantiles of any number of values.
 
 Spark's ``percentile`` gathers every distinct value of a group in one task. Here the distinct values are
 counted and ranked across tasks, and a quantile is an ordinary aggregate that picks the wanted ranks.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,7 @@ from tillroll.operators.windows import group_sum, sliced_window, sum_before
 
 MEDIAN = Fraction(1, 2)
 TERTILES = (Fraction(1, 3), Fraction(2, 3))
-QUARTILES = (Fraction(1, 4), MEDIAN, Fraction(3, 4))
-
-# An estimated quantile is off by at most one rank in this many.
-RANK_ACCURACY = 10_000
+QUARTILES = {"p25": Fraction(1, 4), "p50": MEDIAN, "p75": Fraction(3, 4)}
 
 
 def value_counts(table: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -63,12 +60,6 @@ def sample_deviation() -> Column:
     return F.sqrt(F.try_divide(squares, F.max("total") - 1))
 
 
-def estimated_quantiles(column: str, shares: Iterable[Fraction]) -> Column:
-    """Aggregate over plain rows: an array of values that occur, each within ``RANK_ACCURACY`` of its share."""
-    wanted = F.expr(f"array({', '.join(f'{float(share)}D' for share in shares)})")
-    return F.percentile_approx(column, wanted, RANK_ACCURACY)
-
-
 def _position(share: Fraction) -> tuple[Column, Column]:
     """The whole part of the position and the numerator of its fraction, in integer arithmetic."""
     scaled = (F.col("total") - 1) * share.numerator

@@ -4,38 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.cleaning import CLEAN_LINES, REJECTED_RECORDS
 from tillroll.operators import cleaning
-from tillroll.operators.csv_records import CsvFiles
 from tillroll.plans.inputs import clean_ledger
 from tillroll.schemas import CLEAN_LINE, RAW_LINE
 from tillroll.sources import sinks
-from tillroll.sources.lines import read_csv_files
+from tillroll.sources.lines import load_csv, read_csv_files
 from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import CLEAN_CSV_RECORDS, INVOICE_LINES, RAW_CSV_RECORDS
 
 
 def load_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed lines from raw CSV files of differing layouts. Bad values are null; bad records are set aside."""
-    return _load(spark, _raw_files(spark, data_dir))
+    return load_csv(spark, RAW_CSV_RECORDS.path(data_dir), RAW_LINE, new_folder(spark, REJECTED_RECORDS))
 
 
 def load_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed lines from handed-over clean CSV files, with flag and value as delivered."""
-    return _load(spark, _clean_files(spark, data_dir))
+    return load_csv(spark, CLEAN_CSV_RECORDS.path(data_dir), CLEAN_LINE, new_folder(spark, REJECTED_RECORDS))
 
 
 def rejected_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV records that cannot be loaded, with file, position and reason, to send back for repair."""
-    return _raw_files(spark, data_dir).rejected()
+    return read_csv_files(spark, RAW_CSV_RECORDS.path(data_dir), RAW_LINE).rejected()
 
 
 def raw_csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file: records skipped, rejected and loaded, and the values that typing turned into nulls."""
-    return _raw_files(spark, data_dir).audit()
+    return read_csv_files(spark, RAW_CSV_RECORDS.path(data_dir), RAW_LINE).audit()
 
 
 def validate_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per handed-over file: the lines that break each cleaning rule, and whether the file passes."""
-    return cleaning.rule_violations(_clean_files(spark, data_dir).lines(), ["file_name"])
+    lines = read_csv_files(spark, CLEAN_CSV_RECORDS.path(data_dir), CLEAN_LINE).lines()
+    return cleaning.rule_violations(lines, ["file_name"])
 
 
 def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,16 +58,3 @@ def keys_lost_in_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_marker_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where credit prefix and negative quantity disagree, and whether cleaning removes those lines."""
     return cleaning.return_markers(INVOICE_LINES.read(spark, data_dir))
-
-
-def _raw_files(spark: SparkSession, data_dir: str) -> CsvFiles:
-    return read_csv_files(spark, RAW_CSV_RECORDS.path(data_dir), RAW_LINE)
-
-
-def _clean_files(spark: SparkSession, data_dir: str) -> CsvFiles:
-    return read_csv_files(spark, CLEAN_CSV_RECORDS.path(data_dir), CLEAN_LINE)
-
-
-def _load(spark: SparkSession, csv: CsvFiles) -> DataFrame:
-    sinks.write_table(csv.rejected(), new_folder(spark, REJECTED_RECORDS))
-    return csv.lines()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.cleaning import clean_files
 from tillroll.jobs.quality_report import write_quality_report
-from tillroll.operators import profiling, quality
+from tillroll.operators import profiling, quality, sketches
 from tillroll.plans.inputs import clean_ledger, raw_and_clean
 from tillroll.schemas import RAW_LINE
 from tillroll.sources import files
@@ -67,9 +67,9 @@ def credit_invoice_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers, products and invoices per month and overall."""
-    return profiling.approx_key_counts(INVOICE_LINES.read(spark, data_dir))
+    return sketches.approx_key_counts(INVOICE_LINES.read(spark, data_dir))
 
 
 def approx_line_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of the quantity, price and value of clean lines."""
-    return profiling.approx_quartiles(clean_ledger(spark, data_dir), ["quantity", "unit_price", "total_price"])
+    return sketches.approx_quartiles(clean_ledger(spark, data_dir).select("quantity", "unit_price", "total_price"))

@@ -46,6 +46,8 @@ DELIVERY = StructType(_fields(delivery_id=LongType(), received_at=TimestampNTZTy
 
 CSV_RECORD = StructType(_fields(file_name=StringType(), record_no=LongType(), csv_record=StringType()))
 
+REJECTED_RECORD = StructType(CSV_RECORD.fields + _fields(reason=StringType()))
+
 _BASKET_KEY_FIELDS = [RAW_LINE[name] for name in BASKET_KEYS]
 
 SCORED_ORDER = StructType(_BASKET_KEY_FIELDS + _fields(true_return=IntegerType(), prob_return=DoubleType()))
@@ -55,16 +57,6 @@ PREDICTION = StructType(
     + _fields(true_return=IntegerType(), predicted_return=IntegerType(), prob_return=DoubleType())
 )
 
-BASKET_SCORE = StructType(
-    _BASKET_KEY_FIELDS
-    + _fields(
-        abs_basket_size=LongType(),
-        recency=DoubleType(),
-        predicted_return=IntegerType(),
-        prob_return=DoubleType(),
-    )
-)
-
 # The names that columns go by in the header of a CSV file.
 CSV_HEADERS = {
     "invoice_no": "InvoiceNo",

@@ -29,6 +29,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
+def same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings of a path name the same file or folder."""
+    (file_system, location), (other_system, other) = _locate(spark, first), _locate(spark, second)
+    return file_system.makeQualified(location).equals(other_system.makeQualified(other))
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Fail with a message that names the missing input and where it was expected."""
     if not exists(spark, path):

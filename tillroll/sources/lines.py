@@ -1,6 +1,6 @@
 """Loading invoice lines from a path, whichever way they are stored there."""
 
-from dataclasses import dataclass
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,42 +9,45 @@ from pyspark.sql.types import StructType
 from tillroll import schemas
 from tillroll.operators.conform import conform
 from tillroll.operators.csv_records import CsvFiles
+from tillroll.operators.frames import no_rows
 from tillroll.operators.joins import lookup_join
 from tillroll.sources import files, sinks
 from tillroll.sources.scratch import materialize
 
 _CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
 
+log = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class Load:
-    """Typed lines and, if they were parsed from CSV records, the records that had to be rejected."""
 
-    lines: DataFrame
-    rejected: DataFrame | None = None
+def load_lines(
+    spark: SparkSession, path: str, schema: StructType, rejected_path: str, *, reused: bool = False
+) -> DataFrame:
+    """Load lines with exactly the columns of ``schema``, and publish the records that cannot be loaded.
 
-    def set_rejected_aside(self, path: str) -> DataFrame:
-        """Publish the rejected records with their file, position and reason, and return the lines."""
-        if self.rejected is not None:
-            sinks.write_table(self.rejected, path)
-        return self.lines
-
-
-def load_lines(spark: SparkSession, path: str, schema: StructType) -> Load:
-    """Load lines with exactly the columns of ``schema``, which is ``RAW_LINE`` or ``CLEAN_LINE``.
-
-    The path may hold headed CSV files, a Parquet table of CSV records, a Parquet table of lines or the
-    output of ``sinks.export_lines``.
+    The path may hold headed CSV files, a Parquet table of CSV records, a Parquet table of lines or the output of
+    ``sinks.export_lines``. With ``reused``, text is parsed once and checkpointed instead of on every use.
     """
     files.require(spark, path, "invoice lines")
-    if files.exists(spark, files.join(path, sinks.EXPORT_MARKER)):
-        return Load(sinks.read_csv(spark, path, schemas.CLEAN_LINE).select(schema.names))
-    if _holds_parquet(spark, path):
-        table = spark.read.parquet(path)
-        if "csv_record" not in table.columns:
-            return Load(conform(table, schema, add_missing=True))
+    is_export = files.exists(spark, files.join(path, sinks.EXPORT_MARKER))
+    is_table = _holds_parquet(spark, path) and "csv_record" not in spark.read.parquet(path).columns
+    if is_export or is_table:
+        sinks.write_table(no_rows(spark, schemas.REJECTED_RECORD), rejected_path)
+    if is_table:
+        return conform(spark.read.parquet(path), schema, add_missing=True)
+    if is_export:
+        lines = sinks.read_csv(spark, path, schemas.CLEAN_LINE).select(schema.names)
+    else:
+        lines = load_csv(spark, path, schema, rejected_path).drop("file_name")
+    return materialize(lines) if reused else lines
+
+
+def load_csv(spark: SparkSession, path: str, schema: StructType, rejected_path: str) -> DataFrame:
+    """The typed lines of headed CSV files, with their ``file_name``. Rejected records are published apart."""
     csv = read_csv_files(spark, path, schema)
-    return Load(csv.lines().select(schema.names), csv.rejected())
+    rejected = sinks.write_table(csv.rejected(), rejected_path).count()
+    if rejected:
+        log.warning("%d records of %s were rejected; see %s", rejected, path, rejected_path)
+    return csv.lines()
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> CsvFiles:

@@ -54,13 +54,11 @@ class Store:
 
         if table not in self._keys or len(folders) == 1:
             return restrict(scan(*folders))
-        keys = list(self._keys[table])
-        if matching is not None:
-            return _newest(restrict(_stacked([scan(name) for name in folders])), keys)
         # The first folder is by far the largest, and need not be shuffled while the changes are small.
-        base = scan(folders[0])
-        changes = _newest(_stacked([scan(name) for name in folders[1:]]), keys)
-        return base.join(changes, keys, "left_anti").unionByName(changes).select(base.columns)
+        keys = list(self._keys[table])
+        base = restrict(scan(folders[0]))
+        changes = restrict(_stacked([scan(name) for name in folders[1:]]))
+        return base.join(changes, keys, "left_anti").unionByName(_newest(changes, keys)).select(base.columns)
 
     def commit(self, **changes: DataFrame) -> None:
         """Add rows to the named tables. A keyed table takes at most one row per key in a commit."""
