@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, LongType, TimestampNTZType
 from tests.awkward_data import MARK, RAW_HEADER
 from tests.support import assert_rows, at, frame, line, settings, tuples, write_csv_files
 from tillroll.functions.csv_fields import parse_as, split_record, unquote
+from tillroll.jobs.cleaning import clean_files
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.conform import conform
 from tillroll.plans.inputs import clean_ledger
@@ -154,3 +155,27 @@ def test_a_table_from_another_tool_gets_the_declared_names_and_types(spark, tmp_
     lines = load(spark, tmp_path / "lines", RAW_LINE)
     assert lines.schema == RAW_LINE
     assert tuples(lines) == [line("536365", None, 6, "2010-12-01 08:26", "2.55", "17850000", None, None), (None,) * 8]
+
+
+@pytest.mark.parametrize(("text", "pattern"), [("2011-03-27T01:30", None), ("27.03.2011 01:30", "dd.MM.yyyy HH:mm")])
+def test_times_in_text_are_read_off_the_wall_clock(spark, text, pattern):
+    table = frame(spark, [(text,), ("pending",)], "InvoiceDate string")
+    assert tuples(conform(table, RAW_LINE, time_pattern=pattern)) == [(at("2011-03-27 01:30"),), (None,)]
+
+
+def test_a_partitioned_ledger_loads_with_its_partition_column(spark, small_ledger, tmp_path):
+    small_ledger.write.partitionBy("country").parquet(str(tmp_path / "ledger"))
+    assert_rows(load(spark, tmp_path / "ledger", RAW_LINE), small_ledger)
+
+
+def test_rejected_records_are_published_with_a_warning(spark, tmp_path, caplog):
+    (tmp_path / "in.csv").write_text("InvoiceNo\n1\n2,extra\n")
+    lines = load_lines(spark, str(tmp_path / "in.csv"), RAW_LINE, str(tmp_path / "rejected"))
+    assert tuples(lines, "invoice_no") == [("1",)]
+    assert tuples(spark.read.parquet(str(tmp_path / "rejected"))) == [("in.csv", 3, "2,extra", "extra fields")]
+    assert "1 records" in caplog.text
+
+
+def test_cleaning_does_not_replace_its_own_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="own input"):
+        clean_files(spark, f"file://{tmp_path}/clean_lines/", str(tmp_path))

@@ -1,0 +1,23 @@
+"""Submitting independent Spark jobs at the same time."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_CONCURRENT_JOBS = 4
+
+Key = TypeVar("Key")
+Result = TypeVar("Result")
+
+
+def concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
+    """Run the action for every key, so that one fills the cores that another leaves idle between its stages.
+
+    The threads inherit the caller's job group. If an action fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        running = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+    return {key: future.result() for key, future in running.items()}

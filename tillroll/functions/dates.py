@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 
 UNDATED = "undated"
 
+_EPOCH = date(1970, 1, 1)
+
 
 def wall_clock(moment: date) -> Column:
     """A date or naive datetime as a zoneless timestamp literal."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def parse_wall_clock(text: Column, pattern: str) -> Column:
+    """Text in a Spark datetime pattern as a zoneless timestamp; null if it does not fit."""
+    # Spark's lenient parser only gives zoned times, so the text is read as UTC and then taken off that zone.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    seconds = F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000
+    return wall_clock(_EPOCH) + F.make_dt_interval(secs=seconds)
+
+
 def days(count: int) -> Column:
     """An interval of ``count`` times 24 hours."""
     return F.make_dt_interval(F.lit(count))
@@ -39,7 +49,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def epoch_seconds(time: Column) -> Column:
     """Seconds since 1970-01-01 00:00 on the same wall clock."""
-    return seconds_between(wall_clock(date(1970, 1, 1)), time)
+    return seconds_between(wall_clock(_EPOCH), time)
 
 
 def month_start(time: Column) -> Column:

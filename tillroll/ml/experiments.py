@@ -4,16 +4,14 @@
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import concurrently
 from tillroll.functions.dates import wall_clock
 from tillroll.ml.model import DEFAULT_SETTINGS, ReturnModel, TreeSettings, train_model
 from tillroll.operators import evaluation
@@ -34,7 +32,6 @@ from tillroll.sources.scratch import materialize
 
 BACKTEST_CUTOFFS = (date(2011, 9, 1), date(2011, 10, 1), date(2011, 11, 1))
 TOP_FEATURES = 15
-CONCURRENT_FITS = 3
 
 # Keeps the loss of one confidently wrong prediction finite.
 MIN_PROBABILITY = 1e-15
@@ -125,7 +122,7 @@ def compare_signed_features(
         result = _holdout(train, test, settings, variants[name]).drop("train_returns")
         return result.select(F.lit(name).alias("variant"), F.lit(len(variants[name])).alias("feature_count"), "*")
 
-    return _side_by_side(orders.sparkSession, test_variant, variants)
+    return union_all(concurrently(orders.sparkSession, test_variant, variants).values())
 
 
 def backtest(
@@ -143,14 +140,7 @@ def backtest(
         result = _holdout(train.withColumn("recency", filled), test.withColumn("recency", filled), settings)
         return result.select(wall_clock(cutoff).cast("date").alias("cutoff"), "*")
 
-    return _side_by_side(orders.sparkSession, test_cutoff, cutoffs)
-
-
-def _side_by_side(spark: SparkSession, trial: Callable[[Any], DataFrame], cases: Iterable[Any]) -> DataFrame:
-    """Run several fits at once: a single one leaves the cluster idle between its many short jobs."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(trial), case) for case in cases]
-        return union_all(future.result() for future in running)
+    return union_all(concurrently(orders.sparkSession, test_cutoff, cutoffs).values())
 
 
 def _holdout(

@@ -18,6 +18,7 @@ from tillroll.schemas import BASKET_KEYS
 from tillroll.sources import files
 from tillroll.sources.scratch import materialize
 
+_ROWS_FOR_ONE_TASK = 6400
 _MAX_ROWS_PER_TASK = 5_000_000
 
 
@@ -54,14 +55,15 @@ class ReturnModel:
 
     def log_odds_by_round(self, baskets: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per basket and ``round_no``, with the ``log_odds`` of a return after that many trees."""
-        votes = self.encoder.encode(baskets).select(*keep, "features")
-        names = [f"tree_{number}" for number in range(self.trees.getNumTrees)]
-        for name, tree in zip(names, self.trees.trees, strict=True):
-            votes = tree.transform(votes).withColumnRenamed("prediction", name)
-        # Spark's trees add up to half the log odds.
-        steps = F.zip_with(F.array(names), F.lit(self.trees.treeWeights), lambda vote, weight: 2 * vote * weight)
-        sums = F.aggregate(steps, F.lit([0.0]), lambda done, step: F.array_append(done, F.element_at(done, -1) + step))
-        return votes.select(*keep, F.posexplode(sums).alias("round_no", "log_odds")).where(F.col("round_no") > 0)
+        rows = self.encoder.encode(baskets).select(*keep, "features")
+        sums = [F.lit(0.0)]
+        for tree, weight in zip(self.trees.trees, self.trees.treeWeights, strict=True):
+            name = f"after_{len(sums)}"
+            # Spark's trees add up to half the log odds.
+            rows = tree.transform(rows).withColumn(name, sums[-1] + 2 * weight * F.col("prediction")).drop("prediction")
+            sums.append(F.col(name))
+        rounds = F.posexplode(F.array(sums)).alias("round_no", "log_odds")
+        return rows.select(*keep, rounds).where(F.col("round_no") > 0)
 
     def split_counts(self) -> Counter[str]:
         """How many branching nodes of all trees test each feature."""
@@ -115,8 +117,12 @@ def train_model(
 
 
 def _task_count(rows: int) -> int:
-    """Boosting runs hundreds of short jobs, so the cost of a task is weighed against the rows it gets."""
-    return math.ceil(max(math.sqrt(rows) / 100, rows / _MAX_ROWS_PER_TASK))
+    """Boosting runs hundreds of short jobs, so the number of tasks and their size should grow together.
+
+    It is a power of two and ignores the size of the cluster, which would otherwise change the model.
+    """
+    tasks = max(1, math.sqrt(rows / _ROWS_FOR_ONE_TASK), rows / _MAX_ROWS_PER_TASK)
+    return 2 ** math.ceil(math.log2(tasks))
 
 
 def _versions(spark: SparkSession, folder: str) -> files.Journal:

@@ -1,5 +1,7 @@
 """Bringing a table of invoice lines from any source to the declared names and types."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -11,26 +13,35 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 from tillroll import schemas
-from tillroll.functions.csv_fields import parse_as, without_float_suffix
+from tillroll.functions.csv_fields import parse_as, parse_time, without_float_suffix
+from tillroll.functions.dates import parse_wall_clock
+
+log = logging.getLogger(__name__)
 
 
-def conform(table: DataFrame, schema: StructType, *, add_missing: bool = False) -> DataFrame:
+def conform(
+    table: DataFrame, schema: StructType, *, add_missing: bool = False, time_pattern: str | None = None
+) -> DataFrame:
     """The columns of ``schema`` that the table has under their own or their CSV name, in the declared types.
 
-    Values that do not fit their type become null, as does NaN. Absent columns are left out, or with
-    ``add_missing`` filled with nulls.
+    Values that do not fit their type become null, as does NaN. Times in text are read by ``time_pattern``, or else
+    as ISO 8601 or month first. Absent columns are left out, or with ``add_missing`` filled with nulls.
     """
     table = table.withColumnsRenamed({schemas.CSV_HEADERS[name]: name for name in schema.names})
     types = {field.name: field.dataType for field in table.schema}
-    if not types.keys() & set(schema.names):
+    missing = [name for name in schema.names if name not in types]
+    if missing == schema.names:
         raise ValueError(f"Expected some of the columns {schema.names}, but found {table.columns}")
+    if missing and add_missing:
+        log.warning("The table lacks the columns %s, which will be null", missing)
     columns = []
     for field in schema:
         if field.name in types:
-            columns.append(_convert(F.col(field.name), types[field.name], field).alias(field.name))
+            columns.append(_convert(types[field.name], field, time_pattern).alias(field.name))
         elif add_missing:
             columns.append(F.lit(None).cast(field.dataType).alias(field.name))
     return table.select(columns)
@@ -43,9 +54,14 @@ def from_text(text: Column, field: StructField) -> Column:
     return parse_as(text, field.dataType)
 
 
-def _convert(value: Column, source: DataType, field: StructField) -> Column:
+def _convert(source: DataType, field: StructField, time_pattern: str | None) -> Column:
+    value = F.col(field.name)
     if source == field.dataType:
         return value
+    if isinstance(source, StringType) and isinstance(field.dataType, TimestampNTZType):
+        if time_pattern:
+            return parse_wall_clock(value, time_pattern)
+        return F.coalesce(value.try_cast(field.dataType), parse_time(value))
     if isinstance(source, StringType):
         return from_text(value, field)
     if isinstance(source, FloatType | DoubleType):

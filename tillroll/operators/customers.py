@@ -92,6 +92,13 @@ def rfm_summary(customers: DataFrame) -> DataFrame:
     )
 
 
+def frequency_profile(totals: DataFrame) -> DataFrame:
+    """Per number of invoices: how many customers have that many, and the revenue that they bring together."""
+    return totals.groupBy("frequency").agg(
+        F.count("*").alias("customers"), F.sum("monetary").cast("double").alias("revenue")
+    )
+
+
 def with_segment(totals: DataFrame) -> DataFrame:
     """Add ``segment``: Low, Medium or High by exact, right-closed tertiles. Equal spenders stay together."""
     totals = materialize(totals)

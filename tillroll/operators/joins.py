@@ -13,13 +13,14 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _BYTES_PER_FIELD = 24
 _SALT = "_salt"
+_MIN_SALTS, _MAX_SALTS = 8, 2000
 
 
 class Lookup:
     """A table of plain columns with one row per key, computed and measured once, to join large tables with.
 
     It is broadcast if its measured size is within ``BROADCAST_LIMIT_SETTING``. Beyond that the join is
-    shuffled, and the rows of each hot key are spread over all tasks.
+    shuffled, and the rows of each hot key are spread over many tasks.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -50,7 +51,7 @@ class Lookup:
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = min(max(tasks, 8), 2000)
+        salts = min(max(tasks, _MIN_SALTS), _MAX_SALTS)
         fingerprint = F.xxhash64(*self._keys)
         # At most `salts` values, among them every key with more than that share of the rows.
         hot = rows.select(fingerprint.alias("key")).freqItems(["key"], support=1 / salts).first()[0]

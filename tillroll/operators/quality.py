@@ -11,6 +11,7 @@ from tillroll.functions.numbers import format_percent, percent
 from tillroll.functions.text import is_blank, is_credit_note
 from tillroll.operators.conform import conform
 from tillroll.operators.csv_records import CsvFiles, position_of
+from tillroll.operators.frames import record
 from tillroll.schemas import CLEAN_LINE, RAW_LINE
 
 
@@ -137,9 +138,8 @@ def comparison_sheet(comparison: DataFrame) -> DataFrame:
 
     def number(name: str) -> Column:
         value = F.col(name)
-        return F.when(_is_percentage() | (value != F.floor(value)), value.cast("string")).otherwise(
-            F.floor(value).cast("string")
-        )
+        is_count = ~_is_percentage() & (value == F.floor(value))
+        return F.when(is_count, F.floor(value).cast("string")).otherwise(value.cast("string"))
 
     sides = [
         F.coalesce(F.col(f"{side}_ts").cast("string"), number(f"{side}_num")).alias(side) for side in ("raw", "clean")
@@ -194,11 +194,8 @@ def _defect_counts() -> list[Column]:
 
 def _cell(name: str, value: Column, is_time: bool = False) -> Column:
     number, time = (F.lit(None), value) if is_time else (value, F.lit(None))
-    return F.struct(
-        F.lit(_ORDINALS[name]).alias("ordinal"),
-        F.lit(name).alias("metric"),
-        number.cast("double").alias("num_value"),
-        time.cast("timestamp_ntz").alias("ts_value"),
+    return record(
+        ordinal=_ORDINALS[name], metric=name, num_value=number.cast("double"), ts_value=time.cast("timestamp_ntz")
     )
 
 

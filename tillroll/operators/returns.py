@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import days, whole_days_between
 from tillroll.operators.baskets import basket_lines
 from tillroll.operators.joins import Lookup, as_of_join, lookup_join
+from tillroll.operators.windows import group_sum, sliced_window, sum_before
 from tillroll.schemas import ANONYMOUS, BASKET_KEYS
 
 RETURN_HORIZON_DAYS = 30
@@ -42,6 +43,14 @@ def match_returns_to_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def delay_profile(matches: DataFrame) -> DataFrame:
+    """From ``match_returns_to_sales``: the matched returns per day of delay, and the share that is back by then."""
+    lines = F.col("return_lines")
+    per_day = matches.dropna(subset="delay_days").groupBy("delay_days").agg(F.count("*").alias("return_lines"))
+    running = sliced_window(per_day, [], ["delay_days"], sooner=sum_before(lines), matched=group_sum(lines))
+    return running.select("delay_days", lines, ((F.col("sooner") + lines) / F.col("matched")).alias("cumulative_share"))
+
+
 def returned_sales(sales: DataFrame, returns: DataFrame, horizon_days: int = RETURN_HORIZON_DAYS) -> DataFrame:
     """The distinct sale lines that a return follows within the horizon, with ``first_return_date``."""
     followed = as_of_join(sales, returns.select(_MOMENT), PURCHASE_KEYS, "invoice_date", forward=True)

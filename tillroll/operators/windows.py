@@ -100,10 +100,10 @@ def sliced_window(
     )
 
 
-def with_place(rows: DataFrame, order_by: Sequence[Column | str], name: str = "place") -> DataFrame:
-    """Number all rows from 1 in the given order."""
-    numbered = sliced_window(rows, [], order_by, **{name: sum_before(F.lit(1))})
-    return numbered.withColumn(name, (F.col(name) + 1).cast("int"))
+def with_place(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Add ``place``, which numbers all rows from 1 in the given order."""
+    numbered = sliced_window(rows, [], order_by, place=sum_before(F.lit(1)))
+    return numbered.withColumn("place", (F.col("place") + 1).cast("int"))
 
 
 def top(rows: DataFrame, count: int, order_by: Sequence[Column | str]) -> DataFrame:

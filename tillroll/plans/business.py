@@ -69,6 +69,11 @@ def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_summary(customer_rfm(spark, data_dir))
 
 
+def order_frequency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers and revenue are spread from one-time buyers to regulars."""
+    return customers.frequency_profile(_customers(spark, data_dir))
+
+
 def monetary_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's segment by exact tertiles of net spend."""
     segmented = customers.with_segment(_customers(spark, data_dir).select("customer_id", "monetary"))

@@ -83,6 +83,9 @@ RFM_SUMMARY = f"""
            count(*) FILTER (spend > 4000) AS big_spenders
     FROM {customers(CLEAN)}"""
 
+ORDER_FREQUENCY_PROFILE = f"""
+    SELECT frequency, count(*) AS customers, sum(spend)::DOUBLE AS revenue FROM {customers(CLEAN)} GROUP BY frequency"""
+
 MONETARY_SEGMENTS = f"SELECT customer_id, monetary, segment FROM {_SEGMENTED}"
 
 SEGMENT_RETURN_PROFILE = f"""

@@ -73,6 +73,12 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.class_balance(_headers(spark, data_dir).withColumns(sides))
 
 
+def model_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type and the missing values of each model feature, in the training and in the test set."""
+    train, test = features.split_by_time(order_features(spark, data_dir))
+    return profiling.column_profile({"train": train.select(*MODEL_FEATURES), "test": test.select(*MODEL_FEATURES)})
+
+
 def feature_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric feature gives the label away on its own, before any model is trained."""
     numeric = [name for name in SIGNED_FEATURES + MODEL_FEATURES if name != "country"]
@@ -89,5 +95,10 @@ def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.match_returns_to_sales(clean_ledger(spark, data_dir))
 
 
+def return_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon products come back, to see what share of returns a horizon such as 30 days catches."""
+    return returns.delay_profile(match_returns_to_sales(spark, data_dir))
+
+
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.basket_headers(clean_ledger(spark, data_dir))

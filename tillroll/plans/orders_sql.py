@@ -48,8 +48,16 @@ HISTORY_COLUMNS = f"{KEYS}, invoice_date, past_orders, past_returns, return_rate
 
 _SPLIT = f"CASE WHEN invoice_date < {CUTOFF} THEN 'train' ELSE 'test' END"
 _TRACEABLE = f"(FROM {CLEAN} WHERE invoice_no IS NOT NULL AND customer_id <> 'Anonymous')"
-_NUMERIC_FEATURES = """unique_products, avg_price, max_price, min_price, cheap_item_share, diversity, month,
-    weekday, hour, is_weekend, quarter, recency, abs_basket_size, abs_total_value"""
+_FEATURE_TYPES = {
+    "country": "string",
+    "unique_products": "bigint",
+    **dict.fromkeys(["avg_price", "max_price", "min_price", "cheap_item_share", "diversity"], "double"),
+    **dict.fromkeys(["month", "weekday", "hour", "is_weekend", "quarter"], "int"),
+    "recency": "double",
+    "abs_basket_size": "bigint",
+    "abs_total_value": "double",
+}
+_NUMERIC_FEATURES = ", ".join(name for name in _FEATURE_TYPES if name != "country")
 
 AGGREGATE_BASKETS = f"SELECT * FROM {baskets(CLEAN)}"
 
@@ -95,6 +103,14 @@ CLASS_BALANCE = f"""
     FROM (SELECT unnest([{_SPLIT}, 'all']) AS split, is_return::INT AS label FROM {baskets(CLEAN)})
     GROUP BY split, label"""
 
+MODEL_FEATURE_PROFILE = f"WITH orders AS MATERIALIZED {_features(CLEAN)} " + " UNION ALL ".join(
+    f"""SELECT '{split}' AS dataset, '{name}' AS column_name, '{data_type}' AS data_type,
+               count({name}) AS non_null_count, count(*) FILTER ({name} IS NULL) AS null_count
+        FROM orders WHERE {_SPLIT} = '{split}'"""
+    for split in ("train", "test")
+    for name, data_type in _FEATURE_TYPES.items()
+)
+
 FEATURE_LEAKAGE_SCREEN = f"""
     WITH wide AS (
         SELECT is_return, COLUMNS(* EXCLUDE (is_return))::DOUBLE
@@ -137,3 +153,9 @@ MATCH_RETURNS_TO_SALES = f"""
         WHERE NOT s.is_return AND s.customer_id = r.customer_id AND s.stock_code = r.stock_code
           AND s.invoice_date < r.invoice_date
         ORDER BY s.invoice_date DESC, s.invoice_no LIMIT 1) ON true"""
+
+RETURN_DELAY_PROFILE = f"""
+    SELECT delay_days, count(*) AS return_lines, max(share) AS cumulative_share
+    FROM (SELECT delay_days, cume_dist() OVER (ORDER BY delay_days) AS share
+          FROM ({MATCH_RETURNS_TO_SALES}) WHERE delay_days IS NOT NULL)
+    GROUP BY delay_days"""

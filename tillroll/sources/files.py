@@ -43,7 +43,18 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     """How many names directly in an existing folder match a glob pattern."""
-    return len(_list(spark, folder, pattern))
+    file_system, location = _locate(spark, folder)
+    return len(file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+
+
+def has_file_ending_in(spark: SparkSession, path: str, suffix: str) -> bool:
+    """Whether the name of a file at or anywhere below an existing path has the suffix."""
+    file_system, location = _locate(spark, path)
+    found = file_system.listFiles(location, True)
+    while found.hasNext():
+        if found.next().getPath().getName().endswith(suffix):
+            return True
+    return False
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -97,8 +108,3 @@ class Journal:
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _list(spark: SparkSession, folder: str, pattern: str) -> Any:
-    file_system, location = _locate(spark, folder)
-    return file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))

@@ -66,7 +66,10 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet") or files.count_entries(spark, path, "*.parquet") > 0
+    """Whether the path is a Parquet table, which may be partitioned, rather than a place with CSV files."""
+    if files.count_entries(spark, path, _CSV_FILES):
+        return False
+    return path.rstrip("/").endswith(".parquet") or files.has_file_ending_in(spark, path, ".parquet")
 
 
 def _numbered_lines(text: DataFrame) -> DataFrame:

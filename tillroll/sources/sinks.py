@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillroll import schemas
+from tillroll.concurrency import concurrently
 from tillroll.functions.csv_fields import BYTE_ORDER_MARK
 from tillroll.sources import files
 
@@ -15,6 +16,9 @@ EXPORT_MARKER = "_EXPORTED"
 
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A file of this many rows still opens in a spreadsheet, and is a fair share for the one task that reads it back.
+_MAX_CSV_ROWS = 1_000_000
+
 # With a null value that no text equals, Spark reads an empty field as null but keeps "" as empty text.
 _NO_SUCH_TEXT = "\x00null\x00"
 
@@ -28,7 +32,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """``write_table`` for several tables, each under its name in the folder."""
-    return {name: write_table(rows, files.join(folder, name)) for name, rows in tables.items()}
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, lambda name: write_table(tables[name], files.join(folder, name)), tables)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -37,7 +42,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     headers = [schemas.CSV_HEADERS.get(name, name) for name in rows.columns]
     headers[0] = BYTE_ORDER_MARK + headers[0]
     text = rows.select([_as_text(field) for field in rows.schema]).toDF(*headers)
-    text.write.options(**_RFC_4180).csv(path, mode="overwrite")
+    text.write.options(**_RFC_4180, maxRecordsPerFile=_MAX_CSV_ROWS).csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

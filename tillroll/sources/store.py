@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.concurrency import concurrently
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import Lookup
 from tillroll.sources import files
@@ -54,7 +55,7 @@ class Store:
 
         if table not in self._keys or len(folders) == 1:
             return restrict(scan(*folders))
-        # The first folder is by far the largest, and need not be shuffled while the changes are small.
+        # The first folder is usually by far the largest, and need not be shuffled while the changes are small.
         keys = list(self._keys[table])
         base = restrict(scan(folders[0]))
         changes = restrict(_stacked([scan(name) for name in folders[1:]]))
@@ -62,13 +63,13 @@ class Store:
 
     def commit(self, **changes: DataFrame) -> None:
         """Add rows to the named tables. A keyed table takes at most one row per key in a commit."""
-        tables = dict(self._tables)
-        for table, rows in changes.items():
-            earlier = tables[table]["folders"] if table in tables else []
-            tables[table] = self._write(table, rows, earlier)
-        self._publish(tables)
+
+        def extend(table: str) -> dict:
+            return self._write(table, changes[table], self._tables[table]["folders"] if self.has(table) else [])
+
+        self._publish({**self._tables, **concurrently(self._spark, extend, changes)})
         for table in changes:
-            if len(tables[table]["folders"]) > MAX_FOLDERS:
+            if len(self._tables[table]["folders"]) > MAX_FOLDERS:
                 self.compact(table)
 
     def compact(self, table: str) -> None:

@@ -136,7 +136,10 @@ class LiveReturnedSales(_LiveIncrements):
 
 
 class LiveBasketScores(_LiveIncrements):
-    """Predictions of a saved model for delivered baskets, with the raw ``booked`` lines as their history."""
+    """Predictions of a saved model for delivered baskets, with the raw ``booked`` lines as their history.
+
+    Unchanged baskets keep their score, so start a new folder when the model changes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, booked: DataFrame, model_path: str) -> None:
         super().__init__(spark, folder)
