@@ -105,6 +105,13 @@ def test_missing_input_is_reported_with_its_path(spark, tmp_path):
         load(spark, tmp_path, RAW_LINE)
 
 
+def test_half_written_output_is_not_taken_as_input(spark, tmp_path):
+    (tmp_path / "part-00000.csv").write_text("InvoiceNo\n1\n")
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="not finished"):
+        load(spark, tmp_path, RAW_LINE)
+
+
 def test_exported_lines_are_read_back_exactly(spark, awkward_dir, tmp_path):
     lines = clean_ledger(spark, awkward_dir)
     sinks.export_lines(lines.repartition(3), str(tmp_path))

@@ -1,14 +1,18 @@
 import logging
+from datetime import datetime, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests import support
 from tests.support import assert_rows, at, frame, line, physical_plan, tuples
 from tillroll.jobs.dataset import write_model_dataset
 from tillroll.operators import baskets, features, history, returns
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans import orders as queries
-from tillroll.schemas import CLEAN_LINE, RAW_LINE
+from tillroll.schemas import BASKET_KEYS, CLEAN_LINE, RAW_LINE
 from tillroll.sources import sinks
 
 
@@ -46,6 +50,40 @@ def test_order_features_worked_by_hand(small_ledger):
     )
 
 
+some_orders = st.lists(
+    st.tuples(
+        st.sampled_from(["1", "2", "10", "C1", "C2"]),
+        st.sampled_from(["7", "7", "7", "8"]),
+        st.sampled_from(["UK", "FR"]),
+        st.none() | st.sampled_from([0, 0, 23, 24, 49]).map(lambda h: at("2011-03-26 01:30") + timedelta(hours=h)),
+    ),
+    unique_by=lambda order: order[:3],
+    max_size=15,
+)
+
+
+@given(some_orders)
+@settings(max_examples=8, deadline=None, database=None)
+def test_history_and_gaps_equal_a_look_back_from_each_order(spark, orders):
+    def place(order):
+        invoice, _, country, time = order
+        return time or datetime.max, invoice, country
+
+    expected = []
+    for order in orders:
+        earlier = sorted((o for o in orders if o[1] == order[1] and place(o) < place(order)), key=place)
+        gap = (order[3] - earlier[-1][3]).days if earlier and order[3] else None
+        expected.append((*order[:3], gap, len(earlier), sum(o[0].startswith("C") for o in earlier)))
+
+    headers = frame(spark, orders, "invoice_no string, customer_id string, country string, invoice_date timestamp_ntz")
+    headers = headers.withColumn("is_return", F.col("invoice_no").startswith("C"))
+    with support.settings(spark, support.LARGE_DATA_PLANS):
+        whole = history.with_history(headers)
+        assert_rows(whole.select(*BASKET_KEYS, "gap_days", "past_orders", "past_returns"), expected)
+        few = history.with_gaps(headers.where("country = 'UK'"), headers.where("country != 'UK'"))
+        assert_rows(few.select(*BASKET_KEYS, "gap_days"), [row[:4] for row in expected if row[2] == "UK"])
+
+
 def test_carried_over_returns_come_from_the_preceding_customer_alone(small_ledger):
     own = history.with_history(baskets.basket_headers(clean_lines(small_ledger)))
     carried = dict(tuples(history.with_carried_over_returns(own), "invoice_no", "past_returns"))
@@ -148,4 +186,5 @@ def test_the_dataset_keeps_keys_and_label_apart_from_the_features(spark, small_l
     assert tuples(dataset.train, "invoice_no", "label") == [("1001", 0), ("C1002", 1)]
     balance = spark.read.parquet(f"{output}/class_balance").where(F.col("split") != "all")
     assert tuples(balance) == [("test", 0, 4, 0.8), ("test", 1, 1, 0.2), ("train", 0, 1, 0.5), ("train", 1, 1, 0.5)]
-    assert "test set, label 1: 1 baskets (20.00%)" in caplog.text
+    assert "shapes: dataset=test, row_count=5, column_count=15" in caplog.messages
+    assert "class_balance: split=test, label=1, baskets=1, share=0.2" in caplog.messages

@@ -11,6 +11,8 @@ from tests.support import (
     assert_rows,
     auc_of,
     duck,
+    frame,
+    line,
     sample_data,
     shuffled_batches,
     tuples,
@@ -19,13 +21,13 @@ from tests.support import (
 from tillroll.jobs import prediction
 from tillroll.ml import experiments
 from tillroll.ml.encoding import MAX_COUNTRIES
-from tillroll.ml.model import ReturnModel, train_model
+from tillroll.ml.model import ReturnModel, TreeSettings, train_model
 from tillroll.operators import evaluation, features
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.frames import union_all
 from tillroll.plans import deliveries, models, orders_sql
 from tillroll.plans.inputs import clean_ledger
-from tillroll.schemas import BASKET_KEYS, DELIVERY, PREDICTION
+from tillroll.schemas import BASKET_KEYS, DELIVERY, PREDICTION, RAW_LINE
 from tillroll.sources import sinks
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import INVOICE_LINES, LINE_DELIVERIES
@@ -107,6 +109,17 @@ def test_training_without_baskets_is_refused(orders):
         experiments.learn_returns(orders, date(2000, 1, 1), FEW_TREES)
 
 
+def test_a_single_basket_trains_a_model_with_no_splits_and_nothing_to_test(spark, tmp_path):
+    lone = features.order_features(clean_lines(frame(spark, [line()], RAW_LINE)))
+    experiment = experiments.learn_returns(lone, settings=TreeSettings(trees=12))
+
+    summary = prediction.write_diagnostics(experiment.model, experiment.test_scores(), str(tmp_path))
+    assert tuples(summary) == [(0, 0, None, 0, 0, 0, 0, None)]
+    for _, train_baskets, test_baskets, train_loss, test_loss in experiments.losses_by_round(experiment).collect():
+        assert (train_baskets, test_baskets, test_loss) == (1, 0, None)
+        assert 0 <= train_loss <= np.log(2)
+
+
 def test_loading_needs_a_completely_saved_model(spark, tmp_path):
     (tmp_path / "fit-half-written").mkdir()
     with pytest.raises(FileNotFoundError, match="No model"):

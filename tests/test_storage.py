@@ -62,6 +62,21 @@ def test_many_commits_are_compacted_without_disturbing_readers(spark, tmp_path,
     assert tuples(earlier_view) == [("a", 1), ("b", 1)]
 
 
+def test_compaction_does_not_rewrite_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
+    stored = open_store(spark, tmp_path)
+    stored.commit(stock=spark.range(5000).selectExpr("string(id) AS code", "0 AS level"))
+    base_files = set(stored.read("stock").inputFiles())
+    for level in (1, 2, 3):
+        stored.commit(stock=stock(spark, **{"0": level, str(level): level}))
+
+    current = stored.read("stock")
+    assert tuples(current.where("level > 0")) == [("0", 3), ("1", 1), ("2", 2), ("3", 3)]
+    assert current.count() == 5000
+    assert base_files < set(current.inputFiles())
+    assert len({Path(file).parent for file in current.inputFiles()}) == 2
+
+
 def test_scratch_output_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     first, second = scratch.new_folder(spark, "report"), scratch.new_folder(spark, "report")

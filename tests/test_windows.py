@@ -53,6 +53,7 @@ def test_places_break_ties_by_the_later_sort_columns(spark, either_plan):
     order = [F.desc("score"), "name"]
     assert tuples(with_place(table, order), "place", "name") == [(1, "c"), (2, "a"), (3, "b"), (4, "d")]
     assert tuples(top(table, 2, order), "place", "name") == [(1, "c"), (2, "a")]
+    assert_rows(top(table, 10, order), with_place(table, order))
 
 
 @given(st.lists(st.integers(-4, 4) | st.integers(-(10**9), 10**9), min_size=2, max_size=40))

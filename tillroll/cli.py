@@ -24,7 +24,7 @@ from tillroll.session import build_session
 from tillroll.sources import files, sinks
 from tillroll.sources.lines import load_lines
 from tillroll.streaming import tables as live
-from tillroll.streaming.base import read_deliveries
+from tillroll.streaming.base import FILES_PER_BATCH, read_deliveries
 
 INCREMENTAL_TABLES = {
     "lines": CleanLines,
@@ -54,7 +54,7 @@ _ARGUMENTS = {
     "--within-days": {"type": int, "help": "predict whether a sale is returned within this many days"},
     "--drop-anonymous": {"action": "store_true", "help": "leave out lines without a customer"},
     "--every": {"help": "keep running at this interval, like '5 minutes', instead of catching up once"},
-    "--files-per-batch": {"type": int, "help": "at most this many files in one batch"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "at most this many files in one batch"},
     "--snapshot": {"help": "afterwards write the current table to this folder as plain Parquet"},
 }
 
@@ -140,7 +140,7 @@ def _stream(
     booked: str | None,
     model: str | None,
     every: str | None,
-    files_per_batch: int | None,
+    files_per_batch: int,
     snapshot: str | None,
 ) -> None:
     """Keep a stored table current from a folder that deliveries arrive in."""

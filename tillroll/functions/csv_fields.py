@@ -41,9 +41,9 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def without_null_words(text: Column) -> Column:
-    """Null where the text is one of ``NULL_WORDS``, else the text."""
-    return F.when(~text.isin(*NULL_WORDS), text)
+def has_value(text: Column) -> Column:
+    """Whether the text is none of ``NULL_WORDS``; null for a missing field."""
+    return ~text.isin(*NULL_WORDS)
 
 
 def without_float_suffix(text: Column) -> Column:

@@ -1,6 +1,5 @@
 """The feature job: from clean lines to labelled training and test sets."""
 
-import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs.cleaning import REJECTED_RECORDS
-from tillroll.operators import features
+from tillroll.operators import features, profiling
 from tillroll.schemas import CLEAN_LINE
 from tillroll.sources import files, sinks
 from tillroll.sources.lines import load_lines
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class ModelDataset:
@@ -32,7 +29,7 @@ class ModelDataset:
 def write_model_dataset(
     spark: SparkSession, clean_path: str, output: str, cutoff: date = features.DEFAULT_CUTOFF
 ) -> ModelDataset:
-    """Publish ``train``, ``test`` and ``class_balance`` under ``output``.
+    """Publish ``train`` and ``test`` with their ``shapes`` and ``class_balance`` under ``output``.
 
     The lines are taken as delivered and not cleaned again. Features are computed before the split, because a
     test order's history includes training orders.
@@ -45,8 +42,11 @@ def write_model_dataset(
         features.return_label().alias("label"),
         F.struct(*features.MODEL_FEATURES).alias("features"),
     ]
-    dataset = ModelDataset(**sinks.write_tables({"train": train.select(columns), "test": test.select(columns)}, output))
-    balance = sinks.write_table(features.class_balance(dataset.flattened()), files.join(output, "class_balance"))
-    for row in sorted(balance.collect()):
-        log.info("%s set, label %d: %d baskets (%.2f%%)", row.split, row.label, row.baskets, 100 * row.share)
+    stored = sinks.write_tables({"train": train.select(columns), "test": test.select(columns)}, output)
+    dataset = ModelDataset(**stored)
+    summaries = {
+        "shapes": profiling.shapes({name: rows.select("features.*") for name, rows in stored.items()}),
+        "class_balance": features.class_balance(dataset.flattened()),
+    }
+    sinks.write_summaries(summaries, output)
     return dataset

@@ -4,7 +4,6 @@ Each publishes under its ``output`` folder: ``predictions`` as CSV, ``roc_auc``
 Parquet and, if it trains, the ``model``. Each returns its predictions.
 """
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -25,8 +24,6 @@ from tillroll.sources.scratch import materialize
 MODEL = "model"
 PREDICTIONS = "predictions"
 
-log = logging.getLogger(__name__)
-
 
 def train_and_predict(
     lines: DataFrame, output: str, cutoff: date = DEFAULT_CUTOFF, settings: TreeSettings = DEFAULT_SETTINGS
@@ -71,9 +68,7 @@ def publish_predictions(scored: DataFrame, output: str) -> DataFrame:
         "roc_auc": evaluation.roc_auc(evaluation.threshold_counts(scored)),
         "classification_report": evaluation.classification_report(scored),
     }
-    for name, table in sinks.write_tables(quality, output).items():
-        for row in table.collect():
-            log.info("%s: %s", name, row.asDict())
+    sinks.write_summaries(quality, output)
     return scored
 
 

@@ -10,8 +10,8 @@ from tillroll.schemas import ANONYMOUS, LINE_VALUE, NO_DESCRIPTION
 
 
 def has_valid_price() -> Column:
-    """Whether cleaning keeps a line: zero, negative and missing prices mark errors and test entries."""
-    return F.col("unit_price").isNotNull() & (F.col("unit_price") > 0)
+    """The filter for lines to keep: zero, negative and missing prices mark errors and test entries."""
+    return F.col("unit_price") > 0
 
 
 def line_value() -> Column:
@@ -43,7 +43,7 @@ def lost_keys(raw: DataFrame) -> DataFrame:
     """The customers, products and invoices of which cleaning drops every line."""
     kinds = {"customer_id": "customer", "stock_code": "product", "invoice_no": "invoice"}
     return (
-        raw.withColumn("kept", has_valid_price())
+        raw.withColumn("kept", _is_kept())
         .withColumnsRenamed(kinds)
         .unpivot("kept", list(kinds.values()), "kind", "key_value")
         .where(F.col("key_value").isNotNull())
@@ -66,14 +66,14 @@ def return_markers(raw: DataFrame) -> DataFrame:
     return raw.groupBy(
         is_credit_note(F.col("invoice_no")).alias("is_credit"),
         sign.alias("quantity_sign"),
-        has_valid_price().alias("kept"),
+        _is_kept().alias("kept"),
     ).agg(F.count("*").alias("line_count"), F.count_distinct("invoice_no").alias("invoices"))
 
 
 def rule_violations(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of supposedly clean lines: how many break each cleaning rule, and whether none does."""
     broken = {
-        "bad_price": ~has_valid_price(),
+        "bad_price": ~_is_kept(),
         "blank_description": is_blank(F.col("description")),
         "missing_customer": F.col("customer_id").isNull(),
         "wrong_flag": ~F.col("is_return").eqNullSafe(is_credit_note(F.col("invoice_no"))),
@@ -89,3 +89,7 @@ def rule_violations(lines: DataFrame, by: Sequence[str]) -> DataFrame:
         )
         .withColumn("passed", F.col("failed_lines") == 0)
     )
+
+
+def _is_kept() -> Column:
+    return F.coalesce(has_valid_price(), F.lit(False))

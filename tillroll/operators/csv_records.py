@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tillroll.functions.csv_fields import split_record, unquote, without_byte_order_mark, without_null_words
+from tillroll.functions.csv_fields import has_value, split_record, unquote, without_byte_order_mark
 from tillroll.operators.conform import from_text
 from tillroll.operators.joins import Lookup
 from tillroll.schemas import CSV_HEADERS
@@ -39,8 +39,7 @@ class CsvFiles:
         texts = self._records.where(F.col("status") == LOADED).select(
             "file_name", *[_text(name).alias(name) for name in self._schema.names]
         )
-        values = [from_text(without_null_words(F.col(field.name)), field) for field in self._schema]
-        return texts.select("file_name", *values).toDF(*texts.columns)
+        return texts.withColumns({field.name: _value(field) for field in self._schema})
 
     def rejected(self) -> DataFrame:
         """The records that cannot be matched to their header, unchanged, with the ``reason``."""
@@ -54,8 +53,7 @@ class CsvFiles:
         checked = {"quantity": "bad_quantity", "invoice_date": "bad_date", "unit_price": "bad_price"}
 
         def is_lost(name: str) -> Column:
-            text = F.col(name)
-            return without_null_words(text).isNotNull() & from_text(text, self._schema[name]).isNull()
+            return has_value(F.col(name)) & _value(self._schema[name]).isNull()
 
         return (
             self._records.withColumns({name: F.when(status == LOADED, _text(name)) for name in checked})
@@ -111,3 +109,8 @@ def _with_status(records: DataFrame) -> DataFrame:
 
 def _text(name: str) -> Column:
     return unquote(F.try_element_at("fields", position_of(name)))
+
+
+def _value(field: StructField) -> Column:
+    text = F.col(field.name)
+    return F.when(has_value(text), from_text(text, field))

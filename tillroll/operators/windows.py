@@ -77,6 +77,9 @@ def sliced_window(
     The order should tell all rows of a group apart, since rows that tie cannot be split between tasks. The
     input is computed right away: Spark picks the ranges by sampling, so they are fixed with a checkpoint.
     """
+    if not partition_by:
+        return sliced_window(rows.withColumn("_all", F.lit(0)), ["_all"], order_by, **figures).drop("_all")
+
     order = [*partition_by, *order_by]
     sliced = materialize(
         rows.repartitionByRange(*order)
@@ -89,7 +92,7 @@ def sliced_window(
     if slices <= 1:
         return sliced.withColumns(local).drop(_SLICE, _POSITION)
 
-    group = F.struct(*partition_by) if partition_by else F.lit(0)
+    group = F.struct(*partition_by)
     carried = _across_slices(sliced.withColumn(_GROUP, group), figures)
     combined = [figure.combine(F.col(name), F.col(_carried(name))).alias(name) for name, figure in figures.items()]
     return (
@@ -108,8 +111,9 @@ def with_place(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
 
 def top(rows: DataFrame, count: int, order_by: Sequence[Column | str]) -> DataFrame:
     """The first ``count`` rows in the given order, with their ``place`` from 1."""
-    leaders = rows.orderBy(*order_by).limit(count)
-    return leaders.withColumn("place", F.row_number().over(Window.orderBy(*order_by)))
+    # Within a single partition, generated ids count from 0.
+    leaders = rows.orderBy(*order_by).limit(count).coalesce(1).sortWithinPartitions(*order_by)
+    return leaders.withColumn("place", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def _carried(name: str) -> str:

@@ -41,6 +41,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"Cannot read {what}: there is nothing at {path}")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     """How many names directly in an existing folder match a glob pattern."""
     file_system, location = _locate(spark, folder)

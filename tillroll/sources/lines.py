@@ -28,6 +28,8 @@ def load_lines(
     ``sinks.export_lines``. With ``reused``, text is parsed once and checkpointed instead of on every use.
     """
     files.require(spark, path, "invoice lines")
+    if files.exists(spark, files.join(path, "_temporary")):
+        raise FileNotFoundError(f"Cannot read invoice lines: {path} is the output of a job that has not finished")
     is_export = files.exists(spark, files.join(path, sinks.EXPORT_MARKER))
     is_table = _holds_parquet(spark, path) and "csv_record" not in spark.read.parquet(path).columns
     if is_export or is_table:

@@ -1,5 +1,6 @@
 """Publishing results as folders of CSV or Parquet files. A rerun replaces its earlier output."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ _MAX_CSV_ROWS = 1_000_000
 # With a null value that no text equals, Spark reads an empty field as null but keeps "" as empty text.
 _NO_SUCH_TEXT = "\x00null\x00"
 
+log = logging.getLogger(__name__)
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Publish the rows as Parquet and return them as stored."""
@@ -36,10 +39,17 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return concurrently(spark, lambda name: write_table(tables[name], files.join(folder, name)), tables)
 
 
+def write_summaries(summaries: Mapping[str, DataFrame], folder: str) -> None:
+    """``write_tables`` for tables of a fixed few rows, which also go to the log."""
+    for name, summary in write_tables(summaries, folder).items():
+        for row in summary.collect():
+            log.info("%s: %s", name, ", ".join(f"{column}={value}" for column, value in row.asDict().items()))
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Publish the rows as UTF-8 CSV. Every file has a header and a byte order mark, for spreadsheets."""
     _require_replaceable(rows.sparkSession, path)
-    headers = [schemas.CSV_HEADERS.get(name, name) for name in rows.columns]
+    headers = _headers(rows.schema)
     headers[0] = BYTE_ORDER_MARK + headers[0]
     text = rows.select([_as_text(field) for field in rows.schema]).toDF(*headers)
     text.write.options(**_RFC_4180, maxRecordsPerFile=_MAX_CSV_ROWS).csv(path, mode="overwrite")
@@ -50,13 +60,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     files.require(spark, path, "an export")
     text = spark.read.options(**_RFC_4180).csv(
         path,
-        schema=", ".join(f"{name} string" for name in schema.names),
+        schema=", ".join(f"{header} string" for header in _headers(schema)),
+        enforceSchema=False,
         multiLine=True,
         lineSep="\n",
         nullValue=_NO_SUCH_TEXT,
         mode="FAILFAST",
     )
-    return text.select([F.col(field.name).cast(field.dataType) for field in schema])
+    return text.toDF(*schema.names).select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
 def export_lines(lines: DataFrame, path: str) -> None:
@@ -71,6 +82,10 @@ def export_predictions(predictions: DataFrame, path: str) -> DataFrame:
     return read_csv(predictions.sparkSession, path, schemas.PREDICTION)
 
 
+def _headers(schema: StructType) -> list[str]:
+    return [schemas.CSV_HEADERS.get(name, name) for name in schema.names]
+
+
 def _as_text(field: StructField) -> Column:
     text = F.col(field.name).cast("string")
     return F.initcap(text) if field.dataType == BooleanType() else text

@@ -16,7 +16,7 @@ from tillroll.operators.frames import union_all
 from tillroll.operators.joins import Lookup
 from tillroll.sources import files
 
-# A table is rewritten as one folder when it has more than this many, which bounds the cost of reading it.
+# A table's recent folders are merged when it has more than this many, which bounds the cost of reading it.
 MAX_FOLDERS = 32
 
 log = logging.getLogger(__name__)
@@ -44,10 +44,36 @@ class Store:
         """The current rows of a table, or only those whose key columns occur in ``matching``."""
         if not self.has(table):
             raise FileNotFoundError(f"No table {table!r} has been stored in {self._folder}")
-        folders = self._tables[table]["folders"]
+        return self._current_rows(table, self._folders(table), matching)
+
+    def commit(self, **changes: DataFrame) -> None:
+        """Add rows to the named tables. A keyed table takes at most one row per key in a commit."""
+
+        def extend(table: str) -> dict:
+            return self._write(table, changes[table], after=self._folders(table))
+
+        self._publish(concurrently(self._spark, extend, changes))
+        for table in changes:
+            if len(self._folders(table)) > MAX_FOLDERS:
+                self._compact(table)
+
+    def _compact(self, table: str) -> None:
+        """Merge the recent folders into one. They stay on disk for the readers that still use them.
+
+        A folder is left alone while it is larger than all later ones together, so that a trickle of changes
+        never causes a huge table to be rewritten.
+        """
+        folders = self._folders(table)
+        sizes = [files.size(self._spark, files.join(self._folder, name)) for name in folders]
+        kept = 0
+        while kept < len(folders) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        self._publish({table: self._write(table, self._current_rows(table, folders[kept:]), after=folders[:kept])})
+
+    def _current_rows(self, table: str, folders: Sequence[str], matching: Lookup | None = None) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table]["schema"])
 
         def scan(*names: str) -> DataFrame:
-            schema = StructType.fromJson(self._tables[table]["schema"])
             return self._spark.read.schema(schema).parquet(*[files.join(self._folder, name) for name in names])
 
         def restrict(rows: DataFrame) -> DataFrame:
@@ -59,32 +85,21 @@ class Store:
         keys = list(self._keys[table])
         base = restrict(scan(folders[0]))
         changes = restrict(_stacked([scan(name) for name in folders[1:]]))
-        return base.join(changes, keys, "left_anti").unionByName(_newest(changes, keys)).select(base.columns)
-
-    def commit(self, **changes: DataFrame) -> None:
-        """Add rows to the named tables. A keyed table takes at most one row per key in a commit."""
-
-        def extend(table: str) -> dict:
-            return self._write(table, changes[table], self._tables[table]["folders"] if self.has(table) else [])
-
-        self._publish({**self._tables, **concurrently(self._spark, extend, changes)})
-        for table in changes:
-            if len(self._tables[table]["folders"]) > MAX_FOLDERS:
-                self.compact(table)
+        return base.join(changes, keys, "left_anti").unionByName(_newest(changes, keys)).select(schema.names)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table's current rows as one folder. The old folders stay for readers that use them."""
-        self._publish({**self._tables, table: self._write(table, self.read(table), [])})
+    def _folders(self, table: str) -> list[str]:
+        return self._tables[table]["folders"] if self.has(table) else []
 
-    def _write(self, table: str, rows: DataFrame, earlier: list[str]) -> dict:
+    def _write(self, table: str, rows: DataFrame, after: Sequence[str]) -> dict:
         name = files.join(table, files.unique_name("rows"))
         rows.write.parquet(files.join(self._folder, name))
-        return {"schema": rows.schema.jsonValue(), "folders": [*earlier, name]}
+        return {"schema": rows.schema.jsonValue(), "folders": [*after, name]}
 
-    def _publish(self, tables: dict) -> None:
+    def _publish(self, changed: Mapping[str, dict]) -> None:
+        tables = {**self._tables, **changed}
         self._journal.append(tables)
         self._tables = tables
-        log.info("Committed to %s", self._folder)
+        log.info("Committed %s in %s", ", ".join(changed), self._folder)
 
 
 def _stacked(versions: Sequence[DataFrame]) -> DataFrame:

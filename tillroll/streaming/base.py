@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillroll.schemas import DELIVERY
 from tillroll.sources import files
 
+# Cuts a large backlog into batches, so that a failure costs only one of them.
+FILES_PER_BATCH = 1000
+
 # No line is too late to count, so state is never evicted. RocksDB keeps it on disk rather than on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,17 +22,14 @@ _STATE_ON_DISK = {
 }
 
 
-def read_deliveries(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def read_deliveries(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of ``DELIVERY`` rows from a folder that Parquet files arrive in, or from one such file."""
     files.require(spark, path, "deliveries")
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(DELIVERY)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(DELIVERY).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 class LiveTable(ABC):
