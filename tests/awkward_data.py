@@ -77,9 +77,9 @@ CORRUPTED_RECORDS = [
 ]
 
 
-def write_tables(folder: Path) -> str:
+def write_tables(folder: Path, seed: int = 7) -> str:
     """Write all five tables into the folder and return its path."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     content = {
         tables.INVOICE_LINES: _lines(rng, range(100)),
         tables.LINE_DELIVERIES: _deliveries(rng),

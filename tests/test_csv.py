@@ -2,13 +2,15 @@
 
 import csv
 import gzip
+import io
+import random
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, TimestampNTZType
 
-from tests.awkward_data import MARK, RAW_HEADER
+from tests.awkward_data import GIFT, MARK, RAW_HEADER
 from tests.support import assert_rows, at, frame, line, settings, tuples, write_csv_files
 from tillroll.functions.csv_fields import parse_as, split_record, unquote
 from tillroll.jobs.cleaning import clean_files
@@ -26,6 +28,11 @@ def load(spark, path, schema):
     return load_lines(spark, str(path), schema, new_folder(spark, "rejected"))
 
 
+def noise(rng):
+    """A few of the characters that CSV tools treat specially."""
+    return "".join(rng.choices(f'a"",\\ #\t\r\n\x00\x85{MARK}{GIFT}', k=rng.randint(0, 4)))
+
+
 def evaluate(spark, expression, texts):
     table = frame(spark, [(text,) for text in texts], "text string")
     return dict(table.select("text", expression(F.col("text"))).collect())
@@ -45,6 +52,23 @@ def test_records_split_by_rfc_4180(spark):
     assert evaluate(spark, lambda text: F.transform(split_record(text), unquote), expected) == expected
 
 
+def test_any_fields_that_python_writes_are_split_back(spark):
+    rng = random.Random(2)
+    expected = {}
+    for _ in range(2000):
+        fields, record = [noise(rng) for _ in range(rng.randint(2, 5))], io.StringIO()
+        csv.writer(record, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
+        expected[record.getvalue().removesuffix("\r\n")] = fields
+    assert evaluate(spark, lambda text: F.transform(split_record(text), unquote), expected) == expected
+
+
+def test_any_text_and_score_survive_an_export(spark, tmp_path):
+    rng = random.Random(3)
+    rows = [(noise(rng), noise(rng), rng.choice([noise(rng), None]), 0, 1, rng.random() ** 40) for _ in range(5000)]
+    written = frame(spark, rows, PREDICTION)
+    assert tuples(sinks.export_predictions(written, str(tmp_path))) == tuples(written)
+
+
 @pytest.mark.parametrize(
     ("data_type", "valid", "invalid"),
     [

@@ -72,6 +72,12 @@ def test_an_increment_needs_an_initialized_table(spark, tmp_path):
         Baskets(spark, str(tmp_path)).apply(frame(spark, [], DELIVERY))
 
 
+def test_an_increment_is_not_applied_to_another_kind_of_table(spark, small_ledger, tmp_path):
+    MonthlyFigures(spark, str(tmp_path)).initialize(small_ledger)
+    with pytest.raises(ValueError, match="another kind"):
+        CleanLines(spark, str(tmp_path)).apply(frame(spark, [(1, at("2012-01-01"), *line())], DELIVERY))
+
+
 def test_a_backlog_is_cut_into_consecutive_increments(spark, awkward_dir):
     deliveries = LINE_DELIVERIES.read(spark, awkward_dir)
     increments = split_by_arrival(deliveries, 3)

@@ -107,7 +107,7 @@ def test_the_report_profiles_both_inputs_and_saves_the_comparison(spark, small_l
     ]
     percentages = tuples(shown.dropna(subset="clean_shown"), "raw_shown", "clean_shown")
     assert percentages == [("18.18%", "0.00%"), (None, "22.22%")]
-    sizes = {"raw_preview": 5, "clean_preview": 5, "columns": 18, "numeric_summary": 7, "keys_and_dates": 2}
+    sizes = {"raw_preview": 5, "clean_preview": 5, "columns": 18, "numeric_summary": 7, "keys_and_dates": 5}
     assert {name: spark.read.parquet(str(report / name)).count() for name in sizes} == sizes
 
 

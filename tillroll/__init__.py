@@ -1,3 +1 @@
 """Invoice data quality, sales analysis and return prediction on Apache Spark."""
-
-__version__ = "0.1.0"

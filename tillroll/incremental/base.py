@@ -44,7 +44,10 @@ class IncrementalTable(ABC):
         lines = materialize(distinct_deliveries(clean_lines(deliveries)).join(absorbed, "delivery_id", "left_anti"))
         if lines.isEmpty():
             return False
-        self._store.commit(absorbed=lines.select("delivery_id"), **self._changes(lines))
+        changes = self._changes(lines)
+        if not all(map(self._store.has, changes)):
+            raise ValueError(f"{self._folder} holds another kind of table than {type(self).__name__}")
+        self._store.commit(absorbed=lines.select("delivery_id"), **changes)
         return True
 
     @abstractmethod

@@ -1,7 +1,9 @@
 """The quality report: what raw and cleaned lines look like, and what cleaning changed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.concurrency import concurrently
 from tillroll.operators import profiling, quality
 from tillroll.schemas import CLEAN_LINE, RAW_LINE
 from tillroll.sources import files, sinks
@@ -17,20 +19,22 @@ def write_quality_report(spark: SparkSession, raw_path: str, clean_path: str, re
     ``report_path`` receives ``quality_comparison`` as CSV and, as Parquet, ``columns``, ``numeric_summary``,
     ``keys_and_dates`` and each input's preview and rejected records.
     """
-    files.require(spark, raw_path, "raw lines")
-    files.require(spark, clean_path, "clean lines")
-    datasets = {
-        name: load_lines(spark, path, schema, files.join(report_path, f"{name}_rejected_records"), reused=True)
-        for name, path, schema in (("raw", raw_path, RAW_LINE), ("clean", clean_path, CLEAN_LINE))
-    }
+    inputs = {"raw": (raw_path, RAW_LINE), "clean": (clean_path, CLEAN_LINE)}
+    for name, (path, _) in inputs.items():
+        files.require(spark, path, f"{name} lines")
+
+    def load(name: str) -> DataFrame:
+        return load_lines(spark, *inputs[name], files.join(report_path, f"{name}_rejected_records"), reused=True)
+
+    datasets = concurrently(spark, load, inputs)
+    comparison = write_comparison(datasets["raw"], datasets["clean"], files.join(report_path, COMPARISON))
     profiles = {
         **{f"{name}_preview": profiling.preview(lines, ["invoice_date"]) for name, lines in datasets.items()},
         "columns": profiling.column_profile(datasets),
         "numeric_summary": profiling.describe_numeric(datasets),
-        "keys_and_dates": profiling.key_overview(datasets),
+        "keys_and_dates": comparison.where(F.col("metric").isin(*quality.KEY_COUNTS, *quality.DATE_RANGE)),
     }
     sinks.write_tables(profiles, report_path)
-    comparison = write_comparison(datasets["raw"], datasets["clean"], files.join(report_path, COMPARISON))
     return quality.with_shown_percentages(comparison)
 
 

@@ -32,8 +32,8 @@ def estimate_quantiles(table: DataFrame, shares: Iterable[Fraction]) -> DataFram
     ranks = F.expr(f"array({', '.join(f'{float(share)}D' for share in shares)})")
 
     def sketch(name: str) -> Column:
-        summary = record(n=F.count(name), low=F.min(name), high=F.max(name), kll=F.kll_sketch_agg_double(name, _KLL_SIZE))
-        return summary.alias(name)
+        kll = F.kll_sketch_agg_double(name, _KLL_SIZE)
+        return record(n=F.count(name), low=F.min(name), high=F.max(name), kll=kll).alias(name)
 
     def merged(name: str) -> Column:
         shard = F.col(name)

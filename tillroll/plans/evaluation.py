@@ -1,4 +1,4 @@
-"""Judging and exporting the scores of an earlier model."""
+"""Evaluating and exporting the scores of an earlier model."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -21,7 +21,7 @@ from tillroll.sources.tables import LINE_DELIVERIES, RAW_CSV_RECORDS
 def train_and_predict_returns(
     spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Train on the orders before the cutoff, then score, judge and export all later ones."""
+    """Train on the orders before the cutoff, then score, evaluate and export all later ones."""
     output = new_folder(spark, "return_model")
     return prediction.train_and_predict(clean_ledger(spark, data_dir), output, settings=settings)
 

@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark drop the files of a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Invoice lines take about 8 bytes each in Parquet, so even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

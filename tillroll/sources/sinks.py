@@ -20,8 +20,16 @@ _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "i
 # A file of this many rows still opens in a spreadsheet, and is a fair share for the one task that reads it back.
 _MAX_CSV_ROWS = 1_000_000
 
-# With a null value that no text equals, Spark reads an empty field as null but keeps "" as empty text.
-_NO_SUCH_TEXT = "\x00null\x00"
+_EXACT_READ = {
+    "multiLine": True,
+    "lineSep": "\n",
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # With a null value that no text equals, Spark reads an empty field as null but keeps "" as empty text.
+    "nullValue": "\x00null\x00",
+    # The default is NUL, which would then vanish from fields that also hold a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 log = logging.getLogger(__name__)
 
@@ -58,15 +66,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote, with its outer spaces, line breaks and words like ``NA`` intact."""
     files.require(spark, path, "an export")
-    text = spark.read.options(**_RFC_4180).csv(
-        path,
-        schema=", ".join(f"{header} string" for header in _headers(schema)),
-        enforceSchema=False,
-        multiLine=True,
-        lineSep="\n",
-        nullValue=_NO_SUCH_TEXT,
-        mode="FAILFAST",
-    )
+    as_text = ", ".join(f"{header} string" for header in _headers(schema))
+    text = spark.read.options(**_RFC_4180, **_EXACT_READ).schema(as_text).csv(path)
     return text.toDF(*schema.names).select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
