@@ -2,8 +2,8 @@ import pytest
 
 from tests import awkward_data
 from tests.support import LARGE_DATA_PLANS, frame, line, sample_data, settings
+from tillroll.runtime.session import build_session
 from tillroll.schemas import RAW_LINE
-from tillroll.session import build_session
 
 
 @pytest.fixture(scope="session")

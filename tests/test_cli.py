@@ -39,6 +39,15 @@ def test_a_maintained_table_can_be_published_as_a_snapshot(spark, sample_dir, tm
     assert_matches_sql(spark.read.parquet(str(tmp_path / "snapshot")), sql, sample_dir)
 
 
+def test_named_queries_are_described_and_can_be_run(spark, sample_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        tillroll("query", "--help")
+    assert "monthly_sales: Revenue per month, net of returns." in capsys.readouterr().out
+
+    tillroll("query", "monthly_sales", sample_dir, tmp_path)
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), business_sql.MONTHLY_SALES, sample_dir)
+
+
 @pytest.mark.parametrize(("command", "paths"), [("run", 2), ("clean", 2), ("quality", 3), ("dataset", 2)])
 def test_missing_input_ends_with_a_plain_message(spark, tmp_path, command, paths):
     with pytest.raises(SystemExit, match="tillroll: Cannot read .* there is nothing at .*absent"):

@@ -17,10 +17,10 @@ from tillroll.jobs.cleaning import clean_files
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.conform import conform
 from tillroll.plans.inputs import clean_ledger
+from tillroll.runtime.scratch import new_folder
 from tillroll.schemas import CLEAN_LINE, PREDICTION, PRICE, RAW_LINE
 from tillroll.sources import sinks
 from tillroll.sources.lines import load_lines, read_csv_files, read_csv_records
-from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import RAW_CSV_RECORDS
 
 

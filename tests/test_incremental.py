@@ -17,8 +17,8 @@ from tillroll.incremental.orders import Baskets, OrderHistory
 from tillroll.operators.deliveries import split_by_arrival
 from tillroll.operators.frames import union_all
 from tillroll.plans import deliveries_sql
+from tillroll.runtime.files import Journal
 from tillroll.schemas import DELIVERY
-from tillroll.sources.files import Journal
 from tillroll.sources.tables import INVOICE_LINES, LINE_DELIVERIES
 
 FULL_REBUILDS = {

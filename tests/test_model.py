@@ -27,9 +27,9 @@ from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.frames import union_all
 from tillroll.plans import deliveries, models, orders_sql
 from tillroll.plans.inputs import clean_ledger
+from tillroll.runtime.scratch import materialize
 from tillroll.schemas import BASKET_KEYS, DELIVERY, PREDICTION, RAW_LINE
 from tillroll.sources import sinks
-from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import INVOICE_LINES, LINE_DELIVERIES
 from tillroll.streaming.base import read_deliveries
 from tillroll.streaming.tables import LiveBasketScores

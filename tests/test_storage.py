@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
 from tillroll.operators.joins import Lookup
-from tillroll.sources import scratch, store
+from tillroll.runtime import scratch
+from tillroll.sources import store
 from tillroll.sources.store import Store
 
 

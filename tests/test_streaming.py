@@ -3,8 +3,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, at, line, shuffled_batches, stopping, tuples, write_parquet
 from tillroll.plans import deliveries_sql
+from tillroll.runtime.files import Journal
 from tillroll.schemas import DELIVERY
-from tillroll.sources.files import Journal
 from tillroll.streaming import tables as live
 from tillroll.streaming.base import read_deliveries
 

@@ -2,8 +2,9 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +20,11 @@ from tillroll.ml.model import DEFAULT_SETTINGS, ReturnModel, TreeSettings
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.deliveries import distinct_deliveries
 from tillroll.operators.features import DEFAULT_CUTOFF
+from tillroll.plans.catalogue import named_queries
+from tillroll.runtime import files
+from tillroll.runtime.session import build_session
 from tillroll.schemas import CLEAN_LINE, DELIVERY, PREDICTION, RAW_LINE
-from tillroll.session import build_session
-from tillroll.sources import files, sinks
+from tillroll.sources import sinks
 from tillroll.sources.lines import load_lines
 from tillroll.streaming import tables as live
 from tillroll.streaming.base import FILES_PER_BATCH, read_deliveries
@@ -39,6 +42,7 @@ LIVE_TABLES = {
     "baskets": live.LiveBaskets,
     "rfm": live.LiveCustomerRfm,
     "returns": live.LiveReturnedSales,
+    "scores": live.LiveBasketScores,
 }
 
 _ARGUMENTS = {
@@ -46,6 +50,7 @@ _ARGUMENTS = {
     "clean": {"help": "clean lines: CSV files or a Parquet table"},
     "deliveries": {"help": "Parquet files of delivered lines"},
     "model": {"help": "folder of a saved model"},
+    "data": {"help": "folder with the Parquet tables"},
     "output": {"help": "folder for the results"},
     "--booked": {"help": "the raw booked lines that a new table starts from"},
     "--model": {"help": "folder of a saved model; the table 'scores' needs it and --booked"},
@@ -121,10 +126,10 @@ def _score(spark: SparkSession, clean: str, deliveries: str, model: str, output:
 
 
 def _update(
-    spark: SparkSession, table: str, deliveries: str, output: str, booked: str | None, snapshot: str | None
+    spark: SparkSession, name: str, deliveries: str, output: str, booked: str | None, snapshot: str | None
 ) -> None:
     """Apply one increment of deliveries to a stored table."""
-    stored = INCREMENTAL_TABLES[table](spark, output)
+    stored = INCREMENTAL_TABLES[name](spark, output)
     if booked:
         stored.initialize(_raw_lines(spark, booked, output))
     stored.apply(_deliveries(spark, deliveries))
@@ -134,7 +139,7 @@ def _update(
 
 def _stream(
     spark: SparkSession,
-    table: str,
+    name: str,
     deliveries: str,
     output: str,
     booked: str | None,
@@ -144,8 +149,8 @@ def _stream(
     snapshot: str | None,
 ) -> None:
     """Keep a stored table current from a folder that deliveries arrive in."""
-    if table in LIVE_TABLES:
-        stored = LIVE_TABLES[table](spark, output)
+    if name != "scores":
+        stored = LIVE_TABLES[name](spark, output)
     elif booked and model:
         stored = live.LiveBasketScores(spark, output, _raw_lines(spark, booked, output), model)
     else:
@@ -155,6 +160,11 @@ def _stream(
         sinks.write_table(stored.read(), snapshot)
 
 
+def _query(spark: SparkSession, name: str, data: str, output: str) -> None:
+    """Run one of the named queries and store its result as Parquet."""
+    sinks.write_table(named_queries()[name](spark, data), output)
+
+
 def _raw_lines(spark: SparkSession, path: str, output: str) -> DataFrame:
     return load_lines(spark, path, RAW_LINE, files.join(output, REJECTED_RECORDS))
 
@@ -172,11 +182,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable[..., None], arguments: str, tables: Sequence[str] = ()) -> None:
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add(title: str, command: Callable[..., None], arguments: str, choices: Mapping[str, Any] | None = None) -> None:
+        options = commands.add_parser(
+            title, help=command.__doc__, description=command.__doc__, formatter_class=argparse.RawTextHelpFormatter
+        )
         options.set_defaults(command=command)
-        if tables:
-            options.add_argument("table", choices=tables)
+        if choices:
+            menu = "\n".join(f"{name}: {choice.__doc__.splitlines()[0]}" for name, choice in choices.items())
+            options.add_argument("name", choices=choices, metavar="name", help=menu)
         for argument in arguments.split():
             options.add_argument(argument, **_ARGUMENTS[argument])
 
@@ -188,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     add("train", _train, "clean output --cutoff --trees --within-days")
     add("diagnose", _diagnose, "output")
     add("score", _score, "clean deliveries model output")
-    add("update", _update, "deliveries output --booked --snapshot", list(INCREMENTAL_TABLES))
-    stream_arguments = "deliveries output --booked --model --every --files-per-batch --snapshot"
-    add("stream", _stream, stream_arguments, [*LIVE_TABLES, "scores"])
+    add("update", _update, "deliveries output --booked --snapshot", INCREMENTAL_TABLES)
+    add("stream", _stream, "deliveries output --booked --model --every --files-per-batch --snapshot", LIVE_TABLES)
+    add("query", _query, "data output", named_queries())
     return parser

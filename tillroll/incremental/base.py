@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.deliveries import distinct_deliveries
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
 from tillroll.sources.store import Store
 
 

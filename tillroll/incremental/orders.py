@@ -10,8 +10,8 @@ from tillroll.operators.features import with_features
 from tillroll.operators.frames import no_rows, union_all
 from tillroll.operators.history import HISTORY_COLUMNS, with_gaps, with_history
 from tillroll.operators.joins import Lookup
+from tillroll.runtime.scratch import materialize
 from tillroll.schemas import BASKET_KEYS
-from tillroll.sources.scratch import materialize
 
 
 class Baskets(IncrementalTable):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_label
 from tillroll.operators import customers, products, sales
 from tillroll.operators.frames import union_all
-from tillroll.sources import files, sinks
-from tillroll.sources.scratch import materialize
+from tillroll.runtime import files
+from tillroll.runtime.scratch import materialize
+from tillroll.sources import sinks
 
 
 def write_business_report(lines: DataFrame, output: str) -> dict[str, DataFrame]:

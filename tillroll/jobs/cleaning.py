@@ -3,8 +3,9 @@
 from pyspark.sql import SparkSession
 
 from tillroll.operators.cleaning import clean_lines
+from tillroll.runtime import files
 from tillroll.schemas import RAW_LINE
-from tillroll.sources import files, sinks
+from tillroll.sources import sinks
 from tillroll.sources.lines import load_lines
 
 CLEAN_LINES = "clean_lines"

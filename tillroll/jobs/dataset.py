@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillroll.jobs.cleaning import REJECTED_RECORDS
 from tillroll.operators import features, profiling
+from tillroll.runtime import files
 from tillroll.schemas import CLEAN_LINE
-from tillroll.sources import files, sinks
+from tillroll.sources import sinks
 from tillroll.sources.lines import load_lines
 
 

@@ -14,8 +14,9 @@ from tillroll.ml import experiments
 from tillroll.ml.model import DEFAULT_SETTINGS, ReturnModel, TreeSettings
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.features import DEFAULT_CUTOFF, order_features
+from tillroll.runtime import files
 from tillroll.schemas import PREDICTION, RAW_LINE
-from tillroll.sources import files, sinks
+from tillroll.sources import sinks
 from tillroll.sources.lines import load_lines
 
 RAW_LINES = "raw_lines"

@@ -17,9 +17,10 @@ from tillroll.operators.features import DEFAULT_CUTOFF, order_features, return_l
 from tillroll.operators.history import with_gaps
 from tillroll.operators.joins import Lookup
 from tillroll.operators.returns import RETURN_HORIZON_DAYS, label_returned_within
+from tillroll.runtime import files
+from tillroll.runtime.scratch import materialize
 from tillroll.schemas import BASKET_KEYS, PREDICTION
-from tillroll.sources import files, sinks
-from tillroll.sources.scratch import materialize
+from tillroll.sources import sinks
 
 MODEL = "model"
 PREDICTIONS = "predictions"

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.concurrency import concurrently
 from tillroll.operators import profiling, quality
+from tillroll.runtime import files
+from tillroll.runtime.concurrency import concurrently
+from tillroll.runtime.scratch import materialize
 from tillroll.schemas import CLEAN_LINE, RAW_LINE
-from tillroll.sources import files, sinks
+from tillroll.sources import sinks
 from tillroll.sources.lines import load_lines
-from tillroll.sources.scratch import materialize
 
 COMPARISON = "quality_comparison"
 

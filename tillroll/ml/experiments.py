@@ -11,7 +11,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.concurrency import concurrently
 from tillroll.functions.dates import wall_clock
 from tillroll.ml.model import DEFAULT_SETTINGS, ReturnModel, TreeSettings, train_model
 from tillroll.operators import evaluation
@@ -27,8 +26,9 @@ from tillroll.operators.frames import union_all
 from tillroll.operators.history import median_gap
 from tillroll.operators.returns import RETURN_HORIZON_DAYS
 from tillroll.operators.windows import top
+from tillroll.runtime.concurrency import concurrently
+from tillroll.runtime.scratch import materialize
 from tillroll.schemas import BASKET_KEYS
-from tillroll.sources.scratch import materialize
 
 BACKTEST_CUTOFFS = (date(2011, 9, 1), date(2011, 10, 1), date(2011, 11, 1))
 TOP_FEATURES = 15

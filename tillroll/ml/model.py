@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tillroll.ml.encoding import FeatureEncoder
 from tillroll.operators.evaluation import with_predicted_class
 from tillroll.operators.features import MODEL_FEATURES
+from tillroll.runtime import files
+from tillroll.runtime.scratch import materialize
 from tillroll.schemas import BASKET_KEYS
-from tillroll.sources import files
-from tillroll.sources.scratch import materialize
 
 _ROWS_FOR_ONE_TASK = 6400
 _MAX_ROWS_PER_TASK = 5_000_000

@@ -13,7 +13,7 @@ from tillroll.functions.numbers import percent, sum_or_zero
 from tillroll.operators import quantiles
 from tillroll.operators.frames import long_values, union_all
 from tillroll.operators.sketches import estimate_quantiles
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
 
 IDLE_AFTER_DAYS = 300
 OCCASIONAL_ORDERS = (1, 2)

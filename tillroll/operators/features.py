@@ -11,8 +11,8 @@ from tillroll.operators.frames import record
 from tillroll.operators.history import median_gap, with_history
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.windows import with_place
+from tillroll.runtime.scratch import materialize
 from tillroll.schemas import BASKET_KEYS
-from tillroll.sources.scratch import materialize
 
 DEFAULT_CUTOFF = date(2011, 10, 1)
 

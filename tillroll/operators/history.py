@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import whole_days_between
 from tillroll.operators.frames import union_all
 from tillroll.operators.windows import last_before, sliced_window, sum_before
+from tillroll.runtime.scratch import materialize
 from tillroll.schemas import BASKET_KEYS
 
 HISTORY_COLUMNS = [*BASKET_KEYS, "invoice_date", "past_orders", "past_returns", "return_rate", "prev_date", "gap_days"]
@@ -60,6 +61,7 @@ def with_carried_over_returns(history: DataFrame) -> DataFrame:
     Order tables get this flaw when a running count is shifted down one row across the whole table instead of
     within each customer. It is reproduced only to reconcile such tables; no feature uses it.
     """
+    history = materialize(history)
     is_first = F.col("past_orders") == 0
     totals = history.groupBy("customer_id").agg(F.count_if("is_return").alias("returns"))
     inherited = sliced_window(totals, [], ["customer_id"], inherited=last_before(F.col("returns")))

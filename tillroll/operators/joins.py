@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.windows import last_before, sliced_window
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tillroll.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.windows import top
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
 
 TOP_COUNT = 10
 

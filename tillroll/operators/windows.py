@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.sources.scratch import materialize
+from tillroll.runtime.scratch import materialize
 
 _SLICE = "_slice"
 _POSITION = "_position"

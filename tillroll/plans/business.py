@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.jobs.business_report import headline_figures, write_business_report
 from tillroll.operators import customers, products, sales
 from tillroll.plans.inputs import clean_ledger
-from tillroll.sources.scratch import new_folder
+from tillroll.runtime.scratch import new_folder
 
 
 def business_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from tillroll.incremental.ledger import CleanLines, MonthlyFigures
 from tillroll.incremental.orders import Baskets, OrderHistory
 from tillroll.ml.model import DEFAULT_SETTINGS, TreeSettings
 from tillroll.operators.deliveries import split_by_arrival
-from tillroll.plans.models import save_ledger_model
-from tillroll.sources.scratch import new_folder
+from tillroll.plans.inputs import save_ledger_model
+from tillroll.runtime.scratch import new_folder
 from tillroll.sources.tables import INVOICE_LINES, LINE_DELIVERIES
 from tillroll.streaming import tables as live
 from tillroll.streaming.base import read_deliveries
@@ -71,7 +71,7 @@ def stream_score_baskets(
 ) -> DataFrame:
     """Current predictions for delivered orders, from a model that is fitted to the ledger and saved first."""
     booked = INVOICE_LINES.read(spark, data_dir)
-    model_path = save_ledger_model(spark, data_dir, settings=settings)
+    model_path = save_ledger_model(spark, data_dir, settings)
     scores = live.LiveBasketScores(spark, new_folder(spark, "live_scores"), booked, model_path)
     return scores.catch_up(_stream(spark, data_dir))
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.prediction import PREDICTIONS
 from tillroll.operators import binned_evaluation, evaluation
+from tillroll.runtime.scratch import new_folder
 from tillroll.sources import sinks
-from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import SCORED_ORDERS
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.jobs.cleaning import CLEAN_LINES, REJECTED_RECORDS
 from tillroll.operators import cleaning
 from tillroll.plans.inputs import clean_ledger
+from tillroll.runtime.scratch import new_folder
 from tillroll.schemas import CLEAN_LINE, RAW_LINE
 from tillroll.sources import sinks
 from tillroll.sources.lines import load_csv, read_csv_files
-from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import CLEAN_CSV_RECORDS, INVOICE_LINES, RAW_CSV_RECORDS
 
 

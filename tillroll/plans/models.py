@@ -11,10 +11,9 @@ from tillroll.ml import experiments
 from tillroll.ml.model import DEFAULT_SETTINGS, TreeSettings
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.deliveries import distinct_deliveries
-from tillroll.operators.features import order_features
-from tillroll.plans.inputs import clean_ledger
+from tillroll.plans.inputs import clean_ledger, ledger_experiment, ledger_orders, save_ledger_model
+from tillroll.runtime.scratch import new_folder
 from tillroll.schemas import BASKET_KEYS
-from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import LINE_DELIVERIES, RAW_CSV_RECORDS
 
 
@@ -46,7 +45,7 @@ def model_diagnostics(
     spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Store the tables behind the model's four charts and return one row that sums them up."""
-    experiment = _experiment(spark, data_dir, settings)
+    experiment = ledger_experiment(spark, data_dir, settings)
     output = new_folder(spark, "diagnostics")
     return prediction.write_diagnostics(experiment.model, experiment.test_scores(), output)
 
@@ -55,28 +54,28 @@ def feature_split_importance(
     spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The model's features, ranked by how often its trees split on them."""
-    return experiments.split_importance(spark, _experiment(spark, data_dir, settings).model)
+    return experiments.split_importance(spark, ledger_experiment(spark, data_dir, settings).model)
 
 
 def boosting_round_losses(
     spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Training and test loss after each boosting round, to see whether the model converges or overfits."""
-    return experiments.losses_by_round(_experiment(spark, data_dir, settings))
+    return experiments.losses_by_round(ledger_experiment(spark, data_dir, settings))
 
 
 def leakage_model_comparison(
     spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """How signed quantities and values inflate the test ROC area."""
-    return experiments.compare_signed_features(_orders(spark, data_dir), settings=settings)
+    return experiments.compare_signed_features(ledger_orders(spark, data_dir), settings=settings)
 
 
 def rolling_cutoff_backtest(
     spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The test ROC area of models retrained at three monthly cutoffs."""
-    return experiments.backtest(_orders(spark, data_dir), settings=settings)
+    return experiments.backtest(ledger_orders(spark, data_dir), settings=settings)
 
 
 def score_with_saved_model(
@@ -84,25 +83,8 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Save a model fitted to the ledger, load it again and score the orders that have delivered lines."""
     delivered = distinct_deliveries(clean_lines(LINE_DELIVERIES.read(spark, data_dir)))
-    model_path = save_ledger_model(spark, data_dir, settings=settings)
+    model_path = save_ledger_model(spark, data_dir, settings)
     output = new_folder(spark, "new_scores")
     return prediction.score_new_lines(clean_ledger(spark, data_dir), delivered, model_path, output).select(
         *BASKET_KEYS, "abs_basket_size", "recency", "true_return", "predicted_return", "prob_return"
     )
-
-
-def save_ledger_model(
-    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
-) -> str:
-    """Fit the model to the ledger, save it and return where."""
-    folder = new_folder(spark, prediction.MODEL)
-    _experiment(spark, data_dir, settings).model.save(spark, folder)
-    return folder
-
-
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_features(clean_ledger(spark, data_dir))
-
-
-def _experiment(spark: SparkSession, data_dir: str, settings: TreeSettings) -> experiments.Experiment:
-    return experiments.learn_returns(_orders(spark, data_dir), settings=settings)

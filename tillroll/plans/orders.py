@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.jobs.dataset import write_model_dataset
 from tillroll.operators import baskets, evaluation, features, history, profiling, returns
 from tillroll.operators.features import DEFAULT_CUTOFF, MODEL_FEATURES, ORDER_COLUMNS, SIGNED_FEATURES
-from tillroll.plans.inputs import clean_ledger, raw_and_clean
+from tillroll.plans.inputs import clean_ledger, ledger_orders, raw_and_clean
+from tillroll.runtime.scratch import materialize, new_folder
 from tillroll.schemas import BASKET_KEYS
-from tillroll.sources.scratch import materialize, new_folder
 from tillroll.sources.tables import CLEAN_CSV_RECORDS
 
 
 def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order with its basket, calendar and customer-history features."""
-    return features.order_features(clean_ledger(spark, data_dir)).select(ORDER_COLUMNS)
+    return ledger_orders(spark, data_dir).select(ORDER_COLUMNS)
 
 
 def build_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_history_carry_over(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past-return counts that spill from each customer to the next, to reconcile tables with that flaw."""
-    carried = history.with_carried_over_returns(materialize(history.with_history(_headers(spark, data_dir))))
+    carried = history.with_carried_over_returns(history.with_history(_headers(spark, data_dir)))
     return carried.select(*BASKET_KEYS, "past_orders", "past_returns", "return_rate")
 
 

@@ -6,10 +6,10 @@ from tillroll.jobs.cleaning import clean_files
 from tillroll.jobs.quality_report import write_quality_report
 from tillroll.operators import profiling, quality, sketches
 from tillroll.plans.inputs import clean_ledger, raw_and_clean
+from tillroll.runtime import files
+from tillroll.runtime.scratch import new_folder
 from tillroll.schemas import RAW_LINE
-from tillroll.sources import files
 from tillroll.sources.lines import read_csv_files
-from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import INVOICE_LINES, RAW_CSV_RECORDS
 
 

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources import files
+from tillroll.runtime import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

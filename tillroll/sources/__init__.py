@@ -1 +1 @@
-"""Reading and writing: CSV files, Parquet tables, stored results and the shared scratch folder."""
+"""Reading and writing: CSV files, Parquet tables and stored results."""

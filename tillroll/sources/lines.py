@@ -11,8 +11,9 @@ from tillroll.operators.conform import conform
 from tillroll.operators.csv_records import CsvFiles
 from tillroll.operators.frames import no_rows
 from tillroll.operators.joins import lookup_join
-from tillroll.sources import files, sinks
-from tillroll.sources.scratch import materialize
+from tillroll.runtime import files
+from tillroll.runtime.scratch import materialize
+from tillroll.sources import sinks
 
 _CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillroll import schemas
-from tillroll.concurrency import concurrently
 from tillroll.functions.csv_fields import BYTE_ORDER_MARK
-from tillroll.sources import files
+from tillroll.runtime import files
+from tillroll.runtime.concurrency import concurrently
 
 # Written last into a folder of exported lines: the export is complete and `read_csv` restores it exactly.
 EXPORT_MARKER = "_EXPORTED"

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.concurrency import concurrently
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import Lookup
-from tillroll.sources import files
+from tillroll.runtime import files
+from tillroll.runtime.concurrency import concurrently
 
 # A table's recent folders are merged when it has more than this many, which bounds the cost of reading it.
 MAX_FOLDERS = 32

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
-from tillroll.sources import files
+from tillroll.runtime import files
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.runtime import files
 from tillroll.schemas import DELIVERY
-from tillroll.sources import files
 
 # Cuts a large backlog into batches, so that a failure costs only one of them.
 FILES_PER_BATCH = 1000
