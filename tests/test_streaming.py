@@ -86,6 +86,17 @@ def test_a_running_stream_corrects_a_year_old_week_and_keeps_its_state_on_disk(s
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, inbox):
+    inbox.deliver([(1, at("2012-01-01"), *line())] * 30_000 + [(2, at("2012-01-01"), *line())])
+    table = live.LiveBaskets(spark, str(inbox.output))
+    query = table.start(inbox.stream())
+    query.awaitTermination()
+
+    assert tuples(table.read(), "basket_size", "unique_products") == [(2, 1)]
+    metrics = [operator["customMetrics"] for operator in query.lastProgress["stateOperators"]]
+    assert 0 < sum(figures.get("numDroppedDuplicateRows", 0) for figures in metrics) < 10
+
+
 def test_a_missing_inbox_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="deliveries"):
         read_deliveries(spark, str(tmp_path / "absent"))

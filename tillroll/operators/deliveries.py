@@ -1,14 +1,14 @@
 """Lines that arrive after the ledger has closed. Senders repeat them, often much later."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import wall_clock
 
-_SHARDS = 1024
-
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each delivered line once.
@@ -16,17 +16,12 @@ def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     In a stream this keeps every id in the state store. A watermark would bound that state, but would also
     lose lines that arrive behind it, and deliveries come in any order.
     """
-    return deliveries.dropDuplicates(["delivery_id"])
-
+    return _one_per_key(deliveries, ["delivery_id"])
 
-def first_sightings(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each combination of the columns once, in the batch of a stream that first brings it.
 
-    A stream removes duplicates only after the shuffle, so all lines of a huge invoice would meet in one task.
-    They are thinned out in shards first. Neighbouring ids share a shard, which keeps ordinary invoices whole.
-    """
-    shard = F.pmod(F.shiftright("delivery_id", 6), F.lit(_SHARDS)).alias("shard")
-    return deliveries.select(*columns, shard).dropDuplicates().drop("shard").dropDuplicates()
+def first_sightings(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of the columns once. In a stream, it appears in the batch that first brings it."""
+    return _one_per_key(lines.select(*columns), list(columns))
 
 
 def split_by_arrival(deliveries: DataFrame, parts: int) -> list[DataFrame]:
@@ -41,3 +36,19 @@ def split_by_arrival(deliveries: DataFrame, parts: int) -> list[DataFrame]:
         increments.append(rest.where(is_due))
         rest = deliveries.where(~is_due)
     return [*increments, rest]
+
+
+def _one_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``dropDuplicates`` that does not send all rows of a hot key to one task.
+
+    A batch query already drops repeats before its shuffle, but a stream does so only afterwards. There each task
+    first thins out its own Arrow batches, which takes no state.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return (rows.mapInArrow(thin, rows.schema) if rows.isStreaming else rows).dropDuplicates(keys)
