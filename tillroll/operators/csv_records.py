@@ -7,6 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from tillroll.functions.csv_fields import has_value, split_record, unquote, without_byte_order_mark
 from tillroll.operators.conform import from_text
 from tillroll.operators.joins import Lookup
+from tillroll.runtime.scratch import materialize
 from tillroll.schemas import CSV_HEADERS
 
 HEADER = "header"
@@ -22,13 +23,16 @@ class CsvFiles:
     """Any number of CSV files, given as ``CSV_RECORD`` rows, read as lines with the columns of ``schema``.
 
     Every file has its own column order and may lack columns or have unknown ones. The headers are read right
-    away and sent to the records, which stay in the task that read them.
+    away and sent to the records. With ``reused`` the records are parsed right away too, in one pass, and
+    checkpointed; otherwise every use of ``lines`` or ``rejected`` reads the text again.
     """
 
-    def __init__(self, records: DataFrame, schema: StructType) -> None:
+    def __init__(self, records: DataFrame, schema: StructType, *, reused: bool = False) -> None:
         self._schema = schema
         self._layouts = Lookup(_layouts(records, schema), ["file_name"])
         self._records = _with_status(self._layouts.join(records))
+        typed = _typed(self._records, schema)
+        self._typed = materialize(typed) if reused else typed
 
     def layouts(self) -> DataFrame:
         """Per file: the ``width`` of its header (null if broken) and the ``position_of`` each column."""
@@ -36,14 +40,11 @@ class CsvFiles:
 
     def lines(self) -> DataFrame:
         """The typed lines with their ``file_name``. Short records are padded with nulls and repeats stay."""
-        texts = self._records.where(F.col("status") == LOADED).select(
-            "file_name", *[_text(name).alias(name) for name in self._schema.names]
-        )
-        return texts.withColumns({field.name: _value(field) for field in self._schema})
+        return self._typed.where(F.col("status") == LOADED).select("file_name", *self._schema.names)
 
     def rejected(self) -> DataFrame:
         """The records that cannot be matched to their header, unchanged, with the ``reason``."""
-        return self._records.where(F.col("status").isin(*REJECTIONS)).select(
+        return self._typed.where(F.col("status").isin(*REJECTIONS)).select(
             "file_name", "record_no", "csv_record", F.col("status").alias("reason")
         )
 
@@ -107,6 +108,13 @@ def _with_status(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", fields).withColumn("status", status)
 
 
+def _typed(records: DataFrame, schema: StructType) -> DataFrame:
+    """The values of every record, and the text only of those that are not loaded."""
+    text = F.when(F.col("status") != LOADED, F.col("csv_record")).alias("csv_record")
+    fields = records.select("file_name", "record_no", "status", text, *[_text(n).alias(n) for n in schema.names])
+    return fields.withColumns({field.name: _value(field) for field in schema})
+
+
 def _text(name: str) -> Column:
     return unquote(F.try_element_at("fields", position_of(name)))
 

@@ -31,31 +31,31 @@ def load_lines(
     files.require(spark, path, "invoice lines")
     if files.exists(spark, files.join(path, "_temporary")):
         raise FileNotFoundError(f"Cannot read invoice lines: {path} is the output of a job that has not finished")
-    is_export = files.exists(spark, files.join(path, sinks.EXPORT_MARKER))
-    is_table = _holds_parquet(spark, path) and "csv_record" not in spark.read.parquet(path).columns
-    if is_export or is_table:
-        sinks.write_table(no_rows(spark, schemas.REJECTED_RECORD), rejected_path)
-    if is_table:
-        return conform(spark.read.parquet(path), schema, add_missing=True)
-    if is_export:
-        lines = sinks.read_csv(spark, path, schemas.CLEAN_LINE).select(schema.names)
+    if files.exists(spark, files.join(path, sinks.EXPORT_MARKER)):
+        exported = sinks.read_csv(spark, path, schemas.CLEAN_LINE).select(schema.names)
+        lines = materialize(exported) if reused else exported
+    elif _holds_parquet(spark, path) and "csv_record" not in (table := spark.read.parquet(path)).columns:
+        lines = conform(table, schema, add_missing=True)
     else:
-        lines = load_csv(spark, path, schema, rejected_path).drop("file_name")
-    return materialize(lines) if reused else lines
+        return load_csv(spark, path, schema, rejected_path, reused=reused).drop("file_name")
+    sinks.write_table(no_rows(spark, schemas.REJECTED_RECORD), rejected_path)
+    return lines
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType, rejected_path: str) -> DataFrame:
+def load_csv(
+    spark: SparkSession, path: str, schema: StructType, rejected_path: str, *, reused: bool = False
+) -> DataFrame:
     """The typed lines of headed CSV files, with their ``file_name``. Rejected records are published apart."""
-    csv = read_csv_files(spark, path, schema)
+    csv = read_csv_files(spark, path, schema, reused=reused)
     rejected = sinks.write_table(csv.rejected(), rejected_path).count()
     if rejected:
         log.warning("%d records of %s were rejected; see %s", rejected, path, rejected_path)
     return csv.lines()
 
 
-def read_csv_files(spark: SparkSession, path: str, schema: StructType) -> CsvFiles:
+def read_csv_files(spark: SparkSession, path: str, schema: StructType, *, reused: bool = False) -> CsvFiles:
     """The headed CSV files at a path, ready to be loaded or audited. Each line of text is one record."""
-    return CsvFiles(read_csv_records(spark, path), schema)
+    return CsvFiles(read_csv_records(spark, path), schema, reused=reused)
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
