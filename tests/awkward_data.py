@@ -92,6 +92,28 @@ def write_tables(folder: Path, seed: int = 7) -> str:
     return str(folder)
 
 
+def write_learnable_ledger(folder: Path) -> str:
+    """Write a ledger, as a table and as CSV records, in which dear products come back in the early morning.
+
+    Awkward lines are mixed in. Returns the folder's path.
+    """
+    rng = random.Random(8)
+    rows = _lines(rng, range(40))
+    for number in range(1000, 2200):
+        day = datetime(2011, 1, 1) + timedelta(days=rng.randrange(350))
+        is_dear = rng.random() < 0.3
+        product, quantity = (f"P{number}", "Mug"), rng.randint(1, 9)
+        terms = (Decimal(rng.randint(20, 40) if is_dear else rng.randint(1, 9)), str(number % 50), "UK")
+        rows.append((str(number), *product, quantity, day + timedelta(hours=rng.randint(9, 17)), *terms))
+        if rng.random() < (0.9 if is_dear else 0.03):
+            returned_at = day + timedelta(days=rng.randint(1, 20), hours=rng.randint(6, 10))
+            rows.append((f"C{number}", *product, -quantity, returned_at, *terms))
+    texts = {"ledger.csv": _csv(RAW_LINE.names, [*map(_by_name, rows)]) + CORRUPTED_RECORDS}
+    for table, content in ((tables.INVOICE_LINES, rows), (tables.RAW_CSV_RECORDS, _as_records(rng, texts))):
+        write_parquet(table.path(str(folder)), content, table.schema)
+    return str(folder)
+
+
 def write_empty_tables(folder: Path) -> str:
     """Write all five tables without rows and return the folder's path."""
     for table in vars(tables).values():
@@ -146,10 +168,7 @@ def _raw_records(rng: random.Random) -> list[tuple]:
         "only countries.csv": ["country", "unknown"],
         "repeated column.csv": [*names, "invoice_no"],
     }
-    texts = {
-        name: _csv(columns, [dict(zip(names, row, strict=True)) for row in _lines(rng, range(30))])
-        for name, columns in layouts.items()
-    }
+    texts = {name: _csv(columns, [*map(_by_name, _lines(rng, range(30)))]) for name, columns in layouts.items()}
     texts["corrupted.csv"] = [MARK + RAW_HEADER, *CORRUPTED_RECORDS]
     texts["quoted.csv"] = [MARK + '"InvoiceNo","Quantity","Quantity"', '"1","2","3"']
     texts["header only.csv"] = [RAW_HEADER]
@@ -159,7 +178,7 @@ def _raw_records(rng: random.Random) -> list[tuple]:
 
 def _clean_records(rng: random.Random) -> list[tuple]:
     def handed_over(row: tuple) -> dict:
-        fields = dict(zip(RAW_LINE.names, row, strict=True))
+        fields = _by_name(row)
         flag = str(fields["invoice_no"]).startswith("C")
         total = float(fields["quantity"] or 0) * float(fields["unit_price"] or 0)
         return {
@@ -186,6 +205,10 @@ def _scores(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _by_name(row: tuple) -> dict:
+    return dict(zip(RAW_LINE.names, row, strict=True))
+
+
 def _csv(columns: list[str], rows: list[dict]) -> list[str]:
     def record(values: list) -> str:
         text = io.StringIO()

@@ -67,9 +67,9 @@ def test_the_summary_counts_strictly_beyond_its_limits(spark):
     assert tuples(customers.rfm_summary(rfm)) == [(4, 300, 1.5, 2000, 1, 2, 1)]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
-def test_estimated_segments_cut_near_the_tertiles(spark, scale):
-    rows = queries.approx_monetary_segments(spark, sample_data(scale)).collect()
+@pytest.mark.parametrize("data", ["awkward", "sf0.001", "sf0.1"])
+def test_estimated_segments_cut_near_the_tertiles(spark, awkward_dir, data):
+    rows = queries.approx_monetary_segments(spark, awkward_dir if data == "awkward" else sample_data(data)).collect()
     ((low_cut, high_cut),) = {(row.low_cut, row.high_cut) for row in rows}
     spend = np.sort([row.monetary for row in rows])
     ranks = np.arange(1, len(rows) + 1)

@@ -12,7 +12,7 @@ from tillroll.incremental.ledger import CleanLines, MonthlyFigures
 from tillroll.incremental.orders import Baskets, OrderHistory
 from tillroll.jobs import prediction
 from tillroll.jobs.business_report import write_business_report
-from tillroll.jobs.cleaning import REJECTED_RECORDS, clean_files
+from tillroll.jobs.cleaning import CLEAN_REJECTED_RECORDS, REJECTED_RECORDS, clean_files
 from tillroll.jobs.dataset import write_model_dataset
 from tillroll.jobs.end_to_end import run_end_to_end
 from tillroll.jobs.quality_report import write_quality_report
@@ -170,7 +170,7 @@ def _raw_lines(spark: SparkSession, path: str, output: str) -> DataFrame:
 
 
 def _clean_lines(spark: SparkSession, path: str, output: str) -> DataFrame:
-    return load_lines(spark, path, CLEAN_LINE, files.join(output, REJECTED_RECORDS), reused=True)
+    return load_lines(spark, path, CLEAN_LINE, files.join(output, CLEAN_REJECTED_RECORDS), reused=True)
 
 
 def _deliveries(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,9 @@ from tillroll.sources.lines import load_lines
 CLEAN_LINES = "clean_lines"
 REJECTED_RECORDS = "rejected_records"
 
+# Jobs that read clean lines use a name of their own, so that they can share an output folder with this job.
+CLEAN_REJECTED_RECORDS = "clean_rejected_records"
+
 
 def clean_files(spark: SparkSession, raw_path: str, output: str, *, keep_anonymous: bool = True) -> str:
     """Publish ``clean_lines`` (CSV) and ``rejected_records`` under ``output``; return the path of the lines."""

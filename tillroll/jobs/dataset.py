@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.jobs.cleaning import REJECTED_RECORDS
+from tillroll.jobs.cleaning import CLEAN_REJECTED_RECORDS
 from tillroll.operators import features, profiling
 from tillroll.runtime import files
 from tillroll.schemas import CLEAN_LINE
@@ -35,7 +35,7 @@ def write_model_dataset(
     The lines are taken as delivered and not cleaned again. Features are computed before the split, because a
     test order's history includes training orders.
     """
-    lines = load_lines(spark, clean_path, CLEAN_LINE, files.join(output, REJECTED_RECORDS), reused=True)
+    lines = load_lines(spark, clean_path, CLEAN_LINE, files.join(output, CLEAN_REJECTED_RECORDS), reused=True)
     train, test = features.split_by_time(features.order_features(lines), cutoff)
     columns = [
         "invoice_no",

@@ -16,7 +16,7 @@ from tillroll.operators.baskets import aggregate_baskets, basket_headers
 from tillroll.operators.features import DEFAULT_CUTOFF, order_features, return_label, with_features
 from tillroll.operators.history import with_gaps
 from tillroll.operators.joins import Lookup
-from tillroll.operators.returns import RETURN_HORIZON_DAYS, label_returned_within
+from tillroll.operators.returns import RETURN_HORIZON_DAYS, is_traceable, label_returned_within
 from tillroll.runtime import files
 from tillroll.runtime.scratch import materialize
 from tillroll.schemas import BASKET_KEYS, PREDICTION
@@ -49,7 +49,8 @@ def predict_returns_within(
 def score_new_lines(booked: DataFrame, new: DataFrame, model_path: str, output: str) -> DataFrame:
     """Score every basket that has one of the ``new`` clean lines with a saved model; return them with features.
 
-    The ``booked`` clean lines complete those baskets and their customers' histories.
+    The ``booked`` clean lines complete those baskets and their customers' histories. A model with a horizon scores
+    only sales to known customers; their outcome is still open, so they have no true class and no quality report.
     """
     model = ReturnModel.load(booked.sparkSession, model_path)
     booked = booked.drop("description")
@@ -57,8 +58,13 @@ def score_new_lines(booked: DataFrame, new: DataFrame, model_path: str, output:
     touched = Lookup.of_keys(new, BASKET_KEYS)
     others = basket_headers(touched.exclude(Lookup.of_keys(new, ["customer_id"]).filter(booked)))
     baskets = with_gaps(aggregate_baskets(materialize(touched.filter(booked).unionByName(new))), others)
-    labelled = with_features(baskets, model.usual_gap).withColumn("true_return", return_label())
-    return publish_predictions(model.score(labelled), output)
+    scored = model.score(with_features(baskets, model.usual_gap))
+    if model.horizon_days is None:
+        return publish_predictions(scored.withColumn("true_return", return_label()), output)
+    sales = scored.where(is_traceable() & ~F.col("is_return"))
+    forecasts = materialize(sales.withColumn("true_return", F.lit(None).cast("int")))
+    sinks.export_predictions(forecasts, files.join(output, PREDICTIONS))
+    return forecasts
 
 
 def publish_predictions(scored: DataFrame, output: str) -> DataFrame:

@@ -5,7 +5,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,7 +78,8 @@ def learn_returns_within(
     sales = materialize(orders.join(settled, BASKET_KEYS))
     train, _ = split_by_time(sales, cutoff - timedelta(days=horizon_days))
     _, test = split_by_time(sales, cutoff)
-    return Experiment(train_model(train, settings, usual_gap=median_gap(orders)), train, test)
+    model = train_model(train, settings, usual_gap=median_gap(orders))
+    return Experiment(replace(model, horizon_days=horizon_days), train, test)
 
 
 def split_importance(spark: SparkSession, model: ReturnModel, count: int = TOP_FEATURES) -> DataFrame:

@@ -41,11 +41,15 @@ DEFAULT_SETTINGS = TreeSettings()
 
 @dataclass(frozen=True)
 class ReturnModel:
-    """Fitted trees, how features are encoded for them, and the ``usual_gap`` that filled unknown recencies."""
+    """Fitted trees, how features are encoded for them, and the ``usual_gap`` that filled unknown recencies.
+
+    Without ``horizon_days`` the model says whether a basket is a return; with them, whether a return will follow.
+    """
 
     trees: GBTClassificationModel
     encoder: FeatureEncoder
     usual_gap: float | None
+    horizon_days: int | None = None
 
     def score(self, baskets: DataFrame) -> DataFrame:
         """Add ``prob_return`` and ``predicted_return``. Null features and unseen countries are scored too."""
@@ -74,7 +78,12 @@ class ReturnModel:
         """Make this the folder's current model. Until that is complete, ``load`` gives the one before."""
         name = files.unique_name("trees")
         self.trees.save(files.join(folder, name))
-        note = {"trees": name, "encoder": asdict(self.encoder), "usual_gap": self.usual_gap}
+        note = {
+            "trees": name,
+            "encoder": asdict(self.encoder),
+            "usual_gap": self.usual_gap,
+            "horizon_days": self.horizon_days,
+        }
         _versions(spark, folder).append(note)
 
     @classmethod
@@ -84,7 +93,7 @@ class ReturnModel:
         if note is None:
             raise FileNotFoundError(f"No model has been saved in {folder}")
         trees = GBTClassificationModel.load(files.join(folder, note["trees"]))
-        return cls(trees, FeatureEncoder(**note["encoder"]), note["usual_gap"])
+        return cls(trees, FeatureEncoder(**note["encoder"]), note["usual_gap"], note["horizon_days"])
 
 
 def train_model(
