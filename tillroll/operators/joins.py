@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillroll.operators.windows import last_before, sliced_window
 from tillroll.runtime.scratch import materialize
@@ -11,13 +12,13 @@ from tillroll.runtime.scratch import materialize
 BROADCAST_LIMIT_SETTING = "spark.tillroll.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-_BYTES_PER_FIELD = 24
+_BYTES_PER_FIELD = 16
 _SALT = "_salt"
 _MIN_SALTS, _MAX_SALTS = 8, 2000
 
 
 class Lookup:
-    """A table of plain columns with one row per key, computed and measured once, to join large tables with.
+    """A table with one row per key, computed and measured once, to join large tables with.
 
     It is broadcast if its measured size is within ``BROADCAST_LIMIT_SETTING``. Beyond that the join is
     shuffled, and the rows of each hot key are spread over many tasks.
@@ -26,7 +27,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
         self.table = materialize(table)
-        size = self.table.agg(F.sum(_row_bytes(table))).first()[0] or 0
+        size = self.table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         self._is_small = size <= limit
 
@@ -99,6 +100,18 @@ def as_of_join(
     return matched.where(F.col("_event").isNull()).drop("_event")
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    texts = [name for name, data_type in table.dtypes if data_type == "string"]
-    return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(table.columns)
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    """A generous estimate of the memory that a value takes, nested values included."""
+    if isinstance(data_type, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in data_type), F.lit(0))
+    elif isinstance(data_type, ArrayType):
+        zero = F.lit(0).cast("long")
+        content = F.aggregate(value, zero, lambda total, item: total + _value_bytes(item, data_type.elementType))
+    elif isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _value_bytes(F.map_entries(value), ArrayType(entry))
+    else:
+        return F.lit(_BYTES_PER_FIELD)
+    return F.coalesce(content.cast("long"), F.lit(0)) + _BYTES_PER_FIELD

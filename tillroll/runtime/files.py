@@ -35,6 +35,12 @@ def same_place(spark: SparkSession, first: str, second: str) -> bool:
     return file_system.makeQualified(location).equals(other_system.makeQualified(other))
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which names the same place in every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Fail with a message that names the missing input and where it was expected."""
     if not exists(spark, path):
