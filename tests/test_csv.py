@@ -20,7 +20,7 @@ from tillroll.plans.inputs import clean_ledger
 from tillroll.runtime.scratch import new_folder
 from tillroll.schemas import CLEAN_LINE, PREDICTION, PRICE, RAW_LINE
 from tillroll.sources import sinks
-from tillroll.sources.lines import load_lines, read_csv_files, read_csv_records
+from tillroll.sources.lines import load_lines, read_csv_files
 from tillroll.sources.tables import RAW_CSV_RECORDS
 
 
@@ -110,16 +110,24 @@ def test_files_of_different_layouts_load_together(spark, tmp_path):
     assert tuples(files.rejected()) == [
         ("a+b 1%.csv", 4, '2,B,"torn', "broken quoting"),
         ("b.csv.gz", 3, "FR,2,5,extra", "extra fields"),
+        ("notes.txt", 1, "not data", "no known column"),
+    ]
+    assert tuples(files.audit()) == [
+        ("a+b 1%.csv", 4, 1, 1, 2, 1, 0, 0),
+        ("b.csv.gz", 2, 0, 1, 1, 0, 0, 0),
+        ("notes.txt", 1, 0, 1, 0, 0, 0, 0),
     ]
-    assert tuples(files.audit()) == [("a+b 1%.csv", 4, 1, 1, 2, 1, 0, 0), ("b.csv.gz", 2, 0, 1, 1, 0, 0, 0)]
 
 
 def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, either_plan, sample_dir, tmp_path):
     records = RAW_CSV_RECORDS.read(spark, sample_dir)
     folder = write_csv_files(records, tmp_path)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = read_csv_records(spark, folder)
-    assert_rows(numbered, [(name, n, text.removeprefix(MARK) if n == 1 else text) for name, n, text in tuples(records)])
+        from_files = read_csv_files(spark, folder, RAW_LINE)
+    from_table = read_csv_files(spark, RAW_CSV_RECORDS.path(sample_dir), RAW_LINE)
+    assert_rows(from_files.records(), from_table.records())
+    assert_rows(from_files.rejected(), from_table.rejected())
+    assert_rows(from_files.audit(), from_table.audit())
 
 
 def test_missing_input_is_reported_with_its_path(spark, tmp_path):

@@ -35,6 +35,16 @@ def split_record(record: Column) -> Column:
     return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_RECORD), fields)
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether the line is the sound start of a record that ends inside a quoted field."""
+    return F.concat(line, F.lit('"')).rlike(_RECORD)
+
+
+def closes_quote(line: Column) -> Column:
+    """Whether the line, read from inside a quoted field, is the sound end of a record."""
+    return F.concat(F.lit('"'), line).rlike(_RECORD)
+
+
 def unquote(field: Column) -> Column:
     """The text of a field from ``split_record``."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

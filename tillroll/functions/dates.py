@@ -4,6 +4,7 @@ Invoice times have no zone. ``date_trunc``, ``date_format`` and ``timestampdiff`
 session's zone and move those that fall into a daylight-saving gap, so these helpers avoid them.
 """
 
+import re
 from datetime import date
 
 from pyspark.sql import Column
@@ -24,7 +25,21 @@ def parse_wall_clock(text: Column, pattern: str) -> Column:
     # Spark's lenient parser only gives zoned times, so the text is read as UTC and then taken off that zone.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     seconds = F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000
-    return wall_clock(_EPOCH) + F.make_dt_interval(secs=seconds)
+    return F.when(text.rlike(_shape(pattern)), wall_clock(_EPOCH) + F.make_dt_interval(secs=seconds))
+
+
+def _shape(pattern: str) -> str:
+    """A regular expression for the texts that can fit a pattern. Testing it is far cheaper than a failed parse."""
+
+    def part(match: re.Match) -> str:
+        letters = match[0]
+        if letters == "yyyy":
+            return "(?!0000)[0-9]{4}"
+        if re.fullmatch("[MdHms]{1,2}", letters):
+            return f"[0-9]{{{len(letters)},2}}"
+        return re.escape(letters) if letters in "-/.:, " else ".*"
+
+    return "" if "[" in pattern else r"\A" + re.sub(r"'[^']*'|([A-Za-z])\1*|.", part, pattern) + r"\z"
 
 
 def days(count: int) -> Column:

@@ -1,6 +1,8 @@
 """From raw files to the clean lines that every report and model reads."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import clean_lines
 from tillroll.runtime import files
@@ -15,11 +17,21 @@ REJECTED_RECORDS = "rejected_records"
 CLEAN_REJECTED_RECORDS = "clean_rejected_records"
 
 
-def clean_files(spark: SparkSession, raw_path: str, output: str, *, keep_anonymous: bool = True) -> str:
+def clean_files(
+    spark: SparkSession, raw_path: str, output: str, *, keep_anonymous: bool = True, date_formats: Sequence[str] = ()
+) -> str:
     """Publish ``clean_lines`` (CSV) and ``rejected_records`` under ``output``; return the path of the lines."""
+    load_and_clean(spark, raw_path, output, keep_anonymous=keep_anonymous, date_formats=date_formats)
+    return files.join(output, CLEAN_LINES)
+
+
+def load_and_clean(
+    spark: SparkSession, raw_path: str, output: str, *, keep_anonymous: bool = True, date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """As ``clean_files``, but return the raw lines, which can then be used again without another parse."""
     clean_path = files.join(output, CLEAN_LINES)
     if files.same_place(spark, raw_path, clean_path):
         raise ValueError(f"The clean lines would replace their own input, {raw_path}")
-    raw = load_lines(spark, raw_path, RAW_LINE, files.join(output, REJECTED_RECORDS))
+    raw = load_lines(spark, raw_path, RAW_LINE, files.join(output, REJECTED_RECORDS), date_formats=date_formats)
     sinks.export_lines(clean_lines(raw, keep_anonymous=keep_anonymous), clean_path)
-    return clean_path
+    return raw

@@ -1,8 +1,11 @@
 """The quality report: what raw and cleaned lines look like, and what cleaning changed."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.jobs.cleaning import CLEAN_LINES, CLEAN_REJECTED_RECORDS, load_and_clean
 from tillroll.operators import profiling, quality
 from tillroll.runtime import files
 from tillroll.runtime.concurrency import concurrently
@@ -14,7 +17,9 @@ from tillroll.sources.lines import load_lines
 COMPARISON = "quality_comparison"
 
 
-def write_quality_report(spark: SparkSession, raw_path: str, clean_path: str, report_path: str) -> DataFrame:
+def write_quality_report(
+    spark: SparkSession, raw_path: str, clean_path: str, report_path: str, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Profile and compare both inputs, and return the comparison with its percentages formatted.
 
     ``report_path`` receives ``quality_comparison`` as CSV and, as Parquet, ``columns``, ``numeric_summary``,
@@ -25,18 +30,18 @@ def write_quality_report(spark: SparkSession, raw_path: str, clean_path: str, re
         files.require(spark, path, f"{name} lines")
 
     def load(name: str) -> DataFrame:
-        return load_lines(spark, *inputs[name], files.join(report_path, f"{name}_rejected_records"), reused=True)
+        rejected_path = files.join(report_path, f"{name}_rejected_records")
+        return load_lines(spark, *inputs[name], rejected_path, reused=True, date_formats=date_formats)
+
+    return _publish(concurrently(spark, load, inputs), report_path)
 
-    datasets = concurrently(spark, load, inputs)
-    comparison = write_comparison(datasets["raw"], datasets["clean"], files.join(report_path, COMPARISON))
-    profiles = {
-        **{f"{name}_preview": profiling.preview(lines, ["invoice_date"]) for name, lines in datasets.items()},
-        "columns": profiling.column_profile(datasets),
-        "numeric_summary": profiling.describe_numeric(datasets),
-        "keys_and_dates": comparison.where(F.col("metric").isin(*quality.KEY_COUNTS, *quality.DATE_RANGE)),
-    }
-    sinks.write_tables(profiles, report_path)
-    return quality.with_shown_percentages(comparison)
+
+def clean_and_report(spark: SparkSession, raw_path: str, output: str, date_formats: Sequence[str] = ()) -> DataFrame:
+    """``clean_files`` and then the ``report`` on its export, with one parse of the raw files for both."""
+    raw = load_and_clean(spark, raw_path, output, date_formats=date_formats)
+    rejected_path = files.join(output, CLEAN_REJECTED_RECORDS)
+    clean = load_lines(spark, files.join(output, CLEAN_LINES), CLEAN_LINE, rejected_path, reused=True)
+    return _publish({"raw": raw, "clean": clean}, files.join(output, "report"))
 
 
 def write_comparison(raw: DataFrame, clean: DataFrame, path: str) -> DataFrame:
@@ -44,3 +49,21 @@ def write_comparison(raw: DataFrame, clean: DataFrame, path: str) -> DataFrame:
     comparison = materialize(quality.compare_quality(raw, clean))
     sinks.write_csv(quality.comparison_sheet(comparison), path)
     return comparison
+
+
+def _publish(datasets: Mapping[str, DataFrame], report_path: str) -> DataFrame:
+    def compare() -> DataFrame:
+        comparison = write_comparison(datasets["raw"], datasets["clean"], files.join(report_path, COMPARISON))
+        keys_and_dates = comparison.where(F.col("metric").isin(*quality.KEY_COUNTS, *quality.DATE_RANGE))
+        sinks.write_table(keys_and_dates, files.join(report_path, "keys_and_dates"))
+        return quality.with_shown_percentages(comparison)
+
+    def profile() -> None:
+        profiles = {
+            **{f"{name}_preview": profiling.preview(lines, ["invoice_date"]) for name, lines in datasets.items()},
+            "columns": profiling.column_profile(datasets),
+            "numeric_summary": profiling.describe_numeric(datasets),
+        }
+        sinks.write_tables(profiles, report_path)
+
+    return concurrently(datasets["raw"].sparkSession, lambda part: part(), [compare, profile])[compare]

@@ -1,5 +1,7 @@
 """Parsing CSV records against the header of their own file, and accounting for what is lost on the way."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from tillroll.functions.csv_fields import has_value, split_record, unquote, without_byte_order_mark
 from tillroll.operators.conform import from_text
 from tillroll.operators.joins import Lookup
-from tillroll.runtime.scratch import materialize
+from tillroll.runtime.scratch import stored
 from tillroll.schemas import CSV_HEADERS
 
 HEADER = "header"
@@ -16,56 +18,70 @@ LOADED = "loaded"
 BROKEN_HEADER = "broken header"
 BROKEN_QUOTING = "broken quoting"
 EXTRA_FIELDS = "extra fields"
-REJECTIONS = (BROKEN_HEADER, BROKEN_QUOTING, EXTRA_FIELDS)
+NO_KNOWN_COLUMN = "no known column"
+UNREAD = "not read: hidden name"
+REJECTIONS = (BROKEN_HEADER, BROKEN_QUOTING, EXTRA_FIELDS, NO_KNOWN_COLUMN, UNREAD)
+
+# The columns whose values can be lost in typing, with the name under which that is counted.
+_LOSSES = {"quantity": "bad_quantity", "invoice_date": "bad_date", "unit_price": "bad_price"}
 
 
 class CsvFiles:
-    """Any number of CSV files, given as ``CSV_RECORD`` rows, read as lines with the columns of ``schema``.
+    """Any number of CSV files, read as lines with the columns of ``schema``.
 
-    Every file has its own column order and may lack columns or have unknown ones. The headers are read right
-    away and sent to the records. With ``reused`` the records are parsed right away too, in one pass, and
-    checkpointed; otherwise every use of ``lines`` or ``rejected`` reads the text again.
+    Every file has its own column order and may lack columns or have unknown ones.
     """
 
-    def __init__(self, records: DataFrame, schema: StructType, *, reused: bool = False) -> None:
-        self._schema = schema
-        self._layouts = Lookup(_layouts(records, schema), ["file_name"])
-        self._records = _with_status(self._layouts.join(records))
-        typed = _typed(self._records, schema)
-        self._typed = materialize(typed) if reused else typed
+    def __init__(self, parsed: DataFrame, layouts: DataFrame, schema: StructType) -> None:
+        self._parsed, self._layouts, self._schema = parsed, layouts, schema
+
+    @classmethod
+    def of_records(cls, records: DataFrame, schema: StructType, *, reused: bool = False) -> "CsvFiles":
+        """The files that are given as ``CSV_RECORD`` rows. A quote that is left open spoils only its own record.
+
+        The headers are read right away. With ``reused`` the records are parsed right away too, in one pass, and
+        stored; otherwise every use reads the text again.
+        """
+        # With the headers' positions known, the scan can skip the text of all other records.
+        last_header = records.groupBy("file_name").agg(F.min("record_no").alias("no")).agg(F.max("no")).first()[0]
+        headers = (
+            records.where(F.col("record_no") <= F.lit(last_header))
+            .groupBy("file_name")
+            .agg(F.min("record_no").alias("header_no"), F.min_by("csv_record", "record_no").alias("header"))
+        )
+        layouts = Lookup(with_layout(headers, schema), ["file_name"])
+        parsed = parse(layouts.join(records), schema, keep=["record_no", "header_no"])
+        status = F.when(F.col("record_no") == F.col("header_no"), HEADER).otherwise(F.col("status"))
+        parsed = parsed.withColumn("status", status).drop("header_no")
+        return cls(stored(parsed, "parsed") if reused else parsed, layouts.table, schema)
 
     def layouts(self) -> DataFrame:
         """Per file: the ``width`` of its header (null if broken) and the ``position_of`` each column."""
-        return self._layouts.table
+        return self._layouts
+
+    def records(self) -> DataFrame:
+        """The typed lines with their ``file_name`` and ``record_no``."""
+        return self._parsed.where(F.col("status") == LOADED).select("file_name", "record_no", *self._schema.names)
 
     def lines(self) -> DataFrame:
         """The typed lines with their ``file_name``. Short records are padded with nulls and repeats stay."""
-        return self._typed.where(F.col("status") == LOADED).select("file_name", *self._schema.names)
+        return self.records().drop("record_no")
 
     def rejected(self) -> DataFrame:
         """The records that cannot be matched to their header, unchanged, with the ``reason``."""
-        return self._typed.where(F.col("status").isin(*REJECTIONS)).select(
+        return self._parsed.where(F.col("status").isin(*REJECTIONS)).select(
             "file_name", "record_no", "csv_record", F.col("status").alias("reason")
         )
 
-    def audit(self) -> DataFrame:
+    def audit(self, by: Sequence[str] = ("file_name",)) -> DataFrame:
         """Per file: what became of its records, and how many values were there but could not be typed."""
         status = F.col("status")
-        checked = {"quantity": "bad_quantity", "invoice_date": "bad_date", "unit_price": "bad_price"}
-
-        def is_lost(name: str) -> Column:
-            return has_value(F.col(name)) & _value(self._schema[name]).isNull()
-
-        return (
-            self._records.withColumns({name: F.when(status == LOADED, _text(name)) for name in checked})
-            .groupBy("file_name")
-            .agg(
-                F.count_if(status != HEADER).alias("records"),
-                F.count_if(status == EMPTY).alias("skipped"),
-                F.count_if(status.isin(*REJECTIONS)).alias("rejected"),
-                F.count_if(status == LOADED).alias("loaded"),
-                *[F.count_if(is_lost(name)).alias(counter) for name, counter in checked.items()],
-            )
+        return self._parsed.groupBy(*by).agg(
+            F.count_if(status != HEADER).alias("records"),
+            F.count_if(status == EMPTY).alias("skipped"),
+            F.count_if(status.isin(*REJECTIONS)).alias("rejected"),
+            F.count_if(status == LOADED).alias("loaded"),
+            *[F.count_if((status == LOADED) & F.col(loss)).alias(loss) for loss in _LOSSES.values()],
         )
 
 
@@ -74,14 +90,8 @@ def position_of(name: str) -> Column:
     return F.col(f"{name}_position")
 
 
-def _layouts(records: DataFrame, schema: StructType) -> DataFrame:
-    # Finding the header positions first spares sorting the text of all other records.
-    first_numbers = records.groupBy("file_name").agg(F.min("record_no").alias("record_no"))
-    headers = (
-        records.where(F.col("record_no") <= first_numbers.agg(F.max("record_no")).scalar())
-        .groupBy("file_name")
-        .agg(F.min("record_no").alias("header_no"), F.min_by("csv_record", "record_no").alias("header"))
-    )
+def with_layout(headers: DataFrame, schema: StructType) -> DataFrame:
+    """Replace the text ``header`` by its ``width`` and the ``position_of`` each column."""
     names = F.transform(split_record(without_byte_order_mark(F.col("header"))), unquote)
     positions = {
         f"{name}_position": F.nullifzero(F.array_position("names", CSV_HEADERS[name])).cast("int")
@@ -94,29 +104,30 @@ def _layouts(records: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _with_status(records: DataFrame) -> DataFrame:
+def parse(records: DataFrame, schema: StructType, keep: Sequence[Column | str]) -> DataFrame:
+    """The ``status`` and values of records that carry their file's layout, and the text of those that do not load.
+
+    The columns to ``keep`` may refer to a record's ``fields``, which are null if its quoting is broken.
+    """
     status = (
-        F.when(F.col("record_no") == F.col("header_no"), HEADER)
-        .when(F.col("csv_record") == "", EMPTY)
+        F.when(F.col("csv_record") == "", EMPTY)
         .when(F.col("width").isNull(), BROKEN_HEADER)
         .when(F.col("fields").isNull(), BROKEN_QUOTING)
         .when(F.array_size("fields") > F.col("width"), EXTRA_FIELDS)
         .otherwise(LOADED)
     )
     # Exploding an array of one keeps Spark from splitting the record again in every filter on its fields.
-    fields = F.explode(F.array(split_record(F.col("csv_record"))))
-    return records.withColumn("fields", fields).withColumn("status", status)
-
-
-def _typed(records: DataFrame, schema: StructType) -> DataFrame:
-    """The values of every record, and the text only of those that are not loaded."""
-    text = F.when(F.col("status") != LOADED, F.col("csv_record")).alias("csv_record")
-    fields = records.select("file_name", "record_no", "status", text, *[_text(n).alias(n) for n in schema.names])
-    return fields.withColumns({field.name: _value(field) for field in schema})
-
-
-def _text(name: str) -> Column:
-    return unquote(F.try_element_at("fields", position_of(name)))
+    split = records.withColumn("fields", F.explode(F.array(split_record(F.col("csv_record")))))
+    texts = split.withColumn("status", status).select(
+        "file_name",
+        *keep,
+        "status",
+        F.when(F.col("status") != LOADED, F.col("csv_record")).alias("csv_record"),
+        *[unquote(F.try_element_at("fields", position_of(name))).alias(name) for name in schema.names],
+    )
+    filled = {loss: has_value(F.col(name)) for name, loss in _LOSSES.items()}
+    typed = texts.withColumns({**filled, **{field.name: _value(field) for field in schema}})
+    return typed.withColumns({loss: F.col(loss) & F.isnull(name) for name, loss in _LOSSES.items()})
 
 
 def _value(field: StructField) -> Column:

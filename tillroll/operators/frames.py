@@ -25,7 +25,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def record(**fields: Column | str | int) -> Column:
+def record(**fields: Column | str | float) -> Column:
     """A struct with the named fields. Anything but a column is a constant."""
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 

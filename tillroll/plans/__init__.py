@@ -1,6 +1,6 @@
 """Named queries over a data folder, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``tillroll.sources.tables`` describes the folder. A query that runs a job publishes into a new folder under
-``spark.checkpoint.dir`` and logs where. The ``*_sql`` modules state the same results in plain DuckDB SQL,
-and the tests hold the queries to them.
+``tillroll.sources.tables`` describes the folder. A query that runs a job publishes into ``output``, where it replaces
+or continues its earlier results, or else into a new folder under ``spark.checkpoint.dir``. The ``*_sql`` modules state
+the same results in plain DuckDB SQL, and the tests hold the queries to them.
 """

@@ -12,14 +12,14 @@ from tillroll.sources.lines import load_csv, read_csv_files
 from tillroll.sources.tables import CLEAN_CSV_RECORDS, INVOICE_LINES, RAW_CSV_RECORDS
 
 
-def load_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_raw_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Typed lines from raw CSV files of differing layouts. Bad values are null; bad records are set aside."""
-    return load_csv(spark, RAW_CSV_RECORDS.path(data_dir), RAW_LINE, new_folder(spark, REJECTED_RECORDS))
+    return load_csv(spark, RAW_CSV_RECORDS.path(data_dir), RAW_LINE, output or new_folder(spark, REJECTED_RECORDS))
 
 
-def load_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_clean_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Typed lines from handed-over clean CSV files, with flag and value as delivered."""
-    return load_csv(spark, CLEAN_CSV_RECORDS.path(data_dir), CLEAN_LINE, new_folder(spark, REJECTED_RECORDS))
+    return load_csv(spark, CLEAN_CSV_RECORDS.path(data_dir), CLEAN_LINE, output or new_folder(spark, REJECTED_RECORDS))
 
 
 def rejected_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +38,10 @@ def validate_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.rule_violations(lines, ["file_name"])
 
 
-def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_invoice_lines(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The cleaned ledger, which is also exported as CSV for the report and feature jobs."""
     lines = clean_ledger(spark, data_dir)
-    sinks.export_lines(lines, new_folder(spark, CLEAN_LINES))
+    sinks.export_lines(lines, output or new_folder(spark, CLEAN_LINES))
     return lines
 
 

@@ -29,7 +29,8 @@ def headers(table: str) -> str:
               FROM {table} GROUP BY file_name))"""
 
 
-def _parsed(table: str) -> str:
+def parsed(table: str) -> str:
+    """A subquery with the status and the values of every record."""
     return rf"""(
         SELECT file_name, record_no, csv_record,
                CASE WHEN record_no = header_no THEN 'header'
@@ -61,15 +62,15 @@ def _parsed(table: str) -> str:
 
 _LINE = "invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country"
 
-LOAD_RAW_CSV = f"SELECT file_name, {_LINE} FROM {_parsed('raw_csv_records')} WHERE status = 'loaded'"
+LOAD_RAW_CSV = f"SELECT file_name, {_LINE} FROM {parsed('raw_csv_records')} WHERE status = 'loaded'"
 
 LOAD_CLEAN_CSV = f"""
     SELECT file_name, {_LINE}, is_return, total_price
-    FROM {_parsed("clean_csv_records")} WHERE status = 'loaded'"""
+    FROM {parsed("clean_csv_records")} WHERE status = 'loaded'"""
 
 REJECTED_RAW_RECORDS = f"""
     SELECT file_name, record_no, csv_record, status AS reason
-    FROM {_parsed("raw_csv_records")} WHERE status NOT IN ('header', 'empty', 'loaded')"""
+    FROM {parsed("raw_csv_records")} WHERE status NOT IN ('header', 'empty', 'loaded')"""
 
 RAW_CSV_LOAD_AUDIT = f"""
     SELECT file_name,
@@ -80,7 +81,7 @@ RAW_CSV_LOAD_AUDIT = f"""
            count(quantity_text) FILTER (status = 'loaded' AND quantity IS NULL) AS bad_quantity,
            count(date_text) FILTER (status = 'loaded' AND invoice_date IS NULL) AS bad_date,
            count(price_text) FILTER (status = 'loaded' AND unit_price IS NULL) AS bad_price
-    FROM {_parsed("raw_csv_records")} GROUP BY file_name"""
+    FROM {parsed("raw_csv_records")} GROUP BY file_name"""
 
 VALIDATE_CLEAN_CSV = f"""
     WITH checked AS (

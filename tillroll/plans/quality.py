@@ -2,22 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs.cleaning import clean_files
-from tillroll.jobs.quality_report import write_quality_report
+from tillroll.jobs.quality_report import clean_and_report
 from tillroll.operators import profiling, quality, sketches
 from tillroll.plans.inputs import clean_ledger, raw_and_clean
-from tillroll.runtime import files
 from tillroll.runtime.scratch import new_folder
 from tillroll.schemas import RAW_LINE
 from tillroll.sources.lines import read_csv_files
 from tillroll.sources.tables import INVOICE_LINES, RAW_CSV_RECORDS
 
 
-def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_quality_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Clean the raw CSV files, profile both versions, save the report and return its 19 metrics."""
-    raw_path, output = RAW_CSV_RECORDS.path(data_dir), new_folder(spark, "quality_report")
-    clean_path = clean_files(spark, raw_path, output)
-    return write_quality_report(spark, raw_path, clean_path, files.join(output, "report"))
+    return clean_and_report(spark, RAW_CSV_RECORDS.path(data_dir), output or new_folder(spark, "quality_report"))
 
 
 def preview_lines(spark: SparkSession, data_dir: str) -> DataFrame:

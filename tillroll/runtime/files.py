@@ -1,6 +1,7 @@
 """Small metadata operations on whichever file system a path names (local, HDFS, an object store)."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -59,14 +60,28 @@ def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     return len(file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
 
-def has_file_ending_in(spark: SparkSession, path: str, suffix: str) -> bool:
-    """Whether the name of a file at or anywhere below an existing path has the suffix."""
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of the file system to the path."""
     file_system, location = _locate(spark, path)
-    found = file_system.listFiles(location, True)
-    while found.hasNext():
-        if found.next().getPath().getName().endswith(suffix):
-            return True
-    return False
+    return file_system.makeQualified(location).depth()
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The paths from a folder to what Spark's readers skip for its name, except empty files and checksums."""
+    file_system, location = _locate(spark, folder)
+    root = file_system.makeQualified(location).toString()
+    level, found = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", root), []
+
+    def matching(pattern: str) -> Any:
+        return file_system.globStatus(_locate(spark, join(level, pattern))[1]) or []
+
+    while is_folder(spark, folder) and len(matching("*")):
+        for entry in matching("{[_.]*,*._COPYING_}"):
+            name = entry.getPath().getName()
+            if (entry.isDirectory() or entry.getLen()) and not re.fullmatch(r"_.*=.*|\..*\.crc", name):
+                found.append(entry.getPath().toString().removeprefix(f"{root}/"))
+        level = join(level, "*")
+    return found
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -33,6 +33,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to the shared folder and read them back. Unlike a checkpoint, this is compact and columnar."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and checkpoint them, so that later uses read the same rows and partitions."""
     shared_folder(rows.sparkSession)

@@ -1,97 +1,87 @@
 """Loading invoice lines from a path, whichever way they are stored there."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.operators.conform import conform
 from tillroll.operators.csv_records import CsvFiles
+from tillroll.operators.date_formats import DateFormats, with_dates_as_text
 from tillroll.operators.frames import no_rows
-from tillroll.operators.joins import lookup_join
 from tillroll.runtime import files
-from tillroll.runtime.scratch import materialize
+from tillroll.runtime.scratch import stored
 from tillroll.sources import sinks
-
-_CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
+from tillroll.sources.csv_tree import read_csv_tree
 
 log = logging.getLogger(__name__)
 
 
 def load_lines(
-    spark: SparkSession, path: str, schema: StructType, rejected_path: str, *, reused: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    rejected_path: str,
+    *,
+    reused: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Load lines with exactly the columns of ``schema``, and publish the records that cannot be loaded.
 
     The path may hold headed CSV files, a Parquet table of CSV records, a Parquet table of lines or the output of
-    ``sinks.export_lines``. With ``reused``, text is parsed once and checkpointed instead of on every use.
+    ``sinks.export_lines``. An export is parsed on every use unless it is ``reused``. For ``date_formats`` see
+    ``load_csv``; a table of lines has no files to tell apart and is read in the first.
     """
     files.require(spark, path, "invoice lines")
     if files.exists(spark, files.join(path, "_temporary")):
         raise FileNotFoundError(f"Cannot read invoice lines: {path} is the output of a job that has not finished")
     if files.exists(spark, files.join(path, sinks.EXPORT_MARKER)):
         exported = sinks.read_csv(spark, path, schemas.CLEAN_LINE).select(schema.names)
-        lines = materialize(exported) if reused else exported
+        lines = stored(exported, "exported") if reused else exported
     elif _holds_parquet(spark, path) and "csv_record" not in (table := spark.read.parquet(path)).columns:
-        lines = conform(table, schema, add_missing=True)
+        lines = conform(table, schema, add_missing=True, time_pattern=next(iter(date_formats), None))
     else:
-        return load_csv(spark, path, schema, rejected_path, reused=reused).drop("file_name")
+        return load_csv(spark, path, schema, rejected_path, date_formats=date_formats).drop("file_name")
     sinks.write_table(no_rows(spark, schemas.REJECTED_RECORD), rejected_path)
     return lines
 
 
 def load_csv(
-    spark: SparkSession, path: str, schema: StructType, rejected_path: str, *, reused: bool = False
+    spark: SparkSession, path: str, schema: StructType, rejected_path: str, *, date_formats: Sequence[str] = ()
 ) -> DataFrame:
-    """The typed lines of headed CSV files, with their ``file_name``. Rejected records are published apart."""
-    csv = read_csv_files(spark, path, schema, reused=reused)
-    rejected = sinks.write_table(csv.rejected(), rejected_path).count()
-    if rejected:
-        log.warning("%d records of %s were rejected; see %s", rejected, path, rejected_path)
-    return csv.lines()
-
+    """The typed lines of headed CSV files, with their ``file_name``, from a single parse of the text.
 
-def read_csv_files(spark: SparkSession, path: str, schema: StructType, *, reused: bool = False) -> CsvFiles:
-    """The headed CSV files at a path, ready to be loaded or audited. Each line of text is one record."""
-    return CsvFiles(read_csv_records(spark, path), schema, reused=reused)
+    Rejected records are published apart. Dates are ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy H:mm``; given other
+    ``date_formats``, each file is read in the one that fits it best. Both kinds of loss are logged as warnings.
+    """
+    csv = read_csv_files(spark, path, with_dates_as_text(schema) if date_formats else schema, reused=True)
+    sinks.write_table(csv.rejected(), rejected_path)
+    losses = csv.audit(by=[]).first()
+    if losses.rejected:
+        log.warning("%d records of %s were rejected; see %s", losses.rejected, path, rejected_path)
+    if losses.bad_date:
+        log.warning("%d dates of %s became null; name their format if they have another", losses.bad_date, path)
+    if not date_formats:
+        return csv.lines()
+    texts = csv.lines().withColumnRenamed("invoice_date", "date_text")
+    return DateFormats(texts, date_formats).with_dates(texts).select("file_name", *schema.names)
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """One ``CSV_RECORD`` row per line of text, from CSV files or from a Parquet table of such rows."""
+def read_csv_files(spark: SparkSession, path: str, schema: StructType, *, reused: bool = False) -> CsvFiles:
+    """The headed CSV files at or below a path, or in a Parquet table of ``CSV_RECORD`` rows, to load or audit."""
     files.require(spark, path, "CSV files")
     if _holds_parquet(spark, path):
-        return spark.read.schema(schemas.CSV_RECORD).parquet(path)
-    if not files.count_entries(spark, path, _CSV_FILES):
-        raise FileNotFoundError(f"Cannot read CSV files: nothing in {path} is named {_CSV_FILES}")
-    return _numbered_lines(spark.read.text(path, pathGlobFilter=_CSV_FILES))
+        return CsvFiles.of_records(spark.read.schema(schemas.CSV_RECORD).parquet(path), schema, reused=reused)
+    if not files.count_entries(spark, path):
+        raise FileNotFoundError(f"Cannot read CSV files: {path} has no .csv or other file")
+    return read_csv_tree(spark, path, schema)
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the path is a Parquet table, which may be partitioned, rather than a place with CSV files."""
-    if files.count_entries(spark, path, _CSV_FILES):
-        return False
-    return path.rstrip("/").endswith(".parquet") or files.has_file_ending_in(spark, path, ".parquet")
-
-
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Number each file's lines from 1, although many tasks read a large file, one block each.
-
-    Row ids are consecutive within a block, and the checkpoint fixes them. Only one row per block is shuffled.
-    """
-    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    lines = materialize(
-        text.select(
-            F.url_decode(escaped_name).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("csv_record"),
-        )
-    )
-    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
-    last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line - F.col("last_id")).alias("shift"))
-    return lookup_join(lines, shifts, ["file_name", "block"]).select(
-        "file_name", (F.col("row_id") + F.col("shift")).alias("record_no"), "csv_record"
-    )
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    names = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    return bool(names) and all(name.endswith(".parquet") for name in names)
