@@ -26,11 +26,12 @@ FEW_TREES = TreeSettings(trees=4, depth=3)
 
 TABLE_NAMES = ("invoice_lines", "line_deliveries", "raw_csv_records", "clean_csv_records", "scored_orders")
 
-# Makes tiny inputs take the paths that huge ones take: many slices, and no side small enough to broadcast.
+# Makes tiny inputs take the paths that huge ones take: many slices and partitions, and no side to broadcast.
 LARGE_DATA_PLANS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.tillroll.broadcastLimitBytes": "-1",
+    "spark.tillroll.storePartitionBytes": "6000",
 }
 
 

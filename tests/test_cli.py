@@ -2,6 +2,7 @@ import pytest
 
 from tests.support import assert_matches_sql
 from tillroll.cli import main
+from tillroll.ml.model import ReturnModel
 from tillroll.plans import business_sql, deliveries_sql
 from tillroll.sources.tables import INVOICE_LINES, LINE_DELIVERIES
 
@@ -12,15 +13,18 @@ def tillroll(*arguments):
 
 def test_each_job_reads_what_the_one_before_wrote(spark, sample_dir, tmp_path, capsys):
     raw, clean, deliveries = INVOICE_LINES.path(sample_dir), tmp_path / "clean_lines", LINE_DELIVERIES.path(sample_dir)
+    settings = ["--depth", 2, "--learning-rate", 0.5, "--cheap-below", 2.5]
 
     tillroll("clean", raw, tmp_path)
     tillroll("business", clean, tmp_path / "business")
-    tillroll("train", clean, tmp_path / "trained", "--trees", 2, "--cutoff", "2011-09-01")
+    tillroll("train", clean, tmp_path / "trained", "--trees", 2, "--cutoff", "2011-09-01", *settings)
     tillroll("diagnose", tmp_path / "trained")
     tillroll("score", clean, deliveries, tmp_path / "trained" / "model", tmp_path / "scored")
 
     months = spark.read.parquet(str(tmp_path / "business" / "monthly_sales"))
     assert_matches_sql(months, business_sql.MONTHLY_SALES, sample_dir)
+    model = ReturnModel.load(spark, str(tmp_path / "trained" / "model"))
+    assert (model.trees.getMaxDepth(), model.trees.getStepSize(), model.cheap_below) == (2, 0.5, 2.5)
     assert "top_feature" in capsys.readouterr().out
     assert list((tmp_path / "scored" / "predictions").glob("*.csv"))
 

@@ -8,6 +8,8 @@ from tests.support import (
     at,
     frame,
     line,
+    sample_data,
+    settings,
     shuffled_batches,
     stopping,
     tuples,
@@ -17,8 +19,10 @@ from tillroll.incremental.orders import Baskets, OrderHistory
 from tillroll.operators.deliveries import split_by_arrival
 from tillroll.operators.frames import union_all
 from tillroll.plans import deliveries_sql
+from tillroll.plans.deliveries import refresh_monthly_figures
 from tillroll.runtime.files import Journal
 from tillroll.schemas import DELIVERY
+from tillroll.sources.store import PARTITION_BYTES_SETTING, Store
 from tillroll.sources.tables import INVOICE_LINES, LINE_DELIVERIES
 
 FULL_REBUILDS = {
@@ -67,6 +71,33 @@ def test_a_back_dated_order_rewrites_only_the_history_of_its_customer(spark, sma
     ]
 
 
+def test_a_new_last_order_rewrites_no_earlier_one(spark, small_ledger, tmp_path):
+    table = OrderHistory(spark, str(tmp_path))
+    table.initialize(small_ledger)
+    files_before = set(table.read().inputFiles())
+    table.apply(frame(spark, [(1, at("2012-01-01"), *line("2000", time="2011-12-31 10:00", customer="2"))], DELIVERY))
+    written = spark.read.parquet(*set(table.read().inputFiles()) - files_before)
+    assert tuples(written, "invoice_no", "past_orders") == [("2000", 3)]
+
+
+@pytest.mark.parametrize("kind", [Baskets, OrderHistory])
+def test_one_invoice_reads_a_small_share_of_a_large_store(spark, tmp_path, monkeypatch, kind):
+    table, scanned, read = kind(spark, str(tmp_path)), set(), Store.read
+    with settings(spark, {PARTITION_BYTES_SETTING: "6000"}):
+        table.initialize(INVOICE_LINES.read(spark, sample_data("sf0.01")))
+
+    def watched(store, name, matching=None):
+        rows = read(store, name, matching)
+        if matching:
+            scanned.add(spark.read.parquet(*rows.inputFiles()).count() / read(store, name).count())
+        return rows
+
+    monkeypatch.setattr(Store, "read", watched)
+    invoice, customer = table.read().where("length(customer_id) = 5").select("invoice_no", "customer_id").first()
+    assert table.apply(frame(spark, [(1, at("2012-01-01"), *line(invoice, customer=customer))], DELIVERY))
+    assert scanned and max(scanned) < 0.3
+
+
 def test_an_increment_needs_an_initialized_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="booked lines"):
         Baskets(spark, str(tmp_path)).apply(frame(spark, [], DELIVERY))
@@ -78,6 +109,18 @@ def test_an_increment_is_not_applied_to_another_kind_of_table(spark, small_ledge
         CleanLines(spark, str(tmp_path)).apply(frame(spark, [(1, at("2012-01-01"), *line())], DELIVERY))
 
 
+def test_a_backlog_that_arrived_at_once_is_cut_by_id(spark):
+    deliveries = frame(spark, [(number, at("2012-01-01"), *line()) for number in range(4)], DELIVERY)
+    assert [tuples(part, "delivery_id") for part in split_by_arrival(deliveries, 2)] == [[(0,), (1,)], [(2,), (3,)]]
+
+
+def test_a_query_continues_in_the_output_that_it_is_given(spark, sample_dir, tmp_path):
+    for _ in range(2):
+        months = refresh_monthly_figures(spark, sample_dir, output=str(tmp_path))
+    assert_rows(MonthlyFigures(spark, str(tmp_path)).read(), months)
+    assert_matches_sql(months, deliveries_sql.REFRESH_MONTHLY_FIGURES, sample_dir)
+
+
 def test_a_backlog_is_cut_into_consecutive_increments(spark, awkward_dir):
     deliveries = LINE_DELIVERIES.read(spark, awkward_dir)
     increments = split_by_arrival(deliveries, 3)

@@ -2,18 +2,23 @@
 
 from datetime import date
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_data
-from tests.support import FEW_TREES, auc_of, frame, line, tuples
+from tests.support import FEW_TREES, assert_rows, at, auc_of, frame, line, sample_data, tuples
+from tillroll.incremental.orders import BasketScores
 from tillroll.jobs import prediction
-from tillroll.ml.model import train_model
+from tillroll.jobs.tuning import Candidate
+from tillroll.ml.model import ReturnModel, TreeSettings, train_model
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans import models
-from tillroll.plans.inputs import clean_ledger, ledger_orders
-from tillroll.schemas import RAW_LINE
+from tillroll.plans.inputs import clean_ledger, ledger_experiment, ledger_orders
+from tillroll.runtime.concurrency import concurrently
+from tillroll.schemas import DELIVERY, RAW_LINE
+from tillroll.sources.tables import INVOICE_LINES
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +43,50 @@ def test_a_saved_horizon_model_forecasts_new_sales_without_claiming_an_outcome(s
     assert tuples(forecasts, "invoice_no", "true_return", "predicted_return") == [("cheap", None, 0), ("dear", None, 1)]
     assert [table.name for table in output.iterdir()] == ["predictions"]
 
+    stored = BasketScores(spark, str(tmp_path / "scores"), ReturnModel.load(spark, str(tmp_path / "model")))
+    stored.initialize(INVOICE_LINES.read(spark, learnable_dir))
+    stored.apply(frame(spark, [(number, at("2012-01-01"), *row) for number, row in enumerate(new)], DELIVERY))
+    assert_rows(stored.read(), forecasts.select(stored.read().columns))
+    with pytest.raises(ValueError, match="another model"):
+        BasketScores(spark, str(tmp_path / "scores"), ledger_experiment(spark, learnable_dir, FEW_TREES).model)
+
+
+def test_tuning_refits_and_saves_the_first_best_candidate(spark, learnable_dir, tmp_path):
+    unsplit, good = Candidate(TreeSettings(trees=1, depth=0)), Candidate(FEW_TREES, cheap_below=2.5)
+    comparison = models.tune_return_model(spark, learnable_dir, candidates=[unsplit, good, good], output=str(tmp_path))
+    first, second, third = sorted(comparison.collect())
+    assert (first.valid_auc, first.chosen, first.test_auc) == (0.5, False, None)
+    assert second.chosen and min(second.valid_auc, second.test_auc) > 0.85
+    assert (third.valid_auc, third.chosen, third.test_auc) == (second.valid_auc, False, None)
+
+    expected = duckdb.read_parquet(INVOICE_LINES.path(learnable_dir)).query(
+        "invoice_lines",
+        """SELECT count(*) FILTER (day < '2011-09-01'), count(*) FILTER (date_trunc('month', day) = '2011-09-01'),
+                  count(*) FILTER (day >= '2011-10-01'), avg(share) FILTER (day < '2011-09-01')
+           FROM (SELECT max(invoice_date) AS day, avg((unit_price < 2.5)::INT) AS share
+                 FROM invoice_lines GROUP BY invoice_no, customer_id, country)""",
+    )
+    assert_rows([second[5:9]], expected.fetchall())
+    saved = ReturnModel.load(spark, str(tmp_path / "model"))
+    assert (saved.settings, saved.cheap_below) == (FEW_TREES, 2.5)
+
+
+def test_tuning_without_baskets_has_no_areas(spark, empty_dir):
+    comparison = models.tune_return_model(spark, empty_dir)
+    assert tuples(comparison, "candidate", "fit_baskets", "valid_auc", "chosen", "test_auc") == [
+        (number, 0, None, number == 1, None) for number in (1, 2, 3)
+    ]
+
+
+def test_full_models_reach_their_accuracy_on_the_large_sample(spark):
+    data_dir = sample_data("sf0.1")
+    queries = [models.leakage_model_comparison, models.returns_end_to_end, models.predict_return_within_30_days]
+    comparison, from_csv, within_30_days = concurrently(spark, lambda query: query(spark, data_dir), queries).values()
+    areas = dict(tuples(comparison, "variant", "roc_auc"))
+    assert 0.86 <= areas["unsigned"] < 0.99 and areas["signed"] >= 0.98
+    assert auc_of(from_csv) >= 0.80
+    assert auc_of(within_30_days) >= 0.72
+
 
 def test_the_honest_model_is_good_and_the_leaking_one_looks_better(spark, learnable_dir):
     comparison = models.leakage_model_comparison(spark, learnable_dir, settings=FEW_TREES)

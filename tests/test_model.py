@@ -20,7 +20,6 @@ from tests.support import (
 )
 from tillroll.jobs import prediction
 from tillroll.ml import experiments
-from tillroll.ml.encoding import MAX_COUNTRIES
 from tillroll.ml.model import ReturnModel, TreeSettings, train_model
 from tillroll.operators import evaluation, features
 from tillroll.operators.cleaning import clean_lines
@@ -90,7 +89,7 @@ def test_neither_row_order_nor_test_baskets_influence_the_fit(orders, experiment
 
 def test_country_is_an_unordered_category_and_rare_or_unseen_ones_are_scored(spark):
     common = F.col("id") < 2000
-    baskets = spark.range(2000 + 2 * MAX_COUNTRIES).select(
+    baskets = spark.range(2510).select(
         F.col("id").cast("string").alias("invoice_no"),
         F.lit("7").alias("customer_id"),
         F.when(common, F.col("id") % 20).otherwise(F.col("id")).cast("string").alias("country"),
@@ -104,6 +103,29 @@ def test_country_is_an_unordered_category_and_rare_or_unseen_ones_are_scored(spa
     assert model.trees.trees[0].depth == 1
 
 
+def test_each_of_hundreds_of_countries_is_its_own_category(spark, either_plan, tmp_path):
+    country = F.expr("id div 20")
+    baskets = spark.range(320 * 20 + 1).select(
+        F.col("id").cast("string").alias("invoice_no"),
+        F.lit("7").alias("customer_id"),
+        F.format_string("%03d", country).alias("country"),
+        (country == 319).cast("int").alias("true_return"),
+    )
+    model = train_model(baskets, FEW_TREES, features=["country"])
+    assert tuples(model.encoder.countries()) == [(f"{code:03d}", code, 20 if code < 320 else 1) for code in range(321)]
+    assert tuples(model.score(baskets).where("predicted_return = 1 AND country < '320'"), "country") == [("319",)] * 20
+
+    model.save(spark, str(tmp_path))
+    assert_rows(ReturnModel.load(spark, str(tmp_path)).score(baskets), model.score(baskets))
+    with pytest.raises(ValueError, match="321 countries"):
+        train_model(baskets, TreeSettings(category_limit=300), features=["country"])
+
+
+def test_without_training_baskets_every_round_has_no_loss(orders):
+    losses, baskets = experiments.learning_curve(orders, date(2000, 1, 1)), orders.count()
+    assert tuples(losses) == [(number, 0, baskets, None, None) for number in range(1, 101)]
+
+
 def test_training_without_baskets_is_refused(orders):
     with pytest.raises(ValueError, match="no training baskets"):
         experiments.learn_returns(orders, date(2000, 1, 1), FEW_TREES)

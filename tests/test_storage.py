@@ -1,14 +1,15 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import frame, physical_plan, settings, tuples
 from tillroll.operators.joins import Lookup
 from tillroll.runtime import scratch
 from tillroll.sources import store
-from tillroll.sources.store import Store
+from tillroll.sources.store import Layout, Store
 
 
 def stock(spark, **levels):
@@ -16,7 +17,7 @@ def stock(spark, **levels):
 
 
 def open_store(spark, folder):
-    return Store(spark, str(folder), {"stock": ["code"]})
+    return Store(spark, str(folder), {"stock": Layout(["code"], "code")})
 
 
 def test_keyed_rows_are_replaced_and_others_appended(spark, tmp_path):
@@ -78,6 +79,21 @@ def test_compaction_does_not_rewrite_a_large_base(spark, tmp_path, monkeypatch):
     assert len({Path(file).parent for file in current.inputFiles()}) == 2
 
 
+def test_a_large_table_is_read_and_joined_only_where_it_is_touched(spark, tmp_path):
+    stored = open_store(spark, tmp_path)
+    with settings(spark, {store.PARTITION_BYTES_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stored.commit(stock=spark.range(20_000).selectExpr("string(id) AS code", "0 AS level"))
+        stored.commit(stock=stock(spark, **{"7": 1, "new": 1}).coalesce(1))
+        wanted = stored.read("stock", Lookup.of_keys(stock(spark, **{"7": 0, "8": 0, "absent": 0}), ["code"]))
+        assert tuples(wanted) == [("7", 1), ("8", 0)]
+        assert spark.read.parquet(*wanted.inputFiles()).count() < 20_000 / 8
+
+        whole = stored.read("stock")
+        assert dict(whole.collect()) == {**dict.fromkeys(map(str, range(20_000)), 0), "7": 1, "new": 1}
+        shuffled = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", physical_plan(whole))
+        assert 0 < sum(map(float, shuffled)) < 20_000 / 8
+
+
 def test_scratch_output_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     first, second = scratch.new_folder(spark, "report"), scratch.new_folder(spark, "report")

@@ -97,6 +97,18 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, inbox):
     assert 0 < sum(figures.get("numDroppedDuplicateRows", 0) for figures in metrics) < 10
 
 
+@pytest.mark.parametrize("kind", [*FINAL_RESULTS, live.LiveCleanLines])
+def test_an_inbox_without_files_gives_an_empty_table(empty_dir, inbox, kind):
+    assert_matches_sql(inbox.catch_up(kind), FINAL_RESULTS.get(kind, deliveries_sql.STREAM_CLEAN_LINES), empty_dir)
+
+
+def test_the_folders_of_a_partitioned_inbox_add_no_column(inbox):
+    (inbox.folder / "day=2012-01-01").mkdir()
+    write_parquet(inbox.folder / "day=2012-01-01" / "0.parquet", [(1, at("2012-01-01"), *line())], DELIVERY)
+    assert inbox.stream().schema == DELIVERY
+    assert tuples(inbox.catch_up(live.LiveCleanLines)) == [(1, at("2012-01-01"), *line(), False, 2)]
+
+
 def test_a_missing_inbox_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="deliveries"):
         read_deliveries(spark, str(tmp_path / "absent"))

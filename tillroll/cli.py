@@ -15,8 +15,12 @@ from tillroll.jobs.business_report import write_business_report
 from tillroll.jobs.cleaning import CLEAN_REJECTED_RECORDS, REJECTED_RECORDS, clean_files
 from tillroll.jobs.dataset import write_model_dataset
 from tillroll.jobs.end_to_end import run_end_to_end
+from tillroll.jobs.intake import import_csv_tree
+from tillroll.jobs.monitoring import write_drift_report
 from tillroll.jobs.quality_report import write_quality_report
+from tillroll.jobs.tuning import VALIDATION_START, tune_model
 from tillroll.ml.model import DEFAULT_SETTINGS, ReturnModel, TreeSettings
+from tillroll.operators.baskets import CHEAP_BELOW
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.deliveries import distinct_deliveries
 from tillroll.operators.features import DEFAULT_CUTOFF
@@ -55,7 +59,19 @@ _ARGUMENTS = {
     "--booked": {"help": "the raw booked lines that a new table starts from"},
     "--model": {"help": "folder of a saved model; the table 'scores' needs it and --booked"},
     "--cutoff": {"type": date.fromisoformat, "default": DEFAULT_CUTOFF, "help": "first day of the test set"},
-    "--trees": {"type": int, "default": DEFAULT_SETTINGS.trees, "help": "number of boosted trees"},
+    "--validation-start": {
+        "type": date.fromisoformat,
+        "default": VALIDATION_START,
+        "help": "first day of the period in which candidates are compared",
+    },
+    "--date-format": {
+        "action": "append",
+        "default": [],
+        "dest": "date_formats",
+        "metavar": "PATTERN",
+        "help": "how dates are written, like 'd/M/yyyy H:mm'; given several, each file gets the one that fits best",
+    },
+    "--cheap-below": {"type": float, "default": CHEAP_BELOW, "help": "a line priced below this is cheap"},
     "--within-days": {"type": int, "help": "predict whether a sale is returned within this many days"},
     "--drop-anonymous": {"action": "store_true", "help": "leave out lines without a customer"},
     "--every": {"help": "keep running at this interval, like '5 minutes', instead of catching up once"},
@@ -63,6 +79,18 @@ _ARGUMENTS = {
     "--snapshot": {"help": "afterwards write the current table to this folder as plain Parquet"},
 }
 
+_TREE_SETTINGS = {
+    "trees": "number of boosted trees",
+    "depth": "greatest depth of a tree",
+    "learning_rate": "weight of each further tree",
+    "row_share": "share of the baskets that each tree sees",
+    "feature_share": "share of the features that each split chooses from",
+    "seed": "seed of both random choices",
+    "bins": "most thresholds that are tried for a numeric feature",
+    "min_leaf_rows": "fewest baskets in a leaf",
+    "category_limit": "most countries that training accepts",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default the arguments of the process."""
@@ -70,46 +98,63 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     command = options.pop("command")
+    if "trees" in options:
+        options["settings"] = TreeSettings(**{name: options.pop(name) for name in _TREE_SETTINGS})
     try:
         command(build_session(), **options)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         raise SystemExit(f"tillroll: {error}") from error
 
 
-def _run(spark: SparkSession, raw: str, output: str, cutoff: date, trees: int) -> None:
+def _run(spark: SparkSession, raw: str, output: str, **options: Any) -> None:
     """Go from raw files to exported predictions, resuming an earlier run."""
-    run_end_to_end(spark, raw, output, cutoff, TreeSettings(trees=trees))
+    run_end_to_end(spark, raw, output, **options)
+
+
+def _import(spark: SparkSession, raw: str, output: str, date_formats: list[str]) -> None:
+    """Store the typed lines of all CSV files below a folder, and the records that cannot be loaded."""
+    import_csv_tree(spark, raw, output, date_formats)
 
 
-def _clean(spark: SparkSession, raw: str, output: str, drop_anonymous: bool) -> None:
+def _clean(spark: SparkSession, raw: str, output: str, drop_anonymous: bool, date_formats: list[str]) -> None:
     """Clean raw lines and export them as CSV."""
-    clean_files(spark, raw, output, keep_anonymous=not drop_anonymous)
+    clean_files(spark, raw, output, keep_anonymous=not drop_anonymous, date_formats=date_formats)
 
 
-def _quality(spark: SparkSession, raw: str, clean: str, output: str) -> None:
+def _quality(spark: SparkSession, raw: str, clean: str, output: str, date_formats: list[str]) -> None:
     """Profile raw and clean lines and compare their quality."""
-    write_quality_report(spark, raw, clean, output).orderBy("ordinal").show(truncate=False)
+    write_quality_report(spark, raw, clean, output, date_formats).orderBy("ordinal").show(truncate=False)
 
 
-def _business(spark: SparkSession, clean: str, output: str) -> None:
+def _business(spark: SparkSession, clean: str, output: str, date_formats: list[str]) -> None:
     """Store sales trends, return rates, top products and customer segments."""
-    write_business_report(_clean_lines(spark, clean, output), output)
+    write_business_report(_clean_lines(spark, clean, output, date_formats), output)
 
 
-def _dataset(spark: SparkSession, clean: str, output: str, cutoff: date) -> None:
+def _dataset(spark: SparkSession, clean: str, output: str, **options: Any) -> None:
     """Store labelled training and test sets."""
-    write_model_dataset(spark, clean, output, cutoff)
+    write_model_dataset(spark, clean, output, **options)
 
 
 def _train(
-    spark: SparkSession, clean: str, output: str, cutoff: date, trees: int, within_days: int | None
+    spark: SparkSession, clean: str, output: str, within_days: int | None, date_formats: list[str], **options: Any
 ) -> None:
     """Train a model, report its test quality and export its predictions."""
-    lines, settings = _clean_lines(spark, clean, output), TreeSettings(trees=trees)
+    lines = _clean_lines(spark, clean, output, date_formats)
     if within_days is None:
-        prediction.train_and_predict(lines, output, cutoff, settings)
+        prediction.train_and_predict(lines, output, **options)
     else:
-        prediction.predict_returns_within(lines, output, cutoff, settings, within_days)
+        prediction.predict_returns_within(lines, output, horizon_days=within_days, **options)
+
+
+def _tune(spark: SparkSession, clean: str, output: str, date_formats: list[str], **periods: date) -> None:
+    """Compare a few model settings on a validation period, and save the best model."""
+    tune_model(_clean_lines(spark, clean, output, date_formats), output, **periods).orderBy("candidate").show()
+
+
+def _drift(spark: SparkSession, clean: str, output: str, date_formats: list[str], **options: Any) -> None:
+    """Store how far each model feature has moved from the training orders, month by month."""
+    write_drift_report(_clean_lines(spark, clean, output, date_formats), files.join(output, "feature_drift"), **options)
 
 
 def _diagnose(spark: SparkSession, output: str) -> None:
@@ -119,19 +164,25 @@ def _diagnose(spark: SparkSession, output: str) -> None:
     prediction.write_diagnostics(model, scored, output).show(truncate=False)
 
 
-def _score(spark: SparkSession, clean: str, deliveries: str, model: str, output: str) -> None:
+def _score(spark: SparkSession, clean: str, deliveries: str, model: str, output: str, date_formats: list[str]) -> None:
     """Score the orders that have delivered lines with a saved model."""
     new = distinct_deliveries(clean_lines(_deliveries(spark, deliveries)))
-    prediction.score_new_lines(_clean_lines(spark, clean, output), new, model, output)
+    prediction.score_new_lines(_clean_lines(spark, clean, output, date_formats), new, model, output)
 
 
 def _update(
-    spark: SparkSession, name: str, deliveries: str, output: str, booked: str | None, snapshot: str | None
+    spark: SparkSession,
+    name: str,
+    deliveries: str,
+    output: str,
+    booked: str | None,
+    snapshot: str | None,
+    date_formats: list[str],
 ) -> None:
     """Apply one increment of deliveries to a stored table."""
     stored = INCREMENTAL_TABLES[name](spark, output)
     if booked:
-        stored.initialize(_raw_lines(spark, booked, output))
+        stored.initialize(_raw_lines(spark, booked, output, date_formats))
     stored.apply(_deliveries(spark, deliveries))
     if snapshot:
         sinks.write_table(stored.read(), snapshot)
@@ -147,12 +198,13 @@ def _stream(
     every: str | None,
     files_per_batch: int,
     snapshot: str | None,
+    date_formats: list[str],
 ) -> None:
     """Keep a stored table current from a folder that deliveries arrive in."""
     if name != "scores":
         stored = LIVE_TABLES[name](spark, output)
     elif booked and model:
-        stored = live.LiveBasketScores(spark, output, _raw_lines(spark, booked, output), model)
+        stored = live.LiveBasketScores(spark, output, _raw_lines(spark, booked, output, date_formats), model)
     else:
         raise ValueError("The table 'scores' needs --booked and --model")
     stored.start(read_deliveries(spark, deliveries, files_per_batch), every).awaitTermination()
@@ -165,12 +217,13 @@ def _query(spark: SparkSession, name: str, data: str, output: str) -> None:
     sinks.write_table(named_queries()[name](spark, data), output)
 
 
-def _raw_lines(spark: SparkSession, path: str, output: str) -> DataFrame:
-    return load_lines(spark, path, RAW_LINE, files.join(output, REJECTED_RECORDS))
+def _raw_lines(spark: SparkSession, path: str, output: str, date_formats: list[str]) -> DataFrame:
+    return load_lines(spark, path, RAW_LINE, files.join(output, REJECTED_RECORDS), date_formats=date_formats)
 
 
-def _clean_lines(spark: SparkSession, path: str, output: str) -> DataFrame:
-    return load_lines(spark, path, CLEAN_LINE, files.join(output, CLEAN_REJECTED_RECORDS), reused=True)
+def _clean_lines(spark: SparkSession, path: str, output: str, date_formats: list[str]) -> DataFrame:
+    rejected_path = files.join(output, CLEAN_REJECTED_RECORDS)
+    return load_lines(spark, path, CLEAN_LINE, rejected_path, reused=True, date_formats=date_formats)
 
 
 def _deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -191,17 +244,26 @@ def _parser() -> argparse.ArgumentParser:
             menu = "\n".join(f"{name}: {choice.__doc__.splitlines()[0]}" for name, choice in choices.items())
             options.add_argument("name", choices=choices, metavar="name", help=menu)
         for argument in arguments.split():
-            options.add_argument(argument, **_ARGUMENTS[argument])
-
-    add("run", _run, "raw output --cutoff --trees")
-    add("clean", _clean, "raw output --drop-anonymous")
-    add("quality", _quality, "raw clean output")
-    add("business", _business, "clean output")
-    add("dataset", _dataset, "clean output --cutoff")
-    add("train", _train, "clean output --cutoff --trees --within-days")
+            if argument != "TREES":
+                options.add_argument(argument, **_ARGUMENTS[argument])
+                continue
+            for name, purpose in _TREE_SETTINGS.items():
+                default = getattr(DEFAULT_SETTINGS, name)
+                options.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default, help=purpose)
+
+    maintained = "deliveries output --booked --date-format --snapshot"
+    add("run", _run, "raw output --date-format --cutoff --cheap-below TREES")
+    add("import", _import, "raw output --date-format")
+    add("clean", _clean, "raw output --date-format --drop-anonymous")
+    add("quality", _quality, "raw clean output --date-format")
+    add("business", _business, "clean output --date-format")
+    add("dataset", _dataset, "clean output --date-format --cutoff --cheap-below")
+    add("train", _train, "clean output --date-format --cutoff --cheap-below --within-days TREES")
+    add("tune", _tune, "clean output --date-format --validation-start --cutoff")
     add("diagnose", _diagnose, "output")
-    add("score", _score, "clean deliveries model output")
-    add("update", _update, "deliveries output --booked --snapshot", INCREMENTAL_TABLES)
-    add("stream", _stream, "deliveries output --booked --model --every --files-per-batch --snapshot", LIVE_TABLES)
+    add("drift", _drift, "clean output --date-format --cutoff --cheap-below")
+    add("score", _score, "clean deliveries model output --date-format")
+    add("update", _update, maintained, INCREMENTAL_TABLES)
+    add("stream", _stream, f"{maintained} --model --every --files-per-batch", LIVE_TABLES)
     add("query", _query, "data output", named_queries())
     return parser

@@ -1,7 +1,7 @@
 """What all incrementally maintained tables share: each delivery takes effect exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.deliveries import distinct_deliveries
 from tillroll.runtime.scratch import materialize
-from tillroll.sources.store import Store
+from tillroll.sources.store import Layout, Store
 
 
 class IncrementalTable(ABC):
@@ -20,13 +20,12 @@ class IncrementalTable(ABC):
     repeated, overlap another or come out of order, also after a stop, and the result equals a full rebuild.
     """
 
-    # Key columns of the stored tables whose rows get replaced.
-    KEYS: ClassVar[Mapping[str, Sequence[str]]] = {}
+    LAYOUTS: ClassVar[Mapping[str, Layout]] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._store = Store(spark, folder, self.KEYS)
+        self._store = Store(spark, folder, self.LAYOUTS)
 
     def initialize(self, booked: DataFrame) -> None:
         """Store the result for the raw booked lines. Does nothing if the folder has been initialized before."""

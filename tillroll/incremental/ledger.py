@@ -7,6 +7,7 @@ from tillroll.functions.numbers import sum_or_zero
 from tillroll.incremental.base import IncrementalTable
 from tillroll.operators import sales
 from tillroll.schemas import CLEAN_LINE
+from tillroll.sources.store import Layout
 
 
 class CleanLines(IncrementalTable):
@@ -25,7 +26,7 @@ class CleanLines(IncrementalTable):
 class MonthlyFigures(IncrementalTable):
     """Revenue and return rate per month, with the ``revenue_change`` that deliveries have caused."""
 
-    KEYS = {"months": ["month_start"]}
+    LAYOUTS = {"months": Layout(["month_start"])}
 
     def read(self) -> DataFrame:
         return sales.reported(self._store.read("months")).select(

@@ -7,17 +7,22 @@ from tillroll.incremental.base import IncrementalTable
 from tillroll.ml.model import ReturnModel
 from tillroll.operators import baskets
 from tillroll.operators.features import with_features
-from tillroll.operators.frames import no_rows, union_all
+from tillroll.operators.frames import no_rows, one_row, union_all
 from tillroll.operators.history import HISTORY_COLUMNS, with_gaps, with_history
 from tillroll.operators.joins import Lookup
 from tillroll.runtime.scratch import materialize
 from tillroll.schemas import BASKET_KEYS
+from tillroll.sources.store import INVOICE_RANGE, Layout
+
+_BY_CUSTOMER = Layout(BASKET_KEYS, "customer_id")
 
 
 class Baskets(IncrementalTable):
     """The basket table. Beside each basket's totals it stores its products, to keep their count exact."""
 
-    KEYS = {"totals": BASKET_KEYS}
+    LAYOUTS = {"totals": Layout(BASKET_KEYS, INVOICE_RANGE), "products": Layout(locality=INVOICE_RANGE)}
+
+    _cheap_below: float = baskets.CHEAP_BELOW
 
     def read(self) -> DataFrame:
         return baskets.summarise_totals(self._store.read("totals"))
@@ -25,21 +30,21 @@ class Baskets(IncrementalTable):
     def _initial(self, lines: DataFrame) -> dict[str, DataFrame]:
         # Products are only ever looked up, so repeats among them do no harm and are not worth a shuffle.
         products = baskets.product_lines(lines).select(baskets.PRODUCT_KEYS)
-        return {"products": products, "totals": baskets.basket_totals(lines)}
+        return {"products": products, "totals": baskets.basket_totals(lines, self._cheap_below)}
 
     def _changes(self, lines: DataFrame) -> dict[str, DataFrame]:
         touched = Lookup.of_keys(lines, BASKET_KEYS)
         delivered = baskets.product_lines(lines).select(baskets.PRODUCT_KEYS).distinct()
         known = self._store.read("products", touched).distinct()
         products = materialize(delivered.join(known, baskets.PRODUCT_KEYS, "left_anti"))
-        totals = baskets.additions(lines, products).unionByName(self._store.read("totals", touched))
+        totals = baskets.additions(lines, products, self._cheap_below).unionByName(self._store.read("totals", touched))
         return {"products": products, "totals": baskets.merge_totals(totals)}
 
 
 class OrderHistory(IncrementalTable):
-    """Customer histories. A back-dated order shifts all later ones, so a touched customer's is redone whole."""
+    """Customer histories. A back-dated order shifts all later ones, so those are rewritten with it."""
 
-    KEYS = {"history": BASKET_KEYS}
+    LAYOUTS = {"history": _BY_CUSTOMER}
 
     def read(self) -> DataFrame:
         return self._store.read("history").select(HISTORY_COLUMNS)
@@ -49,20 +54,25 @@ class OrderHistory(IncrementalTable):
 
     def _changes(self, lines: DataFrame) -> dict[str, DataFrame]:
         touched = Lookup.of_keys(baskets.basket_lines(lines), ["customer_id"])
-        return self._initial(union_all([lines, self._store.read("history", touched)]))
+        stored = self._store.read("history", touched)
+        redone = with_history(baskets.basket_headers(union_all([lines, stored])))
+        return {"history": redone.subtract(stored.select(redone.columns))}
 
 
 class BasketScores(Baskets):
-    """The current prediction for every basket with a delivered line.
+    """The current prediction for every basket that has a delivered line and that the model applies to.
 
     A basket is scored again when it gains lines, and when another basket of its customer changes its recency.
+    Others keep their score, so the folder remembers its model and refuses another.
     """
 
-    KEYS = {**Baskets.KEYS, "scores": BASKET_KEYS}
+    LAYOUTS = {**Baskets.LAYOUTS, "times": _BY_CUSTOMER, "scores": _BY_CUSTOMER}
 
     def __init__(self, spark: SparkSession, folder: str, model: ReturnModel) -> None:
         super().__init__(spark, folder)
-        self._model = model
+        self._model, self._cheap_below = model, model.cheap_below
+        if self._store.has("scores") and not (self._store.has("model") and self._model_id() == model.trees.uid):
+            raise ValueError(f"{folder} holds the scores of another model; start a new folder for this one")
 
     def read(self) -> DataFrame:
         shown = ["abs_basket_size", "recency", "predicted_return", "prob_return"]
@@ -71,7 +81,12 @@ class BasketScores(Baskets):
     def _initial(self, lines: DataFrame) -> dict[str, DataFrame]:
         tables = super()._initial(lines)
         none_yet = baskets.summarise_totals(no_rows(self._spark, tables["totals"].schema))
-        return {**tables, "scores": self._score(none_yet.withColumn("gap_days", F.lit(None).cast("long")))}
+        return {
+            **tables,
+            "times": baskets.basket_headers(lines).drop("is_return"),
+            "scores": self._score(none_yet.withColumn("gap_days", F.lit(None).cast("long"))),
+            "model": one_row(self._spark, F.lit(self._model.trees.uid).alias("uid")),
+        }
 
     def _changes(self, lines: DataFrame) -> dict[str, DataFrame]:
         changes = super()._changes(lines)
@@ -81,9 +96,13 @@ class BasketScores(Baskets):
         scored = self._store.read("scores", customers).join(grown, BASKET_KEYS, "left_anti")
         gap = F.struct("gap_days")
         delivered = materialize(union_all([grown, scored.select(*grown.columns, gap.alias("scored_with"))]))
-        others = Lookup.of_keys(delivered, BASKET_KEYS).exclude(self._store.read("totals", customers))
+        others = Lookup.of_keys(delivered, BASKET_KEYS).exclude(self._store.read("times", customers))
         stale = with_gaps(delivered, others).where(~gap.eqNullSafe(F.col("scored_with"))).drop("scored_with")
-        return {**changes, "totals": totals, "scores": self._score(stale)}
+        times = totals.select(*BASKET_KEYS, "invoice_date")
+        return {**changes, "totals": totals, "times": times, "scores": self._score(stale)}
 
     def _score(self, timed_baskets: DataFrame) -> DataFrame:
-        return self._model.score(with_features(timed_baskets, self._model.usual_gap))
+        return self._model.score(with_features(timed_baskets, self._model.usual_gap).where(self._model.applies()))
+
+    def _model_id(self) -> str:
+        return self._store.read("model").first().uid

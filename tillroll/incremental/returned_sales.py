@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.incremental.base import IncrementalTable
 from tillroll.operators.joins import Lookup
 from tillroll.operators.returns import PURCHASE_KEYS, is_traceable, returned_sales
+from tillroll.sources.store import Layout
 
 _COLUMNS = ["delivery_id", "invoice_no", *PURCHASE_KEYS, "invoice_date"]
 
@@ -16,7 +17,11 @@ class ReturnedSales(IncrementalTable):
     Lines are identified by their ``delivery_id``, so booked lines take no part.
     """
 
-    KEYS = {"matches": ["delivery_id"]}
+    LAYOUTS = {
+        "sales": Layout(locality="customer_id"),
+        "returns": Layout(locality="customer_id"),
+        "matches": Layout(["delivery_id"], "customer_id"),
+    }
 
     def read(self) -> DataFrame:
         return self._store.read("matches")

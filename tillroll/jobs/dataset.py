@@ -1,5 +1,6 @@
 """The feature job: from clean lines to labelled training and test sets."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.jobs.cleaning import CLEAN_REJECTED_RECORDS
 from tillroll.operators import features, profiling
+from tillroll.operators.baskets import CHEAP_BELOW
 from tillroll.runtime import files
 from tillroll.schemas import CLEAN_LINE
 from tillroll.sources import sinks
@@ -28,15 +30,21 @@ class ModelDataset:
 
 
 def write_model_dataset(
-    spark: SparkSession, clean_path: str, output: str, cutoff: date = features.DEFAULT_CUTOFF
+    spark: SparkSession,
+    clean_path: str,
+    output: str,
+    cutoff: date = features.DEFAULT_CUTOFF,
+    cheap_below: float = CHEAP_BELOW,
+    date_formats: Sequence[str] = (),
 ) -> ModelDataset:
     """Publish ``train`` and ``test`` with their ``shapes`` and ``class_balance`` under ``output``.
 
     The lines are taken as delivered and not cleaned again. Features are computed before the split, because a
     test order's history includes training orders.
     """
-    lines = load_lines(spark, clean_path, CLEAN_LINE, files.join(output, CLEAN_REJECTED_RECORDS), reused=True)
-    train, test = features.split_by_time(features.order_features(lines), cutoff)
+    rejected_path = files.join(output, CLEAN_REJECTED_RECORDS)
+    lines = load_lines(spark, clean_path, CLEAN_LINE, rejected_path, reused=True, date_formats=date_formats)
+    train, test = features.split_by_time(features.order_features(lines, cheap_below), cutoff)
     columns = [
         "invoice_no",
         "customer_id",

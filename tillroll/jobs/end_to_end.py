@@ -1,17 +1,20 @@
 """From raw CSV files to exported predictions in one run, which picks up where an earlier one stopped."""
 
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs.cleaning import CLEAN_LINES, REJECTED_RECORDS
+from tillroll.jobs.intake import RAW_LINES
 from tillroll.jobs.prediction import MODEL, PREDICTIONS, publish_predictions
 from tillroll.jobs.quality_report import COMPARISON, write_comparison
 from tillroll.ml import experiments
 from tillroll.ml.model import DEFAULT_SETTINGS, ReturnModel, TreeSettings
+from tillroll.operators.baskets import CHEAP_BELOW
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.features import DEFAULT_CUTOFF, order_features
 from tillroll.runtime import files
@@ -19,7 +22,6 @@ from tillroll.schemas import PREDICTION, RAW_LINE
 from tillroll.sources import sinks
 from tillroll.sources.lines import load_lines
 
-RAW_LINES = "raw_lines"
 ORDERS = "order_features"
 
 log = logging.getLogger(__name__)
@@ -31,6 +33,8 @@ def run_end_to_end(
     output: str,
     cutoff: date = DEFAULT_CUTOFF,
     settings: TreeSettings = DEFAULT_SETTINGS,
+    cheap_below: float = CHEAP_BELOW,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Load, clean, compare, build features, train and predict; return the predictions as exported.
 
@@ -38,12 +42,12 @@ def run_end_to_end(
     it finished with the same input files, cutoff and settings; otherwise it runs again.
     """
     files.require(spark, raw_path, "raw lines")
-    run = _Stages(spark, raw_path, output, cutoff, settings)
+    run = _Stages(spark, raw_path, output, cutoff, settings, cheap_below, date_formats)
     stages = [
-        (run.load, {"input": _fingerprint(spark, raw_path)}),
+        (run.load, {"input": _fingerprint(spark, raw_path), "date_formats": list(date_formats)}),
         (run.clean, {}),
         (run.compare, {}),
-        (run.build_features, {}),
+        (run.build_features, {"cheap_below": cheap_below}),
         (run.train, {"cutoff": cutoff.isoformat(), **asdict(settings)}),
         (run.predict, {}),
     ]
@@ -69,9 +73,12 @@ class _Stages:
     output: str
     cutoff: date
     settings: TreeSettings
+    cheap_below: float
+    date_formats: Sequence[str]
 
     def load(self) -> None:
-        raw = load_lines(self.spark, self.raw_path, RAW_LINE, self._path(REJECTED_RECORDS))
+        rejected_path = self._path(REJECTED_RECORDS)
+        raw = load_lines(self.spark, self.raw_path, RAW_LINE, rejected_path, date_formats=self.date_formats)
         sinks.write_table(raw, self._path(RAW_LINES))
 
     def clean(self) -> None:
@@ -83,11 +90,11 @@ class _Stages:
 
     def build_features(self) -> None:
         # Cleaning the typed lines on the fly is cheaper than parsing the exported CSV.
-        sinks.write_table(order_features(clean_lines(self._read(RAW_LINES))), self._path(ORDERS))
+        sinks.write_table(order_features(clean_lines(self._read(RAW_LINES)), self.cheap_below), self._path(ORDERS))
 
     def train(self) -> None:
         experiment = experiments.learn_returns(self._read(ORDERS), self.cutoff, self.settings)
-        experiment.model.save(self.spark, self._path(MODEL))
+        replace(experiment.model, cheap_below=self.cheap_below).save(self.spark, self._path(MODEL))
 
     def predict(self) -> None:
         _, test = experiments.labelled_split(self._read(ORDERS), self.cutoff)

@@ -4,6 +4,7 @@ Each publishes under its ``output`` folder: ``predictions`` as CSV, ``roc_auc``
 Parquet and, if it trains, the ``model``. Each returns its predictions.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from tillroll.ml import experiments
 from tillroll.ml.model import DEFAULT_SETTINGS, ReturnModel, TreeSettings
 from tillroll.operators import evaluation
-from tillroll.operators.baskets import aggregate_baskets, basket_headers
+from tillroll.operators.baskets import CHEAP_BELOW, aggregate_baskets, basket_headers
 from tillroll.operators.features import DEFAULT_CUTOFF, order_features, return_label, with_features
 from tillroll.operators.history import with_gaps
 from tillroll.operators.joins import Lookup
-from tillroll.operators.returns import RETURN_HORIZON_DAYS, is_traceable, label_returned_within
+from tillroll.operators.returns import RETURN_HORIZON_DAYS, label_returned_within
 from tillroll.runtime import files
 from tillroll.runtime.scratch import materialize
 from tillroll.schemas import BASKET_KEYS, PREDICTION
@@ -27,10 +28,15 @@ PREDICTIONS = "predictions"
 
 
 def train_and_predict(
-    lines: DataFrame, output: str, cutoff: date = DEFAULT_CUTOFF, settings: TreeSettings = DEFAULT_SETTINGS
+    lines: DataFrame,
+    output: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    settings: TreeSettings = DEFAULT_SETTINGS,
+    cheap_below: float = CHEAP_BELOW,
 ) -> DataFrame:
     """Learn from the orders before the cutoff which orders are returns, and score all others."""
-    return _publish_experiment(experiments.learn_returns(order_features(lines), cutoff, settings), output)
+    experiment = experiments.learn_returns(order_features(lines, cheap_below), cutoff, settings)
+    return _publish_experiment(experiment, cheap_below, output)
 
 
 def predict_returns_within(
@@ -39,11 +45,12 @@ def predict_returns_within(
     cutoff: date = DEFAULT_CUTOFF,
     settings: TreeSettings = DEFAULT_SETTINGS,
     horizon_days: int = RETURN_HORIZON_DAYS,
+    cheap_below: float = CHEAP_BELOW,
 ) -> DataFrame:
     """Learn which sales a return follows within the horizon, and score the settled sales from the cutoff on."""
-    labels = label_returned_within(lines, horizon_days)
-    experiment = experiments.learn_returns_within(order_features(lines), labels, cutoff, settings, horizon_days)
-    return _publish_experiment(experiment, output)
+    orders, labels = order_features(lines, cheap_below), label_returned_within(lines, horizon_days)
+    experiment = experiments.learn_returns_within(orders, labels, cutoff, settings, horizon_days)
+    return _publish_experiment(experiment, cheap_below, output)
 
 
 def score_new_lines(booked: DataFrame, new: DataFrame, model_path: str, output: str) -> DataFrame:
@@ -57,12 +64,11 @@ def score_new_lines(booked: DataFrame, new: DataFrame, model_path: str, output:
     new = materialize(new.select(booked.columns))
     touched = Lookup.of_keys(new, BASKET_KEYS)
     others = basket_headers(touched.exclude(Lookup.of_keys(new, ["customer_id"]).filter(booked)))
-    baskets = with_gaps(aggregate_baskets(materialize(touched.filter(booked).unionByName(new))), others)
-    scored = model.score(with_features(baskets, model.usual_gap))
+    grown = aggregate_baskets(materialize(touched.filter(booked).unionByName(new)), model.cheap_below)
+    scored = model.score(with_features(with_gaps(grown, others), model.usual_gap).where(model.applies()))
     if model.horizon_days is None:
         return publish_predictions(scored.withColumn("true_return", return_label()), output)
-    sales = scored.where(is_traceable() & ~F.col("is_return"))
-    forecasts = materialize(sales.withColumn("true_return", F.lit(None).cast("int")))
+    forecasts = materialize(scored.withColumn("true_return", F.lit(None).cast("int")))
     sinks.export_predictions(forecasts, files.join(output, PREDICTIONS))
     return forecasts
 
@@ -105,6 +111,6 @@ def write_diagnostics(model: ReturnModel, scored: DataFrame, output: str) -> Dat
     )
 
 
-def _publish_experiment(experiment: experiments.Experiment, output: str) -> DataFrame:
-    experiment.model.save(experiment.test.sparkSession, files.join(output, MODEL))
+def _publish_experiment(experiment: experiments.Experiment, cheap_below: float, output: str) -> DataFrame:
+    replace(experiment.model, cheap_below=cheap_below).save(experiment.test.sparkSession, files.join(output, MODEL))
     return publish_predictions(experiment.test_scores().select(PREDICTION.names), output)

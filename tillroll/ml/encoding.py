@@ -1,46 +1,49 @@
 """Turning the features of a basket into the vector that Spark's trees read."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import sum_or_zero
+from tillroll.operators.joins import Lookup
+from tillroll.operators.windows import with_place
+
 # Spark's trees take no nulls. The features that can be null are never negative, so a split can isolate this.
 MISSING = -1.0
 
-# The trees keep statistics per category at every node. This is room for every country there is.
-MAX_COUNTRIES = 255
-
 
-@dataclass(frozen=True)
 class FeatureEncoder:
-    """The features in vector order, and the countries that are a category of their own, commonest first.
+    """The features in vector order, and a table that gives every ``country`` of the training ``baskets`` its ``code``.
 
-    Any other country is encoded as the commonest. Giving it a category without training rows would not be
-    neutral: Spark sends such a category to the side with more returns at every split on the country.
+    Only a country that training never saw is encoded as another, the commonest. Giving it a category without training
+    rows would not be neutral: Spark sends such a category to the side with more returns at every split on the country.
     """
 
-    features: list[str]
-    countries: list[str]
+    def __init__(self, features: Sequence[str], countries: DataFrame) -> None:
+        self.features = list(features)
+        self._codes = Lookup(countries.toDF("country", "_code", "_baskets"), ["country"])
+        self.categories, self.baskets = self._codes.table.agg(F.count("*"), sum_or_zero("_baskets")).first()
 
     @classmethod
-    def fit(cls, baskets: DataFrame, features: Sequence[str], min_baskets: int) -> "FeatureEncoder":
-        """Give a category to each country with at least ``min_baskets`` of the training baskets."""
-        counts = baskets.groupBy("country").count().where(F.col("count") >= min_baskets)
-        commonest = counts.orderBy(F.desc("count"), "country").take(MAX_COUNTRIES)
-        return cls(list(features), [row.country for row in commonest])
+    def fit(cls, baskets: DataFrame, features: Sequence[str]) -> "FeatureEncoder":
+        """Number all countries of the training baskets from 0, commonest first."""
+        ranked = with_place(baskets.groupBy("country").count(), [F.desc("count"), "country"])
+        return cls(features, ranked.select("country", F.col("place") - 1, "count"))
+
+    def countries(self) -> DataFrame:
+        """The table of ``country``, ``code`` and ``baskets``."""
+        return self._codes.table.toDF("country", "code", "baskets")
 
     def encode(self, baskets: DataFrame) -> DataFrame:
         """Add the vector ``features``."""
         inputs = [f"_{name}" for name in self.features]
-        numbers = baskets.select("*", *map(self._number, self.features))
+        numbers = self._codes.join(baskets, "left").select(*baskets.columns, *map(self._number, self.features))
         return VectorAssembler(inputCols=inputs, outputCol="features").transform(numbers).drop(*inputs)
 
     def _number(self, name: str) -> Column:
         if name != "country":
             return F.coalesce(F.col(name).cast("double"), F.lit(MISSING)).alias(f"_{name}")
-        position = F.array_position(F.lit(self.countries).cast("array<string>"), F.col(name))
-        unordered = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.countries), 1)}}
-        return F.greatest(position - 1, F.lit(0)).cast("double").alias(f"_{name}", metadata=unordered)
+        unordered = {"ml_attr": {"type": "nominal", "num_vals": max(self.categories, 1)}}
+        return F.coalesce("_code", F.lit(0)).cast("double").alias(f"_{name}", metadata=unordered)

@@ -112,6 +112,21 @@ def losses_by_round(experiment: Experiment) -> DataFrame:
     )
 
 
+def learning_curve(
+    orders: DataFrame, cutoff: date = DEFAULT_CUTOFF, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """``losses_by_round`` of ``learn_returns``. Without training baskets there is no model, and all losses are null."""
+    train, test = labelled_split(orders, cutoff)
+    if not train.isEmpty():
+        return losses_by_round(learn_returns(orders, cutoff, settings))
+    return orders.sparkSession.range(1, settings.trees + 1).select(
+        F.col("id").cast("int").alias("round_no"),
+        _count(0).alias("train_baskets"),
+        _count(test.count()).alias("test_baskets"),
+        *[F.lit(None).cast("double").alias(name) for name in ("train_loss", "test_loss")],
+    )
+
+
 def compare_signed_features(
     orders: DataFrame, cutoff: date = DEFAULT_CUTOFF, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -8,12 +8,14 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.ml.encoding import FeatureEncoder
+from tillroll.operators.baskets import CHEAP_BELOW
 from tillroll.operators.evaluation import with_predicted_class
 from tillroll.operators.features import MODEL_FEATURES
+from tillroll.operators.returns import is_traceable_sale
 from tillroll.runtime import files
 from tillroll.runtime.scratch import materialize
 from tillroll.schemas import BASKET_KEYS
@@ -34,6 +36,8 @@ class TreeSettings:
     seed: int = 42
     bins: int = 64
     min_leaf_rows: int = 10
+    # Every split on the country stores a set of categories, so training refuses more than this many.
+    category_limit: int = 10_000
 
 
 DEFAULT_SETTINGS = TreeSettings()
@@ -41,8 +45,9 @@ DEFAULT_SETTINGS = TreeSettings()
 
 @dataclass(frozen=True)
 class ReturnModel:
-    """Fitted trees, how features are encoded for them, and the ``usual_gap`` that filled unknown recencies.
+    """Fitted trees and their settings, with all it takes to give new baskets the same features.
 
+    ``usual_gap`` fills unknown recencies, and ``cheap_below`` is the price under which a line counts as cheap.
     Without ``horizon_days`` the model says whether a basket is a return; with them, whether a return will follow.
     """
 
@@ -50,6 +55,12 @@ class ReturnModel:
     encoder: FeatureEncoder
     usual_gap: float | None
     horizon_days: int | None = None
+    cheap_below: float = CHEAP_BELOW
+    settings: TreeSettings = DEFAULT_SETTINGS
+
+    def applies(self) -> Column:
+        """Whether a basket is of the kind that the model learned from: with a horizon, sales to known customers."""
+        return F.lit(True) if self.horizon_days is None else is_traceable_sale()
 
     def score(self, baskets: DataFrame) -> DataFrame:
         """Add ``prob_return`` and ``predicted_return``. Null features and unseen countries are scored too."""
@@ -76,13 +87,17 @@ class ReturnModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Make this the folder's current model. Until that is complete, ``load`` gives the one before."""
-        name = files.unique_name("trees")
-        self.trees.save(files.join(folder, name))
+        trees, countries = files.unique_name("trees"), files.unique_name("countries")
+        self.trees.save(files.join(folder, trees))
+        self.encoder.countries().write.parquet(files.join(folder, countries))
         note = {
-            "trees": name,
-            "encoder": asdict(self.encoder),
+            "trees": trees,
+            "countries": countries,
+            "features": self.encoder.features,
             "usual_gap": self.usual_gap,
             "horizon_days": self.horizon_days,
+            "cheap_below": self.cheap_below,
+            "settings": asdict(self.settings),
         }
         _versions(spark, folder).append(note)
 
@@ -92,8 +107,17 @@ class ReturnModel:
         note = _versions(spark, folder).latest()
         if note is None:
             raise FileNotFoundError(f"No model has been saved in {folder}")
+        if "countries" not in note:
+            raise ValueError(f"The model in {folder} is from a version that merged rare countries; train it again")
         trees = GBTClassificationModel.load(files.join(folder, note["trees"]))
-        return cls(trees, FeatureEncoder(**note["encoder"]), note["usual_gap"], note["horizon_days"])
+        encoder = FeatureEncoder(note["features"], spark.read.parquet(files.join(folder, note["countries"])))
+        settings = TreeSettings(**note["settings"])
+        return cls(trees, encoder, note["usual_gap"], note["horizon_days"], note["cheap_below"], settings)
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether the folder holds a complete model."""
+        return _versions(spark, folder).latest() is not None
 
 
 def train_model(
@@ -104,10 +128,11 @@ def train_model(
     usual_gap: float | None = None,
 ) -> ReturnModel:
     """Fit the classifier to all given baskets. Their order and partitioning do not affect the model."""
-    rows = baskets.count()
-    if rows == 0:
+    encoder = FeatureEncoder.fit(baskets, features)
+    if not encoder.baskets:
         raise ValueError("There are no training baskets; check the input and the cutoff")
-    encoder = FeatureEncoder.fit(baskets, features, min_baskets=settings.min_leaf_rows)
+    if encoder.categories > settings.category_limit:
+        raise ValueError(f"{encoder.categories} countries are more than the category limit, {settings.category_limit}")
     classifier = GBTClassifier(
         labelCol="true_return",
         maxIter=settings.trees,
@@ -116,13 +141,13 @@ def train_model(
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
         seed=settings.seed,
-        maxBins=max(settings.bins, len(encoder.countries)),
+        maxBins=max(settings.bins, encoder.categories),
         minInstancesPerNode=settings.min_leaf_rows,
     )
     # Spark samples rows by position, so positions are made a function of the keys and then checkpointed.
-    ordered = baskets.repartition(_task_count(rows), *BASKET_KEYS).sortWithinPartitions(BASKET_KEYS)
-    examples = materialize(encoder.encode(ordered).select("features", "true_return"))
-    return ReturnModel(classifier.fit(examples), encoder, usual_gap)
+    dealt = encoder.encode(baskets).repartition(_task_count(encoder.baskets), *BASKET_KEYS)
+    examples = materialize(dealt.sortWithinPartitions(BASKET_KEYS).select("features", "true_return"))
+    return ReturnModel(classifier.fit(examples), encoder, usual_gap, settings=settings)
 
 
 def _task_count(rows: int) -> int:

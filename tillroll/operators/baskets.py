@@ -4,6 +4,8 @@ Baskets are built from *totals* that can be merged in any order, so the batch, i
 share one definition.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tillroll.operators.frames import union_all
 from tillroll.operators.joins import lookup_join
 from tillroll.schemas import BASKET_KEYS, PRICE
 
+# A line is cheap if its unit price is strictly below this.
 CHEAP_BELOW = 1
 
 PRODUCT_KEYS = [*BASKET_KEYS, "stock_code"]
@@ -30,9 +33,9 @@ def basket_lines(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def aggregate_baskets(lines: DataFrame) -> DataFrame:
+def aggregate_baskets(lines: DataFrame, cheap_below: float = CHEAP_BELOW) -> DataFrame:
     """One row per basket with its size, prices, value, latest time and return flag."""
-    return summarise_totals(basket_totals(lines))
+    return summarise_totals(basket_totals(lines, cheap_below))
 
 
 def basket_headers(lines: DataFrame) -> DataFrame:
@@ -40,14 +43,16 @@ def basket_headers(lines: DataFrame) -> DataFrame:
     return basket_lines(lines).groupBy(BASKET_KEYS).agg(*_header())
 
 
-def basket_totals(lines: DataFrame, lines_per_shard: int = LINES_PER_SHARD) -> DataFrame:
+def basket_totals(
+    lines: DataFrame, cheap_below: float = CHEAP_BELOW, lines_per_shard: int = LINES_PER_SHARD
+) -> DataFrame:
     """The totals of each basket from all of its lines.
 
     Gathering a basket's products in a set shuffles one row per basket where ``count_distinct`` shuffles one
     per line. To keep every set small, huge invoices are first split by product into shards, whose counts add
     up. Their size is estimated from a sample, which decides only how the work is spread, never the result.
     """
-    totals = _line_totals(lines)
+    totals = _line_totals(lines, cheap_below)
     products = F.size(F.collect_set("stock_code")).cast("long").alias("unique_products")
     huge_invoices = (
         totals.select("invoice_no")
@@ -68,10 +73,10 @@ def product_lines(lines: DataFrame) -> DataFrame:
     return basket_lines(lines).where(F.col("stock_code").isNotNull())
 
 
-def additions(new_lines: DataFrame, new_products: DataFrame) -> DataFrame:
+def additions(new_lines: DataFrame, new_products: DataFrame, cheap_below: float = CHEAP_BELOW) -> DataFrame:
     """Unmerged totals for further lines, and for the products that their baskets did not have before."""
     products = new_products.select(*BASKET_KEYS, F.lit(1).alias("unique_products"))
-    return union_all([_line_totals(new_lines).drop("stock_code"), products])
+    return union_all([_line_totals(new_lines, cheap_below).drop("stock_code"), products])
 
 
 def merge_totals(totals: DataFrame) -> DataFrame:
@@ -98,13 +103,13 @@ def summarise_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def _line_totals(lines: DataFrame) -> DataFrame:
+def _line_totals(lines: DataFrame, cheap_below: float) -> DataFrame:
     price = F.col("unit_price")
     return basket_lines(lines).select(
         *PRODUCT_KEYS,
         F.lit(1).alias("line_count"),
         price.isNotNull().cast("int").alias("priced_lines"),
-        (price < CHEAP_BELOW).cast("int").alias("cheap_lines"),
+        (price < F.lit(Decimal(str(cheap_below)))).cast("int").alias("cheap_lines"),
         F.col("quantity").alias("basket_size"),
         price.alias("price_sum"),
         F.col("total_price").alias("total_value"),

@@ -5,15 +5,16 @@ The reports read *customer totals*, in which spend is still an exact decimal.
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import days, whole_days_between
+from tillroll.functions.dates import days, month_start, whole_days_between
 from tillroll.functions.numbers import percent, sum_or_zero
 from tillroll.operators import quantiles
 from tillroll.operators.frames import long_values, union_all
 from tillroll.operators.sketches import estimate_quantiles
 from tillroll.runtime.scratch import materialize
+from tillroll.schemas import ANONYMOUS
 
 IDLE_AFTER_DAYS = 300
 OCCASIONAL_ORDERS = (1, 2)
@@ -99,6 +100,27 @@ def frequency_profile(totals: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Per month of a first sale and ``months_since``: how many of those customers bought, and their net revenue.
+
+    Anonymous and undated lines, customers who never bought, and returns before the first sale's month are left out.
+    """
+    month, cohort = F.col("month"), F.col("cohort_month")
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return (
+        lines.where(F.isnotnull("invoice_date") & (F.col("customer_id") != ANONYMOUS))
+        .groupBy("customer_id", month_start(F.col("invoice_date")).alias("month"))
+        .agg(F.bool_or(~F.col("is_return")).alias("bought"), F.sum("total_price").alias("spend"))
+        .withColumn("cohort_month", F.min(F.when(F.col("bought"), month)).over(Window.partitionBy("customer_id")))
+        .where(month >= cohort)
+        .groupBy("cohort_month", F.months_between(month, cohort).cast("int").alias("months_since"))
+        .agg(F.count_if("bought").alias("active_customers"), sum_or_zero("spend").cast("double").alias("revenue"))
+        .withColumn("cohort_size", size)
+        .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+        .select("cohort_month", "months_since", "cohort_size", "active_customers", "retention", "revenue")
+    )
+
+
 def with_segment(totals: DataFrame) -> DataFrame:
     """Add ``segment``: Low, Medium or High by exact, right-closed tertiles. Equal spenders stay together."""
     totals = materialize(totals)

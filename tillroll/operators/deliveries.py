@@ -25,14 +25,20 @@ def first_sightings(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def split_by_arrival(deliveries: DataFrame, parts: int) -> list[DataFrame]:
-    """Cut a backlog into increments that cover equal spans of ``received_at``, earliest first."""
-    received = F.col("received_at")
-    first, last = deliveries.agg(F.min(received), F.max(received)).first()
+    """Cut a backlog into increments that cover equal spans of ``received_at``, earliest first.
+
+    If everything arrived at the same moment, they cover equal spans of ``delivery_id``.
+    """
+    extremes = [extreme(name) for name in ("received_at", "delivery_id") for extreme in (F.min, F.max)]
+    first, last, lowest, highest = deliveries.agg(*extremes).first()
     if first is None:
         return []
     increments, rest = [], deliveries
     for number in range(1, parts):
-        is_due = received < wall_clock(first + (last - first) * number / parts)
+        if first < last:
+            is_due = F.col("received_at") <= wall_clock(first + (last - first) * number // parts)
+        else:
+            is_due = F.col("delivery_id") <= lowest + (highest - lowest) * number // parts
         increments.append(rest.where(is_due))
         rest = deliveries.where(~is_due)
     return [*increments, rest]

@@ -39,6 +39,23 @@ def with_predicted_class(scored: DataFrame) -> DataFrame:
     return scored.withColumn("predicted_return", predicts_return().cast("int"))
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted against observed return shares in right-closed bands of the score, numbered from 0.
+
+    Here no row is left out: a score that is no probability is counted in band -1, which has no mean and no error.
+    """
+    score, outcome = F.col("prob_return"), is_positive().cast("int")
+    probability = F.when(score.between(0, 1), score)
+    band = sum(((probability > edge / bands).cast("int") for edge in range(1, bands + 1)), F.lit(0))
+    return scored.groupBy(F.coalesce(band, F.lit(-1)).alias("band")).agg(
+        F.count("*").alias("order_count"),
+        F.sum(outcome).alias("positives"),
+        F.avg(outcome).alias("observed_share"),
+        F.avg(probability).alias("mean_score"),
+        F.avg((probability - outcome) * (probability - outcome)).alias("brier_score"),
+    )
+
+
 def confusion_counts(scored: DataFrame) -> DataFrame:
     """One row of ``tn``, ``fp``, ``fn`` and ``tp``."""
     actual, predicted = is_positive(), predicts_return()

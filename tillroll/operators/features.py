@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import is_before
-from tillroll.operators.baskets import aggregate_baskets
+from tillroll.operators.baskets import CHEAP_BELOW, aggregate_baskets
 from tillroll.operators.frames import record
 from tillroll.operators.history import median_gap, with_history
 from tillroll.operators.joins import lookup_join
@@ -65,13 +65,13 @@ ORDER_COLUMNS = [
 _SATURDAY = 5
 
 
-def order_features(lines: DataFrame) -> DataFrame:
+def order_features(lines: DataFrame, cheap_below: float = CHEAP_BELOW) -> DataFrame:
     """One row per basket of clean lines with all ``ORDER_COLUMNS``, and ``gap_days``.
 
     ``recency`` is ``gap_days`` with unknown gaps set to the median. The history is checkpointed, so the result
     is cheap to use many times.
     """
-    history = materialize(with_history(aggregate_baskets(lines)))
+    history = materialize(with_history(aggregate_baskets(lines, cheap_below)))
     return with_features(history, median_gap(history)).select(*ORDER_COLUMNS, "gap_days")
 
 

@@ -11,6 +11,7 @@ from tillroll.functions.dates import days, whole_days_between
 from tillroll.operators.baskets import basket_lines
 from tillroll.operators.joins import Lookup, as_of_join, lookup_join
 from tillroll.operators.windows import group_sum, sliced_window, sum_before
+from tillroll.runtime.scratch import materialize
 from tillroll.schemas import ANONYMOUS, BASKET_KEYS
 
 RETURN_HORIZON_DAYS = 30
@@ -24,21 +25,26 @@ def is_traceable() -> Column:
     return F.col("invoice_no").isNotNull() & (F.col("customer_id") != ANONYMOUS)
 
 
+def is_traceable_sale() -> Column:
+    """Whether a clean line or a basket is a sale that a return could be linked to."""
+    return is_traceable() & ~F.col("is_return")
+
+
 def match_returns_to_sales(lines: DataFrame) -> DataFrame:
     """Every traceable return line with the customer's latest earlier sale of the product and the delay.
 
     Of simultaneous sales the lowest invoice number wins. A sale can serve any number of returns.
     """
-    sales, returns = _sales_and_returns(lines)
-    candidates = _of_returned_products(sales.select(*_MOMENT, "invoice_no"), returns)
+    own = ["invoice_no", "customer_id", "stock_code", "quantity", "invoice_date"]
+    returns = materialize(lines.where(_is_traceable_return()).select(own))
+    candidates = _of_returned_products(lines.where(is_traceable_sale()).select(*_MOMENT, "invoice_no"), returns)
     matches = as_of_join(returns.select(_MOMENT), candidates, PURCHASE_KEYS, "invoice_date").select(
         *_MOMENT,
         F.col("match.invoice_no").alias("sale_invoice_no"),
         F.col("match.invoice_date").alias("sale_date"),
     )
-    own = ["invoice_no", "customer_id", "stock_code", "quantity", "invoice_date"]
     delay = whole_days_between(F.col("sale_date"), F.col("invoice_date"))
-    return lookup_join(returns.select(own), matches, _MOMENT, "left").select(
+    return lookup_join(returns, matches, _MOMENT, "left").select(
         *own, "sale_invoice_no", "sale_date", delay.alias("delay_days")
     )
 
@@ -65,10 +71,12 @@ def label_returned_within(lines: DataFrame, horizon_days: int = RETURN_HORIZON_D
     The label is null while the horizon runs past the end of the data, even if a return is already known:
     labelling only the early returns of those sales would bias a model.
     """
-    sales, returns = _sales_and_returns(lines)
-    sales = basket_lines(sales).select(*BASKET_KEYS, "stock_code", "invoice_date")
+    # One pass yields the moments of all returns and, from a group without keys for all other lines, the last date.
+    moment = [F.when(_is_traceable_return(), F.col(name)).alias(name) for name in _MOMENT]
+    returns = materialize(lines.groupBy(moment).agg(F.max("invoice_date").alias("latest")))
+    sales = basket_lines(lines.where(is_traceable_sale())).select(*BASKET_KEYS, "stock_code", "invoice_date")
     returned = returned_sales(_of_returned_products(sales, returns), returns, horizon_days)
-    end_of_data = lines.agg(F.max("invoice_date")).scalar()
+    end_of_data = returns.agg(F.max("latest")).scalar()
     is_settled = F.col("invoice_date") + days(horizon_days) <= end_of_data
     return (
         sales.withColumn("returned", F.lit(0))
@@ -79,9 +87,67 @@ def label_returned_within(lines: DataFrame, horizon_days: int = RETURN_HORIZON_D
     )
 
 
-def _sales_and_returns(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    traceable = lines.where(is_traceable())
-    return traceable.where(~F.col("is_return")), traceable.where("is_return")
+def cancelled_orders(lines: DataFrame) -> DataFrame:
+    """The sales that a later credit note of their customer and country takes back in full, with the first such note.
+
+    A credit note mirrors a sale if it has the opposite quantity of every product at every price. It points to the
+    latest earlier sale that it mirrors; ties in time go to the lowest invoice number. Anonymous and undated baskets,
+    and those with a line that lacks its product or quantity, take no part.
+    """
+    baskets = materialize(_basket_contents(lines))
+    keys = ["customer_id", "country", "content"]
+    credits = baskets.where("is_return").select(*keys, "invoice_date", "invoice_no")
+    sales = baskets.where("NOT is_return").select(*credits.columns, "basket_size", "total_value")
+    return (
+        as_of_join(credits, sales, keys, "invoice_date")
+        .dropna(subset="match")
+        .groupBy("customer_id", "country", "match")
+        .agg(F.min(F.struct("invoice_date", "invoice_no")).alias("credit"))
+        .select(
+            "match.invoice_no",
+            "customer_id",
+            "country",
+            "match.invoice_date",
+            "match.basket_size",
+            "match.total_value",
+            F.col("credit.invoice_no").alias("credit_invoice_no"),
+            F.col("credit.invoice_date").alias("credit_date"),
+        )
+    )
+
+
+def _basket_contents(lines: DataFrame) -> DataFrame:
+    """The baskets whose every item goes the way of the invoice, with a 128-bit fingerprint of the unsigned items.
+
+    Fingerprints of items combine in any order, so no basket is ever gathered in one place.
+    """
+    items = (
+        basket_lines(lines.where(is_traceable()))
+        .groupBy(*BASKET_KEYS, "is_return", "stock_code", "unit_price")
+        .agg(
+            F.sum("quantity").alias("units"),
+            F.sum("total_price").alias("value"),
+            F.max("invoice_date").alias("invoice_date"),
+            F.bool_and(F.isnotnull("stock_code") & F.isnotnull("quantity")).alias("complete"),
+        )
+    )
+    units = F.when(F.col("is_return"), -F.col("units")).otherwise(F.col("units"))
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "stock_code", "unit_price", units)) for half in range(2)]
+    return (
+        items.groupBy(*BASKET_KEYS, "is_return")
+        .agg(
+            F.array(*halves).alias("content"),
+            F.max("invoice_date").alias("invoice_date"),
+            F.sum("units").alias("basket_size"),
+            F.sum("value").cast("double").alias("total_value"),
+            F.bool_and(F.col("complete") & (units > 0)).alias("plain"),
+        )
+        .where("plain")
+    )
+
+
+def _is_traceable_return() -> Column:
+    return is_traceable() & F.col("is_return")
 
 
 def _of_returned_products(sales: DataFrame, returns: DataFrame) -> DataFrame:

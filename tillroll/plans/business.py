@@ -9,9 +9,10 @@ from tillroll.plans.inputs import clean_ledger
 from tillroll.runtime.scratch import new_folder
 
 
-def business_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store all tables of the dashboard and return the main figure of each of their rows."""
-    return headline_figures(write_business_report(clean_ledger(spark, data_dir), new_folder(spark, "business_report")))
+    output = output or new_folder(spark, "business_report")
+    return headline_figures(write_business_report(clean_ledger(spark, data_dir), output))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +75,11 @@ def order_frequency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.frequency_profile(_customers(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy again in later months, and what they spend net of returns."""
+    return customers.cohort_retention(clean_ledger(spark, data_dir))
+
+
 def monetary_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's segment by exact tertiles of net spend."""
     segmented = customers.with_segment(_customers(spark, data_dir).select("customer_id", "monetary"))

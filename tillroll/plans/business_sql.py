@@ -103,3 +103,13 @@ BUSINESS_REPORT = f"""
     UNION ALL SELECT 'top_sold_products', description, units FROM ({TOP_SOLD_PRODUCTS})
     UNION ALL SELECT 'top_returned_products', description, units FROM ({TOP_RETURNED_PRODUCTS})
     UNION ALL SELECT 'monetary_segments', segment, count(*) FROM {_SEGMENTED} GROUP BY segment"""
+
+CUSTOMER_COHORT_RETENTION = f"""
+    WITH lines AS (SELECT *, {MONTH} FROM {_DATED} WHERE customer_id <> 'Anonymous'),
+    cohorts AS (
+        SELECT customer_id, min(month_start) AS cohort_month, count(*) OVER (PARTITION BY min(month_start)) AS size
+        FROM lines WHERE NOT is_return GROUP BY customer_id)
+    SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since, size AS cohort_size,
+           count(DISTINCT customer_id) FILTER (NOT is_return) AS active_customers,
+           active_customers / size AS retention, {REVENUE}
+    FROM lines JOIN cohorts USING (customer_id) WHERE month_start >= cohort_month GROUP BY 1, 2, 3"""

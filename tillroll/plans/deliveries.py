@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.incremental.base import IncrementalTable
 from tillroll.incremental.ledger import CleanLines, MonthlyFigures
 from tillroll.incremental.orders import Baskets, OrderHistory
-from tillroll.ml.model import DEFAULT_SETTINGS, TreeSettings
+from tillroll.jobs.prediction import MODEL
+from tillroll.ml.model import DEFAULT_SETTINGS, ReturnModel, TreeSettings
 from tillroll.operators.deliveries import split_by_arrival
-from tillroll.plans.inputs import save_ledger_model
+from tillroll.plans.inputs import ledger_experiment
+from tillroll.runtime import files
 from tillroll.runtime.scratch import new_folder
 from tillroll.sources.tables import INVOICE_LINES, LINE_DELIVERIES
 from tillroll.streaming import tables as live
@@ -16,63 +18,66 @@ from tillroll.streaming.base import read_deliveries
 INCREMENTS = 2
 
 
-def merge_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_delivered_lines(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The stored clean lines after merging all deliveries; a resent delivery never doubles a line."""
-    return _absorb_backlog(CleanLines(spark, new_folder(spark, "clean_lines")), spark, data_dir)
+    return _absorb_backlog(CleanLines(spark, output or new_folder(spark, "clean_lines")), spark, data_dir)
 
 
-def upsert_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_baskets(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The stored baskets after inserting delivered invoices and completing old ones."""
-    return _absorb_backlog(Baskets(spark, new_folder(spark, "baskets")), spark, data_dir)
+    return _absorb_backlog(Baskets(spark, output or new_folder(spark, "baskets")), spark, data_dir)
 
 
-def refresh_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_order_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The stored customer histories after fitting in new and back-dated orders."""
-    return _absorb_backlog(OrderHistory(spark, new_folder(spark, "order_history")), spark, data_dir)
+    return _absorb_backlog(OrderHistory(spark, output or new_folder(spark, "order_history")), spark, data_dir)
 
 
-def refresh_monthly_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_monthly_figures(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The stored monthly figures, restated for late lines, with how much each month's revenue moved."""
-    return _absorb_backlog(MonthlyFigures(spark, new_folder(spark, "monthly_figures")), spark, data_dir)
+    return _absorb_backlog(MonthlyFigures(spark, output or new_folder(spark, "monthly_figures")), spark, data_dir)
 
 
-def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_lines(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Delivered lines, cleaned as they arrive and appended exactly once."""
-    return live.LiveCleanLines(spark, new_folder(spark, "live_lines")).catch_up(_stream(spark, data_dir))
+    return live.LiveCleanLines(spark, output or new_folder(spark, "live_lines")).catch_up(_stream(spark, data_dir))
 
 
-def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_counters(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The defects of incoming lines per day of arrival."""
-    return live.LiveQualityCounters(spark, new_folder(spark, "live_quality")).catch_up(_stream(spark, data_dir))
+    output = output or new_folder(spark, "live_quality")
+    return live.LiveQualityCounters(spark, output).catch_up(_stream(spark, data_dir))
 
 
-def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_sales(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Weekly revenue and return rate of delivered lines, with old weeks corrected by late ones."""
-    return live.LiveWeeklySales(spark, new_folder(spark, "live_weeks")).catch_up(_stream(spark, data_dir))
+    return live.LiveWeeklySales(spark, output or new_folder(spark, "live_weeks")).catch_up(_stream(spark, data_dir))
 
 
-def stream_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_baskets(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Orders assembled from delivered lines."""
-    return live.LiveBaskets(spark, new_folder(spark, "live_baskets")).catch_up(_stream(spark, data_dir))
+    return live.LiveBaskets(spark, output or new_folder(spark, "live_baskets")).catch_up(_stream(spark, data_dir))
 
 
-def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_rfm(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Each customer's recency, frequency and spend over the delivered lines."""
-    return live.LiveCustomerRfm(spark, new_folder(spark, "live_rfm")).catch_up(_stream(spark, data_dir))
+    return live.LiveCustomerRfm(spark, output or new_folder(spark, "live_rfm")).catch_up(_stream(spark, data_dir))
 
 
-def stream_returned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_returned_sales(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Delivered sale lines that a delivered return follows within 30 days."""
-    return live.LiveReturnedSales(spark, new_folder(spark, "live_returns")).catch_up(_stream(spark, data_dir))
+    return live.LiveReturnedSales(spark, output or new_folder(spark, "live_returns")).catch_up(_stream(spark, data_dir))
 
 
 def stream_score_baskets(
-    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS, output: str | None = None
 ) -> DataFrame:
-    """Current predictions for delivered orders, from a model that is fitted to the ledger and saved first."""
-    booked = INVOICE_LINES.read(spark, data_dir)
-    model_path = save_ledger_model(spark, data_dir, settings)
-    scores = live.LiveBasketScores(spark, new_folder(spark, "live_scores"), booked, model_path)
+    """Current predictions for delivered orders, from the output's model, which a first run fits to the ledger."""
+    output = output or new_folder(spark, "live_scores")
+    model_path = files.join(output, MODEL)
+    if not ReturnModel.is_saved(spark, model_path):
+        ledger_experiment(spark, data_dir, settings).model.save(spark, model_path)
+    scores = live.LiveBasketScores(spark, output, INVOICE_LINES.read(spark, data_dir), model_path)
     return scores.catch_up(_stream(spark, data_dir))
 
 

@@ -59,10 +59,15 @@ def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return binned_evaluation.approx_roc_curve(SCORED_ORDERS.read(spark, data_dir))
 
 
-def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed return shares in ten bands, to see whether scores can be read as probabilities."""
+    return evaluation.calibration(SCORED_ORDERS.read(spark, data_dir))
+
+
+def export_predictions_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Turn the scores into classes, export them as CSV and return the export as read back."""
     predictions = evaluation.with_predicted_class(SCORED_ORDERS.read(spark, data_dir))
-    return sinks.export_predictions(predictions, new_folder(spark, PREDICTIONS))
+    return sinks.export_predictions(predictions, output or new_folder(spark, PREDICTIONS))
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:

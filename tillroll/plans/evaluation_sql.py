@@ -95,3 +95,12 @@ EVALUATION_BY_COUNTRY = f"""
 EXPORT_PREDICTIONS_CSV = f"""
     SELECT {KEYS}, true_return, (prob_return > 0.5 AND {_IS_NUMBER})::INT AS predicted_return, prob_return
     FROM scored_orders"""
+
+SCORE_CALIBRATION = f"""
+    SELECT if(score IS NULL, -1, len([edge FOR edge IN range(1, 10) IF score > edge / 10]))::INT AS band,
+           count(*) AS order_count, sum(outcome)::BIGINT AS positives, avg(outcome) AS observed_share,
+           avg(score) AS mean_score, avg((score - outcome) ** 2) AS brier_score
+    FROM (SELECT if({_IS_NUMBER} AND prob_return BETWEEN 0 AND 1, prob_return, NULL) AS score,
+                 (true_return = 1)::INT AS outcome
+          FROM scored_orders)
+    GROUP BY 1"""

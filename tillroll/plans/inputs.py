@@ -6,7 +6,6 @@ from tillroll.ml.experiments import Experiment, learn_returns
 from tillroll.ml.model import TreeSettings
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.features import order_features
-from tillroll.runtime.scratch import new_folder
 from tillroll.sources.tables import INVOICE_LINES
 
 
@@ -29,10 +28,3 @@ def ledger_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_experiment(spark: SparkSession, data_dir: str, settings: TreeSettings) -> Experiment:
     """The return classifier, fitted to the booked orders before the default cutoff."""
     return learn_returns(ledger_orders(spark, data_dir), settings=settings)
-
-
-def save_ledger_model(spark: SparkSession, data_dir: str, settings: TreeSettings) -> str:
-    """Save the model of ``ledger_experiment`` and return where."""
-    folder = new_folder(spark, "model")
-    ledger_experiment(spark, data_dir, settings).model.save(spark, folder)
-    return folder

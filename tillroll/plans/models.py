@@ -3,50 +3,54 @@
 Each query fits the models it needs. Fitting is repeatable, so they all describe the same model.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import prediction
 from tillroll.jobs.end_to_end import run_end_to_end
+from tillroll.jobs.tuning import CANDIDATES, Candidate, tune_model
 from tillroll.ml import experiments
 from tillroll.ml.model import DEFAULT_SETTINGS, TreeSettings
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.deliveries import distinct_deliveries
-from tillroll.plans.inputs import clean_ledger, ledger_experiment, ledger_orders, save_ledger_model
+from tillroll.plans.inputs import clean_ledger, ledger_experiment, ledger_orders
+from tillroll.runtime import files
 from tillroll.runtime.scratch import new_folder
 from tillroll.schemas import BASKET_KEYS
 from tillroll.sources.tables import LINE_DELIVERIES, RAW_CSV_RECORDS
 
 
 def train_and_predict_returns(
-    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS, output: str | None = None
 ) -> DataFrame:
     """Train on the orders before the cutoff, then score, evaluate and export all later ones."""
-    output = new_folder(spark, "return_model")
+    output = output or new_folder(spark, "return_model")
     return prediction.train_and_predict(clean_ledger(spark, data_dir), output, settings=settings)
 
 
 def predict_return_within_30_days(
-    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS, output: str | None = None
 ) -> DataFrame:
     """Predict for each later sale whether one of its products will come back within 30 days."""
-    output = new_folder(spark, "return_horizon_model")
+    output = output or new_folder(spark, "return_horizon_model")
     return prediction.predict_returns_within(clean_ledger(spark, data_dir), output, settings=settings)
 
 
 def returns_end_to_end(
-    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS, output: str | None = None
 ) -> DataFrame:
     """Go from the raw CSV files to exported predictions in one resumable run."""
-    output = new_folder(spark, "end_to_end")
+    output = output or new_folder(spark, "end_to_end")
     return run_end_to_end(spark, RAW_CSV_RECORDS.path(data_dir), output, settings=settings)
 
 
 def model_diagnostics(
-    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS, output: str | None = None
 ) -> DataFrame:
     """Store the tables behind the model's four charts and return one row that sums them up."""
     experiment = ledger_experiment(spark, data_dir, settings)
-    output = new_folder(spark, "diagnostics")
+    output = output or new_folder(spark, "diagnostics")
     return prediction.write_diagnostics(experiment.model, experiment.test_scores(), output)
 
 
@@ -61,7 +65,7 @@ def boosting_round_losses(
     spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Training and test loss after each boosting round, to see whether the model converges or overfits."""
-    return experiments.losses_by_round(ledger_experiment(spark, data_dir, settings))
+    return experiments.learning_curve(ledger_orders(spark, data_dir), settings=settings)
 
 
 def leakage_model_comparison(
@@ -78,13 +82,21 @@ def rolling_cutoff_backtest(
     return experiments.backtest(ledger_orders(spark, data_dir), settings=settings)
 
 
+def tune_return_model(
+    spark: SparkSession, data_dir: str, *, candidates: Sequence[Candidate] = CANDIDATES, output: str | None = None
+) -> DataFrame:
+    """Compare tree settings and cheap-price thresholds on September, then refit, test and save the best."""
+    return tune_model(clean_ledger(spark, data_dir), output or new_folder(spark, "tuning"), candidates)
+
+
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEFAULT_SETTINGS, output: str | None = None
 ) -> DataFrame:
     """Save a model fitted to the ledger, load it again and score the orders that have delivered lines."""
     delivered = distinct_deliveries(clean_lines(LINE_DELIVERIES.read(spark, data_dir)))
-    model_path = save_ledger_model(spark, data_dir, settings)
-    output = new_folder(spark, "new_scores")
+    output = output or new_folder(spark, "new_scores")
+    model_path = files.join(output, prediction.MODEL)
+    ledger_experiment(spark, data_dir, settings).model.save(spark, model_path)
     return prediction.score_new_lines(clean_ledger(spark, data_dir), delivered, model_path, output).select(
         *BASKET_KEYS, "abs_basket_size", "recency", "true_return", "predicted_return", "prob_return"
     )

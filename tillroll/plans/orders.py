@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.dataset import write_model_dataset
+from tillroll.jobs.monitoring import write_drift_report
 from tillroll.operators import baskets, evaluation, features, history, profiling, returns
 from tillroll.operators.features import DEFAULT_CUTOFF, MODEL_FEATURES, ORDER_COLUMNS, SIGNED_FEATURES
 from tillroll.plans.inputs import clean_ledger, ledger_orders, raw_and_clean
@@ -16,9 +17,10 @@ def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_orders(spark, data_dir).select(ORDER_COLUMNS)
 
 
-def build_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_model_dataset(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store training and test sets made from the handed-over clean CSV files, and return both as one table."""
-    return write_model_dataset(spark, CLEAN_CSV_RECORDS.path(data_dir), new_folder(spark, "model_dataset")).flattened()
+    output = output or new_folder(spark, "model_dataset")
+    return write_model_dataset(spark, CLEAN_CSV_RECORDS.path(data_dir), output).flattened()
 
 
 def aggregate_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +102,15 @@ def return_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.delay_profile(match_returns_to_sales(spark, data_dir))
 
 
+def cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that a credit note takes back in full, which inflate both best sellers and returns."""
+    return returns.cancelled_orders(clean_ledger(spark, data_dir))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Store and return how far each model feature has moved from the training orders, month by month."""
+    return write_drift_report(clean_ledger(spark, data_dir), output or new_folder(spark, "feature_drift"))
+
+
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.basket_headers(clean_ledger(spark, data_dir))

@@ -159,3 +159,48 @@ RETURN_DELAY_PROFILE = f"""
     FROM (SELECT delay_days, cume_dist() OVER (ORDER BY delay_days) AS share
           FROM ({MATCH_RETURNS_TO_SALES}) WHERE delay_days IS NOT NULL)
     GROUP BY delay_days"""
+
+CANCELLED_ORDERS = f"""
+    WITH contents AS (
+        SELECT {KEYS}, min(units) AS least, max(units) AS most,
+               list((stock_code, unit_price, abs(units)) ORDER BY stock_code, unit_price) AS content
+        FROM (SELECT {KEYS}, stock_code, unit_price, sum(quantity) AS units, count(quantity) = count(*) AS counted
+              FROM {_TRACEABLE} GROUP BY {KEYS}, stock_code, unit_price)
+        GROUP BY {KEYS} HAVING bool_and(counted AND stock_code IS NOT NULL)),
+    orders AS MATERIALIZED (FROM {baskets(CLEAN)} JOIN contents USING ({KEYS})),
+    pointed AS (
+        SELECT s.invoice_no, customer_id, country, s.invoice_date, s.basket_size, s.total_value,
+               c.invoice_no AS credit_invoice_no, c.invoice_date AS credit_date
+        FROM orders s JOIN orders c USING (customer_id, country, content)
+        WHERE NOT s.is_return AND s.least > 0 AND c.is_return AND c.most < 0 AND s.invoice_date < c.invoice_date
+        QUALIFY row_number() OVER (
+            PARTITION BY c.invoice_no, customer_id, country ORDER BY s.invoice_date DESC, s.invoice_no) = 1)
+    FROM pointed QUALIFY row_number() OVER (PARTITION BY {KEYS} ORDER BY credit_date, credit_invoice_no) = 1"""
+
+FEATURE_DRIFT_REPORT = f"""
+    WITH orders AS MATERIALIZED (
+        SELECT *, invoice_date < {CUTOFF} AS trains, date_trunc('month', invoice_date)::DATE AS own_month
+        FROM {_features(CLEAN)} WHERE invoice_date IS NOT NULL),
+    sides AS (
+        SELECT *, unnest(if(trains, (SELECT list(DISTINCT own_month) FROM orders WHERE NOT trains), [own_month]))
+            AS month_start
+        FROM orders),
+    cells AS (
+        SELECT month_start, trains, feature, round(v, 9) AS v, NULL AS country
+        FROM (SELECT month_start, trains, COLUMNS(* EXCLUDE (month_start, trains))::DOUBLE
+              FROM (SELECT month_start, trains, {_NUMERIC_FEATURES} FROM sides))
+        UNPIVOT INCLUDE NULLS (v FOR feature IN ({_NUMERIC_FEATURES}))
+        UNION ALL SELECT month_start, trains, 'country', NULL, country FROM sides),
+    counts AS (
+        SELECT month_start, feature, v, v IS NOT NULL OR country IS NOT NULL AS filled,
+               count(*) FILTER (trains) AS t, count(*) FILTER (NOT trains) AS m
+        FROM cells GROUP BY month_start, feature, v, country),
+    shares AS (
+        SELECT *, if(feature = 'country', t, sum(t) OVER so_far) / nullif(sum(t) OVER side, 0)
+                - if(feature = 'country', m, sum(m) OVER so_far) / nullif(sum(m) OVER side, 0) AS gap
+        FROM counts WINDOW side AS (PARTITION BY month_start, feature, filled), so_far AS (side ORDER BY v))
+    SELECT month_start, feature,
+           sum(if(filled, t, 0))::BIGINT AS train_values, sum(if(filled, 0, t))::BIGINT AS train_nulls,
+           sum(if(filled, m, 0))::BIGINT AS month_values, sum(if(filled, 0, m))::BIGINT AS month_nulls,
+           if(feature = 'country', sum(abs(gap)) FILTER (filled) / 2, max(abs(gap)) FILTER (filled)) AS distance
+    FROM shares GROUP BY month_start, feature"""

@@ -1,17 +1,19 @@
 """Parquet tables that take inserts and updates together, all or nothing.
 
 A commit writes only the changed rows, to new folders, and then names those folders in a journal note. Until
-the note exists readers see the previous state, so a job can stop at any point and run again.
+the note exists readers see the previous state, so a job can stop at any point and run again. A large folder is
+partitioned by something that increments are local in, so that they read only a few of its partitions.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.frames import union_all
+from tillroll.operators.frames import no_rows, union_all
 from tillroll.operators.joins import Lookup
 from tillroll.runtime import files
 from tillroll.runtime.concurrency import concurrently
@@ -19,20 +21,33 @@ from tillroll.runtime.concurrency import concurrently
 # A table's recent folders are merged when it has more than this many, which bounds the cost of reading it.
 MAX_FOLDERS = 32
 
+PARTITION_BYTES_SETTING = "spark.tillroll.storePartitionBytes"
+DEFAULT_PARTITION_BYTES = 4 * 1024 * 1024
+MAX_PARTITIONS = 2**15
+
+# Invoices are numbered in sequence, so those of one increment mostly differ only in their last digits.
+INVOICE_RANGE = "left(invoice_no, length(invoice_no) - 2)"
+
 log = logging.getLogger(__name__)
 
 
-class Store:
-    """The tables in one folder, as of the moment it was opened. It allows one writer at a time.
+class Layout(NamedTuple):
+    """With ``keys``, a committed row replaces the stored row with the same non-null key; otherwise a table only grows.
 
-    ``keys`` names the key columns of the tables in which a committed row replaces the stored row with the
-    same non-null key. All other tables only grow.
+    Rows that agree in the SQL expression ``locality`` share a partition. Its value must never change for a key.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Mapping[str, Sequence[str]]) -> None:
+    keys: Sequence[str] = ()
+    locality: str | None = None
+
+
+class Store:
+    """The tables in one folder, as of the moment it was opened. It allows one writer at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str, layouts: Mapping[str, Layout]) -> None:
         self._spark = spark
         self._folder = folder
-        self._keys = keys
+        self._layouts = layouts
         self._journal = files.Journal(spark, files.join(folder, "journal"))
         self._tables = self._journal.latest() or {}
 
@@ -41,7 +56,10 @@ class Store:
         return table in self._tables
 
     def read(self, table: str, matching: Lookup | None = None) -> DataFrame:
-        """The current rows of a table, or only those whose key columns occur in ``matching``."""
+        """The current rows of a table, or only those whose columns occur in ``matching``.
+
+        That must have the columns of the table's locality, and only their partitions are read.
+        """
         if not self.has(table):
             raise FileNotFoundError(f"No table {table!r} has been stored in {self._folder}")
         return self._current_rows(table, self._folders(table), matching)
@@ -71,28 +89,63 @@ class Store:
         self._publish({table: self._write(table, self._current_rows(table, folders[kept:]), after=folders[:kept])})
 
     def _current_rows(self, table: str, folders: Sequence[str], matching: Lookup | None = None) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table]["schema"])
+        keys, most = list(self._layout(table).keys), max(map(_partition_count, folders))
+        wanted = None if matching is None else self._partitions_of(table, matching.table, most)
 
-        def scan(*names: str) -> DataFrame:
-            return self._spark.read.schema(schema).parquet(*[files.join(self._folder, name) for name in names])
-
-        def restrict(rows: DataFrame) -> DataFrame:
+        def scan(names: Sequence[str], partitions: set[int] | None = wanted) -> DataFrame:
+            rows = self._scan(table, names, partitions)
             return rows if matching is None else matching.filter(rows)
 
-        if table not in self._keys or len(folders) == 1:
-            return restrict(scan(*folders))
-        # The first folder is usually by far the largest, and need not be shuffled while the changes are small.
-        keys = list(self._keys[table])
-        base = restrict(scan(folders[0]))
-        changes = restrict(_stacked([scan(name) for name in folders[1:]]))
-        return base.join(changes, keys, "left_anti").unionByName(_newest(changes, keys)).select(schema.names)
+        if not keys or len(folders) == 1:
+            return scan(folders)
+        # The first folder is usually by far the largest. Its partitions without changes go through no join.
+        changes = _stacked([scan([name]) for name in folders[1:]])
+        parts, base, count = [_newest(changes, keys)], scan(folders[:1]), _partition_count(folders[0])
+        if matching is None and (changed := self._partitions_of(table, changes, count)) is not None:
+            parts.append(scan(folders[:1], set(range(count)) - changed))
+            base = scan(folders[:1], changed)
+        return union_all([*parts, base.join(changes, keys, "left_anti")])
+
+    def _partitions_of(self, table: str, rows: DataFrame, count: int) -> set[int] | None:
+        """Which of ``count`` partitions the rows belong to; None if there is only one."""
+        if count == 1:
+            return None
+        return {number for (number,) in rows.select(self._partition(table, count)).distinct().collect()}
+
+    def _partition(self, table: str, count: int) -> Column:
+        return F.pmod(F.xxhash64(F.expr(self._layout(table).locality)), F.lit(count))
+
+    def _scan(self, table: str, folders: Iterable[str], partitions: set[int] | None) -> DataFrame:
+        """Counts are powers of two, so a partition's number among fewer partitions is its remainder."""
+        schema, paths = StructType.fromJson(self._tables[table]["schema"]), []
+        for name in folders:
+            path, count = files.join(self._folder, name), _partition_count(name)
+            if partitions is None or count == 1:
+                paths.append(path)
+            else:
+                chosen = {files.join(path, f"part={number % count}") for number in partitions}
+                paths += [partition for partition in chosen if files.exists(self._spark, partition)]
+        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else no_rows(self._spark, schema)
+
+    def _layout(self, table: str) -> Layout:
+        return self._layouts.get(table, Layout())
 
     def _folders(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if self.has(table) else []
 
     def _write(self, table: str, rows: DataFrame, after: Sequence[str]) -> dict:
+        """Write the rows as they come, which measures them, and only if they are many once more in partitions."""
         name = files.join(table, files.unique_name("rows"))
-        rows.write.parquet(files.join(self._folder, name))
+        draft = files.join(self._folder, name)
+        rows.write.parquet(draft)
+        target = int(self._spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
+        if self._layout(table).locality and (fills := files.size(self._spark, draft) // target) > 1:
+            count = min(2 ** (fills.bit_length() - 1), MAX_PARTITIONS)
+            name = f"{name}.{count}"
+            written = self._spark.read.schema(rows.schema).parquet(draft)
+            placed = written.withColumn("part", self._partition(table, count)).hint("rebalance", "part")
+            placed.write.partitionBy("part").parquet(files.join(self._folder, name))
         return {"schema": rows.schema.jsonValue(), "folders": [*after, name]}
 
     def _publish(self, changed: Mapping[str, dict]) -> None:
@@ -102,6 +155,11 @@ class Store:
         log.info("Committed %s in %s", ", ".join(changed), self._folder)
 
 
+def _partition_count(folder: str) -> int:
+    """A partitioned folder has the number of its partitions as a suffix."""
+    return int(folder.partition(".")[2] or 1)
+
+
 def _stacked(versions: Sequence[DataFrame]) -> DataFrame:
     return union_all(rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(versions))
 

@@ -29,7 +29,9 @@ def read_deliveries(spark: SparkSession, path: str, files_per_batch: int = FILES
         # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(DELIVERY).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(DELIVERY).option("maxFilesPerTrigger", files_per_batch)
+    # Spark adds a column for folders such as day=..., which are only a way of filing deliveries.
+    return reader.parquet(path).select(DELIVERY.names)
 
 
 class LiveTable(ABC):

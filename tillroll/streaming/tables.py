@@ -1,7 +1,6 @@
 """The tables that can be kept live. They use the same operators as the batch jobs."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,9 @@ from tillroll.operators import baskets, customers, quality, sales
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.deliveries import distinct_deliveries, first_sightings
 from tillroll.operators.frames import no_rows
-from tillroll.schemas import BASKET_KEYS, RAW_LINE
-from tillroll.sources.store import Store
+from tillroll.runtime import files
+from tillroll.schemas import BASKET_KEYS, DELIVERY, RAW_LINE
+from tillroll.sources.store import INVOICE_RANGE, Layout, Store
 from tillroll.streaming.base import LiveTable
 
 
@@ -24,7 +24,8 @@ class LiveCleanLines(LiveTable):
     """Every delivered line with a valid price, cleaned and appended exactly once."""
 
     def read(self) -> DataFrame:
-        return self._spark.read.parquet(self._table_folder)
+        schema = clean_lines(no_rows(self._spark, DELIVERY)).schema
+        return self._spark.read.schema(schema).parquet(self._table_folder)
 
     def _writer(self, deliveries: DataFrame) -> DataStreamWriter:
         lines = distinct_deliveries(clean_lines(deliveries))
@@ -37,10 +38,14 @@ class _LiveAggregate(LiveTable):
     A replayed batch yields the same rows again, so it is harmless.
     """
 
-    KEYS: ClassVar[Sequence[str]]
+    LAYOUT: ClassVar[Layout]
 
     def read(self) -> DataFrame:
-        return self._store().read("rows")
+        store = self._store()
+        if store.has("rows"):
+            return store.read("rows")
+        files.require(self._spark, self._checkpoint_folder, "a live table")
+        return self._aggregate(no_rows(self._spark, DELIVERY))
 
     @abstractmethod
     def _aggregate(self, deliveries: DataFrame) -> DataFrame:
@@ -52,13 +57,13 @@ class _LiveAggregate(LiveTable):
         return updates.foreachBatch(lambda rows, _: store.commit(rows=rows))
 
     def _store(self) -> Store:
-        return Store(self._spark, self._table_folder, {"rows": self.KEYS})
+        return Store(self._spark, self._table_folder, {"rows": self.LAYOUT})
 
 
 class LiveQualityCounters(_LiveAggregate):
     """The defects of incoming lines per day of arrival."""
 
-    KEYS = ["received_day"]
+    LAYOUT = Layout(["received_day"])
 
     def _aggregate(self, deliveries: DataFrame) -> DataFrame:
         return quality.quality_by_arrival_day(distinct_deliveries(deliveries))
@@ -67,7 +72,7 @@ class LiveQualityCounters(_LiveAggregate):
 class LiveWeeklySales(_LiveAggregate):
     """Revenue and return rate per week. A late line corrects its own week, however old."""
 
-    KEYS = ["week_start"]
+    LAYOUT = Layout(["week_start"])
 
     def read(self) -> DataFrame:
         return sales.reported(super().read())
@@ -80,7 +85,7 @@ class LiveWeeklySales(_LiveAggregate):
 class LiveBaskets(_LiveAggregate):
     """Baskets assembled from lines that arrive scattered over any number of batches."""
 
-    KEYS = BASKET_KEYS
+    LAYOUT = Layout(BASKET_KEYS, INVOICE_RANGE)
 
     def read(self) -> DataFrame:
         return baskets.summarise_totals(super().read())
@@ -94,7 +99,7 @@ class LiveBaskets(_LiveAggregate):
 class LiveCustomerRfm(_LiveAggregate):
     """Each customer's RFM. Recency moves for everybody with every new line, so it is worked out on reading."""
 
-    KEYS = ["customer_id"]
+    LAYOUT = Layout(["customer_id"], "customer_id")
 
     def read(self) -> DataFrame:
         return customers.with_recency(super().read()).select("customer_id", "last_date", *customers.rfm_columns())
@@ -138,7 +143,7 @@ class LiveReturnedSales(_LiveIncrements):
 class LiveBasketScores(_LiveIncrements):
     """Predictions of a saved model for delivered baskets, with the raw ``booked`` lines as their history.
 
-    Unchanged baskets keep their score, so start a new folder when the model changes.
+    Unchanged baskets keep their score, so another model needs a new folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, booked: DataFrame, model_path: str) -> None:
