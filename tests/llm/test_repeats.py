@@ -1,5 +1,6 @@
 import io
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_same_rows, edited, prose, repeated_runs, table, with_odd_rows
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 from tillroll.llm import bwt
 from tillroll.llm.anchors import fragments_of
 from tillroll.llm.arrays import texts_of
@@ -66,6 +67,12 @@ def test_dense_repeats_match_brute_force_however_crowded(spark, large_data_plans
     assert_same_rows(remove_repeats(table(spark, rows), length, group_limit), expected_rows(rows, length))
 
 
+def test_the_texts_are_shuffled_once(spark, large_data_plans, sample_dir):
+    result = remove_repeats(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    result.collect()
+    assert re.search(r"ReusedExchange .*\nOutput .*text#", physical_plan(result))
+
+
 def test_periodic_text_has_few_fragments():
     assert len(fragments_of(pa.array(["x" * 1_000_000, "word " * 200_000]), 400).flatten()) < 10
 

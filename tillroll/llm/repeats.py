@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from tillroll.llm import bwt
 from tillroll.llm.anchors import FRAGMENT, fragments_of
 from tillroll.llm.arrays import MEBIBYTE, by_bytes, slices_by_weight, texts_of, whole_groups
-from tillroll.llm.rows import covered, digest, merged_spans, row_key, stored, unused_name
+from tillroll.llm.rows import covered, digest, merged_spans, row_key, unused_name
 from tillroll.operators.frames import union_all
 from tillroll.operators.joins import Lookup, lookup_join
 from tillroll.runtime import files
-from tillroll.runtime.scratch import new_folder
+from tillroll.runtime.scratch import new_folder, stored
 
 REPEAT_BYTES = 400
 GROUP_LIMIT = 8192
@@ -29,22 +29,56 @@ _BATCH_BYTES = 4 * MEBIBYTE
 _COLLECTION_BYTES = 4 * MEBIBYTE
 
 
-def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES, group_limit: int = GROUP_LIMIT) -> DataFrame:
-    """For the ``digest`` of each text that has any: the longest byte ranges ``spans`` that repeated strings cover.
+def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, group_limit: int = GROUP_LIMIT) -> DataFrame:
+    """For every row: ``doc_id``, ``n_bytes`` in UTF-8, the removed byte ranges ``spans`` and the bytes ``kept``.
 
     A string of ``length`` bytes is repeated if it also starts anywhere else, in the same text or another, even where
-    the two overlap. A collection takes at most ``group_limit`` fragments of one anchor; the windows of more crowded
-    anchors are counted across all tasks instead, with the same result.
+    the two overlap. Every occurrence goes, judged on the input. A collection takes at most ``group_limit`` fragments
+    of one anchor; the windows of more crowded anchors are counted across all tasks instead, with the same result.
+
+    A null text is empty, and a text shorter than ``length`` loses nothing. Texts of any length are read whole. Null and
+    repeated ids do not matter; a repeated row is one more occurrence of its text. An empty table gives no rows.
+    """
+    rows = _with_spans(docs.select("doc_id", "text"), "spans", length, group_limit)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return rows.select("doc_id", n_bytes, "spans", _kept("spans", bytes).alias("kept"))
+
+
+def drop_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+    """The rows of ``docs``, with all their columns and with repeats cut out of ``text``. See ``remove_repeats``.
+
+    A character that a cut goes through is removed whole, and a row whose every byte is repeated is dropped. Texts
+    without repeats stay as they are, even null and empty ones.
+    """
+    spans = unused_name(docs, "spans")
+    rows = _with_spans(docs, spans, length, GROUP_LIMIT)
+    untouched = F.size(spans) == 0
+    text = _kept(spans, lambda part: part.decode(errors="ignore").encode()).cast("string")
+    left = rows.where(untouched | (covered(spans) < F.octet_length("text")))
+    return left.withColumn("text", F.when(untouched, F.col("text")).otherwise(text)).drop(spans)
+
+
+def _with_spans(docs: DataFrame, name: str, length: int, group_limit: int) -> DataFrame:
+    """Add the sorted array of the longest byte ranges that repeats cover.
+
+    The texts meet their cuts and later their spans. Both joins take the same rows by the same key in one plan, so
+    Spark shuffles the texts only once.
     """
     if not 1 <= length <= bwt.MAX_WIDTH // 2:
         raise ValueError(f"The length of a repeat must be from 1 to {bwt.MAX_WIDTH // 2} bytes")
-    spark = docs.sparkSession
-    texts = docs.select(row_key(), digest(), F.octet_length("text"), "text").toDF("row_key", "digest", "end", "text")
+    names = ["text" if column == "text" else f"carried_{place}" for place, column in enumerate(docs.columns)]
+    rows = docs.select("*", row_key()).toDF(*names, "row_key")
+    texts = rows.select("row_key", digest().alias("digest"), F.octet_length("text").alias("end"), "text")
     entry = f"row_key string, digest binary, end int, cuts array<{FRAGMENT}>"
     catalogue = stored(texts.mapInArrow(partial(_catalogue, length), entry), "fragments")
-    cuts = catalogue.select("row_key", "digest", F.inline("cuts"))
+    spans = merged_spans(_spans(rows, catalogue, length, group_limit), "row_key")
+    return rows.join(spans, "row_key", "left").select(*names, F.coalesce("spans", F.array())).toDF(*docs.columns, name)
+
 
-    # Copies of a text have their anchors in the same places. One of them is cut, and only if another text needs it.
+def _spans(rows: DataFrame, catalogue: DataFrame, length: int, group_limit: int) -> DataFrame:
+    """Ranges of repeated bytes by ``row_key``, which may overlap."""
+    cuts = catalogue.select("row_key", "digest", F.inline("cuts"))
+    # Copies of a text have their anchors in the same places. They go whole, and one is cut if another text needs it.
     place = F.xxhash64("digest", "start")
     uses = cuts.groupBy("anchor").agg(
         (F.min(place) != F.max(place)).alias("shared"), (F.count("*") > group_limit).alias("crowded")
@@ -52,58 +86,25 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES, group_limit: int
     shared = Lookup(uses.where("shared").drop("shared"), ["anchor"])
     of_text = F.collect_set(F.struct("anchor", "crowded", "start", "lead", "size")).alias("cuts")
     wanted = shared.join(cuts).groupBy("digest").agg(F.min("row_key").alias("row_key"), of_text)
-    fragments = lookup_join(texts.select("row_key", "text"), wanted, ["row_key"]).mapInArrow(
-        _cut_out, "anchor long, crowded boolean, start int, lead int, size int, digest binary, bytes binary"
+    fragments = rows.join(wanted.drop("digest"), "row_key").mapInArrow(
+        _cut_out, "anchor long, crowded boolean, start int, lead int, size int, row_key string, bytes binary"
     )
 
-    folder = files.uri(spark, new_folder(spark, "bwt"))
+    folder = files.uri(rows.sparkSession, new_folder(rows.sparkSession, "bwt"))
     run_end = F.col("start") + F.col("size") + F.col("echoes") * (F.col("size") - length + 1)
-    copies = catalogue.where(F.col("end") >= length).groupBy("digest", "end").count().where("count > 1")
+    copied = catalogue.where(F.col("end") >= length).groupBy("digest").count().where("count > 1").select("digest")
     spans = [
         fragments.where(~F.col("crowded"))
         .drop("crowded", "size")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_sort_suffixes, length, folder), "digest binary, start long, end long"),
-        copies.select("digest", F.lit(0).alias("start"), "end"),
-        cuts.where(F.col("echoes") > 0).select("digest", "start", run_end.alias("end")),
+        .mapInArrow(partial(_sort_suffixes, length, folder), "row_key string, start long, end long"),
+        lookup_join(catalogue, copied, ["digest"]).select("row_key", F.lit(0).alias("start"), "end"),
+        cuts.where(F.col("echoes") > 0).select("row_key", "start", run_end.alias("end")),
     ]
     if shared.table.where("crowded").count():
         spans.append(_count_windows(fragments.where("crowded"), length))
-    return merged_spans(union_all(spans), "digest")
-
-
-def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, group_limit: int = GROUP_LIMIT) -> DataFrame:
-    """For every row: ``doc_id``, ``n_bytes`` in UTF-8, the removed ``spans`` and the remaining bytes ``kept``.
-
-    Every occurrence of a repeat goes, judged on the input; matches never cross texts. A null text is empty, and a
-    text shorter than ``length`` loses nothing. Texts of any length are read whole. Null and repeated ids do not matter;
-    a repeated row is one more occurrence of its text. An empty table gives no rows.
-    """
-    rows = _with_spans(docs.select("doc_id", "text"), "spans", length, group_limit)
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
-    return rows.select("doc_id", n_bytes, "spans", _kept("spans", bytes).alias("kept"))
-
-
-def drop_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
-    """The rows of ``docs``, with all their columns and with repeats cut out of ``text``. See ``remove_repeats``.
-
-    A character that a cut goes through is removed whole, and a row whose every byte is repeated is dropped. Texts
-    without repeats stay as they are, even null and empty ones.
-    """
-    spans = unused_name(docs, "spans")
-    rows = _with_spans(docs, spans, length, GROUP_LIMIT)
-    untouched = F.size(spans) == 0
-    text = _kept(spans, lambda part: part.decode(errors="ignore").encode()).cast("string")
-    left = rows.where(untouched | (covered(spans) < F.octet_length("text")))
-    return left.withColumn("text", F.when(untouched, F.col("text")).otherwise(text)).drop(spans)
-
-
-def _with_spans(docs: DataFrame, name: str, length: int, group_limit: int) -> DataFrame:
-    key = unused_name(docs, "digest")
-    spans = repeated_spans(docs, length, group_limit).toDF(key, name)
-    joined = lookup_join(docs.withColumn(key, digest()), spans, [key], "left")
-    return joined.withColumn(name, F.coalesce(name, F.array())).drop(key)
+    return union_all(spans)
 
 
 def _kept(spans: str, finish: Callable[[bytes], bytes]) -> Column:
@@ -134,7 +135,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, sizes = offsets[rows] + cuts["start"].to_numpy(), cuts["size"].to_numpy()
         for part in slices_by_weight(sizes, _BATCH_BYTES):
             contents = [data[at : at + size].tobytes() for at, size in zip(starts[part], sizes[part], strict=True)]
-            yield cuts[part].append_column("digest", batch["digest"].take(rows[part])).append_column("bytes", contents)
+            placed = cuts[part].append_column("row_key", batch["row_key"].take(rows[part]))
+            yield placed.append_column("bytes", contents)
 
 
 def _sort_suffixes(length: int, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,13 +147,13 @@ def _sort_suffixes(length: int, folder: str, batches: Iterator[pa.RecordBatch])
         columns = bwt.aligned_columns(texts_of(fragments["bytes"]), shifts)
         first, last = bwt.repeated_columns(columns, groups, length, folder)
         origins = fragments["start"].to_numpy() - shifts
-        spans = {"digest": fragments["digest"], "start": origins + first, "end": origins + last + length}
+        spans = {"row_key": fragments["row_key"], "start": origins + first, "end": origins + last + length}
         yield pa.record_batch(spans).filter(first >= 0)
 
 
 def _count_windows(fragments: DataFrame, length: int) -> DataFrame:
     """As ``_sort_suffixes``, for anchors that no single task should get: by the digests of single windows."""
-    fragments = stored(fragments.select("digest", "start", "bytes", digest("bytes").alias("kind")), "crowded")
+    fragments = stored(fragments.select("row_key", "start", "bytes", digest("bytes").alias("kind")), "crowded")
     windows = (
         fragments.groupBy("kind", "bytes")
         .count()
@@ -166,5 +168,5 @@ def _count_windows(fragments: DataFrame, length: int) -> DataFrame:
     )
     start = F.col("start")
     return lookup_join(fragments.drop("bytes"), ranges, ["kind"]).select(
-        "digest", (start + F.col("first")).alias("start"), (start + F.col("last") + length).alias("end")
+        "row_key", (start + F.col("first")).alias("start"), (start + F.col("last") + length).alias("end")
     )
