@@ -62,9 +62,10 @@ def test_tuning_refits_and_saves_the_first_best_candidate(spark, learnable_dir,
     expected = duckdb.read_parquet(INVOICE_LINES.path(learnable_dir)).query(
         "invoice_lines",
         """SELECT count(*) FILTER (day < '2011-09-01'), count(*) FILTER (date_trunc('month', day) = '2011-09-01'),
-                  count(*) FILTER (day >= '2011-10-01'), avg(share) FILTER (day < '2011-09-01')
+                  count(*) FILTER (day >= '2011-10-01' OR day IS NULL), avg(share) FILTER (day < '2011-09-01')
            FROM (SELECT max(invoice_date) AS day, avg((unit_price < 2.5)::INT) AS share
-                 FROM invoice_lines GROUP BY invoice_no, customer_id, country)""",
+                 FROM invoice_lines WHERE unit_price > 0 AND invoice_no || country IS NOT NULL
+                 GROUP BY invoice_no, customer_id, country)""",
     )
     assert_rows([second[5:9]], expected.fetchall())
     saved = ReturnModel.load(spark, str(tmp_path / "model"))

@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -117,7 +118,11 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._count = count_entries(spark, folder, "[0-9]*.json") if exists(spark, folder) else 0
+        # Notes are numbered without gaps, so a few probes find the last one, however many a stream has written.
+        beyond = 1
+        while exists(spark, self._path(beyond)):
+            beyond *= 2
+        self._count = bisect_left(range(1, beyond), True, key=lambda number: not exists(spark, self._path(number)))
 
     def latest(self) -> Any:
         """The latest note, or None if there is none."""

@@ -83,5 +83,5 @@ def _holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the path is a Parquet table, which may be partitioned, rather than a place with CSV files."""
     if path.rstrip("/").endswith(".parquet"):
         return True
-    names = spark.read.text(path, recursiveFileLookup=True).inputFiles()
-    return bool(names) and all(name.endswith(".parquet") for name in names)
+    names = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select("path")
+    return names.where("path NOT LIKE '%.parquet'").isEmpty() and not names.isEmpty()

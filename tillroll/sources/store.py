@@ -122,9 +122,10 @@ class Store:
             path, count = files.join(self._folder, name), _partition_count(name)
             if partitions is None or count == 1:
                 paths.append(path)
-            else:
-                chosen = {files.join(path, f"part={number % count}") for number in partitions}
-                paths += [partition for partition in chosen if files.exists(self._spark, partition)]
+                continue
+            chosen = "part={" + ",".join({str(number % count) for number in partitions}) + "}"
+            if partitions and files.count_entries(self._spark, path, chosen):
+                paths.append(files.join(path, chosen))
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*paths) if paths else no_rows(self._spark, schema)
 
