@@ -4,7 +4,7 @@ Whatever order all shingles are put in, two sets that reach the threshold share
 verified only if it passes that test under every order:
 
 1. shingles that only one text has come first, which rules out most texts on their own (``shingles.screen``);
-2. frequent shingles come last, so that common lines bring no texts together; this order decides which sets meet;
+2. shingles go by rising frequency, so that common lines bring no texts together; this decides which sets meet;
 3. further orders by independent hashes, whose filters are intersected with that one's (``tile_join``).
 
 Copies of a text are joined as one. Sets that share a prefix shingle form a circle, which is cut into tiles of bounded
@@ -24,17 +24,15 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import by_bytes
 from tillroll.llm.components import connected_components
-from tillroll.llm.rows import digest, join_by_row_key, row_key, stored
+from tillroll.llm.rows import digest, join_by_row_key, row_key
 from tillroll.llm.shingles import BATCH_BYTES, screen, shingle_sets
 from tillroll.llm.tile_join import LINK, join_tiles
 from tillroll.operators.joins import Lookup, lookup_join
-from tillroll.runtime.scratch import materialize
+from tillroll.runtime.scratch import materialize, stored
 
 SIMILARITY = 0.75
 SHINGLE_WORDS = 5
 
-# Shingles of at most this many texts count as equally rare and are ordered by their hash.
-_RARE = 32
 # A circle is cut into parts of about this many sets or shingles, whichever makes them smaller.
 _PART_SETS, _PART_SHINGLES = 256, 500_000
 # About this many sets of a circle join each of its parts in the first step.
@@ -95,7 +93,7 @@ def jaccard_join(
 
     nodes = sets.select("node", "digest")
     heads = roots.join(nodes, "node").join(nodes.toDF("root", "head"), "root").select("digest", "head")
-    known = lookup_join(rows, screened.join(heads, "digest", "left").drop("may_link"), ["digest"])
+    known = lookup_join(rows.join(screened, "digest"), heads, ["digest"], "left")
     grouped = known.withColumn("head", F.when(F.col("n_shingles") > 0, F.coalesce("head", "digest")))
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("first")
     firsts = grouped.dropna(subset="head").groupBy("head").agg(first, F.count("*").alias("rows")).where("rows > 1")
@@ -135,19 +133,22 @@ def _sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """The sets with their frequent shingles moved to the end. The fewer rare ones, the higher a set's ``standing``."""
+    """The sets by rising frequency, from ``n_unique`` shingles on. A more typical set has a higher ``standing``."""
     occurrences = sets.select("node", F.explode("shingles").alias("shingle"))
-    frequent = occurrences.groupBy("shingle").count().where(F.col("count") > _RARE)
-    tails = (
-        lookup_join(occurrences, frequent, ["shingle"])
+    # As a stored table, the counts are a plain side of the join, so that Spark can split a very common shingle.
+    shared = stored(occurrences.groupBy("shingle").count().where("count > 1"), "frequencies")
+    count = F.coalesce("count", F.lit(1))
+    standing = F.shiftleft(F.floor(10_000 * (1 - F.avg(1 / count))), 48) + F.shiftrightunsigned(F.xxhash64("node"), 16)
+    return materialize(
+        occurrences.join(shared, "shingle", "left")
+        .repartition("node")
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("tail"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct(count, "shingle")))["shingle"].alias("shingles"),
+            F.count_if(F.isnull("count")).alias("n_unique"),
+            standing.alias("standing"),
+        )
     )
-    reordered = F.coalesce(F.concat(F.array_except("shingles", "tail"), "tail"), "shingles")
-    frequent_share = F.coalesce(F.array_size("tail"), F.lit(0)) / F.size("shingles")
-    standing = F.shiftleft(F.floor(1000 * frequent_share), 48) + F.shiftrightunsigned(F.xxhash64("digest"), 16)
-    with_tails = lookup_join(sets, tails, ["node"], "left")
-    return with_tails.select("node", reordered.alias("shingles"), standing.alias("standing"))
 
 
 def _circles(sets: DataFrame, share: Fraction) -> DataFrame:
@@ -161,9 +162,10 @@ def _circles(sets: DataFrame, share: Fraction) -> DataFrame:
     prefix = F.slice("shingles", 1, F.expr(f"int(size * {bottom - top} div {bottom}) + 1"))
     entries = stored(
         sets.withColumn("size", F.size("shingles").cast("long"))
-        .select("node", "size", "standing", F.posexplode(prefix).alias("place", "shingle"))
+        .select("node", "size", "standing", "n_unique", F.posexplode(prefix).alias("place", "shingle"))
+        .where(F.col("place") >= F.col("n_unique"))
         .withColumn("reach", F.expr(f"(size - place) * {top + bottom} div {top} - size"))
-        .drop("place"),
+        .drop("place", "n_unique"),
         "prefixes",
     )
     leaders = (

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -23,6 +23,11 @@ BATCH_BYTES = 4 * MEBIBYTE
 _WHITE_SPACE = b" \t\n\v\f\r"
 _TEXT_BYTES_PER_BUCKET = 24 * MEBIBYTE
 _SEVERAL_OWNERS = 0
+# Shingles or counts as 32 bits each, the 64-bit number of the text that each belongs to, and facts about some texts.
+_PACKET = (
+    "bucket int, values binary, owners binary, "
+    "texts array<struct<digest: binary, owner: long, n_shingles: long, n_claimed: long>>"
+)
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -68,28 +73,23 @@ def screen(texts: DataFrame, text_bytes: int, width: int, threshold: Fraction) -
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions // 2, math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), 1)
     highest = np.uint64(min(2 * (1 - threshold), 1) * (2**64 - 1) // 1)
-    tallies = (
+    screened = (
         texts.select("digest", F.xxhash64("digest").alias("owner"), "text")
-        .mapInArrow(
-            partial(_packets, width, highest, buckets),
-            "bucket int, shingles binary, owners binary, "
-            "sizes array<struct<digest: binary, owner: long, n_shingles: long>>",
-        )
+        .mapInArrow(partial(_shingle_packets, width, highest, buckets), _PACKET)
         .repartitionById(buckets, F.col("bucket"))
-        .mapInArrow(_unique_counts, "digest binary, owner long, n_shingles long, n_unique long")
-        .groupBy("owner", "digest", "n_shingles")
-        .agg(F.sum("n_unique").alias("n_unique"))
+        .mapInArrow(partial(_shared_counts, buckets), _PACKET)
+        .repartitionById(buckets, F.col("bucket"))
+        .mapInArrow(_unique_counts, "digest binary, n_shingles long, n_unique long")
     )
-    of_owner = Window.partitionBy("owner")
-    shared = F.col("n_shingles") - F.sum("n_unique").over(of_owner)
-    enough = shared * threshold.denominator >= F.col("n_shingles") * threshold.numerator
-    # Should two texts ever have the same owner number, their count says nothing about either.
-    may_link = (F.col("n_shingles") > 0) & (enough | (F.count("digest").over(of_owner) > 1))
-    return tallies.select("digest", "n_shingles", may_link.alias("may_link")).dropna(subset="digest")
+    size = F.col("n_shingles")
+    enough = (size - F.col("n_unique")) * threshold.denominator >= size * threshold.numerator
+    return screened.select("digest", size, ((size > 0) & enough).alias("may_link"))
 
 
-def _packets(width: int, highest: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per batch and bucket: shingles with the text that has them, and the set sizes of some texts."""
+def _shingle_packets(
+    width: int, highest: int, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send each examined shingle of a batch to its bucket, with its owner if only one text of the batch has it."""
     for batch in by_bytes(batches, BATCH_BYTES):
         batch = batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
         shingles, offsets = shingle_sets(batch["text"], width)
@@ -100,45 +100,64 @@ def _packets(width: int, highest: int, buckets: int, batches: Iterator[pa.Record
         firsts = run_starts(shingles[order])
         rows = np.where(np.diff(firsts, append=len(order)) == 1, rows[order[firsts]], len(batch))
         shingles, owners = shingles[order[firsts]], np.append(batch["owner"].to_numpy(), _SEVERAL_OWNERS)
+        texts = batch.drop_columns("text").append_column("n_shingles", np.diff(offsets))
+        texts = texts.append_column("n_claimed", np.bincount(rows, minlength=len(owners))[:-1])
 
-        homes, size_homes = (shingles >> 32).astype(np.int64) % buckets, owners[:-1] % buckets
+        homes = (shingles >> 32).astype(np.int64) % buckets
         # Sorted by text within a packet, the owners compress to almost nothing.
-        order, size_order = np.argsort(homes << 32 | rows), np.argsort(size_homes)
-        homes, size_homes = homes[order], size_homes[size_order]
-        used = np.union1d(homes[run_starts(homes)], size_homes)
-        bounds, size_bounds = (np.searchsorted(of, np.append(used, buckets)) for of in (homes, size_homes))
-        sizes = batch.drop_columns("text").append_column("n_shingles", np.diff(offsets)).take(size_order)
-        yield pa.record_batch(
-            {
-                "bucket": used.astype(np.int32),
-                "shingles": binary_array(shingles[order].astype("<u4"), 4 * bounds),
-                "owners": binary_array(owners[rows[order]].astype("<i8"), 8 * bounds),
-                "sizes": pa.ListArray.from_arrays(size_bounds, sizes.to_struct_array()),
-            }
-        )
-
-
-def _unique_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass one bucket's set sizes on, and count for each owner the shingles that nobody else has."""
-    shingles, owners = [np.zeros(0, "<u4")], [np.zeros(0, "<i8")]
-    for batch in batches:
-        sizes = pa.RecordBatch.from_struct_array(batch["sizes"].flatten())
-        yield sizes.append_column("n_unique", np.zeros(len(sizes), np.int64))
-        shingles.append(texts_of(batch["shingles"]).data.view("<u4"))
-        owners.append(texts_of(batch["owners"]).data.view("<i8"))
-
-    coded = pa.array(np.concatenate(owners)).dictionary_encode()
-    entries = np.sort(np.concatenate(shingles).astype(np.int64) << 31 | coded.indices.to_numpy())
-    entries = entries[run_starts(entries)]
-    firsts = run_starts(entries >> 31)
-    alone = entries[firsts[np.diff(firsts, append=len(entries)) == 1]]
-    owners, counts = coded.dictionary.to_numpy(), np.bincount(alone & 0x7FFFFFFF, minlength=len(coded.dictionary))
-    told = (counts > 0) & (owners != _SEVERAL_OWNERS)
-    yield pa.record_batch(
+        order = np.argsort(homes << 32 | rows)
+        yield _packets(buckets, homes[order], shingles[order], owners[rows[order]], texts.to_struct_array())
+
+
+def _packets(
+    buckets: int, homes: np.ndarray, values: np.ndarray, owners: np.ndarray, texts: pa.Array
+) -> pa.RecordBatch:
+    """One row for each bucket that is the home of some values, which are sorted by it, or of some text's owner."""
+    text_homes = texts.field("owner").to_numpy() % buckets
+    order = np.argsort(text_homes)
+    used = np.union1d(homes[run_starts(homes)], text_homes)
+    bounds, text_bounds = (np.searchsorted(of, np.append(used, buckets)) for of in (homes, text_homes[order]))
+    return pa.record_batch(
         {
-            "digest": pa.nulls(told.sum(), pa.binary()),
-            "owner": owners[told],
-            "n_shingles": pa.nulls(told.sum(), pa.int64()),
-            "n_unique": counts[told],
+            "bucket": used.astype(np.int32),
+            "values": binary_array(values.astype("<u4"), 4 * bounds),
+            "owners": binary_array(owners.astype("<i8"), 8 * bounds),
+            "texts": pa.ListArray.from_arrays(text_bounds, texts.take(order)),
         }
     )
+
+
+def _unpacked(packets: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    bucket = pa.concat_batches(packets)
+    values, owners = texts_of(bucket["values"]).data, texts_of(bucket["owners"]).data
+    return values.view("<u4"), owners.view("<i8"), bucket["texts"].flatten()
+
+
+def _shared_counts(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell each owner how many of the shingles that it claimed in this bucket another text has too."""
+    if not (packets := list(batches)):
+        return
+    shingles, owners, texts = _unpacked(packets)
+    coded = pa.array(owners).dictionary_encode()
+    claims = np.sort(shingles.astype(np.int64) << 31 | coded.indices.to_numpy())
+    claims = claims[run_starts(claims)]
+    rivals = np.diff(run_starts(claims >> 31), append=len(claims))
+    counts = np.bincount(claims[np.repeat(rivals > 1, rivals)] & 0x7FFFFFFF, minlength=len(coded.dictionary))
+    owners, counts = coded.dictionary.to_numpy()[counts > 0], counts[counts > 0]
+    order = np.argsort(owners % buckets)
+    yield _packets(buckets, owners[order] % buckets, counts[order], owners[order], texts)
+
+
+def _unique_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text of a bucket, a lower bound of the number of shingles that no other text has."""
+    if not (packets := list(batches)):
+        return
+    counts, owners, texts = _unpacked(packets)
+    copies = pa.Table.from_struct_array(texts).group_by(["digest", "owner", "n_shingles"], use_threads=False)
+    texts = copies.aggregate([("n_claimed", "max")])
+    _, places = np.unique(np.append(texts["owner"].to_numpy(), owners), return_inverse=True)
+    of_texts, of_counts = np.split(places, [len(texts)])
+    unique = texts["n_claimed_max"].to_numpy() - np.bincount(of_counts, counts, len(places)).astype(np.int64)[of_texts]
+    # Should two texts ever have the same owner number, their counts say nothing about either.
+    unique[np.bincount(of_texts)[of_texts] > 1] = 0
+    yield from texts.select(["digest", "n_shingles"]).append_column("n_unique", [unique]).to_batches()
