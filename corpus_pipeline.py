@@ -8,12 +8,16 @@ return the columns of ``documents`` and drop any others, whatever they are calle
 - an empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, jaccard, language, repeats
 from tillroll.llm.queries import packing_manifest, read_table
-from tillroll.llm.rows import stored
+from tillroll.runtime.scratch import stored
+from tillroll.runtime.session import build_session
+from tillroll.sources.sinks import write_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -81,3 +85,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the table of packed pieces")
+    options = parser.parse_args()
+    write_table(run(build_session("corpus-pipeline"), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
