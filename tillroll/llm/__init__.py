@@ -1,6 +1,7 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, counting, sharding and packing.
 
-Operators read the columns they name, usually ``doc_id`` and ``text``, so other columns may be called anything.
+Operators read the columns they name, usually ``doc_id`` and ``text``, so other columns may be called anything. Most
+read their input more than once and repeat lost tasks from it, so it should be a stored table.
 """
 
 import sys

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.rows import digest, stored
+from tillroll.llm.rows import digest
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.windows import sliced_window, sum_before
-from tillroll.runtime.scratch import materialize
+from tillroll.runtime.scratch import materialize, stored
 
 COSINE = 0.95
 

@@ -15,9 +15,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.rows import constant_table, row_key, stored
+from tillroll.llm.rows import constant_table, row_key
 from tillroll.operators.frames import record
 from tillroll.operators.joins import Lookup, lookup_join
+from tillroll.runtime.scratch import stored
 
 CONTAINMENT = 0.85
 

@@ -1,4 +1,4 @@
-"""Identifying documents, and keeping intermediate tables where every executor can read them."""
+"""Column expressions and small table helpers for identifying documents and describing parts of them."""
 
 import json
 import string
@@ -10,7 +10,6 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillroll.operators.frames import one_row
 from tillroll.operators.joins import Lookup
-from tillroll.runtime.scratch import new_folder
 
 
 def row_key() -> Column:
@@ -43,13 +42,6 @@ def join_by_row_key(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return keys.join(docs.withColumn(key, row_key()), how).drop(key)
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back. For long tables this is smaller than a checkpoint."""
-    folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A short list of settings as a table that is part of the plan, so that no Python worker has to serve it."""
     fields = StructType.fromDDL(schema)
