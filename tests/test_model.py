@@ -20,7 +20,7 @@ from tests.support import (
 )
 from tillroll.jobs import prediction
 from tillroll.ml import experiments
-from tillroll.ml.model import ReturnModel, TreeSettings, train_model
+from tillroll.ml.model import TREE_LABEL, ReturnModel, TreeSettings, train_model
 from tillroll.operators import evaluation, features
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.frames import union_all
@@ -113,7 +113,7 @@ def test_each_of_hundreds_of_countries_is_its_own_category(spark, either_plan, t
     )
     model = train_model(baskets, FEW_TREES, features=["country"])
     assert tuples(model.encoder.countries()) == [(f"{code:03d}", code, 20 if code < 320 else 1) for code in range(321)]
-    assert tuples(model.score(baskets).where("predicted_return = 1 AND country < '320'"), "country") == [("319",)] * 20
+    assert tuples(model.score(baskets).where("predicted_return = 1"), "country") == [("319",)] * 20
 
     model.save(spark, str(tmp_path))
     assert_rows(ReturnModel.load(spark, str(tmp_path)).score(baskets), model.score(baskets))
@@ -170,7 +170,8 @@ def test_losses_follow_the_boosting_to_the_final_model(spark, awkward_dir, exper
         labels, scores = np.array(tuples(model.score(baskets), "true_return", "prob_return")).T
         assert set(sizes) == {len(labels)}
         assert loss[-1] == pytest.approx(-np.log(np.where(labels, scores, 1 - scores)).mean())
-        assert 2 * loss == pytest.approx(model.trees.evaluateEachIteration(model.encoder.encode(baskets)))
+        examples = model.encoder.encode(baskets).withColumn(TREE_LABEL, 1 - F.col("true_return"))
+        assert 2 * loss == pytest.approx(model.trees.evaluateEachIteration(examples))
     assert train_loss[-1] < train_loss[0]
 
 

@@ -18,7 +18,7 @@ class FeatureEncoder:
     """The features in vector order, and a table that gives every ``country`` of the training ``baskets`` its ``code``.
 
     Only a country that training never saw is encoded as another, the commonest. Giving it a category without training
-    rows would not be neutral: Spark sends such a category to the side with more returns at every split on the country.
+    rows would not be neutral: Spark sends such a category to the same side at every split on the country.
     """
 
     def __init__(self, features: Sequence[str], countries: DataFrame) -> None:

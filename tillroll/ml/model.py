@@ -1,4 +1,8 @@
-"""Gradient-boosted trees that predict ``true_return`` from the features of a basket."""
+"""Gradient-boosted trees that predict ``true_return`` from the features of a basket.
+
+At a split, Spark sends a category that has no rows at that node to the side with the higher label. The trees are
+therefore fitted to the opposite label, so that a rare country leans towards the common outcome: no return.
+"""
 
 import math
 import re
@@ -20,6 +24,8 @@ from tillroll.runtime import files
 from tillroll.runtime.scratch import materialize
 from tillroll.schemas import BASKET_KEYS
 
+TREE_LABEL = "no_return"
+
 _ROWS_FOR_ONE_TASK = 6400
 _MAX_ROWS_PER_TASK = 5_000_000
 
@@ -64,7 +70,7 @@ class ReturnModel:
 
     def score(self, baskets: DataFrame) -> DataFrame:
         """Add ``prob_return`` and ``predicted_return``. Null features and unseen countries are scored too."""
-        probability = vector_to_array(F.col("probability"))[1].alias("prob_return")
+        probability = vector_to_array(F.col("probability"))[0].alias("prob_return")
         scored = self.trees.transform(self.encoder.encode(baskets))
         return with_predicted_class(scored.select(*baskets.columns, probability))
 
@@ -74,8 +80,8 @@ class ReturnModel:
         sums = [F.lit(0.0)]
         for tree, weight in zip(self.trees.trees, self.trees.treeWeights, strict=True):
             name = f"after_{len(sums)}"
-            # Spark's trees add up to half the log odds.
-            rows = tree.transform(rows).withColumn(name, sums[-1] + 2 * weight * F.col("prediction")).drop("prediction")
+            # Spark's trees add up to half the log odds of their label.
+            rows = tree.transform(rows).withColumn(name, sums[-1] - 2 * weight * F.col("prediction")).drop("prediction")
             sums.append(F.col(name))
         rounds = F.posexplode(F.array(sums)).alias("round_no", "log_odds")
         return rows.select(*keep, rounds).where(F.col("round_no") > 0)
@@ -134,7 +140,7 @@ def train_model(
     if encoder.categories > settings.category_limit:
         raise ValueError(f"{encoder.categories} countries are more than the category limit, {settings.category_limit}")
     classifier = GBTClassifier(
-        labelCol="true_return",
+        labelCol=TREE_LABEL,
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
@@ -146,7 +152,8 @@ def train_model(
     )
     # Spark samples rows by position, so positions are made a function of the keys and then checkpointed.
     dealt = encoder.encode(baskets).repartition(_task_count(encoder.baskets), *BASKET_KEYS)
-    examples = materialize(dealt.sortWithinPartitions(BASKET_KEYS).select("features", "true_return"))
+    label = (1 - F.col("true_return")).alias(TREE_LABEL)
+    examples = materialize(dealt.sortWithinPartitions(BASKET_KEYS).select("features", label))
     return ReturnModel(classifier.fit(examples), encoder, usual_gap, settings=settings)
 
 
