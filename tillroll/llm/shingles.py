@@ -95,6 +95,7 @@ def _shingle_packets(
         shingles, offsets = shingle_sets(batch["text"], width)
         rows = np.repeat(np.arange(len(batch)), np.diff(offsets))
         shingles, rows = shingles[shingles <= highest], rows[shingles <= highest]
+        shingles = (shingles >> 32) % buckets << 32 | shingles & 0xFFFFFFFF
 
         order = np.argsort(shingles)
         firsts = run_starts(shingles[order])
@@ -103,7 +104,7 @@ def _shingle_packets(
         texts = batch.drop_columns("text").append_column("n_shingles", np.diff(offsets))
         texts = texts.append_column("n_claimed", np.bincount(rows, minlength=len(owners))[:-1])
 
-        homes = (shingles >> 32).astype(np.int64) % buckets
+        homes = (shingles >> 32).astype(np.int64)
         # Sorted by text within a packet, the owners compress to almost nothing.
         order = np.argsort(homes << 32 | rows)
         yield _packets(buckets, homes[order], shingles[order], owners[rows[order]], texts.to_struct_array())
