@@ -71,12 +71,10 @@ def label_returned_within(lines: DataFrame, horizon_days: int = RETURN_HORIZON_D
     The label is null while the horizon runs past the end of the data, even if a return is already known:
     labelling only the early returns of those sales would bias a model.
     """
-    # One pass yields the moments of all returns and, from a group without keys for all other lines, the last date.
-    moment = [F.when(_is_traceable_return(), F.col(name)).alias(name) for name in _MOMENT]
-    returns = materialize(lines.groupBy(moment).agg(F.max("invoice_date").alias("latest")))
+    returns = lines.where(_is_traceable_return())
     sales = basket_lines(lines.where(is_traceable_sale())).select(*BASKET_KEYS, "stock_code", "invoice_date")
     returned = returned_sales(_of_returned_products(sales, returns), returns, horizon_days)
-    end_of_data = returns.agg(F.max("latest")).scalar()
+    end_of_data = lines.agg(F.max("invoice_date")).scalar()
     is_settled = F.col("invoice_date") + days(horizon_days) <= end_of_data
     return (
         sales.withColumn("returned", F.lit(0))
