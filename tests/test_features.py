@@ -12,6 +12,7 @@ from tillroll.jobs.dataset import write_model_dataset
 from tillroll.operators import baskets, features, history, returns
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans import orders as queries
+from tillroll.plans.inputs import clean_ledger
 from tillroll.schemas import BASKET_KEYS, CLEAN_LINE, RAW_LINE
 from tillroll.sources import sinks
 
@@ -188,3 +189,12 @@ def test_the_dataset_keeps_keys_and_label_apart_from_the_features(spark, small_l
     assert tuples(balance) == [("test", 0, 4, 0.8), ("test", 1, 1, 0.2), ("train", 0, 1, 0.5), ("train", 1, 1, 0.5)]
     assert "shapes: dataset=test, row_count=5, column_count=15" in caplog.messages
     assert "class_balance: split=test, label=1, baskets=1, share=0.2" in caplog.messages
+
+
+def test_histories_that_are_cut_into_stretches_equal_whole_ones(spark, awkward_dir):
+    lines = clean_ledger(spark, awkward_dir)
+    headers = baskets.basket_headers(lines)
+    with support.settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        cut = history.checkpointed_history(headers, lines, lines_per_stretch=10)
+    assert "Join" in physical_plan(cut)
+    assert_rows(cut, history.with_history(headers))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import is_before
 from tillroll.operators.baskets import CHEAP_BELOW, aggregate_baskets
 from tillroll.operators.frames import record
-from tillroll.operators.history import median_gap, with_history
+from tillroll.operators.history import checkpointed_history, median_gap
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.windows import with_place
 from tillroll.runtime.scratch import materialize
@@ -71,7 +71,7 @@ def order_features(lines: DataFrame, cheap_below: float = CHEAP_BELOW) -> DataFr
     ``recency`` is ``gap_days`` with unknown gaps set to the median. The history is checkpointed, so the result
     is cheap to use many times.
     """
-    history = materialize(with_history(aggregate_baskets(lines, cheap_below)))
+    history = checkpointed_history(aggregate_baskets(lines, cheap_below), lines)
     return with_features(history, median_gap(history)).select(*ORDER_COLUMNS, "gap_days")
 
 

@@ -1,20 +1,25 @@
 """What each customer had ordered and returned before an order.
 
 All anonymous buyers share one history and a wholesale customer can place a large share of the orders, so
-histories are computed with ``sliced_window`` and never as one task per customer.
+a long history is cut into parts and never left to one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import whole_days_between
-from tillroll.operators.frames import union_all
-from tillroll.operators.windows import last_before, sliced_window, sum_before
+from tillroll.operators.frames import record, union_all
+from tillroll.operators.joins import Lookup, lookup_join
+from tillroll.operators.windows import WindowFigure, last_before, sliced_window, sum_before
 from tillroll.runtime.scratch import materialize
 from tillroll.schemas import BASKET_KEYS
 
 HISTORY_COLUMNS = [*BASKET_KEYS, "invoice_date", "past_orders", "past_returns", "return_rate", "prev_date", "gap_days"]
 
+# A customer's history is cut into stretches of at least about this many lines.
+LINES_PER_STRETCH = 1_000_000
+_SAMPLED_PER_STRETCH = 10
+
 
 def with_history(baskets: DataFrame) -> DataFrame:
     """Add ``past_orders``, ``past_returns``, ``return_rate``, ``prev_date`` and ``gap_days``.
@@ -22,22 +27,42 @@ def with_history(baskets: DataFrame) -> DataFrame:
     A customer's baskets follow each other by time, undated ones last, then by invoice number and country.
     Credit notes count as orders.
     """
-    history = sliced_window(
-        baskets,
-        ["customer_id"],
-        [F.asc_nulls_last("invoice_date"), "invoice_no", "country"],
-        past_orders=sum_before(F.lit(1)),
-        past_returns=sum_before(F.col("is_return").cast("int")),
-        previous=last_before(F.struct("invoice_date")),
+    order = [F.asc_nulls_last("invoice_date"), "invoice_no", "country"]
+    return _with_rates(sliced_window(baskets, ["customer_id"], order, **_figures()))
+
+
+def checkpointed_history(baskets: DataFrame, lines: DataFrame, lines_per_stretch: int = LINES_PER_STRETCH) -> DataFrame:
+    """``with_history`` in one shuffle and one checkpoint, for baskets whose ``lines`` are at hand.
+
+    A sample of the lines shows beforehand where to cut the histories of the few customers who are too large for one
+    task. It decides only how the work is spread, never the result.
+    """
+    figures, borders = _figures(), _stretch_borders(lines, lines_per_stretch)
+    in_stretch = Window.partitionBy("customer_id", "stretch").orderBy(*_sequence())
+    local = {name: figure.over(figure.value, in_stretch) for name, figure in figures.items()}
+    if borders is None:
+        return _with_rates(materialize(baskets.withColumn("stretch", F.lit(0)).withColumns(local).drop("stretch")))
+
+    placed = borders.join(baskets, "left").withColumn("stretch", _count_up_to("borders", F.struct(*_sequence())))
+    history = materialize(placed.drop("borders").withColumns(local))
+    earlier = Window.partitionBy("customer_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    last_date = F.when(F.count("invoice_date") == F.count("*"), F.max("invoice_date"))
+    carried = (
+        history.dropna(subset="stretch")
+        .groupBy("customer_id", "stretch")
+        .agg(
+            F.sum(F.count("*")).over(earlier).alias("orders_before"),
+            F.sum(F.count_if("is_return")).over(earlier).alias("returns_before"),
+            F.last(last_date).over(earlier).alias("date_before"),
+        )
     )
-    previous_date = F.col("previous.invoice_date")
-    return history.withColumns(
-        {
-            "return_rate": F.try_divide("past_returns", "past_orders"),
-            "prev_date": previous_date,
-            "gap_days": whole_days_between(previous_date, F.col("invoice_date")),
-        }
-    ).drop("previous")
+    whole = lookup_join(history, carried, ["customer_id", "stretch"], "left").select(
+        *baskets.columns,
+        (F.col("past_orders") + F.zeroifnull("orders_before")).alias("past_orders"),
+        (F.col("past_returns") + F.zeroifnull("returns_before")).alias("past_returns"),
+        F.coalesce("previous", record(invoice_date=F.col("date_before"))).alias("previous"),
+    )
+    return _with_rates(whole)
 
 
 def with_gaps(baskets: DataFrame, others: DataFrame) -> DataFrame:
@@ -80,3 +105,49 @@ def median_gap(history: DataFrame) -> float | None:
     """
     counts = history.groupBy("gap_days").count()
     return counts.agg(F.percentile("gap_days", 0.5, F.col("count"))).first()[0]
+
+
+def _sequence() -> list[Column]:
+    return [F.isnull("invoice_date").alias("undated"), *map(F.col, ("invoice_date", "invoice_no", "country"))]
+
+
+def _figures() -> dict[str, WindowFigure]:
+    return {
+        "past_orders": sum_before(F.lit(1)),
+        "past_returns": sum_before(F.col("is_return").cast("int")),
+        "previous": last_before(F.struct("invoice_date")),
+    }
+
+
+def _stretch_borders(lines: DataFrame, lines_per_stretch: int) -> Lookup | None:
+    """The sorted ``borders`` of each customer who needs any. Together there is at most one per shuffle partition."""
+    keys = lines.select("customer_id", *_sequence())
+    sample = materialize(keys.sample(_SAMPLED_PER_STRETCH / lines_per_stretch, seed=0))
+    total, most = sample.groupBy("customer_id").count().agg(F.sum("count"), F.max("count")).first()
+    step = max(_SAMPLED_PER_STRETCH, (total or 0) // int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if not most or most <= step:
+        return None
+    ranked = sliced_window(sample, ["customer_id"], sample.columns[1:], rank=sum_before(F.lit(1)))
+    chosen = ranked.where((F.col("rank") > 0) & (F.col("rank") % step == 0)).groupBy("customer_id")
+    return Lookup(chosen.agg(F.sort_array(F.collect_set(F.struct(*_sequence()))).alias("borders")), ["customer_id"])
+
+
+def _count_up_to(values: str, limit: Column) -> Column:
+    """How many values of a sorted array do not exceed the limit, by binary search; null for a null array."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.try_element_at(values, further) <= limit, further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.ceil(F.log2(F.array_size(values))).cast("int"), F.lit(0)), F.lit(0), advance)
+
+
+def _with_rates(history: DataFrame) -> DataFrame:
+    previous_date = F.col("previous.invoice_date")
+    return history.withColumns(
+        {
+            "return_rate": F.try_divide("past_returns", "past_orders"),
+            "prev_date": previous_date,
+            "gap_days": whole_days_between(previous_date, F.col("invoice_date")),
+        }
+    ).drop("previous")
