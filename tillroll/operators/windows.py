@@ -86,7 +86,8 @@ def sliced_window(
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     )
-    slices = sliced.rdd.getNumPartitions()
+    last_row = sliced.select(_SLICE).tail(1)
+    slices = last_row[0][_SLICE] + 1 if last_row else 0
     in_slice = Window.partitionBy(_SLICE, *partition_by).orderBy(_POSITION)
     local = {name: figure.over(figure.value, in_slice) for name, figure in figures.items()}
     if slices <= 1:
