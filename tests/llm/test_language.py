@@ -53,6 +53,11 @@ def test_the_bounded_sample_depends_on_texts_alone(spark):
     assert np.array_equal(first.centroids, second.centroids)
 
 
+def test_the_idf_counts_texts_outside_the_sample(spark):
+    docs = table(spark, LABELLED, SCHEMA)
+    assert np.array_equal(fit_languages(docs, 5).idf, fit_languages(docs.repartition(7), len(LABELLED)).idf)
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(table(spark, []), model).count() == 0
     ignorant = fit_languages(table(spark, [], SCHEMA))

@@ -30,6 +30,8 @@ _FEATURES = 1 << _FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Small enough for the processor's cache, and for a row number to fit beside a feature in 32 bits.
 _BATCH_BYTES = MEBIBYTE // 8
+# Rarer n-grams weigh about as much as one in this share of the texts, so that weights do not grow with the corpus.
+_RARE_SHARE = 1 / 4096
 _TEXTS_PER_CENTROID = 20
 _CLUSTERING_STEPS = 8
 _PREDICTION = "lang_pred string, score double, rejected boolean"
@@ -51,12 +53,14 @@ class LanguageModel(NamedTuple):
 
 
 def fit_languages(labelled: DataFrame, sample_per_language: int = 1000, centroids: int = 4) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``sample_per_language`` distinct whole texts of each language.
+    """Learn the IDF from every ``text`` that has a ``lang``, and the centroids from a bounded sample of them.
 
-    The sample is drawn by a hash of the text, so it depends on neither ids nor partitions. Rows without a language
-    or a letter teach nothing; if there are no others, the model knows no language. The model's size is bounded:
-    more than ``MAX_CENTROIDS`` centroids in all are refused.
+    The sample is at most ``sample_per_language`` distinct whole texts of each language. It is drawn by a hash of the
+    text, so it depends on neither ids nor partitions. Rows without a language or a letter teach nothing; if there are
+    no others, the model knows no language. The model's size is bounded: more than ``MAX_CENTROIDS`` centroids in all
+    are refused.
     """
+    labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = _sample(labelled, sample_per_language).mapInArrow(
         _with_ngrams, "lang string, draw double, features binary, counts binary"
     )
@@ -67,9 +71,7 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = 1000, centroid
     if not texts:
         return LanguageModel(np.ones(_FEATURES, np.float32), np.zeros((_FEATURES, 0), np.float32), [], np.zeros(0))
 
-    by_language = sample.drop("counts").groupBy("lang").applyInArrow(_feature_holders, "holders binary").collect()
-    holders = sum(np.frombuffer(row.holders, np.int64) for row in by_language)
-    idf = np.log((1 + texts) / (1 + holders)).astype(np.float32) + 1
+    idf = _inverse_frequencies(labelled)
     clusters = sample.groupBy("lang").applyInArrow(
         lambda rows: _clusters(rows, idf, centroids), "lang string, number long, total binary, scatter double"
     )
@@ -126,11 +128,19 @@ def _classify(model: LanguageModel, reject_below: float, counted: Vector) -> tup
     return model.languages[nearest], min(float(cosines[nearest]), 1.0), bool(cosines[nearest] < reject_below * usual)
 
 
+def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
+    """The IDF of every feature. A task sends on at most one row per feature, however many texts it reads."""
+    by_task = labelled.select("text").mapInArrow(_feature_holders, "feature long, holders long")
+    totals = by_task.groupBy("feature").agg(F.sum("holders").alias("holders")).toArrow()
+    counts = np.bincount(totals["feature"].to_numpy(), totals["holders"].to_numpy(), _FEATURES + 1)
+    holders, texts = counts[:_FEATURES], counts[_FEATURES]
+    return np.log((1 + texts) / (1 + holders + _RARE_SHARE * texts)).astype(np.float32) + 1
+
+
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """Each language's texts with the lowest draws. All but about twice as many go before anything is shuffled."""
-    rows = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rates = rows.groupBy("lang").agg(((2 * size + 20) / F.approx_count_distinct("text")).alias("rate"))
-    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "text"), 11) / float(1 << 53))
+    rates = labelled.groupBy("lang").agg(((2 * size + 20) / F.approx_count_distinct("text")).alias("rate"))
+    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "text"), 11) / float(1 << 53))
     return (
         lookup_join(drawn, rates, ["lang"])
         .where(F.col("draw") < F.col("rate"))
@@ -183,9 +193,14 @@ def _with_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows.append_column("counts", pa.array([row.tobytes() for row in counts]))
 
 
-def _feature_holders(sample: pa.Table) -> pa.Table:
-    features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.uint16)
-    return pa.table({"holders": [np.bincount(features, minlength=_FEATURES).tobytes()]})
+def _feature_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of the texts have each feature. The number after the last feature counts the texts themselves."""
+    holders, letters = np.zeros(_FEATURES + 1, np.int64), _letter_table()
+    for batch in batches:
+        holders[_FEATURES] += len(batch)
+        for features, _ in _ngram_counts(batch["text"], letters):
+            holders[features] += 1
+    yield pa.record_batch({"feature": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
 
 def _clusters(sample: pa.Table, idf: np.ndarray, most: int) -> pa.Table:
