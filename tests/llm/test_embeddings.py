@@ -4,7 +4,7 @@ import numpy as np
 
 from tests.llm.corpus import assert_same_rows, smallest_reachable, table
 from tests.support import tuples
-from tillroll.llm.embeddings import near_duplicate_vectors, plan_passes
+from tillroll.llm.embeddings import SKETCH_BITS, most_flips, near_duplicate_vectors, plan_passes
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -54,5 +54,18 @@ def test_bounded_windows_alone_still_connect_a_cluster(spark):
     assert all(component == 0 and n_links <= 8 * passes for _, n_links, component, _ in result)
 
 
+def test_sketches_let_borderline_pairs_through_and_stop_distant_ones():
+    random = np.random.default_rng(2)
+    limit = most_flips(0.95, 1e-3)
+
+    def share_let_through(cosine):
+        directions = random.standard_normal((10_000, SKETCH_BITS, 2))
+        flips = (directions[..., 0] > 0) != (directions @ [cosine, math.sqrt(1 - cosine**2)] > 0)
+        return (flips.sum(axis=1) <= limit).mean()
+
+    assert share_let_through(0.95) >= 0.997 and share_let_through(0.7) <= 0.01
+    assert most_flips(1, 1e-3) == 0
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_vectors(table(spark, [], SCHEMA)).count() == 0

@@ -3,17 +3,22 @@
 In each pass a vector's hash is the signs of its projections on random directions. Sorted by that hash, similar vectors
 stand close together. Each is compared with the next ``window`` vectors; where more than that tie on the leading bits,
 as in a dense cluster, the rest of the tie is compared as well, tile by tile. The passes' links are united.
+
+Neighbours are first compared by a short sketch of further signs. Only the vectors whose sketch is close to a
+neighbour's are sent to a tile to have their cosine verified, so a vector without a near copy is not shuffled per pass.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.arrays import binary_array, texts_of
 from tillroll.llm.components import connected_components
 from tillroll.llm.rows import digest
 from tillroll.operators.joins import lookup_join
@@ -21,10 +26,14 @@ from tillroll.operators.windows import sliced_window, sum_before
 from tillroll.runtime.scratch import materialize, stored
 
 COSINE = 0.95
+SKETCH_BITS = 256
 
 _HASH_BITS = 62
+# Of the pairs that the recall allows to be missed, the sketches may turn away this share.
+_SKETCH_SHARE_OF_MISSES = 0.001
 # A task compares at most this many vectors with as many others at a time.
 _BLOCK = 256
+_TILE = ["pass", "dimension", "earlier_block", "later_block"]
 
 
 def near_duplicate_vectors(
@@ -57,10 +66,14 @@ def near_duplicate_vectors(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    tie_bits, passes = plan_passes(distinct.count(), threshold, window, recall)
+    sketch_miss = (1 - recall) * _SKETCH_SHARE_OF_MISSES
+    tie_bits, passes = plan_passes(distinct.count(), threshold, window, recall + sketch_miss)
+    places = stored(_places(distinct, passes, tie_bits if whole_ties else None, window, seed), "places")
     found = stored(
-        _tiles(distinct, passes, tie_bits if whole_ties else None, window, seed)
-        .groupBy("pass", "dimension", "earlier_block", "later_block")
+        _candidates(distinct, places, most_flips(threshold, sketch_miss), seed)
+        .join(places.select("node", F.col("places.rank").alias("ranks"), F.col("places.last").alias("lasts")), "node")
+        .join(distinct.select("node", "copies", "embedding"), "node")
+        .groupBy(*_TILE)
         .applyInArrow(lambda tile: _compare(tile, threshold), "a long, b long, partners long"),
         "vector-links",
     )
@@ -90,11 +103,17 @@ def plan_passes(vectors: int, threshold: float, window: int, recall: float) -> t
     return bits, 1 if ties >= recall else math.ceil(math.log(1 - recall) / math.log(1 - ties))
 
 
-def _tiles(distinct: DataFrame, passes: int, tie_bits: int | None, window: int, seed: int) -> DataFrame:
-    """Each vector once for every pass and pair of blocks in which it has neighbours.
+def most_flips(threshold: float, miss: float) -> int:
+    """The number of bits in which the sketches of a pair at the threshold differ at most, but for a chance ``miss``."""
+    flip = math.acos(threshold) / math.pi
+    chances = (math.comb(SKETCH_BITS, n) * flip**n * (1 - flip) ** (SKETCH_BITS - n) for n in range(SKETCH_BITS))
+    return sum(at_most < 1 - miss for at_most in accumulate(chances))
+
 
-    Only hashes are sorted. A vector carries its rank and its last neighbour's rank in all passes, from which a tile
-    can tell whether an earlier pass has already compared a pair.
+def _places(distinct: DataFrame, passes: int, tie_bits: int | None, window: int, seed: int) -> DataFrame:
+    """Each ``node`` with its ``places``: for every pass, its rank and those of its first and last neighbour.
+
+    Only hashes are sorted. From these ranks a tile can tell whether an earlier pass has already compared a pair.
     """
     hashes = distinct.select("node", "key", "embedding").mapInArrow(
         partial(_hashes, passes, seed), "node long, key binary, pass long, dimension long, hash long"
@@ -108,23 +127,28 @@ def _tiles(distinct: DataFrame, passes: int, tie_bits: int | None, window: int,
         ranked = lookup_join(ranked, extents, tie)
         first, last = F.least(first, "from"), F.greatest(last, "to")
     place = F.struct("pass", "rank", first.alias("first"), last.alias("last"))
-    places = ranked.groupBy("node").agg(F.sort_array(F.collect_list(place)).alias("places"))
+    return ranked.groupBy("node").agg(F.sort_array(F.collect_list(place)).alias("places"))
+
+
+def _candidates(distinct: DataFrame, places: DataFrame, flips: int, seed: int) -> DataFrame:
+    """Each ``node`` once for every pass and pair of blocks in which a neighbour's sketch is within ``flips`` bits."""
+
+    @F.arrow_udf("binary")
+    def sketch(embeddings: pa.Array) -> pa.Array:
+        return _sketches(embeddings, seed)
 
     own, reached = F.expr(f"rank div {_BLOCK}"), F.expr(f"sequence(first div {_BLOCK}, last div {_BLOCK})")
     return (
-        distinct.join(places, "node")
+        distinct.select("node", F.size("embedding").alias("dimension"), sketch("embedding").alias("sketch"))
+        .join(places, "node")
         .select("*", F.inline("places"))
         .withColumn("block", F.explode(reached))
-        .select(
-            "pass",
-            F.size("embedding").alias("dimension"),
-            F.least(own, "block").alias("earlier_block"),
-            F.greatest(own, "block").alias("later_block"),
-            "node",
-            "copies",
-            "embedding",
-            F.col("places.rank").alias("ranks"),
-            F.col("places.last").alias("lasts"),
+        .withColumns({"earlier_block": F.least(own, "block"), "later_block": F.greatest(own, "block")})
+        .select(*_TILE, "node", "rank", "last", "sketch")
+        .groupBy(*_TILE)
+        .applyInArrow(
+            lambda tile: _screen(tile, flips),
+            "pass long, dimension int, earlier_block long, later_block long, node long",
         )
     )
 
@@ -158,6 +182,26 @@ def _hashes(passes: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterat
                 )
 
 
+def _sketches(embeddings: pa.Array, seed: int) -> pa.Array:
+    """The signs of each vector's projections on directions that no pass uses, as bytes."""
+    dimensions = embeddings.value_lengths().to_numpy()
+    signs = np.empty((len(embeddings), SKETCH_BITS), bool)
+    for dimension in np.unique(dimensions).tolist():
+        rows, random = dimensions == dimension, np.random.default_rng([seed, dimension, SKETCH_BITS])
+        signs[rows] = _scaled(embeddings.filter(rows)) @ random.standard_normal((dimension, SKETCH_BITS)) > 0
+    return binary_array(np.packbits(signs), np.arange(len(signs) + 1) * SKETCH_BITS // 8)
+
+
+def _screen(tile: pa.Table, flips: int) -> pa.Table:
+    """The tile's nodes that have a neighbour whose sketch differs in at most ``flips`` bits."""
+    ranks, lasts = tile["rank"].to_numpy(), tile["last"].to_numpy()
+    words = texts_of(tile["sketch"].combine_chunks()).data.view(np.uint64).reshape(len(tile), -1).T
+    rows, columns = (np.flatnonzero(ranks // _BLOCK == tile[name][0].as_py()) for name in _TILE[-2:])
+    close = np.bitwise_count(words[:, rows, None] ^ words[:, None, columns]).sum(axis=0, dtype=np.uint16) <= flips
+    close &= (ranks[rows, None] < ranks[columns]) & (ranks[columns] <= lasts[rows, None])
+    return tile.select([*_TILE, "node"]).take(np.union1d(rows[close.any(axis=1)], columns[close.any(axis=0)]))
+
+
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """For each vector ``a`` with new links in the tile: how many rows they reach, and one node ``b`` of its cluster."""
     tile = tile.sort_by("node").combine_chunks().to_batches()[0]
