@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import binary_array, by_bytes, ranges
 from tillroll.llm.tokens import BATCH_BYTES, encoder_factory
 from tillroll.operators.windows import sliced_window, sum_before
-from tillroll.runtime.scratch import materialize
+from tillroll.runtime.scratch import stored
 
 SEQUENCE_TOKENS = 1024
 
@@ -63,19 +63,20 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_size: int = 32_768) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, in place of any columns with those names.
 
-    Each ``length`` must be from 1 to ``capacity``. Other columns are carried along. A task holds at most
-    ``group_size`` pieces. Pieces of equal length are placed by a hash of their other columns, and repeated rows
-    each get their own place. An empty table gives no rows.
+    Each ``length`` must be from 1 to ``capacity``. The search sees only lengths, at most ``group_size`` in a task.
+    Other columns, such as the ids, are shuffled once to meet their places, and those of full pieces not at all.
+    Pieces of equal length are placed by a hash of their other columns, and repeated rows each get their own place.
+    An empty table gives no rows.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    rows = materialize(
-        pieces.select(
-            F.col("length").cast("long"), F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number")
-        )
+    rows = stored(
+        pieces.drop("sequence_id", "offset")
+        .select(F.col("length").cast("long"), F.struct("*").alias("piece"))
+        .withColumns({"draw": F.xxhash64("piece"), "number": F.monotonically_increasing_id()}),
+        "pieces",
     )
     length = F.col("length")
     fits = F.coalesce(length.between(1, capacity), F.lit(False))
-    short, unfit = rows.agg(F.count_if(length < capacity), F.count_if(~fits)).first()
+    n_short, unfit = rows.agg(F.count_if(length < capacity), F.count_if(~fits)).first()
     if unfit:
         raise ValueError(f"{unfit} pieces have no length from 1 to {capacity}")
 
@@ -83,19 +84,18 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_size: int = 3
         group = group.sort_by("rank")
         sequences, offsets = arrange(group["length"].to_numpy(), capacity)
         sequences += group["group"][0].as_py() * group_size
-        return pa.table({"piece": group["piece"], "sequence_id": sequences, "offset": offsets})
+        return pa.table({"number": group["number"], "sequence_id": sequences, "offset": offsets})
 
-    full = rows.where(length == capacity).select(
-        "piece", (-1 - F.col("number")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
-    )
-    order = ["length", F.xxhash64("piece"), "number"]
-    packed = (
-        sliced_window(rows.where(length < capacity), [], order, rank=sum_before(F.lit(1)))
-        .withColumn("group", F.col("rank") % max(1, math.ceil(short / group_size)))
+    short, order = rows.where(length < capacity), ["length", "draw", "number"]
+    places = (
+        sliced_window(short.select(order), [], order, rank=sum_before(F.lit(1)))
+        .withColumn("group", F.col("rank") % max(1, math.ceil(n_short / group_size)))
+        .drop("draw")
         .groupBy("group")
-        .applyInArrow(place, full.schema.toNullable())
+        .applyInArrow(place, "number long, sequence_id long, offset long")
     )
-    return packed.unionByName(full).select("piece.*", "sequence_id", "offset")
+    full = rows.where(length == capacity).withColumns({"sequence_id": -1 - F.col("number"), "offset": F.lit(0)})
+    return short.join(places.hint("merge"), "number").unionByName(full).select("piece.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
