@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.rows import row_key
 from tillroll.operators.windows import group_sum, sliced_window, sum_before
-from tillroll.runtime.scratch import materialize
+from tillroll.runtime.scratch import materialize, stored
 
 _PLACEMENT = ("doc_id", "source", "shard", "slot")
 
@@ -51,7 +51,11 @@ def assign_shards(docs: DataFrame, shards: int, *carried: Column | str, seed: in
 
 
 def write_shards(docs: DataFrame, shards: int, path: str, seed: int = 0) -> None:
-    """Write the texts to a new folder of Parquet files, ``shard=N`` by shard, in slot order across file names."""
-    placed = assign_shards(docs, shards, "text", seed=seed)
+    """Write the texts to a new folder of Parquet files, ``shard=N`` by shard, in slot order across file names.
+
+    The texts stay out of both rankings. They meet their places afterwards, by a number that no two rows share.
+    """
+    numbered = stored(docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), "texts")
+    placed = assign_shards(numbered, shards, "row", seed=seed).join(numbered.select("row", "text"), "row").drop("row")
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
