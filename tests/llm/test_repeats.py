@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_same_rows, edited, prose, repeated_runs, table, with_odd_rows
 from tests.support import physical_plan, tuples
@@ -67,6 +68,15 @@ def test_dense_repeats_match_brute_force_however_crowded(spark, large_data_plans
     assert_same_rows(remove_repeats(table(spark, rows), length, group_limit), expected_rows(rows, length))
 
 
+def test_often_repeated_rows_match_brute_force_and_stay_spread(spark, large_data_plans):
+    crowds = [(1, PASSAGE), (None, None), (2, "short"), (None, prose(9, 200)[:400])] * 30
+    rows = [*crowds, (3, f"<{PASSAGE[100:600]}>"), (4, prose(10, 100)), *[(5, prose(11, 100))] * 2]
+    result = remove_repeats(table(spark, rows), group_limit=10)
+    placed = result.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows(spark.createDataFrame([row[:-1] for row in placed], result.schema), expected_rows(rows, 400))
+    assert len({row.task for row in placed if row.doc_id == 1}) > 1
+
+
 def test_the_texts_are_shuffled_once(spark, large_data_plans, sample_dir):
     result = remove_repeats(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     result.collect()

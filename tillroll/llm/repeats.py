@@ -17,7 +17,7 @@ from tillroll.llm import bwt
 from tillroll.llm.anchors import FRAGMENT, fragments_of
 from tillroll.llm.arrays import MEBIBYTE, by_bytes, slices_by_weight, texts_of, whole_groups
 from tillroll.llm.rows import covered, digest, merged_spans, row_key, unused_name
-from tillroll.operators.frames import union_all
+from tillroll.operators.frames import record, union_all
 from tillroll.operators.joins import Lookup, lookup_join
 from tillroll.runtime import files
 from tillroll.runtime.scratch import new_folder, stored
@@ -62,7 +62,9 @@ def _with_spans(docs: DataFrame, name: str, length: int, group_limit: int) -> Da
     """Add the sorted array of the longest byte ranges that repeats cover.
 
     The texts meet their cuts and later their spans. Both joins take the same rows by the same key in one plan, so
-    Spark shuffles the texts only once.
+    Spark shuffles the texts only once. A row that occurs more than ``group_limit`` times would swamp one task of
+    those joins. Its span is known without them, so it stays where it is and only one copy of its text is cut, at the
+    price of a second shuffle of the other texts.
     """
     if not 1 <= length <= bwt.MAX_WIDTH // 2:
         raise ValueError(f"The length of a repeat must be from 1 to {bwt.MAX_WIDTH // 2} bytes")
@@ -71,8 +73,20 @@ def _with_spans(docs: DataFrame, name: str, length: int, group_limit: int) -> Da
     texts = rows.select("row_key", digest().alias("digest"), F.octet_length("text").alias("end"), "text")
     entry = f"row_key string, digest binary, end int, cuts array<{FRAGMENT}>"
     catalogue = stored(texts.mapInArrow(partial(_catalogue, length), entry), "fragments")
-    spans = merged_spans(_spans(rows, catalogue, length, group_limit), "row_key")
-    return rows.join(spans, "row_key", "left").select(*names, F.coalesce("spans", F.array())).toDF(*docs.columns, name)
+
+    def joined(targets: DataFrame, sources: DataFrame) -> DataFrame:
+        spans = merged_spans(_spans(sources, catalogue, length, group_limit), "row_key")
+        return targets.join(spans, "row_key", "left")
+
+    hot = Lookup(catalogue.groupBy("row_key").count().where(F.col("count") > group_limit).drop("count"), ["row_key"])
+    if hot.table.isEmpty():
+        marked = joined(rows, rows)
+    else:
+        copies, others, size = hot.filter(rows), hot.exclude(rows), F.octet_length("text").cast("long")
+        sources = others.select("row_key", "text").union(copies.select("row_key", "text").distinct())
+        whole = F.when(size >= length, F.array(record(start=F.lit(0).cast("long"), end=size)))
+        marked = joined(others, sources).unionByName(copies.withColumn("spans", whole))
+    return marked.select(*names, F.coalesce("spans", F.array())).toDF(*docs.columns, name)
 
 
 def _spans(rows: DataFrame, catalogue: DataFrame, length: int, group_limit: int) -> DataFrame:
