@@ -134,8 +134,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """One row per packed piece, with a checksum in place of its ids, so that no token is shuffled."""
-    pieces = packing.cut_into_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The ids of each document and its end mark, in pieces that fit into a sequence."""
+    return packing.cut_into_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
 
 
 def _size(array: str) -> Column:
