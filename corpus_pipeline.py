@@ -9,12 +9,14 @@ return the columns of ``documents`` and drop any others, whatever they are calle
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, jaccard, language, repeats
-from tillroll.llm.queries import packing_manifest, read_table
+from tillroll.llm import decontamination, jaccard, language, packing, repeats
+from tillroll.llm.queries import packing_manifest, read_table, token_pieces
+from tillroll.runtime import files
 from tillroll.runtime.scratch import stored
 from tillroll.runtime.session import build_session
 from tillroll.sources.sinks import write_table
@@ -81,8 +83,18 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
+    return _through(STAGES, spark, data_dir)
+
+
+def publish(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Write what a training run needs: the ``documents`` that pass all filters, and the ``sequences`` of their ids."""
+    docs = write_table(_through(STAGES[:-1], spark, data_dir), files.join(output, "documents"))
+    write_table(packing.assemble(packing.pack(token_pieces(docs))), files.join(output, "sequences"))
+
+
+def _through(stages: Sequence[tuple[str, Callable]], spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stored(stage(spark, docs, data_dir), name)
     return docs
 
@@ -91,9 +103,9 @@ def main() -> None:
     """Run the pipeline on the folders that the command line names."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="folder for the table of packed pieces")
+    parser.add_argument("output", help="folder for the cleaned documents and the training sequences")
     options = parser.parse_args()
-    write_table(run(build_session("corpus-pipeline"), options.data), options.output)
+    publish(build_session("corpus-pipeline"), options.data, options.output)
 
 
 if __name__ == "__main__":
