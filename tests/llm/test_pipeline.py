@@ -1,9 +1,13 @@
+import numpy as np
 import pytest
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import edited, prose, table
 from tests.support import tuples, write_parquet
+from tillroll.llm.queries import END_OF_DOCUMENT, TOKENIZER
+from tillroll.llm.tokens import tokenizer_file
 from tillroll.runtime.scratch import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -54,5 +58,24 @@ def test_later_stages_keep_null_and_empty_texts(spark, data_dir, name, stage):
     assert tuples(stage(spark, table(spark, rows, SCHEMA), data_dir), "doc_id") == [(1,), (1,), (None,)]
 
 
+def test_published_sequences_hold_the_ids_of_the_published_documents(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    write_parquet(tmp_path / "documents.parquet", ROWS, StructType.fromDDL(SCHEMA))
+    corpus_pipeline.publish(spark, data_dir, f"{tmp_path}/out")
+    documents = tuples(spark.read.parquet(f"{tmp_path}/out/documents"), "doc_id", "text")
+    assert {row[0] for row in ROWS} - {doc_id for doc_id, _ in documents} == {70}
+
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file(TOKENIZER)), []
+    for doc_id, text in documents:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_OF_DOCUMENT]
+        expected += [(doc_id, ids[max(end - 1024, 0) : end]) for end in range(len(ids), 0, -1024)]
+    found = []
+    for sequence in spark.read.parquet(f"{tmp_path}/out/sequences").collect():
+        ids = np.frombuffer(sequence.ids, "<u4")
+        assert len(ids) <= 1024
+        found += zip(sequence.doc_ids, (part.tolist() for part in np.split(ids, sequence.offsets[1:])), strict=True)
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir).count() == 0
