@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tests.support import at, frame, settings, tuples
+from tests.support import at, frame, physical_plan, settings, tuples
 from tillroll.cli import main
 from tillroll.jobs import intake
 from tillroll.schemas import RAW_LINE
@@ -87,3 +87,14 @@ def test_a_day_first_file_loads_with_its_format_and_warns_without(spark, tmp_pat
     main(["import", root, str(tmp_path / "out"), "--date-format", "dd.MM.yyyy HH:mm"])
     imported = spark.read.parquet(str(tmp_path / "out" / "raw_lines"))
     assert tuples(imported, "invoice_date") == [(at("2011-03-25 09:05"),)]
+
+
+def test_complete_lines_are_not_shuffled_however_many_records_span_lines(spark, tmp_path):
+    rows = [(str(number), "Mug\nblue\nlarge" if number % 2 else "Jar", "UK") for number in range(600)]
+    with open(tmp_path / "export.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("InvoiceNo", "Description", "Country"), *rows, ("x", "a\n1,2,3\nb", "FR")])
+    few_broadcasts = {"spark.tillroll.broadcastLimitBytes": "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, few_broadcasts):
+        lines = read_csv_files(spark, str(tmp_path), RAW_LINE).lines()
+        assert "hashpartitioning" not in physical_plan(lines)
+        assert tuples(lines, "invoice_no", "description", "country") == [*sorted(rows), ("x", "a\n1,2,3\nb", "FR")]

@@ -32,9 +32,7 @@ def read_csv_tree(spark: SparkSession, root: str, schema: StructType) -> CsvFile
     """
     lines = _lines(spark, root)
     layouts = Lookup(with_layout(_headers(lines), schema), ["file_name"])
-    records = _records(lines, layouts, schema, keep_all_text=False)
-    if records is None:
-        records = _records(lines, layouts, schema, keep_all_text=True)
+    records = _records(lines, layouts, schema)
     is_header = (F.col("record_no") == 1) & (F.col("status") != csv_records.NO_KNOWN_COLUMN)
     parts = [records.withColumn("status", F.when(is_header, csv_records.HEADER).otherwise(F.col("status")))]
     if hidden := files.hidden_entries(spark, root):
@@ -66,7 +64,9 @@ def _without_ending(line: Column | str) -> Column:
 
 def _headers(lines: DataFrame) -> DataFrame:
     firsts = lines.where(F.col("block") == 0).groupBy("file_name")
-    return firsts.agg(_without_ending(F.min_by("line", "row_id")).alias("header"))
+    # With a set among the aggregates Spark groups by hashing. For the text alone it would sort all the lines.
+    header = F.when(F.array_size(F.collect_set("block")) > 0, F.min_by("line", "row_id"))
+    return firsts.agg(_without_ending(header).alias("header"))
 
 
 def _parse(lines: DataFrame, layouts: Lookup, schema: StructType, keep: list[Column | str]) -> DataFrame:
@@ -77,26 +77,28 @@ def _parse(lines: DataFrame, layouts: Lookup, schema: StructType, keep: list[Col
     return parsed.withColumns({"status": status, "csv_record": F.coalesce("foreign", "csv_record")}).drop("foreign")
 
 
-def _records(lines: DataFrame, layouts: Lookup, schema: StructType, keep_all_text: bool) -> DataFrame | None:
-    """The parsed records; None in the rare case that a line inside quotes passed for a record and lost its text."""
-    is_whole = F.array_size("fields") == F.col("width")
-    text = F.col("line") if keep_all_text else F.when(is_whole, None).otherwise(F.col("line"))
+def _records(lines: DataFrame, layouts: Lookup, schema: StructType) -> DataFrame:
+    """The parsed records. Lines that are complete records stay out of the joins that put the others together."""
+    text = F.when(F.array_size("fields") == F.col("width"), None).otherwise(F.col("line"))
     parsed = _numbered(stored(_parse(lines, layouts, schema, ["block", "row_id", text.alias("line")]), "parsed"))
+    complete, torn = parsed.where(F.isnull("line")), parsed.where(F.isnotnull("line"))
 
-    inside = Lookup(_lines_of_long_records(parsed), _PLACE)
-    groups = materialize(
-        inside.join(parsed)
-        .groupBy("file_name", "first_no")
-        .agg(F.sort_array(F.collect_list(F.struct("record_no", "line"))).alias("lines"))
-    )
-    if groups.where(F.exists("lines.line", F.isnull)).count():
-        return None
+    inside = stored(_lines_of_long_records(torn).join(torn.select(*_PLACE, "line"), _PLACE, "left"), "inside_quotes")
+    textless = inside.where(F.isnull("line")).drop("line")
+    if not textless.isEmpty():
+        # These lines inside quotes passed for records, so their text has to be read again.
+        mistaken, texts = Lookup(textless, _PLACE), _numbered(stored(lines, "lines")).select(*_PLACE, "line")
+        complete, inside = mistaken.exclude(complete), inside.dropna(subset="line").unionByName(mistaken.join(texts))
+
+    in_order = F.sort_array(F.collect_list(F.struct("record_no", "line")))
+    groups = inside.groupBy("file_name", "first_no").agg(in_order.alias("lines"))
     whole = F.array_join("lines.line", "")
     as_one = F.array(F.struct(F.col("first_no").alias("record_no"), whole.alias("line")))
     # Two unrelated torn records can look like the ends of one. Then the lines between them stay records of their own.
     pieces = F.when(split_record(_without_ending(whole)).isNotNull(), as_one).otherwise(F.col("lines"))
     joined = _parse(groups.select("file_name", F.inline(pieces)), layouts, schema, ["record_no"])
-    return inside.exclude(parsed).select(joined.columns).union(materialize(joined))
+    alone = torn.join(inside.select(_PLACE), _PLACE, "left_anti").select(joined.columns)
+    return complete.select(joined.columns).union(stored(joined.union(alone), "rejoined"))
 
 
 def _numbered(parsed: DataFrame) -> DataFrame:
