@@ -13,6 +13,7 @@ from tests.support import (
     duck,
     frame,
     line,
+    physical_plan,
     sample_data,
     shuffled_batches,
     tuples,
@@ -175,6 +176,13 @@ def test_losses_follow_the_boosting_to_the_final_model(spark, awkward_dir, exper
     assert train_loss[-1] < train_loss[0]
 
 
+def test_the_plan_of_the_losses_does_not_grow_with_the_number_of_trees(experiment):
+    def model_calls(model):
+        return physical_plan(model.log_odds_by_round(experiment.test, ["true_return"])).count("UDF(")
+
+    assert model_calls(experiment.model) == model_calls(train_model(experiment.train, TreeSettings(trees=1, depth=1)))
+
+
 def test_diagnostics_sum_up_the_four_stored_charts(spark, awkward_dir, experiment, tmp_path):
     scored = experiment.test_scores()
     tn, fp, fn, tp = evaluation.confusion_counts(scored).first()

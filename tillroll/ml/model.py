@@ -7,9 +7,11 @@ therefore fitted to the opposite label, so that a rare country leans towards the
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,15 +78,26 @@ class ReturnModel:
 
     def log_odds_by_round(self, baskets: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per basket and ``round_no``, with the ``log_odds`` of a return after that many trees."""
-        rows = self.encoder.encode(baskets).select(*keep, "features")
-        sums = [F.lit(0.0)]
-        for tree, weight in zip(self.trees.trees, self.trees.treeWeights, strict=True):
-            name = f"after_{len(sums)}"
-            # Spark's trees add up to half the log odds of their label.
-            rows = tree.transform(rows).withColumn(name, sums[-1] - 2 * weight * F.col("prediction")).drop("prediction")
-            sums.append(F.col(name))
-        rounds = F.posexplode(F.array(sums)).alias("round_no", "log_odds")
-        return rows.select(*keep, rounds).where(F.col("round_no") > 0)
+        # Spark numbers a tree's leaves in the order it prints them. They add up to half the log odds of their label.
+        steps = [
+            -2 * weight * np.array(re.findall(r"Predict: (\S+)", tree.toDebugString), float)
+            for tree, weight in zip(self.trees.trees, self.trees.treeWeights, strict=True)
+        ]
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                leaves = batch["leaves"].flatten().to_numpy().astype(np.intp).reshape(-1, len(steps))
+                sums = np.cumsum([step[reached] for step, reached in zip(steps, leaves.T, strict=True)], axis=0)
+                by_basket = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(steps), sums.T.ravel())
+                yield batch.drop_columns("leaves").append_column("sums", by_basket)
+
+        placed = self.trees.transform(self.encoder.encode(baskets), {self.trees.leafCol: "leaves"})
+        rows = placed.select(*keep, vector_to_array(F.col("leaves")).alias("leaves"))
+        return (
+            rows.mapInArrow(add_up, rows.withColumnRenamed("leaves", "sums").schema)
+            .select(*keep, F.posexplode("sums").alias("round_no", "log_odds"))
+            .withColumn("round_no", F.col("round_no") + 1)
+        )
 
     def split_counts(self) -> Counter[str]:
         """How many branching nodes of all trees test each feature."""
