@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.jobs.prediction import MODEL
-from tillroll.ml.experiments import labelled_split
+from tillroll.ml.experiments import fit_bytes, labelled_split
 from tillroll.ml.model import DEFAULT_SETTINGS, ReturnModel, TreeSettings, train_model
 from tillroll.operators import evaluation
 from tillroll.operators.baskets import CHEAP_BELOW
@@ -64,7 +64,8 @@ def tune_model(
         fit, validation = split_by_time(early, validation_start)
         return _area(train_model(fit, candidate.settings), validation) if _has_both_classes(fit) else None
 
-    areas = concurrently(spark, validate, set(candidates))
+    fitted, _ = split_by_time(prepared[candidates[0].cheap_below][0], validation_start)
+    areas = concurrently(spark, validate, set(candidates), fit_bytes(fitted))
     best = max(candidates, key=lambda candidate: -1 if areas[candidate] is None else areas[candidate])
     orders, usual_gap = prepared[best.cheap_below]
     (train, test), test_area = labelled_split(orders, cutoff), None

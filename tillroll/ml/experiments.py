@@ -36,6 +36,9 @@ TOP_FEATURES = 15
 # Keeps the loss of one confidently wrong prediction finite.
 MIN_PROBABILITY = 1e-15
 
+# Boosting caches a basket's binned features, its scores of three rounds and its residual, all as Java objects.
+CACHED_BYTES_PER_BASKET = 300
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -55,6 +58,11 @@ def labelled_split(orders: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> tuple[Da
     return split_by_time(orders.withColumn("true_return", return_label()), cutoff)
 
 
+def fit_bytes(train: DataFrame) -> int:
+    """About how much a fit to the baskets caches. What memory cannot hold is read from disk for each tree level."""
+    return train.count() * CACHED_BYTES_PER_BASKET
+
+
 def learn_returns(
     orders: DataFrame, cutoff: date = DEFAULT_CUTOFF, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> Experiment:

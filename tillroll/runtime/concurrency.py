@@ -13,11 +13,23 @@ Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
-def concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
+def concurrently(
+    spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key], cached_bytes: int = 0
+) -> dict[Key, Result]:
     """Run the action for every key, so that one fills the cores that another leaves idle between its stages.
 
+    If each action caches about ``cached_bytes``, only as many run at once as the executors' memory holds.
     The threads inherit the caller's job group. If an action fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    room = cache_capacity(spark) // cached_bytes if cached_bytes else MAX_CONCURRENT_JOBS
+    with ThreadPoolExecutor(max(1, min(room, MAX_CONCURRENT_JOBS))) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
     return {key: future.result() for key, future in running.items()}
+
+
+def cache_capacity(spark: SparkSession) -> int:
+    """A lower bound of the bytes that the present executors can cache in memory."""
+    processes = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    sizes = sorted(process.totalOnHeapStorageMemory() for process in processes)
+    # The driver is among them without a name, and runs tasks only when it is alone.
+    return sum(sizes[:-1] or sizes)
