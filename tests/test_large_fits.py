@@ -37,3 +37,9 @@ def test_tuning_candidates_take_turns(spark, ledger_dir, fitting_threads):
     models.tune_return_model(spark, ledger_dir, candidates=[Candidate(STUMP), Candidate(TreeSettings(1, 2))])
     first, second, _ = fitting_threads
     assert first is second
+
+
+def test_backtest_cutoffs_take_turns(spark, ledger_dir, fitting_threads):
+    models.rolling_cutoff_backtest(spark, ledger_dir, settings=STUMP)
+    first, second, third = fitting_threads
+    assert first is second is third

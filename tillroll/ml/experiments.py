@@ -164,7 +164,8 @@ def backtest(
         result = _holdout(train.withColumn("recency", filled), test.withColumn("recency", filled), settings)
         return result.select(wall_clock(cutoff).cast("date").alias("cutoff"), "*")
 
-    return union_all(concurrently(orders.sparkSession, test_cutoff, cutoffs).values())
+    largest, _ = split_by_time(orders, max(cutoffs))
+    return union_all(concurrently(orders.sparkSession, test_cutoff, cutoffs, fit_bytes(largest)).values())
 
 
 def _holdout(
