@@ -43,3 +43,9 @@ def test_backtest_cutoffs_take_turns(spark, ledger_dir, fitting_threads):
     models.rolling_cutoff_backtest(spark, ledger_dir, settings=STUMP)
     first, second, third = fitting_threads
     assert first is second is third
+
+
+def test_signed_and_unsigned_models_take_turns(spark, ledger_dir, fitting_threads):
+    models.leakage_model_comparison(spark, ledger_dir, settings=STUMP)
+    first, second = fitting_threads
+    assert first is second

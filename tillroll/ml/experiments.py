@@ -146,7 +146,7 @@ def compare_signed_features(
         result = _holdout(train, test, settings, variants[name]).drop("train_returns")
         return result.select(F.lit(name).alias("variant"), F.lit(len(variants[name])).alias("feature_count"), "*")
 
-    return union_all(concurrently(orders.sparkSession, test_variant, variants).values())
+    return union_all(concurrently(orders.sparkSession, test_variant, variants, fit_bytes(train)).values())
 
 
 def backtest(
