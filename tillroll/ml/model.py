@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.ml.boosting import fit_trees
 from tillroll.ml.encoding import FeatureEncoder
 from tillroll.operators.baskets import CHEAP_BELOW
 from tillroll.operators.evaluation import with_predicted_class
@@ -167,7 +168,8 @@ def train_model(
     dealt = encoder.encode(baskets).repartition(_task_count(encoder.baskets), *BASKET_KEYS)
     label = (1 - F.col("true_return")).alias(TREE_LABEL)
     examples = materialize(dealt.sortWithinPartitions(BASKET_KEYS).select("features", label))
-    return ReturnModel(classifier.fit(examples), encoder, usual_gap, settings=settings)
+    trees = fit_trees(classifier, examples, encoder.baskets, len(features))
+    return ReturnModel(trees, encoder, usual_gap, settings=settings)
 
 
 def _task_count(rows: int) -> int:
