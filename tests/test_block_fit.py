@@ -7,9 +7,12 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from tests.support import frame, settings, tuples
+from tests import awkward_data
+from tests.support import FEW_TREES, assert_rows, auc_of, frame, settings, tuples
+from tillroll.jobs.prediction import write_diagnostics
 from tillroll.ml import blocks, boosting
 from tillroll.ml.model import TreeSettings, train_model
+from tillroll.plans import deliveries, models
 
 FEATURES = ["country", "avg_price", "recency", "hour", "diversity"]
 TREES = TreeSettings(trees=10, depth=3, min_leaf_rows=200)
@@ -72,3 +75,27 @@ def test_baskets_of_one_class_give_trees_without_splits(spark, baskets, kept):
 def test_sums_of_residuals_stay_exact(rows):
     largest = 16 * blocks.residual_scale(rows)
     assert largest * rows < 2**63 and largest * blocks.BLOCK_ROWS <= 2**53
+
+
+def test_streamed_scores_of_a_large_fit_equal_a_batch_run(spark, awkward_dir):
+    with in_blocks(spark):
+        streamed = deliveries.stream_score_baskets(spark, awkward_dir, settings=FEW_TREES)
+        batch = models.score_with_saved_model(spark, awkward_dir, settings=FEW_TREES)
+    assert_rows(streamed, batch.select(streamed.columns))
+
+
+def test_blocks_give_the_diagnostics_of_the_classifier(baskets, both_models, tmp_path):
+    got, wanted = (write_diagnostics(fit, fit.score(baskets), str(tmp_path / fit.trees.uid)) for fit in both_models)
+    assert_rows(got, wanted)
+
+
+def test_blocks_give_the_importances_of_the_classifier(both_models):
+    got, wanted = both_models
+    assert got.split_counts() == wanted.split_counts() and got.split_counts()["country"]
+    assert got.trees.featureImportances.toArray() == pytest.approx(wanted.trees.featureImportances.toArray())
+
+
+def test_a_large_fit_learns_which_sales_come_back(spark, tmp_path):
+    ledger = awkward_data.write_learnable_ledger(tmp_path)
+    with in_blocks(spark):
+        assert auc_of(models.predict_return_within_30_days(spark, ledger, settings=FEW_TREES)) > 0.85
