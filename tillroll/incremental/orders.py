@@ -10,7 +10,7 @@ from tillroll.operators.features import with_features
 from tillroll.operators.frames import no_rows, one_row, union_all
 from tillroll.operators.history import HISTORY_COLUMNS, with_gaps, with_history
 from tillroll.operators.joins import Lookup
-from tillroll.runtime.scratch import materialize
+from tillroll.runtime.scratch import materialize, stored
 from tillroll.schemas import BASKET_KEYS
 from tillroll.sources.store import INVOICE_RANGE, Layout
 
@@ -30,7 +30,10 @@ class Baskets(IncrementalTable):
     def _initial(self, lines: DataFrame) -> dict[str, DataFrame]:
         # Products are only ever looked up, so repeats among them do no harm and are not worth a shuffle.
         products = baskets.product_lines(lines).select(baskets.PRODUCT_KEYS)
-        return {"products": products, "totals": baskets.basket_totals(lines, self._cheap_below)}
+        return {"products": products, "totals": self._initial_totals(lines)}
+
+    def _initial_totals(self, lines: DataFrame) -> DataFrame:
+        return baskets.basket_totals(lines, self._cheap_below)
 
     def _changes(self, lines: DataFrame) -> dict[str, DataFrame]:
         touched = Lookup.of_keys(lines, BASKET_KEYS)
@@ -54,9 +57,9 @@ class OrderHistory(IncrementalTable):
 
     def _changes(self, lines: DataFrame) -> dict[str, DataFrame]:
         touched = Lookup.of_keys(baskets.basket_lines(lines), ["customer_id"])
-        stored = self._store.read("history", touched)
-        redone = with_history(baskets.basket_headers(union_all([lines, stored])))
-        return {"history": redone.subtract(stored.select(redone.columns))}
+        known = self._store.read("history", touched)
+        redone = with_history(baskets.basket_headers(union_all([lines, known])))
+        return {"history": redone.subtract(known.select(redone.columns))}
 
 
 class BasketScores(Baskets):
@@ -64,13 +67,18 @@ class BasketScores(Baskets):
 
     A basket is scored again when it gains lines, and when another basket of its customer changes its recency.
     Others keep their score, so the folder remembers its model and refuses another.
+
+    A caller who has the ``basket_totals`` of the booked lines, with the model's ``cheap_below``, can pass them as
+    ``booked_totals``, so that those lines are not rolled up again.
     """
 
     LAYOUTS = {**Baskets.LAYOUTS, "times": _BY_CUSTOMER, "scores": _BY_CUSTOMER}
 
-    def __init__(self, spark: SparkSession, folder: str, model: ReturnModel) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, model: ReturnModel, booked_totals: DataFrame | None = None
+    ) -> None:
         super().__init__(spark, folder)
-        self._model, self._cheap_below = model, model.cheap_below
+        self._model, self._cheap_below, self._booked_totals = model, model.cheap_below, booked_totals
         if self._store.has("scores") and not (self._store.has("model") and self._model_id() == model.trees.uid):
             raise ValueError(f"{folder} holds the scores of another model; start a new folder for this one")
 
@@ -83,11 +91,16 @@ class BasketScores(Baskets):
         none_yet = baskets.summarise_totals(no_rows(self._spark, tables["totals"].schema))
         return {
             **tables,
-            "times": baskets.basket_headers(lines).drop("is_return"),
+            "times": tables["totals"].select(*BASKET_KEYS, "invoice_date"),
             "scores": self._score(none_yet.withColumn("gap_days", F.lit(None).cast("long"))),
             "model": one_row(self._spark, F.lit(self._model.trees.uid).alias("uid")),
         }
 
+    def _initial_totals(self, lines: DataFrame) -> DataFrame:
+        if self._booked_totals is not None:
+            return self._booked_totals
+        return stored(super()._initial_totals(lines), "basket_totals")
+
     def _changes(self, lines: DataFrame) -> dict[str, DataFrame]:
         changes = super()._changes(lines)
         totals = materialize(changes["totals"])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import is_before
-from tillroll.operators.baskets import CHEAP_BELOW, aggregate_baskets
+from tillroll.operators.baskets import CHEAP_BELOW, aggregate_baskets, summarise_totals
 from tillroll.operators.frames import record
 from tillroll.operators.history import checkpointed_history, median_gap
 from tillroll.operators.joins import lookup_join
@@ -65,13 +65,14 @@ ORDER_COLUMNS = [
 _SATURDAY = 5
 
 
-def order_features(lines: DataFrame, cheap_below: float = CHEAP_BELOW) -> DataFrame:
+def order_features(lines: DataFrame, cheap_below: float = CHEAP_BELOW, totals: DataFrame | None = None) -> DataFrame:
     """One row per basket of clean lines with all ``ORDER_COLUMNS``, and ``gap_days``.
 
     ``recency`` is ``gap_days`` with unknown gaps set to the median. The history is checkpointed, so the result
-    is cheap to use many times.
+    is cheap to use many times. A caller who has the ``basket_totals`` of these lines can pass them as ``totals``.
     """
-    history = checkpointed_history(aggregate_baskets(lines, cheap_below), lines)
+    baskets = aggregate_baskets(lines, cheap_below) if totals is None else summarise_totals(totals)
+    history = checkpointed_history(baskets, lines)
     return with_features(history, median_gap(history)).select(*ORDER_COLUMNS, "gap_days")
 
 

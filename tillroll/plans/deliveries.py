@@ -7,10 +7,11 @@ from tillroll.incremental.ledger import CleanLines, MonthlyFigures
 from tillroll.incremental.orders import Baskets, OrderHistory
 from tillroll.jobs.prediction import MODEL
 from tillroll.ml.model import DEFAULT_SETTINGS, ReturnModel, TreeSettings
+from tillroll.operators.baskets import basket_totals
 from tillroll.operators.deliveries import split_by_arrival
-from tillroll.plans.inputs import ledger_experiment
+from tillroll.plans.inputs import clean_ledger, ledger_experiment
 from tillroll.runtime import files
-from tillroll.runtime.scratch import new_folder
+from tillroll.runtime.scratch import new_folder, stored
 from tillroll.sources.tables import INVOICE_LINES, LINE_DELIVERIES
 from tillroll.streaming import tables as live
 from tillroll.streaming.base import read_deliveries
@@ -74,10 +75,11 @@ def stream_score_baskets(
 ) -> DataFrame:
     """Current predictions for delivered orders, from the output's model, which a first run fits to the ledger."""
     output = output or new_folder(spark, "live_scores")
-    model_path = files.join(output, MODEL)
+    model_path, totals = files.join(output, MODEL), None
     if not ReturnModel.is_saved(spark, model_path):
-        ledger_experiment(spark, data_dir, settings).model.save(spark, model_path)
-    scores = live.LiveBasketScores(spark, output, INVOICE_LINES.read(spark, data_dir), model_path)
+        totals = stored(basket_totals(clean_ledger(spark, data_dir)), "basket_totals")
+        ledger_experiment(spark, data_dir, settings, totals).model.save(spark, model_path)
+    scores = live.LiveBasketScores(spark, output, INVOICE_LINES.read(spark, data_dir), model_path, totals)
     return scores.catch_up(_stream(spark, data_dir))
 
 

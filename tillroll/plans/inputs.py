@@ -20,11 +20,13 @@ def raw_and_clean(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {"raw": raw, "clean": clean_lines(raw)}
 
 
-def ledger_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The booked orders with all their features."""
-    return order_features(clean_ledger(spark, data_dir))
+def ledger_orders(spark: SparkSession, data_dir: str, totals: DataFrame | None = None) -> DataFrame:
+    """The booked orders with all their features, from the ledger's basket ``totals`` if those are at hand."""
+    return order_features(clean_ledger(spark, data_dir), totals=totals)
 
 
-def ledger_experiment(spark: SparkSession, data_dir: str, settings: TreeSettings) -> Experiment:
+def ledger_experiment(
+    spark: SparkSession, data_dir: str, settings: TreeSettings, totals: DataFrame | None = None
+) -> Experiment:
     """The return classifier, fitted to the booked orders before the default cutoff."""
-    return learn_returns(ledger_orders(spark, data_dir), settings=settings)
+    return learn_returns(ledger_orders(spark, data_dir, totals), settings=settings)

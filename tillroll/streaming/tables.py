@@ -143,16 +143,23 @@ class LiveReturnedSales(_LiveIncrements):
 class LiveBasketScores(_LiveIncrements):
     """Predictions of a saved model for delivered baskets, with the raw ``booked`` lines as their history.
 
-    Unchanged baskets keep their score, so another model needs a new folder.
+    Unchanged baskets keep their score, so another model needs a new folder. For ``booked_totals`` see ``BasketScores``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, booked: DataFrame, model_path: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        booked: DataFrame,
+        model_path: str,
+        booked_totals: DataFrame | None = None,
+    ) -> None:
         super().__init__(spark, folder)
-        self._booked_lines = booked
+        self._booked_lines, self._booked_totals = booked, booked_totals
         self._model = ReturnModel.load(spark, model_path)
 
     def _open(self) -> IncrementalTable:
-        return BasketScores(self._spark, self._table_folder, self._model)
+        return BasketScores(self._spark, self._table_folder, self._model, self._booked_totals)
 
     def _booked(self) -> DataFrame:
         return self._booked_lines
