@@ -1,9 +1,11 @@
 """What the tasks of a large fit do with their blocks of training rows.
 
-A block is a dict of arrays with a column per row: ``bins`` by feature, ``draws`` with a bit for each tree that uses the
-row, the label as a ``sign``, and the ``margin`` that the trees so far add up to.
+A block is a dict of arrays with a column per row: ``bins`` by feature, ``draws`` with a bit for each coming tree that
+uses the row, the label as a ``sign``, and the ``margin`` that the trees so far add up to. Besides, ``squares`` sums the
+squared residuals in each leaf of the latest tree.
 """
 
+import gc
 import pickle
 import sys
 from collections.abc import Iterable, Iterator, Sequence
@@ -18,8 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_ROWS = 2**15
 
 Block = dict[str, np.ndarray]
-# A tree as its depth, the feature that each node tests, and the next node by node and bin. A leaf leads to itself.
-Routes = tuple[int, np.ndarray, np.ndarray]
+# The branching nodes of a tree, parents first: their place, that of their left child, the tested feature, and either
+# the last bin that goes left or whether each bin goes right. The right child follows the left one.
+Routes = Sequence[tuple[int, int, int, int | np.ndarray]]
 
 
 def residual_scale(rows: int) -> int:
@@ -43,51 +46,83 @@ def pack(thresholds: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) ->
             "draws": np.packbits(draws, axis=1, bitorder="little").T.copy(),
             "sign": (2 * rows["label"].to_numpy() - 1).astype(np.int8),
             "margin": np.zeros(len(rows)),
+            "squares": np.zeros(1, np.int64),
         }
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def add_tree(routes: Routes, steps: np.ndarray, block: Block) -> Block:
-    """Move the margin of every row by the step of the leaf that it reaches."""
-    return {**block, "margin": block["margin"] + steps.take(_reached(routes, block["bins"]))}
+def add_tree(number: int, routes: Routes, steps: np.ndarray, scale: int, block: Block) -> Block:
+    """Move the margin of every row by the step of the leaf that it reaches in tree ``number``."""
+    leaves = _reached(routes, block["bins"]).astype(np.intp)
+    squares = np.rint(_residuals(number, block["sign"], block["margin"]) ** 2 * scale) * _drawn(number, block)
+    return {
+        **block,
+        "draws": block["draws"][1:] if number % 8 == 7 else block["draws"],
+        "margin": block["margin"] + steps.take(leaves),
+        "squares": np.bincount(leaves, squares, len(steps)).astype(np.int64),
+    }
 
 
-def histograms(
+def level_sums(
     number: int, routes: Routes, nodes: Sequence[int], starts: np.ndarray, scale: int, blocks: Iterable[Block]
-) -> Iterator[np.ndarray]:
-    """One array with the count, sum and sum of squares of the residuals of tree ``number``, by bin and by node.
+) -> Iterator[list[np.ndarray]]:
+    """Three sums over the blocks for some nodes of tree ``number``.
 
-    The bins of all features lie end to end, each feature's from its place in ``starts``.
+    The first is a histogram per node with the count and the sum of the residuals. The bins of all features lie end to
+    end, each feature's from its place in ``starts``. The second is the sum of squared residuals per node, and the
+    third is the ``squares`` that the tree before has left.
     """
-    slot_of = np.full(len(routes[1]), -1)
-    slot_of[nodes] = range(len(nodes))
-    total = np.zeros((3, starts[-1] * len(nodes)), np.int64)
-    sums = np.empty(total.shape)
-    by_feature = np.split(sums, starts[1:-1] * len(nodes), axis=1)
+    _skip_modules_in_collections()
+    shape = len(nodes), starts[-1], 2
+    histograms, squares, earlier = np.zeros(shape, np.int64), np.zeros(len(nodes), np.int64), 0
+    # With the count as real part and the residual as imaginary part, one pass over a feature sums both.
+    sums = np.empty(len(nodes) * starts[-1], complex)
     for block in blocks:
-        slots = slot_of.take(_reached(routes, block["bins"]))
-        rows = np.flatnonzero((slots >= 0) & (block["draws"][number // 8] & (1 << number % 8) > 0))
-        sign, slots = block["sign"].take(rows).astype(float), slots.take(rows)
-        # The first tree learns the label, and every later one the slope of the log loss.
-        residual = 4 * sign / (1 + np.exp(2 * sign * block["margin"].take(rows))) if number else sign
-        weights = None, np.rint(residual * scale), np.rint(residual**2 * scale)
-        for bins, part in zip(block["bins"], by_feature, strict=True):
-            cells = bins.take(rows).astype(np.intp) * len(nodes) + slots
-            for moment, weight in enumerate(weights):
-                part[moment] = np.bincount(cells, weight, part.shape[1])
-        total += sums.astype(np.int64)
-    yield total.reshape(3, -1, len(nodes))
+        reached, drawn = _reached(routes, block["bins"]), _drawn(number, block)
+        by_node = [np.flatnonzero((reached == node) & drawn) for node in nodes]
+        rows, slots = np.concatenate(by_node), np.repeat(np.arange(len(nodes)), list(map(len, by_node)))
+        residuals = _residuals(number, block["sign"].take(rows), block["margin"].take(rows))
+        weights, first_cells = 1 + 1j * np.rint(residuals * scale), slots * starts[-1]
+        sums.fill(0)
+        for bins, start in zip(block["bins"], starts[:-1], strict=True):
+            np.add.at(sums[start:], first_cells + bins.take(rows), weights)
+        histograms += sums.view(float).reshape(shape).astype(np.int64)
+        squares += np.bincount(slots, np.rint(residuals**2 * scale), len(nodes)).astype(np.int64)
+        earlier = earlier + block["squares"]
+    yield [histograms.transpose(0, 2, 1), squares, earlier]
+
+
+def add_sums(some: Sequence[np.ndarray], others: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Merge two results of ``level_sums``."""
+    return list(map(np.add, some, others))
+
+
+def _residuals(number: int, sign: np.ndarray, margin: np.ndarray) -> np.ndarray:
+    """The first tree learns the label, and every later one the slope of the log loss."""
+    sign = sign.astype(float)
+    return 4 * sign / (1 + np.exp(2 * sign * margin)) if number else sign
+
+
+def _drawn(number: int, block: Block) -> np.ndarray:
+    return block["draws"][0] & (1 << number % 8) > 0
 
 
 def _reached(routes: Routes, bins: np.ndarray) -> np.ndarray:
-    depth, tested, following = routes
-    rows = np.arange(bins.shape[1])
-    node, first_cell = following[0].take(bins[tested[0]]), tested * len(rows)
-    for _ in range(1, depth):
-        node = following.take(node * following.shape[1] + bins.take(first_cell.take(node) + rows))
+    """The node of every row. Comparing whole columns of bytes is far cheaper than looking up each row's next test."""
+    node = np.zeros(bins.shape[1], np.min_scalar_type(2 * len(routes)))
+    for place, left, feature, test in routes:
+        right = bins[feature] > test if isinstance(test, int) else test.take(bins[feature])
+        node += (node == place).view(np.uint8) * (right.view(np.uint8) + node.dtype.type(left - place))
     return node
 
 
+def _skip_modules_in_collections() -> None:
+    """A worker collects garbage after every task, and visiting all imported modules takes longer than a short task."""
+    if not gc.get_freeze_count():
+        gc.collect()
+        gc.freeze()
+
+
 def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, count = [], 0
     for batch in batches:

@@ -71,9 +71,9 @@ def label_returned_within(lines: DataFrame, horizon_days: int = RETURN_HORIZON_D
     The label is null while the horizon runs past the end of the data, even if a return is already known:
     labelling only the early returns of those sales would bias a model.
     """
-    returns = lines.where(_is_traceable_return())
+    returns = materialize(lines.where(_is_traceable_return()).select(_MOMENT))
     sales = basket_lines(lines.where(is_traceable_sale())).select(*BASKET_KEYS, "stock_code", "invoice_date")
-    returned = returned_sales(_of_returned_products(sales, returns), returns, horizon_days)
+    returned = returned_sales(_shortly_before_returns(sales, returns, horizon_days), returns, horizon_days)
     end_of_data = lines.agg(F.max("invoice_date")).scalar()
     is_settled = F.col("invoice_date") + days(horizon_days) <= end_of_data
     return (
@@ -148,6 +148,13 @@ def _is_traceable_return() -> Column:
     return is_traceable() & F.col("is_return")
 
 
-def _of_returned_products(sales: DataFrame, returns: DataFrame) -> DataFrame:
+def _of_returned_products(sales: DataFrame, returns: DataFrame, *more_keys: str) -> DataFrame:
     """Most sales are of a product that their customer never returns, and need not be put in order."""
-    return Lookup.of_keys(returns, PURCHASE_KEYS).filter(sales)
+    return Lookup.of_keys(returns, [*PURCHASE_KEYS, *more_keys]).filter_few(sales)
+
+
+def _shortly_before_returns(sales: DataFrame, returns: DataFrame, horizon_days: int) -> DataFrame:
+    """With time cut into periods as long as the horizon, only a return in a sale's period or the next can count."""
+    period = F.floor(F.unix_date(F.col("invoice_date").cast("date")) / max(horizon_days, 1))
+    reach = returns.withColumn("period", F.explode(F.array(period - 1, period)))
+    return _of_returned_products(sales.withColumn("period", period), reach, "period").drop("period")
