@@ -63,6 +63,18 @@ def test_the_dealing_of_blocks_does_not_change_the_model(spark, baskets, both_mo
         assert got.toDebugString.splitlines()[1:] == wanted.toDebugString.splitlines()[1:]
 
 
+def test_cached_blocks_are_not_decoded_again_for_every_level(spark, baskets):
+    grow, caches = boosting._grow, []
+
+    def watched(rows, *arguments):
+        caches.append(rows.getStorageLevel())
+        return grow(rows, *arguments)
+
+    with in_blocks(spark), mock.patch.object(boosting, "_grow", watched):
+        train_model(baskets, TreeSettings(trees=2, depth=1), features=FEATURES)
+    assert [(cache.useMemory, cache.useDisk, cache.deserialized) for cache in caches] == [(True, True, True)] * 2
+
+
 @pytest.mark.parametrize("kept", ["invoice_no = '0'", "true_return = 1"])
 def test_baskets_of_one_class_give_trees_without_splits(spark, baskets, kept):
     with in_blocks(spark):
