@@ -21,6 +21,7 @@ from tillroll.operators.features import (
     recency,
     return_label,
     split_by_time,
+    usual_gap_of,
 )
 from tillroll.operators.frames import union_all
 from tillroll.operators.history import median_gap
@@ -68,7 +69,7 @@ def learn_returns(
 ) -> Experiment:
     """Learn from the baskets before the cutoff which baskets are returns."""
     train, test = labelled_split(orders, cutoff)
-    return Experiment(train_model(train, settings, usual_gap=median_gap(orders)), train, test)
+    return Experiment(train_model(train, settings, usual_gap=usual_gap_of(orders)), train, test)
 
 
 def learn_returns_within(
@@ -86,7 +87,7 @@ def learn_returns_within(
     sales = materialize(orders.join(settled, BASKET_KEYS))
     train, _ = split_by_time(sales, cutoff - timedelta(days=horizon_days))
     _, test = split_by_time(sales, cutoff)
-    model = train_model(train, settings, usual_gap=median_gap(orders))
+    model = train_model(train, settings, usual_gap=usual_gap_of(orders))
     return Experiment(replace(model, horizon_days=horizon_days), train, test)
 
 

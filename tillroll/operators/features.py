@@ -86,6 +86,12 @@ def recency(usual_gap: float | None) -> Column:
     return F.coalesce(F.col("gap_days").cast("double"), F.lit(usual_gap))
 
 
+def usual_gap_of(orders: DataFrame) -> float | None:
+    """The median that ``order_features`` has put in for unknown gaps. Any customer's first basket shows it."""
+    filled = orders.where(F.col("gap_days").isNull()).select("recency").first()
+    return filled.recency if filled else None
+
+
 def with_calendar(baskets: DataFrame) -> DataFrame:
     """Add month, weekday (Monday is 0), hour, weekend flag and quarter. An undated basket is no weekend."""
     time = F.col("invoice_date")
