@@ -150,7 +150,7 @@ def _is_traceable_return() -> Column:
 
 def _of_returned_products(sales: DataFrame, returns: DataFrame, *more_keys: str) -> DataFrame:
     """Most sales are of a product that their customer never returns, and need not be put in order."""
-    return Lookup.of_keys(returns, [*PURCHASE_KEYS, *more_keys]).filter_few(sales)
+    return Lookup.of_keys(returns, [*PURCHASE_KEYS, *more_keys]).candidates(sales)
 
 
 def _shortly_before_returns(sales: DataFrame, returns: DataFrame, horizon_days: int) -> DataFrame:
