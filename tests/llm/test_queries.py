@@ -3,15 +3,16 @@
 import hashlib
 import zlib
 from collections import Counter
+from itertools import accumulate, pairwise
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import assert_same_rows
+from tests.llm.corpus import assert_same_rows, prose, table
 from tests.llm.test_licenses import scanned
 from tests.llm.test_packing import sequence_fills
-from tests.llm.test_repeats import expected_rows
+from tests.llm.test_repeats import PASSAGE, expected_rows
 from tests.llm.test_tokens import library
 from tests.support import physical_plan, sample_data, tuples
 from tillroll.llm import queries, queries_sql
@@ -73,14 +74,33 @@ def test_shard_manifest(spark, sample_dir, texts):
     assert "Python" not in physical_plan(manifest)
 
 
+def characters_outside(text, spans):
+    removed = {place for start, end in spans for place in range(start, end)}
+    places = pairwise(accumulate((len(character.encode()) for character in text), initial=0))
+    return "".join(character for character, at in zip(text, places, strict=True) if removed.isdisjoint(range(*at)))
+
+
 def test_repeat_report(spark, sample_dir, texts):
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in expected_rows(texts, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), characters_outside(text, spans))
+        for (doc_id, size, spans, kept), (_, text) in zip(expected_rows(texts, 400), texts, strict=True)
     ]
     assert_same_rows(queries.repeated_passages(spark, sample_dir), expected)
 
 
+def test_the_repeat_report_shows_the_text_that_is_left(spark, tmp_path):
+    # Made up for the test: in the first two texts, both ends of the repeat lie inside a character.
+    clean, brief, size = prose(2, 200), prose(3, 200)[:399], len(PASSAGE.encode()) + 2
+    rows = [f"aé{PASSAGE}éb", f"cũ{PASSAGE}èd", PASSAGE, clean, brief, brief, None]
+    table(spark, list(enumerate(rows))).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passages(spark, str(tmp_path))
+    assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert_same_rows(
+        report.select("doc_id", "n_removed", "text"),
+        [(0, size, "ab"), (1, size, "cd"), (2, size - 2, ""), (3, 0, clean), (4, 0, brief), (5, 0, brief), (6, 0, "")],
+    )
+
+
 def test_held_out_languages(spark):
     data_dir = sample_data("sf0.01")
     truth = dict(documents(data_dir, "doc_id", "lang"))
